@@ -1,0 +1,125 @@
+"""The arithmetic inside one task: similarities between a batch of queries and a page of training vectors.
+
+Spark decides which queries meet which pages. Scoring them here as small matrices means that pairs of names are
+never rows: only each query's few results leave the task.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from sectorwise.functions.votes import DECIMALS
+
+# These functions travel with their tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The score matrix in memory at one time is at most this many queries by this many training vectors.
+BLOCK_QUERIES = 64
+BLOCK_VECTORS = 4096
+# A term shared by more than this part of all pairs is cheaper in a dense product than entry by entry.
+DENSE_SHARE = 0.004
+
+
+def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term and weight of every non-zero entry, in row order."""
+    terms, weights = pc.struct_field(vectors, "terms"), pc.struct_field(vectors, "weights")
+    rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(terms).to_numpy())
+    return rows, pc.list_flatten(terms).to_numpy(), pc.list_flatten(weights).to_numpy()
+
+
+def similarities(queries: pa.StructArray, vectors: pa.StructArray) -> Iterator[np.ndarray]:
+    """Yield the rounded cosine similarities to all ``vectors``, for one block of queries after another."""
+    query_rows, query_terms, query_weights = _entries(queries)
+    rows, terms, weights = _entries(vectors)
+    width = max(query_terms.max(initial=0), terms.max(initial=0)) + 1
+    holders = np.bincount(terms, minlength=width)
+    pairs = holders * np.bincount(query_terms, minlength=width)
+    is_dense = pairs > DENSE_SHARE * len(queries) * len(vectors)
+    column = np.cumsum(is_dense) - 1
+
+    common = is_dense[terms]
+    dense = np.zeros((is_dense.sum(), len(vectors)))
+    dense[column[terms[common]], rows[common]] = weights[common]
+
+    by_term = np.argsort(terms.astype(np.min_scalar_type(width)), kind="stable")
+    rows, weights, first_holder = rows[by_term], weights[by_term], np.cumsum(holders) - holders
+    holders[is_dense] = 0
+
+    for start in range(0, len(queries), BLOCK_QUERIES):
+        part = slice(*np.searchsorted(query_rows, [start, start + BLOCK_QUERIES]))
+        row, term, weight = query_rows[part] - start, query_terms[part], query_weights[part]
+        common = is_dense[term]
+        block = np.zeros((min(BLOCK_QUERIES, len(queries) - start), len(dense)))
+        block[row[common], column[term[common]]] = weight[common]
+        scores = block @ dense
+
+        matches = holders[term]
+        held = np.arange(matches.sum()) + np.repeat(first_holder[term] - np.cumsum(matches) + matches, matches)
+        cells = np.repeat(row * len(vectors), matches) + rows[held]
+        np.add.at(scores.reshape(-1), cells, np.repeat(weight, matches) * weights[held])
+        yield np.round(scores, DECIMALS, out=scores)
+
+
+def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Remove the ``k`` highest scores from each row; return their columns and values. Ties go to the left."""
+    each_row = np.arange(len(scores))
+    columns, values = [], []
+    for _ in range(min(k, scores.shape[1])):
+        columns.append(scores.argmax(axis=1))
+        values.append(scores[each_row, columns[-1]])
+        scores[each_row, columns[-1]] = -1
+    return np.column_stack(columns), np.column_stack(values)
+
+
+def _nearest_positions(queries: pa.StructArray, vectors: pa.StructArray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    positions, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
+    for start in range(0, len(vectors) if len(queries) else 0, BLOCK_VECTORS):
+        blocks = similarities(queries, vectors[start : start + BLOCK_VECTORS])
+        columns, values = zip(*(_take_best(block, k) for block in blocks))
+        winners, scores = _take_best(np.hstack([scores, np.vstack(values)]), k)
+        positions = np.take_along_axis(np.hstack([positions, np.vstack(columns) + start]), winners, axis=1)
+    return positions, scores
+
+
+def nearest(queries: pa.StructArray, training: pa.Table, k: int) -> pa.ListArray:
+    """Per query, the ``k`` nearest rows of ``training`` as structs of ``similarity`` and their other columns.
+
+    Ties go to the earlier row of ``training``. A null query is skipped and gets an empty list.
+    """
+    positions, scores = _nearest_positions(queries.drop_null(), training["vector"], k)
+    found = training.drop_columns("vector").take(positions.ravel()).add_column(0, "similarity", [scores.ravel()])
+    members = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+    ends = np.cumsum(queries.is_valid().to_numpy(zero_copy_only=False) * positions.shape[1])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), members)
+
+
+def within(queries: pa.StructArray, page: pa.Table, threshold: float) -> pa.Table:
+    """Per query, totals over the rows of ``page`` that reach ``threshold``, and its ``best`` similarity.
+
+    ``page`` is sorted by ``oc_id``, and each of its rows stands for ``copies`` training rows. Matched concepts
+    are counted in ``inner``, except the page's first and last, which are listed in ``edges``.
+    """
+    copies, concepts = page["copies"].to_numpy(), page["oc_id"].to_numpy()
+    is_edge = (concepts == concepts[0]) | (concepts == concepts[-1])
+    blocks = []
+    for scores in similarities(queries, page["vector"]):
+        query, row = np.nonzero(scores >= threshold)
+        opens_concept = np.ones(len(row), bool)
+        opens_concept[1:] = (query[1:] != query[:-1]) | (concepts[row[1:]] != concepts[row[:-1]])
+        edge = opens_concept & is_edge[row]
+        edge_offsets = np.searchsorted(query[edge], np.arange(len(scores) + 1)).astype(np.int32)
+        totals = {
+            "matches": np.bincount(query, copies[row], len(scores)).astype(np.int64),
+            "total": np.bincount(query, copies[row] * scores[query, row], len(scores)).astype(np.float64),
+            "best": scores.max(axis=1),
+            "inner": np.bincount(query[opens_concept & ~edge], minlength=len(scores)),
+            "edges": pa.ListArray.from_arrays(edge_offsets, concepts[row[edge]]),
+        }
+        blocks.append(pa.table(totals))
+    return pa.concat_tables(blocks).combine_chunks()
