@@ -19,6 +19,7 @@ _DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": True,
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

@@ -44,9 +44,14 @@ SCHEMAS = {
 MAX_STOP_WORDS = 10_000
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file, or a folder of them, with the columns of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(files.child(data_dir, f"{name}.parquet"))
+    """Read ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, files.child(data_dir, f"{name}.parquet"), name)
 
 
 def read_labeled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from sectorwise.plans.fitting import level_model
 from sectorwise.runtime import build_session
 from tests import odd_tables
 
@@ -26,3 +27,11 @@ def sample_dir() -> str:
 def odd_dir(tmp_path_factory) -> str:
     """Tables built for the tests, in which awkward rows are the rule."""
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def odd_model(spark, odd_dir, tmp_path_factory) -> str:
+    """The folder of a level model fitted on the awkward labeled table."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    level_model(spark, odd_dir).save(folder)
+    return folder
