@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -14,6 +15,8 @@ from sectorwise.functions.labels import LABELS
 from sectorwise.operators.tfidf import TermRule, Vocabulary
 from sectorwise.runtime import materialize, spread
 
+log = logging.getLogger(__name__)
+
 
 def with_model_text(rows: DataFrame, name: str, stop_words: Sequence[str], style: names.NameStyle) -> DataFrame:
     """Spread rows over the cluster and add the model text of their ``name`` column as ``combined``."""
@@ -33,7 +36,10 @@ class TrainingNames:
     def prepare(cls, rows: DataFrame, stop_words: Sequence[str], style: names.NameStyle) -> TrainingNames:
         kept = rows.select("row_id", "name_org", "oc_id", *LABELS)
         stored = materialize(with_model_text(kept, "name_org", stop_words, style))
-        return cls(stored, search.Size.of(stored.drop("combined")), tuple(stop_words), style)
+        size = search.Size.of(stored.drop("combined"))
+        if not size.rows:
+            log.warning("there are no usable training rows, so every prediction will be null")
+        return cls(stored, size, tuple(stop_words), style)
 
     def with_text(self, rows: DataFrame, name: str = "name_org") -> DataFrame:
         """Give other rows their ``combined`` text in the way the training rows got theirs."""

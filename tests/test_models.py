@@ -60,12 +60,18 @@ def test_concept_model_ignores_neighbours_below_its_threshold(spark, labeled):
     assert answer.is_fallback
 
 
-def test_forests_grow_the_same_from_any_row_order_and_need_rows(spark, labeled):
+def test_forests_grow_the_same_from_any_row_order(spark, labeled):
     small = ForestSettings(trees=5, max_depth=3)
     first, second = (ForestModel.fit(rows, [], small) for rows in (labeled, labeled.orderBy("name_org").coalesce(1)))
     assert_same_rows(first.predict(labeled), second.predict(labeled))
-    with pytest.raises(ValueError, match="at least one"):
-        ForestModel.fit(labeled.where("row_id < 0"), [])
+
+
+@pytest.mark.parametrize("model_type", [LevelModel, ConceptModel, ForestModel])
+def test_a_model_without_training_rows_warns_and_predicts_null(spark, labeled, tmp_path, caplog, model_type):
+    model_type.fit(labeled.where("row_id < 0"), []).save(str(tmp_path))
+    [answer] = answers(spark, model_type.load(spark, str(tmp_path)), "Dairy")
+    assert answer.pred_business is None
+    assert "no usable training rows" in caplog.text
 
 
 def test_saving_replaces_a_model_whole_or_not_at_all(spark, labeled, tmp_path, monkeypatch):
