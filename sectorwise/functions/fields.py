@@ -43,14 +43,14 @@ def as_continuation(text: str) -> Column:
     return F.concat(F.lit(" "), F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def raw_fields(record: str) -> Column:
-    """The record's tab-separated fields with their quotes still on, or null if its quoting is broken."""
+def field_values(record: str) -> Column:
+    """The record's tab-separated fields, unquoted and with null markers made null; null if quoting is broken."""
     terminated = rf"concat({record}, '\t')"
-    return F.expr(
-        rf"""CASE WHEN NOT contains({record}, '"') THEN split({record}, '\t')
-                  WHEN {terminated} RLIKE r'^(?:(?:{_FIELD})\t)*+\z'
-                  THEN regexp_extract_all({terminated}, r'({_FIELD})\t', 1) END"""
-    )
+    unquoted = """if(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    texts = rf"""CASE WHEN NOT contains({record}, '"') THEN split({record}, '\t')
+                      WHEN {terminated} RLIKE r'^(?:(?:{_FIELD})\t)*+\z'
+                      THEN transform(regexp_extract_all({terminated}, r'({_FIELD})\t', 1), raw -> {unquoted}) END"""
+    return F.expr(f"transform({texts}, text -> {null_if_marker_sql('text')})")
 
 
 def null_if_marker_sql(text: str) -> str:
@@ -58,13 +58,6 @@ def null_if_marker_sql(text: str) -> str:
     return f"if({text} IN ({markers}), NULL, {text})"
 
 
-def field_sql(fields: str, position: int) -> str:
-    """The value of one of :func:`raw_fields`: unquoted, and null if it is absent or a null marker."""
-    raw = f"get({fields}, {position})"
-    inside_quotes = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return null_if_marker_sql(f"""if(startswith({raw}, '"'), {inside_quotes}, {raw})""")
-
-
 def integer_id_sql(text: str) -> str:
     """The 64-bit integer that ``text`` spells in ASCII digits with an optional sign, else null."""
     return rf"try_cast(regexp_extract({text}, r'^[+-]?[0-9]++\z', 0) AS bigint)"

@@ -1,4 +1,4 @@
-"""Two iterative graph computations. Each pass is checkpointed, and their number is logarithmic in path length."""
+"""Two iterative graph computations. Each pass is written out, and their number is logarithmic in path length."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.operators.skew import attach
-from sectorwise.runtime import materialize
+from sectorwise.runtime import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row. The links are rewired by alternating large-star and small-star steps (Kiveris
     et al., SoCC 2014), which never add to their number, until every component is a star around its root.
     """
-    edges = materialize(
+    edges = stage(
         links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root").distinct()
     )
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 
@@ -53,10 +53,10 @@ def resolve_merges(concepts: DataFrame) -> DataFrame:
     every pass, so a pass that ends none leaves only cycles.
     """
     merges = concepts.where("oc_id IS NOT NULL").groupBy("oc_id").agg(F.min_by("merged_into", "row_id").alias("target"))
-    merges = materialize(merges)
+    merges = stage(merges)
     known = merges.selectExpr("oc_id AS target", "true AS is_known")
     status = "CASE WHEN target IS NULL OR target = oc_id THEN 'resolved' WHEN is_known IS NULL THEN 'dangling' END"
-    walks = materialize(
+    walks = stage(
         attach(merges, known, "target", row_id="oc_id")
         .withColumn("status", F.expr(status))
         .selectExpr("oc_id", "if(status IS NULL, target, oc_id) AS reached", "int(status IS NULL) AS hops", "status")
@@ -68,7 +68,7 @@ def resolve_merges(concepts: DataFrame) -> DataFrame:
         extended = attach(walks.where("status IS NULL"), onward, "reached", "inner", row_id="oc_id").selectExpr(
             "oc_id", "onward.reached", "hops + onward.hops AS hops", "onward.status"
         )
-        walks = materialize(walks.where("status IS NOT NULL").unionByName(extended))
+        walks = stage(walks.where("status IS NOT NULL").unionByName(extended))
         open_before = still_open
 
     return walks.selectExpr(

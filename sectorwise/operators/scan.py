@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.functions.expressions import once
-from sectorwise.functions.fields import field_sql, integer_id_sql, raw_fields
+from sectorwise.functions.fields import field_values, integer_id_sql
 from sectorwise.sources.extracts import EXTRACTS, Extract
 
 _WIDTH = f"CASE kind {' '.join(f'WHEN {extract.kind!r} THEN {len(extract.fields)}' for extract in EXTRACTS)} END"
 
 
 def _has_bad_id_sql(extract: Extract) -> str:
-    texts = [field_sql("fields", extract.fields.index(name)) for name in extract.id_fields]
+    texts = [f"get(fields, {extract.fields.index(name)})" for name in extract.id_fields]
     unreadable = " OR ".join(f"({text} IS NOT NULL AND {integer_id_sql(text)} IS NULL)" for text in texts)
     return f"(kind = '{extract.kind}' AND ({unreadable}))"
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Add each record's raw ``fields``, and the first ``reason`` to reject it, which is null for good ones."""
+    """Add each record's ``fields``, and the first ``reason`` to reject it, which is null for good ones."""
     reason = f"""CASE WHEN is_orphan THEN 'orphan'
                       WHEN fields IS NULL THEN 'quoting'
                       WHEN size(fields) > {_WIDTH} THEN 'too_many_fields'
                       WHEN {" OR ".join(map(_has_bad_id_sql, EXTRACTS))} THEN 'bad_id' END"""
-    return records.withColumn("fields", once(raw_fields("record_text"))).withColumn("reason", F.expr(reason))
+    return records.withColumn("fields", once(field_values("record_text"))).withColumn("reason", F.expr(reason))
 
 
 def accepted(checked: DataFrame, extract: Extract) -> DataFrame:
     """The good records of one extract: ``record_id`` and its columns, ids as integers and the rest as text."""
 
     def column(position: int, name: str) -> str:
-        text = field_sql("fields", position)
+        text = f"get(fields, {position})"
         return f"try_cast({text} AS bigint) AS {name}" if name in extract.id_fields else f"{text} AS {name}"
 
     columns = [column(position, name) for position, name in enumerate(extract.fields)]

@@ -5,27 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorwise.runtime import estimated_bytes
+
 # A key with more rows than this is cut into parts of about this size.
 ROWS_PER_SALT = 50_000
-# Bounds the broadcast list of hot keys. A key that misses the list holds at most 0.01% of the rows.
+# Bounds the list of hot keys that is fetched and broadcast. A key that misses it holds at most 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
+_SMALL_ROW_BYTES = 20
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys that need more than one part, with their number of ``_parts``; None if there are none."""
+    if estimated_bytes(rows) <= ROWS_PER_SALT * _SMALL_ROW_BYTES:
+        return None
+    parts = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _parts"))
+    hot = parts.where("_parts > 1").orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", row_id: str = "row_id") -> DataFrame:
     """Return ``rows.join(lookup, key, how)`` for an inner, left, semi or anti join, salting the hot keys.
 
-    The rows of a hot key are scattered by a hash of ``row_id``, and only that key's lookup rows are copied to
-    each part. Null keys match nothing and are scattered too. Adaptive execution cannot be left to do this: it
-    splits a skewed partition only if neither side aggregates on the key first, and most lookups here do.
+    Keys are counted at once, in a pass over ``rows``. The rows of a hot key are then scattered by a hash of
+    ``row_id``, and only that key's lookup rows are copied to each part. Null keys match nothing and are just
+    scattered. Adaptive execution cannot be left to do this: it splits a skewed partition only if neither side
+    aggregates on the key first, and most lookups here do.
     """
-    hot = F.broadcast(
-        rows.where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _parts"))
-        .where("_parts > 1")
-        .orderBy(F.desc("_parts"), key)
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = _hot_keys(rows, key)
+    if hot is None:
+        return rows.join(lookup, key, how)
     salt = f"if({key} IS NULL, xxhash64({row_id}), pmod(xxhash64({row_id}), coalesce(_parts, 1)))"
     every_salt = "explode(sequence(0L, coalesce(_parts, 1) - 1))"
     salted_rows = rows.join(hot, key, "left").withColumn("_salt", F.expr(salt))

@@ -63,6 +63,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose true size the planner then knows.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. In a loop they
+    grow into numbers so long that planning stalls, so loops stage their passes instead.
+    """
+    path = files.child(scratch_folder(frame.sparkSession, "stage"), "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Return the planner's estimate of a frame's size, which is far too high after a join."""
+    return int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession) -> int:
     """Return the number of tasks for a stage whose cost lies in computation rather than in bytes."""
     cores = spark.sparkContext.defaultParallelism

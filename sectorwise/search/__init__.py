@@ -8,9 +8,11 @@ list by the same rule, and a null vector gets an empty list.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from sectorwise.search.broadcast import BroadcastIndex
 from sectorwise.search.inverted import InvertedIndex
 from sectorwise.search.pages import without_surplus_copies
 
+# The Python code in this package travels with its tasks, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Above either limit the training vectors are partitioned instead of broadcast.
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 256 * 2**20

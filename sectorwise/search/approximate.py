@@ -1,7 +1,7 @@
 """Approximate neighbour search whose cost grows linearly with the queries and the training rows.
 
-A vector's signature is a few of its terms, drawn at random in proportion to their squared weights. All vectors
-draw with the same random numbers, so similar vectors tend to have signatures that begin alike, and sorting by
+A vector's signature is a few of its terms, picked at random in proportion to their squared weights. All vectors
+pick with the same random numbers, so similar vectors tend to have signatures that begin alike, and sorting by
 signature brings them close together (LSH Forest; Bawa, Condie and Ganesan, WWW 2005). The sorted training
 vectors are cut into pages of equal size, and a query is scored against the page into which it sorts. This is
 repeated for several independent draws. Unlike hash buckets, pages don't grow where names are alike.
@@ -11,41 +11,48 @@ The similarities that are returned are exact; what is approximate is which rows
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.operators.ordering import running_count
-from sectorwise.runtime import materialize, spread
+from sectorwise.runtime import materialize
+from sectorwise.search.matrices import entries
 from sectorwise.search.pages import PagedIndex
 
 DRAWS = 8
 SIGNATURE_TERMS = 8
 VECTORS_PER_PAGE = 512
 
-# A term is sorted together with its waiting time as one integer, of which it takes the low bits.
-_TERM_BITS = 24
-
 
-def _signatures(vectors: DataFrame) -> DataFrame:
-    """One row per vector and draw. Terms are drawn in the order of exponential waiting times."""
-    uniform = f"(pmod(xxhash64(draw, term), {2**32}) + 1) / {2**32}"
-    waiting_time = f"bigint(least(-ln({uniform}) / (weight * weight), 1e6) * 1e5)"
-    timed = f"zip_with(vector.terms, vector.weights, (term, weight) -> shiftleft({waiting_time}, {_TERM_BITS}) + term)"
-    signature = f"transform(slice(sort_array({timed}), 1, {SIGNATURE_TERMS}), it -> int(it % {2**_TERM_BITS}))"
-    return (
-        spread(vectors.where("size(vector.terms) > 0"))
-        .selectExpr("*", "xxhash64(vector) AS whole", f"explode(sequence(1, {DRAWS})) AS draw")
-        .withColumn("signature", F.expr(signature))
-        .drop("vector")
-    )
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each non-empty ``vector`` by one ``signature`` per draw: the draw's number, then the picked terms."""
+    for batch in batches:
+        vectors = entries(batch["vector"])
+        starts = np.searchsorted(vectors.rows, np.arange(vectors.size))
+        terms, slowness = vectors.terms.astype(np.int64), (vectors.weights**-2).astype(np.float32)
+        for draw in range(DRAWS):
+            keys = np.full((vectors.size, 1 + SIGNATURE_TERMS), draw, ">u2")
+            for pick in range(SIGNATURE_TERMS):
+                # The term with the shortest exponential wait is picked. Positive floats order like their bits.
+                waits = np.random.default_rng([draw, pick]).standard_exponential(terms.max() + 1, np.float32)
+                timed_terms = (waits.take(terms) * slowness).view(np.int32).astype(np.int64) << 32 | terms
+                keys[:, 1 + pick] = np.minimum.reduceat(timed_terms, starts) & 0xFFFF
+            yield batch.drop_columns("vector").append_column("signature", pa.array([key.tobytes() for key in keys]))
 
 
 class SortedSignatureIndex(PagedIndex):
     def _matches(self, queries: DataFrame) -> DataFrame:
         both = self.training.select("row_id", "vector").unionByName(queries, allowMissingColumns=True)
-        order = ["draw", "signature", "whole", "row_id", "_query"]
-        counted = running_count(materialize(_signatures(both)), order, F.expr("row_id IS NOT NULL"), "passed")
+        with_terms = both.where("size(vector.terms) > 0").withColumn("whole", F.xxhash64("vector"))
+        signed = materialize(with_terms.mapInArrow(_sign, "row_id long, _query string, whole long, signature binary"))
+
+        # Sorting by the whole vector's hash next puts a query right before the training rows that equal it.
+        order = ["signature", "whole", "row_id", "_query"]
+        counted = running_count(signed, order, F.expr("row_id IS NOT NULL"), "passed")
         paged = materialize(counted.selectExpr("row_id", "_query", f"passed DIV {VECTORS_PER_PAGE} AS page"))
         reads = paged.where("_query IS NOT NULL").select("_query", "page")
-        postings = paged.where("row_id IS NOT NULL").select("row_id", "page")
-        return self._read(reads, queries, postings)
+        return self._read(reads, queries, paged.where("row_id IS NOT NULL").select("row_id", "page"))

@@ -1,14 +1,25 @@
-"""Exact neighbour search for a training set that is known to be small: queries stay where they are."""
+"""Exact neighbour search for a training set that is known to be small: queries stay where they are.
+
+Only a small part of the pairs is scored. Terms are put into groups, and a vector's *outline* is its length within
+each group. By the Cauchy-Schwarz inequality, the product of two outlines is at least the similarity of their
+vectors, so a row is skipped if that cheap bound is below a similarity that ``k`` other rows are known to reach.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
-from sectorwise.search import kernel
+from sectorwise.functions.votes import DECIMALS
+from sectorwise.search.matrices import Entries, blocks, dense, entries
+
+# Covers the rounding error of a bound that is computed in single precision.
+_BOUND_ERROR = 1e-4
+_WEIGHTS_AT_ONCE = 2**17
 
 
 class BroadcastIndex:
@@ -30,8 +41,86 @@ class BroadcastIndex:
         training, k = self._training, self.k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = None
             for batch in batches:
-                yield batch.drop_columns("vector").append_column(name, kernel.nearest(batch["vector"], training.value, k))
+                finder = finder or _Finder(training.value, k)
+                yield batch.drop_columns("vector").append_column(name, finder.nearest(batch["vector"]))
 
         kept = StructType([field for field in queries.schema if field.name != "vector"])
         return queries.mapInArrow(search, kept.add(name, ArrayType(self._neighbour)))
+
+
+def _distinct(vectors: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The different vectors of a batch, and which of them each vector is."""
+    flat = entries(vectors)
+    packed = np.column_stack([flat.terms, flat.weights])
+    offsets = np.searchsorted(flat.rows, np.arange(flat.size + 1)) * 2 * packed.itemsize
+    keys = pa.Array.from_buffers(pa.large_binary(), flat.size, [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+    _, first, which = np.unique(keys.dictionary_encode().indices, return_index=True, return_inverse=True)
+    return vectors.take(first), which
+
+
+class _Finder:
+    """One task's search through the broadcast rows. Ties go to the earlier row."""
+
+    def __init__(self, training: pa.Table, k: int):
+        self.k = min(k, len(training))
+        self.carried = training.drop_columns("vector")
+        self.stripes = max(256, 3 * k)
+        self.known = entries(training["vector"])._replace(size=(len(training) // self.stripes + 1) * self.stripes)
+        self.starts = np.searchsorted(self.known.rows, np.arange(self.known.size + 1))
+
+        # Long vectors are costly to score, so they get finer outlines and a smaller first sample.
+        terms_per_row = len(self.known.terms) // self.known.size + 1
+        self.groups = min(48 + terms_per_row * 4 // 3, 256)
+        self.samples = min(max(3 * k, 400 // terms_per_row), self.stripes)
+
+        # Groups are runs of term ids of equal total weight; terms that occur together have adjacent ids.
+        mass = np.cumsum(np.bincount(self.known.terms, self.known.weights**2, minlength=1))
+        self.group_of = (mass * self.groups / (mass[-1] + 1)).astype(np.int32)
+        self.outlines = self._outlines(self.known)
+
+    def nearest(self, queries: pa.StructArray) -> pa.ListArray:
+        distinct, which = _distinct(queries.drop_null())
+        results = [self._search(block) for block in blocks(distinct, len(self.group_of))]
+        nothing = np.empty((0, self.k), np.int64), np.empty((0, self.k))
+        rows, scores = (np.vstack(parts)[which].ravel() for parts in zip(nothing, *results))
+        found = self.carried.take(rows).add_column(0, "similarity", [scores])
+        members = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+        ends = np.cumsum(queries.is_valid().to_numpy(zero_copy_only=False) * self.k)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), members)
+
+    def _outlines(self, vectors: Entries) -> np.ndarray:
+        cells = vectors.rows * self.groups + self.group_of[vectors.terms]
+        squares = np.bincount(cells, vectors.weights**2, vectors.size * self.groups)
+        return np.sqrt(squares.astype(np.float32)).reshape(vectors.size, self.groups)
+
+    def _search(self, block: Entries) -> tuple[np.ndarray, np.ndarray]:
+        each_query, asked = np.arange(block.size), dense(block, len(self.group_of))
+        bounds = self._outlines(block) @ self.outlines.T
+
+        # Scoring a few promising rows, each the leader of a stripe of rows, shows what a neighbour must reach.
+        striped = bounds.reshape(block.size, self.stripes, -1)
+        leaders = striped.argmax(axis=2) + np.arange(self.stripes) * striped.shape[2]
+        highest = np.take_along_axis(bounds, leaders, 1).argpartition(-self.samples)[:, -self.samples :]
+        sampled = self._score(asked, each_query.repeat(self.samples), np.take_along_axis(leaders, highest, 1).ravel())
+        reached = np.sort(sampled.reshape(highest.shape))[:, [-self.k]].astype(np.float32)
+
+        # The first rows always take part, because they fill the list of a query that matches too few.
+        bounds[:, : self.k] = np.inf
+        query, row = np.divmod(np.flatnonzero(bounds > np.maximum(reached - _BOUND_ERROR, 0)), self.known.size)
+        scores = self._score(asked, query, row)
+        best = np.lexsort((-scores, query))[np.add.outer(np.searchsorted(query, each_query), np.arange(self.k))]
+        return row[best], scores[best]
+
+    def _score(self, asked: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The rounded cosine similarities of the given pairs."""
+        lengths = self.starts[row + 1] - self.starts[row]
+        scores = np.zeros(len(row))
+        for part in np.array_split(np.flatnonzero(lengths), lengths.sum() // _WEIGHTS_AT_ONCE + 1):
+            sizes = lengths[part]
+            firsts = np.cumsum(sizes) - sizes
+            entry = np.arange(sizes.sum()) + np.repeat(self.starts[row[part]] - firsts, sizes)
+            cells = np.repeat(query[part] * asked.shape[1], sizes) + self.known.terms.take(entry)
+            scores[part] = np.add.reduceat(asked.take(cells) * self.known.weights.take(entry), firsts)
+        return scores.round(DECIMALS)

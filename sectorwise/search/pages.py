@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from sectorwise.functions.expressions import array_literal_sql
 from sectorwise.operators.skew import attach
 from sectorwise.runtime import materialize, task_count
-from sectorwise.search import kernel
+from sectorwise.search.matrices import similarities
 
 # A page that more queries read is copied, and its readers are divided between the copies.
 QUERIES_PER_COPY = 4096
@@ -74,6 +75,19 @@ def score_pages(
     return by_page(readers, queries, "_query").cogroup(by_page(pages, training, "row_id")).applyInArrow(score, schema)
 
 
+def _best_on_page(readers: pa.Table, page: pa.Table, k: int) -> pa.Table:
+    """Up to ``k`` rows of the page for each reader, leaving out those with which it shares no term."""
+    row_ids, first_seen = (column[::-1] for column in np.unique(page["row_id"], return_index=True))
+    columns, values = [], []
+    for scores in similarities(readers["vector"], page["vector"].take(first_seen)):
+        columns.append(np.argsort(-scores, kind="stable")[:, :k])
+        values.append(np.take_along_axis(scores, columns[-1], 1))
+    columns, values = np.vstack(columns), np.vstack(values)
+    reader, place = np.nonzero(values)
+    found = {"row_id": row_ids[columns[reader, place]], "similarity": values[reader, place]}
+    return pa.table({"_query": readers["_query"].take(reader), **found})
+
+
 class PagedIndex(ABC):
     """A search over partitioned training rows. Subclasses decide which query reads which page."""
 
@@ -106,13 +120,10 @@ class PagedIndex(ABC):
         k = self.k
 
         def score(readers: pa.Table, page: pa.Table) -> pa.Table:
-            in_tie_order = page.select(["row_id", "vector"]).sort_by([("row_id", "descending")])
-            found = kernel.nearest(readers["vector"].combine_chunks(), in_tie_order, k)
-            return pa.table({"_query": readers["_query"], "found": found})
+            return _best_on_page(readers, page, k)
 
-        schema = "_query string, found array<struct<similarity: double, row_id: bigint>>"
-        scored = score_pages(reads, queries, postings, self.training.select("row_id", "vector"), score, schema)
-        return scored.selectExpr("_query", "inline(found)").where("similarity > 0")
+        schema = "_query string, row_id bigint, similarity double"
+        return score_pages(reads, queries, postings, self.training.select("row_id", "vector"), score, schema)
 
     def _best(self, matches: DataFrame) -> DataFrame:
         """Each query's ``k`` best distinct matches, with their ``place``."""

@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.operators.ordering import number_rows
 from sectorwise.operators.skew import attach
-from sectorwise.runtime import materialize
-from sectorwise.search import kernel
+from sectorwise.runtime import materialize, side_by_side
+from sectorwise.search.matrices import similarities
 from sectorwise.search.pages import attach_results, distinct_queries, fingerprint, score_pages
 
-VECTORS_PER_PAGE = 2048
+VECTORS_PER_PAGE = 1024
+
+_PAGE_TOTALS = "matches bigint, total double, best double, inside bigint, edges array<bigint>, _query string"
+
+
+def _page_totals(readers: pa.Table, page: pa.Table, threshold: float) -> pa.Table:
+    """One row per reader. Matched concepts are counted in ``inside``, but the page's outer two listed in ``edges``."""
+    page = page.sort_by("oc_id")
+    copies, concepts = page["copies"].to_numpy(), page["oc_id"].to_numpy()
+    is_edge = (concepts == concepts[0]) | (concepts == concepts[-1])
+    parts = []
+    for scores in similarities(readers["vector"], page["vector"]):
+        query, row = np.divmod(np.flatnonzero(scores >= threshold), len(page))
+        opens_concept = np.ones(len(row), bool)
+        opens_concept[1:] = (query[1:] != query[:-1]) | (concepts[row[1:]] != concepts[row[:-1]])
+        edge = opens_concept & is_edge[row]
+        edge_offsets = np.searchsorted(query[edge], np.arange(len(scores) + 1)).astype(np.int32)
+        totals = {
+            "matches": np.bincount(query, copies[row], len(scores)).astype(np.int64),
+            "total": np.bincount(query, copies[row] * scores[query, row], len(scores)).astype(np.float64),
+            "best": scores.max(axis=1),
+            "inside": np.bincount(query[opens_concept & ~edge], minlength=len(scores)),
+            "edges": pa.ListArray.from_arrays(edge_offsets, concepts[row[edge]]),
+        }
+        parts.append(pa.table(totals))
+    return pa.concat_tables(parts).append_column("_query", readers["_query"]).combine_chunks()
 
 
 def reach(queries: DataFrame, training: DataFrame, threshold: float) -> DataFrame:
@@ -22,32 +48,32 @@ def reach(queries: DataFrame, training: DataFrame, threshold: float) -> DataFram
     page answers with a single row of totals. Pages are cut in concept order, so their concept counts add up,
     except for a page's first and last concept, which may go on in the next page and are counted by id.
     """
-    vectors = (
-        training.where("size(vector.terms) > 0")
-        .groupBy("oc_id", fingerprint().alias("fingerprint"))
+    vectors = materialize(
+        training.withColumn("fingerprint", fingerprint())
+        .groupBy("oc_id", "fingerprint")
         .agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"))
     )
-    numbered, _ = number_rows(vectors, ["oc_id", "fingerprint"], "row_id")
-    postings = numbered.withColumn("page", F.expr(f"row_id DIV {VECTORS_PER_PAGE}"))
-    pages_of_terms = postings.selectExpr("page", "explode(vector.terms) AS term").distinct()
-
-    rows, distinct = distinct_queries(queries)
+    (numbered, _), (rows, distinct) = side_by_side(
+        queries.sparkSession,
+        lambda: number_rows(vectors.where("size(vector.terms) > 0"), ["oc_id", "fingerprint"], "row_id"),
+        lambda: distinct_queries(queries),
+    )
+    paged = numbered.drop("fingerprint").withColumn("page", F.expr(f"row_id DIV {VECTORS_PER_PAGE}"))
+    pages_of_terms = paged.selectExpr("page", "explode(vector.terms) AS term").distinct()
     query_terms = distinct.selectExpr("_query", "explode(vector.terms) AS term")
     reads = materialize(attach(query_terms, pages_of_terms, "term", "inner", "_query").drop("term").distinct())
 
     def score(readers: pa.Table, page: pa.Table) -> pa.Table:
-        totals = kernel.within(readers["vector"], page.sort_by("oc_id"), threshold)
-        return totals.append_column("_query", readers["_query"])
+        return _page_totals(readers, page, threshold)
 
-    schema = "matches bigint, total double, best double, inner bigint, edges array<bigint>, _query string"
-    scored = score_pages(reads, distinct, postings.select("row_id", "page"), numbered.drop("fingerprint"), score, schema)
     once_per_page = "FILTER (WHERE coalesce(position, 0) = 0)"
     totals = (
-        scored.selectExpr("*", "posexplode_outer(edges) AS (position, edge)")
+        score_pages(reads, distinct, paged.select("row_id", "page"), paged.drop("page"), score, _PAGE_TOTALS)
+        .selectExpr("*", "posexplode_outer(edges) AS (position, edge)")
         .groupBy("_query")
         .agg(
             F.expr(f"sum(matches) {once_per_page} AS match_count"),
-            F.expr(f"sum(`inner`) {once_per_page} + count(DISTINCT edge) AS concept_count"),
+            F.expr(f"sum(inside) {once_per_page} + count(DISTINCT edge) AS concept_count"),
             F.expr(f"sum(total) {once_per_page} AS similarity_sum"),
             F.expr("max(best) AS best_similarity"),
         )
