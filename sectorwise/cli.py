@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorwise.functions.lexicon import ENGLISH_STOP_WORDS
-from sectorwise.jobs import end_to_end, preparation, scoring, training
+from sectorwise.jobs import end_to_end, preparation, scoring, splitting, training
 from sectorwise.models.concept_knn import ConceptModel, ConceptSettings
 from sectorwise.models.forest import ForestModel, ForestSettings
 from sectorwise.models.level_knn import LevelModel, LevelSettings
@@ -62,6 +62,13 @@ def _level_settings(args: Args) -> LevelSettings:
     return LevelSettings(args.k, word, char, args.min_conf, not args.approximate_chars)
 
 
+def _split(spark: SparkSession, args: Args, by: str) -> splits.Split:
+    processed = read_processed(spark, args.processed)
+    if by == "group":
+        return splits.by_group(processed, _stop_words(spark, args))
+    return splits.by_row(processed) if by == "row" else splits.by_concept(processed)
+
+
 def _show(table: DataFrame) -> None:
     table.show(truncate=False)
 
@@ -82,32 +89,34 @@ def merge(spark: SparkSession, args: Args) -> None:
     preparation.merge_delivery(read_delivery_folder(spark, args.delivery), args.output)
 
 
+def split(spark: SparkSession, args: Args) -> None:
+    """Split the processed table into a train and a test side, and report what is left out."""
+    splitting.write_split(_split(spark, args, args.by), args.output)
+
+
 def train_concept(spark: SparkSession, args: Args) -> None:
     """Train, test and save the concept model."""
-    split = {"row": splits.by_row, "concept": splits.by_concept}[args.split](read_processed(spark, args.processed))
-    settings = ConceptSettings(args.k, _term_rule(args), args.threshold)
-    _show(training.train_concept_model(split, _stop_words(spark, args), args.output, settings).metrics)
+    sides, settings = _split(spark, args, args.split), ConceptSettings(args.k, _term_rule(args), args.threshold)
+    _show(training.train_concept_model(sides, _stop_words(spark, args), args.output, settings).metrics)
 
 
 def train_level(spark: SparkSession, args: Args) -> None:
     """Train, test and save the level model."""
-    stop_words = _stop_words(spark, args)
-    split = splits.by_group(read_processed(spark, args.processed), stop_words)
-    _show(training.train_level_model(split, stop_words, args.output, _level_settings(args)).metrics)
+    sides, stop_words = _split(spark, args, "group"), _stop_words(spark, args)
+    _show(training.train_level_model(sides, stop_words, args.output, _level_settings(args)).metrics)
 
 
 def train_forest(spark: SparkSession, args: Args) -> None:
     """Train, test and save one random forest per level."""
-    split = splits.by_concept(read_processed(spark, args.processed))
+    sides = _split(spark, args, "concept")
     settings = ForestSettings(terms=_term_rule(args), trees=args.trees, max_depth=args.max_depth)
-    _show(training.train_forests(split, _stop_words(spark, args), args.output, settings).metrics)
+    _show(training.train_forests(sides, _stop_words(spark, args), args.output, settings).metrics)
 
 
 def tune(spark: SparkSession, args: Args) -> None:
     """Rank the level model's settings and save the best model."""
-    stop_words = _stop_words(spark, args)
-    split = splits.by_group(read_processed(spark, args.processed), stop_words)
-    _show(training.tune_level_model(split, stop_words, args.output).orderBy("place"))
+    sides, stop_words = _split(spark, args, "group"), _stop_words(spark, args)
+    _show(training.tune_level_model(sides, stop_words, args.output).orderBy("place"))
 
 
 def compare(spark: SparkSession, args: Args) -> None:
@@ -203,6 +212,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(prepare, "delivery", "output")
     command(merge, "organizations", "delivery", "output")
 
+    sides = command(split, "processed", "output")
+    _add_stop_words(sides)
+    sides.add_argument("--by", choices=["row", "concept", "group"], default="group")
+
     concept = command(train_concept, "processed", "output")
     _add_term_options(concept, ConceptSettings.terms)
     concept.add_argument("--split", choices=["row", "concept"], default="concept")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,6 +19,12 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def is_one_of_sql(text: str, values: Iterable[str]) -> str:
+    """Return a test of ``text`` against constant strings, which Spark runs as one lookup in a hash set."""
+    literals = ["'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'" for value in values]
+    return f"{text} IN ({', '.join(literals)})" if literals else "false"
+
+
 def array_literal_sql(numbers: Iterable[float], element_type: str) -> str:
     """Return a constant array as one folded literal, which plans far faster than thousands of elements."""
     return f"from_json('{json.dumps(list(numbers))}', 'array<{element_type}>')"

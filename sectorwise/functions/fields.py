@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sectorwise.functions.expressions import is_one_of_sql
+
 # The spellings of null in tab-separated files.
 NULL_MARKERS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN", "-nan", "-NaN", "<NA>",
@@ -54,8 +56,7 @@ def field_values(record: str) -> Column:
 
 
 def null_if_marker_sql(text: str) -> str:
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    return f"if({text} IN ({markers}), NULL, {text})"
+    return f"if({is_one_of_sql(text, NULL_MARKERS)}, NULL, {text})"
 
 
 def integer_id_sql(text: str) -> str:

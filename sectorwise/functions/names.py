@@ -53,7 +53,9 @@ def _expanded_sql(name: str, style: NameStyle) -> str:
         # Looking behind only after the literal has matched lets the search skip most positions cheaply.
         whole_word = rf"{form}(?<!{_WORD_CHARACTER}{form})(?:\.(?={_WORD_CHARACTER})|(?!{_WORD_CHARACTER}))"
         text = f"regexp_replace({text}, r'{whole_word}', '{spelled_out}')"
-    return text
+    # Most names have no legal form, and one search spares them all the replacements.
+    any_form = f"(?<![a-z])(?:{'|'.join(style.legal_forms)})(?![a-z])"
+    return f"if({_lowered_sql(name)} RLIKE '{any_form}', {text}, {_lowered_sql(name)})"
 
 
 def _flags_sql(name: str, flags: Flags) -> str:

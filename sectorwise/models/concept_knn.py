@@ -87,9 +87,9 @@ class ConceptModel:
             lambda: training.vocabulary(settings.terms),
             commonest_concept(concepts).collect,
         )
-        rows = attach(training.rows.drop(*LABELS), concepts.drop("row_count"), "oc_id", "inner")
-        training = replace(training, rows=vocabulary.with_vector(rows, "combined"))
-        return cls(settings, training, vocabulary, commonest[0].asDict() if commonest else {})
+        vectors = vocabulary.with_vector(training.rows.drop(*LABELS), "combined")
+        rows = attach(vectors, concepts.drop("row_count"), "oc_id")
+        return cls(settings, replace(training, rows=rows), vocabulary, commonest[0].asDict() if commonest else {})
 
     def predict(self, rows: DataFrame, name: str = "name_org") -> DataFrame:
         """Classify the ``name`` of every row; a null name counts as empty text.

@@ -50,6 +50,11 @@ class Split:
     def test(self) -> DataFrame:
         return self.rows.where("side = 'test'")
 
+    def left_out(self) -> DataFrame:
+        """Per industry, its rows on neither side, and whether it was removed or they belong to removed units."""
+        dropped = self.rows.where("side IS NULL")
+        return dropped.groupBy("industry", F.expr("NOT industry_kept AS is_removed")).agg(F.count("*").alias("row_count"))
+
     def summary(self) -> DataFrame:
         """One row: the sizes of the sides, what was left out, and the number of units on both sides."""
 

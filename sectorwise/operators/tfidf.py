@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwise.functions.expressions import array_literal_sql
+from sectorwise.functions.expressions import array_literal_sql, is_one_of_sql
 from sectorwise.functions.terms import ANALYZERS
 from sectorwise.sources import files
 from sectorwise.sources.tables import write_output
@@ -135,18 +135,14 @@ class Vocabulary:
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         return counter.setInputCol("_terms").setOutputCol("_known")
 
-    def _counted(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add a row's ``_terms`` and the struct ``_known``: ids (``indices``) and counts (``values``)."""
-        counted = self._counter.transform(rows.withColumn("_terms", self.rule.terms(f"coalesce({text}, '')")))
-        return counted.withColumn("_known", F.unwrap_udt("_known"))
-
     def with_coverage(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the numbers of a text's distinct terms and of the known ones: ``<analyzer>_terms`` and ``_known``."""
+        is_known = is_one_of_sql("term", self.entries["term"].to_pylist())
         counts = {
-            f"{self.rule.analyzer}_terms": F.expr("bigint(size(array_distinct(_terms)))"),
-            f"{self.rule.analyzer}_known": F.expr("bigint(size(_known.indices))"),
+            f"{self.rule.analyzer}_terms": F.expr("bigint(size(_terms))"),
+            f"{self.rule.analyzer}_known": F.expr(f"bigint(size(filter(_terms, term -> {is_known})))"),
         }
-        return self._counted(rows, text).withColumns(counts).drop("_terms", "_known")
+        return rows.withColumn("_terms", F.array_distinct(self.rule.terms(text))).withColumns(counts).drop("_terms")
 
     def with_vector(self, rows: DataFrame, text: str, name: str = "vector", counts: bool = False) -> DataFrame:
         """Add the unit vector of ``text``: a struct of ascending ``terms`` ids and their ``weights``.
@@ -159,8 +155,13 @@ class Vocabulary:
         unit = "aggregate(_raw, 0D, (sum, w) -> sum + w * w, sum -> transform(_raw, w -> w / sqrt(sum)))"
         extra = ", CAST(_known.values AS array<bigint>) AS counts" if counts else ""
         vector = f"if({text} IS NULL, NULL, struct(_known.indices AS terms, {unit} AS weights{extra}))"
-        weighted = self._counted(rows, text).withColumn("_raw", F.expr(raw))
-        return weighted.withColumn(name, F.expr(vector)).drop("_terms", "_known", "_raw")
+        return (
+            self._counter.transform(rows.withColumn("_terms", self.rule.terms(f"coalesce({text}, '')")))
+            .withColumn("_known", F.unwrap_udt("_known"))
+            .withColumn("_raw", F.expr(raw))
+            .withColumn(name, F.expr(vector))
+            .drop("_terms", "_known", "_raw")
+        )
 
     def weights(self, rows: DataFrame, text: str) -> DataFrame:
         """The vectors in long form: ``row_id, term_index, term, term_count, weight``."""

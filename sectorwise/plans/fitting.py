@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorwise.models import concept_knn, level_knn
 from sectorwise.models.concept_knn import ConceptModel, ConceptSettings
-from sectorwise.models.level_knn import LevelModel
+from sectorwise.models.level_knn import LevelModel, LevelSettings
 from sectorwise.models.name_space import TrainingNames
 from sectorwise.runtime import scratch_folder
 from sectorwise.sources.tables import read_holdout, read_labeled, read_stop_words
@@ -28,8 +28,8 @@ def concept_model(spark: SparkSession, data_dir: str, settings: ConceptSettings
     return ConceptModel.fit(read_labeled(spark, data_dir), read_stop_words(spark, data_dir), settings)
 
 
-def level_model(spark: SparkSession, data_dir: str) -> LevelModel:
-    return LevelModel.fit(read_labeled(spark, data_dir), read_stop_words(spark, data_dir))
+def level_model(spark: SparkSession, data_dir: str, settings: LevelSettings = LevelSettings()) -> LevelModel:
+    return LevelModel.fit(read_labeled(spark, data_dir), read_stop_words(spark, data_dir), settings)
 
 
 def saved_level_model(spark: SparkSession, data_dir: str) -> str:

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sectorwise.jobs.splitting import write_split
 from sectorwise.operators import leakage, splits
+from sectorwise.runtime import scratch_folder, side_by_side
 from sectorwise.sources.tables import read_holdout, read_labeled, read_stop_words
 
-log = logging.getLogger(__name__)
-
 
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.with_group_keys(read_labeled(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 def _reported_sides(split: splits.Split) -> DataFrame:
-    log.info("split: %s", split.checked_report())
-    return split.kept.select("row_id", split.unit, "stratum", "side")
+    sides = write_split(split, scratch_folder(split.rows.sparkSession, "split"))
+    return sides.select("row_id", split.unit, "stratum", "side")
 
 
 def split_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +38,27 @@ def split_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_by_concept(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stratified 80/20 split of whole concepts. The industries and rows that it leaves out are logged."""
+    """A stratified 80/20 split of whole concepts. The industries and rows that it leaves out are reported."""
     return _reported_sides(splits.by_concept(read_labeled(spark, data_dir)))
 
 
 def split_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stratified 80/20 split of whole groups. The industries and rows that it leaves out are logged."""
+    """A stratified 80/20 split of whole groups. The industries and rows that it leaves out are reported."""
     return _reported_sides(splits.by_group(read_labeled(spark, data_dir), read_stop_words(spark, data_dir)))
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three ways to split side by side: rows and units per side, what is left out, and the leak check."""
+    labeled = read_labeled(spark, data_dir)
+    ways = {
+        "row": lambda: splits.by_row(labeled),
+        "concept": lambda: splits.by_concept(labeled),
+        "group": lambda: splits.by_group(labeled, read_stop_words(spark, data_dir)),
+    }
+    made = zip(ways, side_by_side(spark, *ways.values()))
+    return reduce(DataFrame.union, [split.summary().select(F.lit(way).alias("split_kind"), "*") for way, split in made])
+
+
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concepts, groups and names that the holdout table shares with the labeled table."""
     stop_words = read_stop_words(spark, data_dir)

@@ -16,11 +16,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorwise.operators.copies import without_surplus_copies
 from sectorwise.runtime import materialize
 from sectorwise.search.approximate import SortedSignatureIndex
 from sectorwise.search.broadcast import BroadcastIndex
 from sectorwise.search.inverted import InvertedIndex
-from sectorwise.search.pages import without_surplus_copies
 
 # The Python code in this package travels with its tasks, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

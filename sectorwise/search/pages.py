@@ -7,10 +7,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorwise.functions.expressions import array_literal_sql
+from sectorwise.operators.copies import attach_results, distinct_queries
 from sectorwise.operators.skew import attach
 from sectorwise.runtime import materialize, task_count
 from sectorwise.search.matrices import similarities
@@ -19,33 +20,6 @@ from sectorwise.search.matrices import similarities
 QUERIES_PER_COPY = 4096
 
 
-def fingerprint(vector: str = "vector") -> Column:
-    """A 128-bit key that equal vectors share; null for a null vector."""
-    halves = f"hex(xxhash64(0, {vector})), ':', hex(xxhash64(1, {vector}))"
-    return F.expr(f"if({vector} IS NULL, NULL, concat({halves}))")
-
-
-def without_surplus_copies(training: DataFrame, k: int) -> DataFrame:
-    """Keep the ``k`` highest row ids of each vector. Ties go to those, so no other copy can be a neighbour.
-
-    Spark applies the limit before the shuffle as well, so a name with countless copies overloads no task.
-    """
-    copy_no = F.row_number().over(Window.partitionBy(fingerprint()).orderBy(F.desc("row_id")))
-    return training.withColumn("_copy_no", copy_no).where(f"_copy_no <= {k}").drop("_copy_no")
-
-
-def distinct_queries(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the rows with the key ``_query`` in place of their vector, and each distinct vector once."""
-    keyed = materialize(queries.withColumns({"_query": fingerprint(), "_row": F.monotonically_increasing_id()}))
-    distinct = keyed.where("_query IS NOT NULL").select("_query", "vector").dropDuplicates(["_query"])
-    return keyed.drop("vector"), materialize(distinct)
-
-
-def attach_results(rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Give the rows of :func:`distinct_queries` the results of their vectors."""
-    return attach(rows, results, "_query", row_id="_row").drop("_query", "_row")
-
-
 def score_pages(
     reads: DataFrame,
     queries: DataFrame,

@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorwise.operators.copies import attach_results, distinct_queries, fingerprint
 from sectorwise.operators.ordering import number_rows
 from sectorwise.operators.skew import attach
 from sectorwise.runtime import materialize, side_by_side
 from sectorwise.search.matrices import similarities
-from sectorwise.search.pages import attach_results, distinct_queries, fingerprint, score_pages
+from sectorwise.search.pages import score_pages
 
 VECTORS_PER_PAGE = 1024
 

@@ -129,6 +129,16 @@ def test_approximate_search_finds_most_neighbours_with_true_similarities(
     assert hits >= least_recall * wanted
 
 
+def test_the_approximate_cascade_differs_only_in_a_few_character_answers(spark, sample_dir):
+    exact = {row[0]: row for row in database(sample_dir).sql(predictions_sql.CASCADE_PREDICT).fetchall()}
+    rows = predictions.approx_cascade_predict(spark, sample_dir).collect()
+    assert {row.row_id: row.model_used for row in rows} == {row_id: row[-1] for row_id, row in exact.items()}
+
+    by_words, by_chars = ([row for row in rows if row.model_used == stage] for stage in ("word_ngram", "char_ngram"))
+    assert_same_rows(by_words, [exact[row.row_id] for row in by_words])
+    assert sum(row[:4] == exact[row.row_id][:4] for row in by_chars) >= 0.9 * len(by_chars)
+
+
 def test_approximate_search_does_not_depend_on_partitioning_or_on_other_queries(spark, monkeypatch):
     monkeypatch.setattr(approximate, "VECTORS_PER_PAGE", 4)
     training, queries = frame(spark, random_vectors(5, 300)), frame(spark, random_vectors(6, 200))

@@ -51,6 +51,17 @@ def test_sides_depend_on_the_seed_but_not_on_order_or_partitioning(spark, sample
     assert reseeded.test.join(first.test, "row_id").count() < first.test.count() / 2
 
 
+def test_the_summary_counts_what_the_splits_return(spark, odd_dir):
+    summary = {row.split_kind: row for row in splitting.split_summary(spark, odd_dir).collect()}
+    totals = f"SELECT split_kind, sum(row_count), count(*) FILTER (NOT kept) FROM ({splitting_sql.RARE_INDUSTRIES})"
+    for kind, candidates, removed in database(odd_dir).sql(f"{totals} GROUP BY split_kind").fetchall():
+        sides = Counter(row.side for row in getattr(splitting, f"split_by_{kind}")(spark, odd_dir).collect())
+        row = summary.pop(kind)
+        assert (row.train_rows, row.test_rows, row.units_on_both_sides) == (sides["train"], sides["test"], 0)
+        assert (row.industries_removed, row.rows_left_out) == (removed, candidates - sides.total())
+    assert not summary
+
+
 def test_rare_industries_and_the_rows_of_their_units_are_left_out_and_reported(spark):
     rows = [(n, n, "common") for n in range(10)] + [(10, 99, "rare"), (11, 99, "common"), (12, 0, "stray")]
     split = splits.stratified_split(spark.createDataFrame(rows, ["row_id", "oc_id", "industry"]), "oc_id", Fraction(1, 4))
@@ -64,5 +75,6 @@ def test_rare_industries_and_the_rows_of_their_units_are_left_out_and_reported(s
         "test_units": 3,
         "units_on_both_sides": 0,
     }
+    assert_same_rows(split.left_out(), [("rare", True, 1), ("stray", True, 1), ("common", False, 1)])
     with pytest.raises(RuntimeError, match="both sides"):
         splits.Split(split.rows.withColumn("oc_id", F.lit(1)), "oc_id").checked_report()
