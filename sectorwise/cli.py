@@ -142,7 +142,8 @@ def score(spark: SparkSession, args: Args) -> None:
 def classify_register(spark: SparkSession, args: Args) -> None:
     """Guess the labels of the stored organizations that are not fully coded."""
     organizations = read_parquet(spark, args.organizations, "organizations")
-    scoring.classify_register(organizations, read_parquet(spark, args.codings, "org_categories"), args.model, args.output)
+    codings = read_parquet(spark, args.codings, "org_categories")
+    scoring.classify_register(organizations, codings, args.model, args.output)
 
 
 def fill_labels(spark: SparkSession, args: Args) -> None:
@@ -192,7 +193,7 @@ def _add_level_options(parser: argparse.ArgumentParser) -> None:
     _add_range(parser, "--word-ngrams", LevelSettings.word)
     _add_range(parser, "--char-ngrams", LevelSettings.char)
     parser.add_argument("-k", type=int, default=LevelSettings.k, help="neighbours that vote")
-    parser.add_argument("--min-conf", type=float, default=LevelSettings.min_conf, help="confidence that words must beat")
+    parser.add_argument("--min-conf", type=float, default=LevelSettings.min_conf, help="what a word vote must beat")
     parser.add_argument("--approximate-chars", action="store_true", help="use the linear-time character search")
 
 
@@ -220,7 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_term_options(concept, ConceptSettings.terms)
     concept.add_argument("--split", choices=["row", "concept"], default="concept")
     concept.add_argument("-k", type=int, default=ConceptSettings.k, help="neighbours that vote")
-    concept.add_argument("--threshold", type=float, default=ConceptSettings.threshold, help="least similarity that votes")
+    concept.add_argument("--threshold", type=float, default=ConceptSettings.threshold, help="least voting similarity")
 
     forest = command(train_forest, "processed", "output")
     _add_term_options(forest, ForestSettings.terms)

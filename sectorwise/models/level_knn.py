@@ -41,6 +41,9 @@ class LevelSettings:
         return cls(**stored | {"word": TermRule(**stored["word"]), "char": TermRule(**stored["char"])})
 
 
+TUNED = LevelSettings()
+
+
 def training_names(labeled: DataFrame, stop_words: Sequence[str]) -> TrainingNames:
     """The usable rows of a processed table, with the level model's text."""
     return TrainingNames.prepare(labeled.where(is_usable()), stop_words, names.FULL)
@@ -65,7 +68,7 @@ class LevelModel:
         self.metrics: list[dict[str, Any]] = []
 
     @classmethod
-    def fit(cls, labeled: DataFrame, stop_words: Sequence[str], settings: LevelSettings = LevelSettings()) -> LevelModel:
+    def fit(cls, labeled: DataFrame, stop_words: Sequence[str], settings: LevelSettings = TUNED) -> LevelModel:
         """Fit on the usable rows of a processed table."""
         training = training_names(labeled, stop_words)
         words, chars = side_by_side(

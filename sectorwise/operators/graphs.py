@@ -15,9 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row. The links are rewired by alternating large-star and small-star steps (Kiveris
     et al., SoCC 2014), which never add to their number, until every component is a star around its root.
     """
-    edges = stage(
-        links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root").distinct()
-    )
+    downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+    edges = stage(downward.where("node != root").distinct())
     while not _is_forest_of_stars(edges):
         edges = stage(_small_star(stage(_large_star(edges))))
     return edges

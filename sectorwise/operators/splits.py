@@ -14,7 +14,7 @@ from sectorwise.functions import names
 from sectorwise.functions.labels import LABELS, is_concept_usable, is_usable
 from sectorwise.operators.ordering import number_rows
 from sectorwise.operators.skew import attach
-from sectorwise.runtime import materialize, spread
+from sectorwise.runtime import materialize, spread, stage
 
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
@@ -52,8 +52,8 @@ class Split:
 
     def left_out(self) -> DataFrame:
         """Per industry, its rows on neither side, and whether it was removed or they belong to removed units."""
-        dropped = self.rows.where("side IS NULL")
-        return dropped.groupBy("industry", F.expr("NOT industry_kept AS is_removed")).agg(F.count("*").alias("row_count"))
+        dropped = self.rows.where("side IS NULL").withColumn("is_removed", ~F.col("industry_kept"))
+        return dropped.groupBy("industry", "is_removed").agg(F.count("*").alias("row_count"))
 
     def summary(self) -> DataFrame:
         """One row: the sizes of the sides, what was left out, and the number of units on both sides."""
@@ -88,7 +88,8 @@ def stratified_split(rows: DataFrame, unit: str, test_share: Fraction = TEST_SHA
     share, rounded down or up. The line is a range-partitioned sort: a huge stratum just spans more partitions.
     """
     units = rows.groupBy(unit).agg(F.min_by("industry", "row_id").alias("stratum"))
-    strata = materialize(units.groupBy("stratum").count().where(f"count >= {MIN_UNITS}").select("stratum"))
+    # Staged, so that the planner sees how few industries there are and doesn't shuffle the rows by them.
+    strata = stage(units.groupBy("stratum").count().where(f"count >= {MIN_UNITS}").select("stratum"))
     order = ["stratum", F.xxhash64(F.lit(seed), unit), unit]
     line, unit_count = number_rows(units.join(strata, "stratum", "left_semi"), order, "position")
     test_count = -(-unit_count * test_share.numerator // test_share.denominator)
@@ -98,7 +99,8 @@ def stratified_split(rows: DataFrame, unit: str, test_share: Fraction = TEST_SHA
     assigned = (
         attach(rows, sides, unit)
         .join(kept_industries, "industry", "left")
-        .withColumns({"side": F.expr("if(industry_kept, side, NULL)"), "industry_kept": F.expr("industry_kept IS TRUE")})
+        .fillna(False, ["industry_kept"])
+        .withColumn("side", F.expr("if(industry_kept, side, NULL)"))
     )
     return Split(materialize(assigned), unit)
 

@@ -14,7 +14,8 @@ from sectorwise.sources.tables import read_labeled, read_stop_words
 def filter_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows without an uncoded label, marked with the kinds of model that may train on them."""
     flags = [is_usable().alias("usable"), is_concept_usable().alias("concept_usable")]
-    return read_labeled(spark, data_dir).where(~has_uncoded_label()).select("row_id", "name_org", "oc_id", *LABELS, *flags)
+    coded = read_labeled(spark, data_dir).where(~has_uncoded_label())
+    return coded.select("row_id", "name_org", "oc_id", *LABELS, *flags)
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

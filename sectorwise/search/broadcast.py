@@ -67,18 +67,20 @@ class _Finder:
         self.k = min(k, len(training))
         self.carried = training.drop_columns("vector")
         self.stripes = max(256, 3 * k)
-        self.known = entries(training["vector"])._replace(size=(len(training) // self.stripes + 1) * self.stripes)
-        self.starts = np.searchsorted(self.known.rows, np.arange(self.known.size + 1))
+        self.size = (len(training) // self.stripes + 1) * self.stripes
+        _, rows, self.terms, self.weights = entries(training["vector"])
+        self.starts = np.searchsorted(rows, np.arange(self.size + 1))
 
         # Long vectors are costly to score, so they get finer outlines and a smaller first sample.
-        terms_per_row = len(self.known.terms) // self.known.size + 1
+        terms_per_row = len(self.terms) // self.size + 1
         self.groups = min(48 + terms_per_row * 4 // 3, 256)
         self.samples = min(max(3 * k, 400 // terms_per_row), self.stripes)
 
         # Groups are runs of term ids of equal total weight; terms that occur together have adjacent ids.
-        mass = np.cumsum(np.bincount(self.known.terms, self.known.weights**2, minlength=1))
+        mass = np.cumsum(np.bincount(self.terms, self.weights**2, minlength=1))
         self.group_of = (mass * self.groups / (mass[-1] + 1)).astype(np.int32)
-        self.outlines = self._outlines(self.known)
+        padding = np.zeros((self.size - len(training), self.groups), np.float32)
+        self.outlines = np.vstack([*map(self._outlines, blocks(training["vector"], len(mass))), padding])
 
     def nearest(self, queries: pa.StructArray) -> pa.ListArray:
         distinct, which = _distinct(queries.drop_null())
@@ -108,7 +110,7 @@ class _Finder:
 
         # The first rows always take part, because they fill the list of a query that matches too few.
         bounds[:, : self.k] = np.inf
-        query, row = np.divmod(np.flatnonzero(bounds > np.maximum(reached - _BOUND_ERROR, 0)), self.known.size)
+        query, row = np.divmod(np.flatnonzero(bounds > np.maximum(reached - _BOUND_ERROR, 0)), self.size)
         scores = self._score(asked, query, row)
         best = np.lexsort((-scores, query))[np.add.outer(np.searchsorted(query, each_query), np.arange(self.k))]
         return row[best], scores[best]
@@ -121,6 +123,6 @@ class _Finder:
             sizes = lengths[part]
             firsts = np.cumsum(sizes) - sizes
             entry = np.arange(sizes.sum()) + np.repeat(self.starts[row[part]] - firsts, sizes)
-            cells = np.repeat(query[part] * asked.shape[1], sizes) + self.known.terms.take(entry)
-            scores[part] = np.add.reduceat(asked.take(cells) * self.known.weights.take(entry), firsts)
+            cells = np.repeat(query[part] * asked.shape[1], sizes) + self.terms.take(entry)
+            scores[part] = np.add.reduceat(asked.take(cells) * self.weights.take(entry), firsts)
         return scores.round(DECIMALS)

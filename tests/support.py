@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorwise.sources.tables import SCHEMAS
 
+# Keeps the small inputs of the tests in several partitions.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def database(data_dir: str, **replaced: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each stored table, or of the DataFrame given in its place."""
@@ -36,7 +39,8 @@ def settings(spark: SparkSession, changed: dict[str, str]):
             spark.conf.set(key, value)
 
 
-def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 
@@ -48,7 +52,7 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order, with floats equal up to rounding."""
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"\n got    {got}\n wanted {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"

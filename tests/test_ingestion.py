@@ -15,7 +15,7 @@ from sectorwise.operators.repair import repair_records
 from sectorwise.sources.extracts import CATEGORIES, ORGANIZATIONS, read_delivery_folder, read_line_tables
 from sectorwise.sources.processed import read_processed, read_processed_text, write_processed_text
 from sectorwise.sources.tables import PROCESSED, read_output, read_table
-from tests.support import assert_same_rows, settings
+from tests.support import MANY_PARTITIONS, assert_same_rows, settings
 
 
 def lines_frame(spark, lines, kind="categories"):
@@ -91,8 +91,7 @@ def test_raw_files_are_cleaned_in_order_across_splits_and_a_rerun_replaces_them(
     output = tmp_path / "out"
     preparation.clean(lines_frame(spark, [b"1\tfrom an earlier run"]), str(output))
 
-    small_parts = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, small_parts):
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = read_delivery_folder(spark, str(tmp_path / "raw")).where("kind = 'organizations'")
         numbered = [(row.line_id, row.line) for row in lines.orderBy("line_id").collect()]
         preparation.clean_folder(spark, str(tmp_path / "raw"), str(output))

@@ -83,7 +83,8 @@ def test_saving_replaces_a_model_whole_or_not_at_all(spark, labeled, tmp_path, m
 
     loaded = LevelModel.load(spark, folder)
     assert (loaded.settings, loaded.metrics, loaded.training.stop_words) == (LevelSettings(k=1), [], ())
-    assert sorted(loaded.word.vocabulary.entries["term"].to_pylist()) == ["corvane", "dairy", "industry_technology", "twin"]
+    terms = loaded.word.vocabulary.entries["term"].to_pylist()
+    assert sorted(terms) == ["corvane", "dairy", "industry_technology", "twin"]
     assert loaded.training.rows.count() == 2
 
     with pytest.raises(ValueError, match="holds a level_knn model"):

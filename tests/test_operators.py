@@ -13,17 +13,12 @@ from sectorwise.operators import graphs, metrics, ordering, profiles, skew
 from sectorwise.operators.tfidf import TermRule, Vocabulary
 from sectorwise.plans import name_text_sql
 from sectorwise.sources.tables import read_stop_words, read_table
-from tests.support import assert_same_rows, database, settings
-
-SHUFFLE_EVERYTHING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import MANY_PARTITIONS, assert_same_rows, database, settings
 
 
 @pytest.fixture
 def shuffled(spark):
-    with settings(spark, SHUFFLE_EVERYTHING):
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -79,7 +74,8 @@ def test_components_of_a_long_path_a_large_star_and_a_loop(spark, monkeypatch):
 
 def test_a_long_merge_chain_is_followed_to_its_end_beside_a_loop(spark):
     merges = [(step, step + 1) for step in range(300)] + [(300, 999), (400, 401), (401, 400), (402, 400), (403, 403)]
-    concepts = spark.createDataFrame([(n, *merge) for n, merge in enumerate(merges)], ["row_id", "oc_id", "merged_into"])
+    rows = [(row_id, *merge) for row_id, merge in enumerate(merges)]
+    concepts = spark.createDataFrame(rows, ["row_id", "oc_id", "merged_into"])
     expected = [(step, 300, 300 - step, "dangling") for step in range(301)] + [(403, 403, 0, "resolved")]
     assert_same_rows(graphs.resolve_merges(concepts), expected + [(n, None, None, "cycle") for n in (400, 401, 402)])
 

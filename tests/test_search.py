@@ -14,7 +14,7 @@ from sectorwise.plans import neighbours, neighbours_sql, predictions, prediction
 from sectorwise.search import approximate, inverted, pages, reach
 from sectorwise.search.broadcast import BroadcastIndex
 from sectorwise.search.inverted import InvertedIndex
-from tests.support import assert_matches_sql, assert_same_rows, database, settings
+from tests.support import MANY_PARTITIONS, assert_matches_sql, assert_same_rows, database, settings
 
 TERMS = 60
 SCHEMA = "row_id bigint, oc_id bigint, vector struct<terms: array<int>, weights: array<double>>"
@@ -143,6 +143,6 @@ def test_approximate_search_does_not_depend_on_partitioning_or_on_other_queries(
     monkeypatch.setattr(approximate, "VECTORS_PER_PAGE", 4)
     training, queries = frame(spark, random_vectors(5, 300)), frame(spark, random_vectors(6, 200))
     together = search.approximate_index(training, 3).with_neighbours(queries, "found").where("row_id < 80").collect()
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, MANY_PARTITIONS):
         index = search.approximate_index(training.repartition(5), 3)
         assert sorted(index.with_neighbours(queries.where("row_id < 80"), "found").collect()) == sorted(together)

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from sectorwise.operators import splits
 from sectorwise.plans import splitting, splitting_sql
 from sectorwise.sources.tables import read_labeled
-from tests.support import assert_same_rows, database, settings
+from tests.support import MANY_PARTITIONS, assert_same_rows, database, settings
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize(
     ("query", "unit"),
-    [(splitting.split_by_row, "row_id"), (splitting.split_by_concept, "oc_id"), (splitting.split_by_group, "group_key")],
+    [
+        (splitting.split_by_row, "row_id"),
+        (splitting.split_by_concept, "oc_id"),
+        (splitting.split_by_group, "group_key"),
+    ],
 )
 def test_each_stratum_gets_its_share_of_whole_units(spark, request, tables, query, unit):
     data_dir = request.getfixturevalue(tables)
@@ -44,7 +48,7 @@ def test_each_stratum_gets_its_share_of_whole_units(spark, request, tables, quer
 def test_sides_depend_on_the_seed_but_not_on_order_or_partitioning(spark, sample_dir):
     labeled = read_labeled(spark, sample_dir)
     first = splits.by_row(labeled)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, MANY_PARTITIONS):
         assert_same_rows(splits.by_row(labeled.repartition(5).sortWithinPartitions("name_org")).rows, first.rows)
 
     reseeded = splits.stratified_split(first.rows.select("row_id", "industry"), "row_id", seed=43)
@@ -64,7 +68,8 @@ def test_the_summary_counts_what_the_splits_return(spark, odd_dir):
 
 def test_rare_industries_and_the_rows_of_their_units_are_left_out_and_reported(spark):
     rows = [(n, n, "common") for n in range(10)] + [(10, 99, "rare"), (11, 99, "common"), (12, 0, "stray")]
-    split = splits.stratified_split(spark.createDataFrame(rows, ["row_id", "oc_id", "industry"]), "oc_id", Fraction(1, 4))
+    candidates = spark.createDataFrame(rows, ["row_id", "oc_id", "industry"])
+    split = splits.stratified_split(candidates, "oc_id", Fraction(1, 4))
     assert split.checked_report() == {
         "unit": "oc_id",
         "industries_removed": 2,
