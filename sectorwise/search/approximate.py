@@ -53,6 +53,10 @@ class SortedSignatureIndex(PagedIndex):
         # Sorting by the whole vector's hash next puts a query right before the training rows that equal it.
         order = ["signature", "whole", "row_id", "_query"]
         counted = running_count(signed, order, F.expr("row_id IS NOT NULL"), "passed")
-        paged = materialize(counted.selectExpr("row_id", "_query", f"passed DIV {VECTORS_PER_PAGE} AS page"))
+        sorted_pages = counted.selectExpr("row_id", "_query", f"passed DIV {VECTORS_PER_PAGE} AS page")
+
+        # The rows that fill short lists may share terms with a query, so every query scores them, on a page apart.
+        on_fill_page = both.where(F.col("_query").isNotNull() | F.col("row_id").isin(self._fill_rows))
+        paged = materialize(sorted_pages.union(on_fill_page.selectExpr("row_id", "_query", "-1L")))
         reads = paged.where("_query IS NOT NULL").select("_query", "page")
         return self._read(reads, queries, paged.where("row_id IS NOT NULL").select("row_id", "page"))

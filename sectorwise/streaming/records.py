@@ -19,7 +19,7 @@ from sectorwise.streaming.base import TableStream
 
 
 class RecordStream(TableStream):
-    """Keeps the table ``records``, from the decoded ``lines`` and the summaries of their ``chunks``.
+    """Keeps the table ``records``, from each batch's decoded ``lines`` and a summary of their ``chunks``.
 
     A record is keyed by its file and ``start_id``. A start line stays one forever, so such a record is only
     ever replaced. A file's orphan has a null ``start_id``, and is emptied when a late start takes its lines.
@@ -28,56 +28,62 @@ class RecordStream(TableStream):
     def __init__(self, spark: SparkSession, output: str, extract: Extract = ORGANIZATIONS):
         super().__init__(spark, output)
         self.extract = extract
+        self._lines = files.child(output, "lines")
+        self._chunks = self.table("chunks", *CHUNK)
         self._records = self.table("records", "file_name", "start_id")
 
     def changes(self, source: DataFrame) -> DataFrame:
         return repair.to_pieces(source.withColumn("kind", F.lit(self.extract.kind)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_pieces, pieces = self._append("lines", batch, batch_id)
-        _, summaries = self._append("chunks", repair.summarize_chunks(new_pieces), batch_id)
-        links = materialize(_stale_links(summaries, batch_id))
-
-        # Stating the range lets Parquet skip the stored lines that lie far from this batch.
-        [(lowest, highest)] = links.agg(F.min("chunk"), F.max("chunk")).collect()
+        self._note_chunks(write_output(batch, self._lines, f"batch={batch_id}"), batch_id)
+        links = materialize(_stale_links(self._chunks.read(), batch_id))
+
+        # Of the stored lines, only the batches and the range of chunks that matter are read.
+        [(lowest, highest, oldest)] = links.agg(F.min("chunk"), F.max("chunk"), F.min("first_batch")).collect()
+        batches = range(batch_id if oldest is None else oldest, batch_id + 1)
+        folders = [files.child(self._lines, f"batch={number}") for number in batches]
+        pieces = self.spark.read.schema(batch.schema).parquet(*folders)
         nearby = pieces.where(F.col("chunk").between(F.lit(lowest), F.lit(highest)))
+
         placed = repair.place_pieces(nearby, links).where("if(home <=> chunk, own_is_stale, open_is_stale)")
         rebuilt = repair.join_pieces(placed).withColumn("start_id", F.expr("if(is_orphan, NULL, record_id)"))
-
-        adopted = links.where("open_is_stale AND records_before = 0").select("file_name")
-        columns = ["file_name", "start_id", "record_id", "record_text", "line_count", "is_orphan"]
-        self._records.upsert(rebuilt.select(*columns).unionByName(adopted, allowMissingColumns=True), batch_id)
+        without_orphan = links.where("open_is_stale AND records_before = 0").select("file_name")
+        changes = rebuilt.select("file_name", "start_id", "record_id", "record_text", "line_count", "is_orphan")
+        self._records.upsert(changes.unionByName(without_orphan, allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
         records = self._records.read().where("record_id IS NOT NULL")
         return records.select("record_id", "file_name", "record_text", "line_count", "is_orphan")
 
-    def _append(self, log: str, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch's rows in a log, in place of an earlier attempt; return them and the whole log."""
-        folder = files.child(self.output, log)
-        stored = write_output(rows, folder, f"batch={batch_id}")
-        return stored, self.spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(folder)
+    def _note_chunks(self, pieces: DataFrame, batch_id: int) -> None:
+        """Add a batch's lines to the summaries of their chunks, which also say in which batches they came."""
+        now = F.lit(batch_id)
+        touched = repair.summarize_chunks(pieces).withColumns({"first_batch": now, "last_batch": now})
+        if self._chunks.versions():
+            touched = touched.unionByName(self._chunks.read().join(touched, CHUNK, "left_semi"))
+        merged = touched.groupBy(*CHUNK).agg(
+            *[F.min(column).alias(column) for column in ("first_line", "first_start", "first_batch")],
+            *[F.max(column).alias(column) for column in ("last_start", "last_batch")],
+            F.sum("starts").alias("starts"),
+        )
+        self._chunks.upsert(merged, batch_id)
 
 
-def _stale_links(summaries: DataFrame, batch_id: int) -> DataFrame:
+def _stale_links(chunks: DataFrame, batch_id: int) -> DataFrame:
     """The links of the chunks that hold lines of a record which this batch may have changed.
 
     Records are rebuilt a home chunk at a time. A home is stale if the batch touched it, or touched a chunk that
     its last record runs into. ``own_is_stale`` is about the records that start in a chunk, and ``open_is_stale``
     about the one that runs into it.
     """
-    merged = summaries.groupBy(*CHUNK).agg(
-        F.min("first_line").alias("first_line"),
-        F.min("first_start").alias("first_start"),
-        F.max("last_start").alias("last_start"),
-        F.sum("starts").alias("starts"),
-        F.expr(f"bool_or(batch = {batch_id}) AS is_touched"),
-    )
-    homes = repair.link_chunks(merged, "is_touched").selectExpr("*", "explode(array(chunk, open_chunk)) AS part_of")
+    links = repair.link_chunks(chunks, "first_batch", "last_batch")
+    is_stale = f"bool_or(last_batch = {batch_id}) OVER (PARTITION BY {', '.join(FILE)}, part_of)"
     return (
-        homes.withColumn("is_stale", F.expr(f"bool_or(is_touched) OVER (PARTITION BY {', '.join(FILE)}, part_of)"))
+        links.withColumn("part_of", F.expr("explode(array(chunk, open_chunk))"))
+        .withColumn("is_stale", F.expr(is_stale))
         .where("is_stale")
-        .groupBy(*CHUNK, "first_start", "open_chunk", "records_before")
+        .groupBy(*links.columns)
         .agg(
             F.expr("bool_or(part_of <=> chunk) AS own_is_stale"),
             F.expr("bool_or(part_of <=> open_chunk) AS open_is_stale"),

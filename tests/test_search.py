@@ -129,6 +129,17 @@ def test_approximate_search_finds_most_neighbours_with_true_similarities(
     assert hits >= least_recall * wanted
 
 
+def test_rows_that_only_fill_an_approximate_list_have_their_true_similarity_too(spark, monkeypatch):
+    monkeypatch.setattr(approximate, "VECTORS_PER_PAGE", 1)
+    monkeypatch.setattr(approximate, "DRAWS", 1)
+    known, asked = np.vstack([random_vectors(7, 50), np.full((3, TERMS), TERMS**-0.5)]), random_vectors(8, 50)
+    rows = search.approximate_index(frame(spark, known), 3).with_neighbours(frame(spark, asked), "found").collect()
+    for row in rows:
+        true_similarities = known[[neighbour.row_id for neighbour in row.found]] @ asked[row.row_id]
+        assert len(row.found) == 3
+        assert [neighbour.similarity for neighbour in row.found] == pytest.approx(true_similarities)
+
+
 def test_the_approximate_cascade_differs_only_in_a_few_character_answers(spark, sample_dir):
     exact = {row[0]: row for row in database(sample_dir).sql(predictions_sql.CASCADE_PREDICT).fetchall()}
     rows = predictions.approx_cascade_predict(spark, sample_dir).collect()
