@@ -12,6 +12,7 @@ from sectorwise.jobs import end_to_end, preparation, scoring, splitting, trainin
 from sectorwise.models.concept_knn import ConceptModel, ConceptSettings
 from sectorwise.models.forest import ForestModel, ForestSettings
 from sectorwise.models.level_knn import LevelModel, LevelSettings
+from sectorwise.models.sweep import Grid
 from sectorwise.operators import splits
 from sectorwise.operators.tfidf import TermRule
 from sectorwise.runtime import build_session
@@ -116,7 +117,8 @@ def train_forest(spark: SparkSession, args: Args) -> None:
 def tune(spark: SparkSession, args: Args) -> None:
     """Rank the level model's settings and save the best model."""
     sides, stop_words = _split(spark, args, "group"), _stop_words(spark, args)
-    _show(training.tune_level_model(sides, stop_words, args.output).orderBy("place"))
+    grid = Grid(exact_chars=not args.approximate_chars)
+    _show(training.tune_level_model(sides, stop_words, args.output, grid).orderBy("place"))
 
 
 def compare(spark: SparkSession, args: Args) -> None:
@@ -188,13 +190,17 @@ def _add_term_options(parser: argparse.ArgumentParser, rule: TermRule) -> None:
     parser.add_argument("--raw-counts", action="store_true", help="weight by a term's count, not by its logarithm")
 
 
-def _add_level_options(parser: argparse.ArgumentParser) -> None:
+def _add_search_options(parser: argparse.ArgumentParser) -> None:
     _add_stop_words(parser)
+    parser.add_argument("--approximate-chars", action="store_true", help="use the linear-time character search")
+
+
+def _add_level_options(parser: argparse.ArgumentParser) -> None:
+    _add_search_options(parser)
     _add_range(parser, "--word-ngrams", LevelSettings.word)
     _add_range(parser, "--char-ngrams", LevelSettings.char)
     parser.add_argument("-k", type=int, default=LevelSettings.k, help="neighbours that vote")
     parser.add_argument("--min-conf", type=float, default=LevelSettings.min_conf, help="what a word vote must beat")
-    parser.add_argument("--approximate-chars", action="store_true", help="use the linear-time character search")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -229,7 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
     forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
 
     _add_level_options(command(train_level, "processed", "output"))
-    _add_stop_words(command(tune, "processed", "output"))
+    _add_search_options(command(tune, "processed", "output"))
     _add_stop_words(command(compare, "processed", "output"))
 
     command(predict, "model").add_argument("names", nargs="+")

@@ -57,20 +57,21 @@ class Split:
 
     def summary(self) -> DataFrame:
         """One row: the sizes of the sides, what was left out, and the number of units on both sides."""
-
-        def units(condition: str) -> str:
-            return f"count(DISTINCT {self.unit}) FILTER (WHERE {condition})"
-
-        train, test = units("side = 'train'"), units("side = 'test'")
-        return self.rows.selectExpr(
-            "count(DISTINCT industry) FILTER (WHERE NOT industry_kept) AS industries_removed",
-            "count_if(side IS NULL) AS rows_left_out",
-            "count_if(side = 'train') AS train_rows",
-            "count_if(side = 'test') AS test_rows",
-            f"{train} AS train_units",
-            f"{test} AS test_units",
-            f"{train} + {test} - {units('side IS NOT NULL')} AS units_on_both_sides",
+        units = self.rows.groupBy(self.unit).agg(
+            F.expr("count_if(side IS NULL) AS neither"),
+            F.expr("count_if(side = 'train') AS train"),
+            F.expr("count_if(side = 'test') AS test"),
+        )
+        totals = units.selectExpr(
+            "sum(neither) AS rows_left_out",
+            "sum(train) AS train_rows",
+            "sum(test) AS test_rows",
+            "count_if(train > 0) AS train_units",
+            "count_if(test > 0) AS test_units",
+            "count_if(train > 0 AND test > 0) AS units_on_both_sides",
         )
+        removed = self.left_out().agg(F.count_if("is_removed")).scalar()
+        return totals.fillna(0).select(removed.alias("industries_removed"), "*")
 
     def checked_report(self) -> dict[str, Any]:
         """Return the summary as a dictionary, after checking that no unit leaks from one side to the other."""
@@ -102,7 +103,7 @@ def stratified_split(rows: DataFrame, unit: str, test_share: Fraction = TEST_SHA
         .fillna(False, ["industry_kept"])
         .withColumn("side", F.expr("if(industry_kept, side, NULL)"))
     )
-    return Split(materialize(assigned), unit)
+    return Split(stage(assigned), unit)
 
 
 def by_row(labeled: DataFrame) -> Split:

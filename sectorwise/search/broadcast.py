@@ -1,4 +1,4 @@
-"""Exact neighbour search for a training set that is known to be small: queries stay where they are.
+"""Exact neighbour search for a training set that is known to be small.
 
 Only a small part of the pairs is scored. Terms are put into groups, and a vector's *outline* is its length within
 each group. By the Cauchy-Schwarz inequality, the product of two outlines is at least the similarity of their
@@ -12,18 +12,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from sectorwise.functions.votes import DECIMALS
+from sectorwise.operators.copies import attach_results, distinct_queries
+from sectorwise.runtime import estimated_bytes, materialize, spread
 from sectorwise.search.matrices import Entries, blocks, dense, entries
 
+# From this product of training rows and bytes of queries on, a shuffle that finds the equal queries pays off.
+MIN_WORK_TO_DEDUPLICATE = 10**11
+
 # Covers the rounding error of a bound that is computed in single precision.
 _BOUND_ERROR = 1e-4
 _WEIGHTS_AT_ONCE = 2**17
 
 
 class BroadcastIndex:
-    """Sends the training vectors to every executor once, so that a search is one pass without a shuffle.
+    """Sends the training vectors to every executor once, so that a search is one pass over the queries.
 
     Use it through :func:`sectorwise.search.exact_index`, which checks the size first.
     """
@@ -35,9 +41,17 @@ class BroadcastIndex:
             if field.name != "vector":
                 self._neighbour.add(field.name, field.dataType)
         in_tie_order = training.toArrow().sort_by([("row_id", "descending")])
+        self._row_count = len(in_tie_order)
         self._training = training.sparkSession.sparkContext.broadcast(in_tie_order)
 
     def with_neighbours(self, queries: DataFrame, name: str) -> DataFrame:
+        if self._row_count * estimated_bytes(queries) < MIN_WORK_TO_DEDUPLICATE:
+            return self._in_one_pass(queries, name)
+        rows, distinct = distinct_queries(queries)
+        found = materialize(self._in_one_pass(spread(distinct), name))
+        return attach_results(rows, found).withColumn(name, F.expr(f"coalesce({name}, array())"))
+
+    def _in_one_pass(self, queries: DataFrame, name: str) -> DataFrame:
         training, k = self._training, self.k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,15 +51,16 @@ def score_pages(
 
 def _best_on_page(readers: pa.Table, page: pa.Table, k: int) -> pa.Table:
     """Up to ``k`` rows of the page for each reader, leaving out those with which it shares no term."""
-    row_ids, first_seen = (column[::-1] for column in np.unique(page["row_id"], return_index=True))
-    columns, values = [], []
-    for scores in similarities(readers["vector"], page["vector"].take(first_seen)):
-        columns.append(np.argsort(-scores, kind="stable")[:, :k])
-        values.append(np.take_along_axis(scores, columns[-1], 1))
-    columns, values = np.vstack(columns), np.vstack(values)
-    reader, place = np.nonzero(values)
-    found = {"row_id": row_ids[columns[reader, place]], "similarity": values[reader, place]}
-    return pa.table({"_query": readers["_query"].take(reader), **found})
+    row_ids, in_tie_order = (column[::-1] for column in np.unique(page["row_id"], return_index=True))
+    scores = np.vstack(list(similarities(readers["vector"], page["vector"].take(in_tie_order))))
+    places = []
+    for _ in range(k):
+        best = scores.argmax(axis=1)
+        reader = np.flatnonzero(scores[np.arange(len(scores)), best])
+        found = {"row_id": row_ids[best[reader]], "similarity": scores[reader, best[reader]]}
+        places.append(pa.table({"_query": readers["_query"].take(reader), **found}))
+        scores[reader, best[reader]] = 0
+    return pa.concat_tables(places).combine_chunks()
 
 
 class PagedIndex(ABC):

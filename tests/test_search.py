@@ -80,8 +80,9 @@ def test_copies_are_weeded_out_before_the_size_decides(spark, monkeypatch):
     assert [neighbour.row_id for neighbour in answer.found] == [98, 96, 94]
 
 
-def test_the_cascade_gives_the_same_answers_from_partitioned_indexes(spark, monkeypatch, odd_dir):
-    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("limit", ["MAX_BROADCAST_BYTES", "broadcast.MIN_WORK_TO_DEDUPLICATE"])
+def test_the_cascade_gives_the_same_answers_on_the_paths_for_large_tables(spark, monkeypatch, odd_dir, limit):
+    monkeypatch.setattr(f"sectorwise.search.{limit}", 0)
     assert_matches_sql(predictions.cascade_predict(spark, odd_dir), database(odd_dir), predictions_sql.CASCADE_PREDICT)
 
 
