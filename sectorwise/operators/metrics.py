@@ -73,6 +73,7 @@ def level_scores(guesses: DataFrame, *by: str, count_as: str = "test_rows") -> D
             F.expr("try_divide(sum(confidence_sum), sum(confidence_count)) AS mean_confidence"),
         )
         .withColumn("overall_accuracy", F.avg("accuracy").over(three_levels))
+        .withColumn("mean_confidence", F.max("mean_confidence").over(three_levels))
         .select(*by, "level", count_as, "accuracy", "f1_macro", "overall_accuracy", "mean_confidence")
     )
 
