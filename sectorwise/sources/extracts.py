@@ -86,6 +86,8 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").cast("binary").alias("line"),
         )
     )
+    if lines.isEmpty():
+        raise FileNotFoundError(f"no organization, category or concept extract in {folder}")
     split = ["kind", "file_name", "split_start"]
     through_split = F.sum("size").over(Window.partitionBy("kind").orderBy("file_name", "split_start"))
     shifts = (

@@ -104,6 +104,13 @@ def test_raw_files_are_cleaned_in_order_across_splits_and_a_rerun_replaces_them(
     assert written == {name: "\n".join(repaired_plainly(lines)) + "\n" for name, lines in delivery.items()}
 
 
+def test_a_folder_without_extracts_is_refused_before_anything_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("1\tnot an extract\n")
+    with pytest.raises(FileNotFoundError, match="no organization"):
+        preparation.prepare_folder(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_preparation_writes_both_formats_and_the_quarantine(spark, odd_dir, tmp_path):
     lines = read_line_tables(spark, odd_dir)
     (tmp_path / "processed").mkdir()
