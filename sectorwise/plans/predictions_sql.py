@@ -39,10 +39,14 @@ def cascade(queries: str = "holdout_orgs", labeled: str = "labeled_orgs") -> str
         known AS MATERIALIZED (SELECT * FROM {labeled}),
         by_words AS MATERIALIZED {level_neighbours(words(), 3, "asked", "known")},
         sure AS MATERIALIZED (SELECT * FROM {stage_answers("by_words")} WHERE round(confidence, 9) > 0.47),
-        by_chars AS MATERIALIZED
-            {level_neighbours(chars(), 3, "(SELECT * FROM asked ANTI JOIN sure USING (row_id))", "known")},
-        answers AS (SELECT *, 'word_ngram' AS model_used FROM sure
-                    UNION ALL SELECT *, 'char_ngram' FROM {stage_answers("by_chars")})"""
+        unsure AS (SELECT * FROM asked ANTI JOIN sure USING (row_id)),
+        by_chars AS MATERIALIZED {level_neighbours(chars(), 3, "unsure", "known")},
+        answers AS (
+            SELECT *, 'word_ngram' AS model_used FROM sure
+            UNION ALL
+            SELECT row_id, pred_business, pred_grp, pred_industry, coalesce(confidence, 0), 'char_ngram'
+            FROM unsure LEFT JOIN {stage_answers("by_chars")} USING (row_id)
+        )"""
 
 
 _CONCEPTS = f"""
@@ -99,9 +103,9 @@ SCORE_REQUESTS = f"""
     {cascade(VALID_REQUESTS)}
     SELECT {_REPLY}, shown.* EXCLUDE (row_id, model_used)
     FROM answers
-    JOIN (SELECT row_id, model_used, {_SIMILAR}
-          FROM (SELECT *, 'word_ngram' AS model_used FROM by_words UNION ALL SELECT *, 'char_ngram' FROM by_chars)
-          GROUP BY row_id, model_used) AS shown USING (row_id, model_used)"""
+    LEFT JOIN (SELECT row_id, model_used, {_SIMILAR}
+               FROM (SELECT *, 'word_ngram' AS model_used FROM by_words UNION ALL SELECT *, 'char_ngram' FROM by_chars)
+               GROUP BY row_id, model_used) AS shown USING (row_id, model_used)"""
 
 EXTRACTS_TO_ANSWERS = f"{cascade(VALID_REQUESTS, f'({PREPARE_DATASET})')} SELECT {_REPLY}, model_used FROM answers"
 
@@ -123,4 +127,4 @@ FILL_MISSING_LABELS = f"""
            coalesce(nullif(grp, 'Uncoded'), pred_grp, grp) AS grp,
            coalesce(nullif(industry, 'Uncoded'), pred_industry, industry) AS industry,
            if(confidence IS NULL, 0, {_GAPS})::int AS filled_levels, confidence
-    FROM labeled_orgs LEFT JOIN answers USING (row_id)"""
+    FROM labeled_orgs LEFT JOIN (SELECT * FROM answers WHERE pred_business IS NOT NULL) USING (row_id)"""
