@@ -31,8 +31,8 @@ def score_pages(
     """Bring each page together with the queries that read it, and call ``score(queries, page)``.
 
     ``reads`` pairs ``_query`` with ``page``, and ``postings`` pairs ``row_id`` with ``page``. Routing is worked
-    out on these narrow tables, and the vectors join in last. Both sides of a call are bounded, however
-    popular the page, and a page that nobody reads is not shuffled.
+    out on these narrow tables, and the vectors join in last. Neither side of a call is empty, and both are
+    bounded, however popular the page. A page that nobody reads is not shuffled.
     """
     copies = reads.groupBy("page").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_COPY}) AS page_copies"))
     readers = attach(reads, copies, "page", "inner", row_id="_query").selectExpr(
@@ -46,7 +46,11 @@ def score_pages(
         routed = routes.selectExpr(key, "struct(page, page_copy) AS place").join(vectors.hint("merge"), key)
         return routed.repartition(task_count(reads.sparkSession), "place").groupBy("place")
 
-    return by_page(readers, queries, "_query").cogroup(by_page(pages, training, "row_id")).applyInArrow(score, schema)
+    def score_unless_empty(asked: pa.Table, page: pa.Table) -> pa.Table:
+        return score(asked, page) if len(asked) and len(page) else pa.table({})
+
+    met = by_page(readers, queries, "_query").cogroup(by_page(pages, training, "row_id"))
+    return met.applyInArrow(score_unless_empty, schema)
 
 
 def _best_on_page(readers: pa.Table, page: pa.Table, k: int) -> pa.Table:
