@@ -15,7 +15,7 @@ from sectorwise.functions.labels import LABELS, is_usable
 from sectorwise.functions.votes import is_unsure_sql, level_vote
 from sectorwise.models.name_space import NameSpace, TrainingNames
 from sectorwise.operators.tfidf import CHARACTERS, WORDS, TermRule, Vocabulary
-from sectorwise.runtime import side_by_side
+from sectorwise.runtime import materialize, side_by_side
 from sectorwise.sources import model_folder
 from sectorwise.sources.tables import read_output, write_output
 
@@ -87,6 +87,11 @@ class LevelModel:
         rows = chars.with_vector(rows, "combined", "char_vector")
         return cls(settings, replace(training, rows=rows), words, chars)
 
+    def materialized(self) -> LevelModel:
+        """The same model with its training vectors computed once, for a job that both searches and saves them."""
+        training = replace(self.training, rows=materialize(self.training.rows))
+        return LevelModel(self.settings, training, self.word.vocabulary, self.char.vocabulary)
+
     def predict(self, rows: DataFrame, name: str = "name_org") -> DataFrame:
         """Classify the ``name`` of every row; a null name counts as empty text.
 

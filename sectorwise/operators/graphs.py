@@ -51,8 +51,8 @@ def resolve_merges(concepts: DataFrame) -> DataFrame:
     of the concept it has reached, which doubles its length. As long as any walk can end, some walk ends in
     every pass, so a pass that ends none leaves only cycles.
     """
-    merges = concepts.where("oc_id IS NOT NULL").groupBy("oc_id").agg(F.min_by("merged_into", "row_id").alias("target"))
-    merges = stage(merges)
+    first_target = F.min_by("merged_into", "row_id").alias("target")
+    merges = stage(concepts.where("oc_id IS NOT NULL").groupBy("oc_id").agg(first_target))
     known = merges.selectExpr("oc_id AS target", "true AS is_known")
     status = "CASE WHEN target IS NULL OR target = oc_id THEN 'resolved' WHEN is_known IS NULL THEN 'dangling' END"
     walks = stage(

@@ -29,13 +29,12 @@ def industry_units(keyed: DataFrame) -> DataFrame:
     memberships = """stack(3, 'row', if(oc_id IS NULL, NULL, string(row_id)),
                               'concept', string(oc_id),
                               'group', group_key) AS (split_kind, unit)"""
-    cells = (
+    cells = materialize(
         keyed.selectExpr("row_id", "industry", memberships)
         .where("unit IS NOT NULL")
         .groupBy("split_kind", "unit", "industry")
         .agg(F.min("row_id").alias("first_row"), F.count("*").alias("row_count"))
     )
-    cells = materialize(cells)
     units = cells.groupBy("split_kind", "unit").agg(F.min_by("industry", "first_row").alias("industry"))
     return (
         cells.unionByName(units, allowMissingColumns=True)

@@ -77,6 +77,8 @@ EVALUATE_CONCEPT_KNN = _variant_scores(
 
 
 def threshold_sweep(word_terms: str, char_terms: str) -> str:
+    """The cascade's holdout scores for every k and threshold, with the given terms in its two stages."""
+
     def votes(neighbours: str) -> str:
         return " UNION ALL ".join(
             f"SELECT {k} AS k, * FROM {stage_answers(f'(SELECT * FROM {neighbours} WHERE place <= {k})')}"

@@ -53,7 +53,14 @@ def tiny_pages(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     ("strategy", "training_rows", "k"),
-    [(BroadcastIndex, 9000, 5), (BroadcastIndex, 2, 3), (InvertedIndex, 900, 5), (InvertedIndex, 2, 3)],
+    [
+        (BroadcastIndex, 9000, 5),
+        (BroadcastIndex, 256, 1),
+        (BroadcastIndex, 700, 100),
+        (BroadcastIndex, 2, 3),
+        (InvertedIndex, 900, 5),
+        (InvertedIndex, 2, 3),
+    ],
 )
 def test_exact_search_equals_brute_force(spark, monkeypatch, tiny_pages, strategy, training_rows, k):
     if strategy is InvertedIndex:
