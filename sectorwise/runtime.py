@@ -86,10 +86,18 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _stored_parts(frame: DataFrame) -> int:
+    """The number of files and checkpointed partitions that a frame reads."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    nodes = [leaves.apply(position) for position in range(leaves.size())]
+    checkpoints = [node.rdd() for node in nodes if node.nodeName() == "LogicalRDD"]
+    return len(frame.inputFiles()) + sum(rdd.getNumPartitions() for rdd in checkpoints)
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows out over all cores before costly per-row work, unless the input has a file for each core."""
+    """Deal rows out over all cores before costly per-row work, unless the input is stored in a part for each."""
     spark = frame.sparkSession
-    if len(frame.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    if _stored_parts(frame) >= spark.sparkContext.defaultParallelism:
         return frame
     return frame.repartition(task_count(spark))
 

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
