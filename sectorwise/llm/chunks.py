@@ -101,8 +101,9 @@ class Chunk:
         """Marks ASCII white space."""
         return (self.data == ord(" ")) | self.is_between("\t", "\r")
 
-    def starts_character(self) -> np.ndarray:
-        return self.data & 0xC0 != 0x80
+    def characters_before(self, places: np.ndarray) -> np.ndarray:
+        """The number of code points in the chunk before each of these byte positions."""
+        return places - np.flatnonzero(self.data & 0xC0 == 0x80).searchsorted(places)
 
     def is_non_ascii(self, *categories: str) -> np.ndarray:
         """Marks all bytes of the characters beyond ASCII whose Unicode category begins with one of ``categories``."""
@@ -123,7 +124,7 @@ class Chunk:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, Chunk]]:
     """Go through a column of texts in chunks, each with the rows that it holds. No text is cut."""
-    for rows in portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
+    for rows in portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
         yield rows, Chunk.of(texts[rows])
 
 

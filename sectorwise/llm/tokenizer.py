@@ -2,73 +2,88 @@
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
 from array import array
+from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from sectorwise.llm.chunks import Chunk, binary_array
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-ENCODE_BYTES = 1 << 22
+# In tables, ids are little-endian unsigned 32-bit integers in a binary column.
+ID_BYTES = 4
+# Text that is encoded at once. The more there is, the fewer of its words are distinct.
+ENCODE_BYTES = 1 << 21
 
-# Two generations of at most this many short segments are remembered by each worker.
-_REMEMBERED_SEGMENTS = 400_000
+# A worker remembers two generations of at most this many segments of at most this size.
+_REMEMBERED_SEGMENTS = 250_000
 _REMEMBERED_BYTES = 48
 
-# The pre-token pattern of word-end BPE vocabularies. Like that of byte-level BPE, it never joins a letter to the
-# punctuation after it, or anything but white space to the white space after it.
+# Tokenizer settings under which no pre-token joins a letter to the punctuation after it, or a word to the white
+# space after it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _LOCAL_PRE_TOKENIZERS = ([_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}], [{**_BYTE_LEVEL, "use_regex": True}])
-_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_LOCAL_NORMALIZERS = ({"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"})
+_LOWERCASE = {"type": "Lowercase"}
+_LOCAL_NORMALIZERS = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, _LOWERCASE)
 
-
-def tokenizer_file(path: str | None = None) -> str:
-    """Return ``path``, by default the word-end BPE in ``$TOKENIZER_DIR``. Every executor must be able to read it."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+# Under those settings a word of Latin-1 letters is one pre-token. Its unprintable bytes are spelled from U+0100 on.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def _steps(component: dict | None, listed_as: str) -> list[dict]:
     return component.get(listed_as, [component]) if component else []
 
 
+def _is_never_cut(added_token: dict) -> bool:
+    looks_around = any(added_token[option] for option in ("single_word", "lstrip", "rstrip"))
+    return not looks_around and bool(re.fullmatch(r"<\|[a-z]+\|>", added_token["content"]))
+
+
 class Encoder:
-    """Encodes texts exactly as the tokenizer does without added special tokens, a *segment* at a time.
+    """Encodes texts exactly as the tokenizer does when it adds no special tokens, a *segment* at a time.
 
-    A segment is one or more pre-tokens between two places that no token crosses, so its ids don't depend on its
+    A segment is one or a few pre-tokens between two places that no token crosses, so its ids don't depend on its
     surroundings. Such places are known for byte-level and word-end BPE. For others a segment is a whole text.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(self._tokenizer.to_str())
+        self._model = self._tokenizer.model
+        settings = json.loads(definition)
         normalizers = _steps(settings["normalizer"], "normalizers")
+        pre_tokenizers = _steps(settings["pre_tokenizer"], "pretokenizers")
         self._is_local = (
-            _steps(settings["pre_tokenizer"], "pretokenizers") in _LOCAL_PRE_TOKENIZERS
+            pre_tokenizers in _LOCAL_PRE_TOKENIZERS
             and all(step in _LOCAL_NORMALIZERS for step in normalizers)
-            and all(
-                re.fullmatch(r"<\|[a-z]+\|>", token["content"])
-                and not any(token[option] for option in ("single_word", "lstrip", "rstrip"))
-                for token in settings["added_tokens"]
-            )
+            and all(map(_is_never_cut, settings["added_tokens"]))
         )
+        self._lowers, self._drops_space = _LOWERCASE in normalizers, _WORD_SPLIT in pre_tokenizers
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
+    def encode(self, chunk: Chunk, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and the offsets of each text's ids."""
+        cuts = self.segment_offsets(chunk)
+        ids, offsets = self.encode_segments(chunk, cuts)
+        offsets = offsets[cuts.searchsorted(chunk.offsets)]
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
     def segment_offsets(self, chunk: Chunk) -> np.ndarray:
-        """Where segments begin: at each text, at white space after a word and at punctuation after a letter."""
+        """Where segments begin. Within a text, that depends only on the two characters beside the place."""
         is_cut = np.zeros(len(chunk.data) + 1, bool)
         if self._is_local:
             is_visible = (chunk.data > ord(" ")) & ~chunk.is_non_ascii("Z", "C")
@@ -87,26 +102,34 @@ class Encoder:
         if len(self._recent) > _REMEMBERED_SEGMENTS:
             self._recent, self._older = {}, self._recent
         in_order = Chunk.of(pa.array(encoded, pa.large_binary()).take(segments.indices))
-        return in_order.data.view(np.uint32), in_order.offsets >> 2
-
-    def encode(self, chunk: Chunk, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the offsets of each text's ids."""
-        cuts = self.segment_offsets(chunk)
-        ids, offsets = self.encode_segments(chunk, cuts)
-        offsets = offsets[cuts.searchsorted(chunk.offsets)]
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return in_order.data.view(np.uint32), in_order.offsets // ID_BYTES
 
     def _learn(self, segment: bytes) -> bytes:
-        ids = self._older.pop(segment, None) or array("I", self.ids(segment.decode(errors="replace"))).tobytes()
+        ids = self._older.pop(segment, None) or array("I", self._ids(segment.decode(errors="replace"))).tobytes()
         if len(segment) <= _REMEMBERED_BYTES:
             self._recent[segment] = ids
         return ids
 
+    def _ids(self, text: str) -> list[int]:
+        """A plain word goes straight to the tokenizer's model, which takes a quarter of the time."""
+        if not (self._is_local and _PLAIN_WORD.fullmatch(text)):
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        word = text.lstrip() if self._drops_space else text
+        word = word.lower() if self._lowers else word
+        return [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+
+
+def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
+    """Broadcast a tokenizer file, by default the word-end BPE in ``$TOKENIZER_DIR``; tasks call the result.
+
+    A worker keeps a broadcast value from task to task, and with it the encoder and the words that it remembers.
+    """
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
 
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """This process's encoder for a tokenizer file."""
-    return Encoder(path)
+    return encoder
