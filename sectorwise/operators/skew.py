@@ -15,6 +15,11 @@ MAX_HOT_KEYS = 10_000
 _SMALL_ROW_BYTES = 20
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The keys that need more than one part, with their number of ``_parts``; None if there are none."""
     if estimated_bytes(rows) <= ROWS_PER_SALT * _SMALL_ROW_BYTES:
@@ -27,12 +32,13 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", row_id: str = "row_id") -> DataFrame:
     """Return ``rows.join(lookup, key, how)`` for an inner, left, semi or anti join, salting the hot keys.
 
-    Keys are counted at once, in a pass over ``rows``. The rows of a hot key are then scattered by a hash of
-    ``row_id``, and only that key's lookup rows are copied to each part. Null keys match nothing and are just
-    scattered. Adaptive execution cannot be left to do this: it splits a skewed partition only if neither side
-    aggregates on the key first, and most lookups here do.
+    Unless the lookup is small enough for Spark to broadcast, keys are counted at once, in a pass over ``rows``, which
+    should therefore be stored. The rows of a hot key are then scattered by a hash of ``row_id``, and only that key's
+    lookup rows are copied to each part. Null keys match nothing and are just scattered. Adaptive execution cannot be
+    left to do this: it splits a skewed partition only if neither side aggregates on the key first, and most lookups
+    here do.
     """
-    hot = _hot_keys(rows, key)
+    hot = None if _will_be_broadcast(lookup) else _hot_keys(rows, key)
     if hot is None:
         return rows.join(lookup, key, how)
     salt = f"if({key} IS NULL, xxhash64({row_id}), pmod(xxhash64({row_id}), coalesce(_parts, 1)))"
