@@ -31,7 +31,7 @@ def fold() -> Column:
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Only ``doc_id``, ``text`` and ``more``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
+    return docs.select(F.expr("bigint(doc_id) AS doc_id"), F.expr("string(text) AS text"), *more)
 
 
 def text_hash() -> Column:

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwise.llm import packing, token_shards, warc
-from sectorwise.llm.corpus import read_table
+from sectorwise.llm import decontamination, jaccard_join, language_model, licenses, packing, token_shards, warc
+from sectorwise.llm.corpus import fold, read_table
+from sectorwise.llm.quality import RuleModel
 from sectorwise.runtime import scratch_folder
 
+# The folds that the two models never learn from.
+QUALITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and read them back: each page's payload size and digest, and the page that it revisits."""
@@ -29,3 +34,38 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 ids: where each piece comes from and lies, and its checksum."""
     return packing.pieces(packing.pack_documents(read_table(spark, data_dir, "documents"))).drop("token_ids")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a verbatim or edited benchmark item: which one, how well it aligns, and where."""
+    docs = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, their most restrictive kind, and the sentences that show them."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleModel:
+    """The rule ensemble, fitted on the stored labels outside its test fold."""
+    return RuleModel.fit(docs, read_table(spark, data_dir, "labels").where(fold() != QUALITY_TEST_FOLD))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, the verdict at 0.3, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = quality_model(spark, docs, data_dir).score(docs)
+    return scores.select("doc_id", (fold() == QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context-tree weighting and by a unigram, both learned from four folds."""
+    held_out = fold() == LANGUAGE_TEST_FOLD
+    scores = language_model.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -11,3 +11,22 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
        if(original IS DISTINCT FROM page_id, original, NULL) AS refers_to
 FROM originals
 """
+
+# Over a table or view "folds", which says whether each doc_id is held_out.
+UNIGRAM_SCORES = r"""
+WITH lowered AS (
+    SELECT doc_id, held_out,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents JOIN folds USING (doc_id)
+),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM lowered
+),
+counts AS (SELECT token, count(*) AS learned FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(learned), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(learned) AS n_known, train_tokens,
+       sum(log10((coalesce(learned, 0) + 0.5) / (train_tokens + 0.5 * (kinds + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, train_tokens
+"""

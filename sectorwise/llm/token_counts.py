@@ -54,7 +54,7 @@ class _Segments:
 
 
 def _sums(leaves: list[int]) -> list[int]:
-    """A complete binary tree of sums as a list: the root is at 1, and the children of ``n`` at ``2n`` and ``2n + 1``."""
+    """A complete binary tree of sums as a list: the root is at 1, the children of ``n`` at ``2n`` and ``2n + 1``."""
     level = tree = leaves + [0] * ((1 << (len(leaves) - 1).bit_length()) - len(leaves))
     while len(level) > 1:
         level = list(map(add, level[::2], level[1::2]))

@@ -189,8 +189,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     filled = [name for name in ("payload_bytes", "payload") if name in records.columns]
     wanted = F.expr("if(record_type = 'revisit', concat(refers_to_record, payload_digest), NULL)")
     stored = stage(records.withColumn("_response", wanted))
-    responses = stored.where("record_type = 'response'").withColumn("_response", F.concat("record_id", "payload_digest"))
-    originals = responses.groupBy("_response").agg(F.max(F.struct("page_id", *filled)).alias("_original"))
+    responses, key = stored.where("record_type = 'response'"), F.concat("record_id", "payload_digest")
+    originals = responses.groupBy(key.alias("_response")).agg(F.max(F.struct("page_id", *filled)).alias("_original"))
     revisits = attach(stored.where("_response IS NOT NULL"), originals, "_response", row_id="record_id").withColumns(
         {"refers_to": F.col("_original.page_id"), **{name: F.col(f"_original.{name}") for name in filled}}
     )
