@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sectorwise.llm.chunks import Chunk, binary_array
+from sectorwise.llm.chunks import Chunk, binary_array, hash_spans, mix
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -24,9 +24,9 @@ ID_BYTES = 4
 # Text that is encoded at once. The more there is, the fewer of its words are distinct.
 ENCODE_BYTES = 1 << 21
 
-# A worker remembers two generations of at most this many segments of at most this size.
-_REMEMBERED_SEGMENTS = 250_000
-_REMEMBERED_BYTES = 48
+# A worker remembers segments and their ids up to this size, about a million words, and then starts afresh.
+_MEMO_BYTES = 48 << 20
+_SLOT_BITS = 23
 
 # Tokenizer settings under which no pre-token joins a letter to the punctuation after it, or a word to the white
 # space after it.
@@ -39,7 +39,8 @@ _LOCAL_NORMALIZERS = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex":
 
 # Under those settings a word of Latin-1 letters is one pre-token. Its unprintable bytes are spelled from U+0100 on.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def _steps(component: dict | None, listed_as: str) -> list[dict]:
@@ -51,6 +52,26 @@ def _is_never_cut(added_token: dict) -> bool:
     return not looks_around and bool(re.fullmatch(r"<\|[a-z]+\|>", added_token["content"]))
 
 
+class _Memo:
+    """Segments and their ids in two flat arrays, found through a table of slots in which the latest entry wins."""
+
+    def __init__(self):
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.segments = self.ids = pa.array([b""], pa.large_binary())
+
+    def entries(self, segments: pa.Array, encode: Callable[[bytes], bytes]) -> np.ndarray:
+        """The entries of some distinct segments. Those that are not found are encoded and added."""
+        flat = Chunk.of(segments)
+        slots = mix(hash_spans(flat.data, flat.offsets[:-1], np.diff(flat.offsets))) >> 64 - _SLOT_BITS
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self.segments.take(entries), segments))
+        entries[missing] = self._slots[slots[missing]] = len(self.ids) + np.arange(len(missing))
+        if len(new := segments.take(missing)):
+            encoded = pa.array(list(map(encode, new.to_numpy(zero_copy_only=False))), pa.large_binary())
+            self.segments, self.ids = pa.concat_arrays([self.segments, new]), pa.concat_arrays([self.ids, encoded])
+        return entries
+
+
 class Encoder:
     """Encodes texts exactly as the tokenizer does when it adds no special tokens, a *segment* at a time.
 
@@ -72,8 +93,7 @@ class Encoder:
             and all(map(_is_never_cut, settings["added_tokens"]))
         )
         self._lowers, self._drops_space = _LOWERCASE in normalizers, _WORD_SPLIT in pre_tokenizers
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._memo = _Memo()
 
     def encode(self, chunk: Chunk, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of each text's ids."""
@@ -89,34 +109,29 @@ class Encoder:
             is_visible = (chunk.data > ord(" ")) & ~chunk.is_non_ascii("Z", "C")
             is_mark = chunk.is_between("!", "/") | chunk.is_between(":", "@")
             is_letter = chunk.is_between("a", "z") | chunk.is_between("A", "Z")
+            # In UTF-8, the letters of Latin-1 are the characters that begin with C3, except × and ÷.
+            is_letter[1:] |= (chunk.data[:-1] == 0xC3) & (chunk.data[1:] != 0x97) & (chunk.data[1:] != 0xB7)
             is_cut[1:-1] = is_visible[:-1] & chunk.is_space()[1:] | is_letter[:-1] & is_mark[1:]
         is_cut[chunk.offsets] = True
         return np.flatnonzero(is_cut)
 
     def encode_segments(self, chunk: Chunk, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the segments between ``cuts``, and the offsets of each segment's ids."""
+        if self._memo.segments.nbytes + self._memo.ids.nbytes > _MEMO_BYTES:
+            self._memo = _Memo()
         segments = pc.dictionary_encode(binary_array(chunk.data, cuts))
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        remembered = map(self._recent.get, distinct)
-        encoded = [self._learn(segment) if ids is None else ids for segment, ids in zip(distinct, remembered)]
-        if len(self._recent) > _REMEMBERED_SEGMENTS:
-            self._recent, self._older = {}, self._recent
-        in_order = Chunk.of(pa.array(encoded, pa.large_binary()).take(segments.indices))
+        entries = self._memo.entries(segments.dictionary, self._encode_segment)
+        in_order = Chunk.of(self._memo.ids.take(entries.take(segments.indices)))
         return in_order.data.view(np.uint32), in_order.offsets // ID_BYTES
 
-    def _learn(self, segment: bytes) -> bytes:
-        ids = self._older.pop(segment, None) or array("I", self._ids(segment.decode(errors="replace"))).tobytes()
-        if len(segment) <= _REMEMBERED_BYTES:
-            self._recent[segment] = ids
-        return ids
-
-    def _ids(self, text: str) -> list[int]:
+    def _encode_segment(self, segment: bytes) -> bytes:
         """A plain word goes straight to the tokenizer's model, which takes a quarter of the time."""
-        if not (self._is_local and _PLAIN_WORD.fullmatch(text)):
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-        word = text.lstrip() if self._drops_space else text
-        word = word.lower() if self._lowers else word
-        return [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        text = segment.decode(errors="replace")
+        word = text.lstrip(" \n") if self._drops_space else text
+        if not (self._is_local and _PLAIN_WORD.fullmatch(word)):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        spelled = (word.lower() if self._lowers else word).encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:

@@ -15,7 +15,7 @@ from sectorwise.llm import tokenizer
 from sectorwise.llm.chunks import Chunk, Words, chunks
 from tests.llm.support import ODD_TEXTS, plain_ids, tokenizer_path
 
-TRICKY = [*"aZé ß\n\t'.,<|1 ̸́ 語😀", "'s", "'ll", "  ", "<|endoftext|>", "word"]
+TRICKY = [*"×÷aZé ß\n\t'.,<|1 ̸́ 語😀", "'s", "'ll", "  ", "<|endoftext|>", "word"]
 TEXT_LISTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), max_size=6)
 
 
@@ -43,7 +43,8 @@ def test_chunks_hold_every_text_whole():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_by_segments_equals_encoding_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_SEGMENTS", 50)
+    monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 5000)
+    monkeypatch.setattr(tokenizer, "_SLOT_BITS", 5)
     encoder = tokenizer.Encoder(Path(tokenizer_path(name)).read_text("utf-8"))
 
     @settings(deadline=None, database=None, max_examples=400)
