@@ -15,12 +15,12 @@ def fingerprint(vector: str = "vector") -> Column:
     return F.expr(f"if({vector} IS NULL, NULL, concat({halves}))")
 
 
-def without_surplus_copies(training: DataFrame, k: int) -> DataFrame:
+def without_surplus_copies(training: DataFrame, k: int, *within: str) -> DataFrame:
     """Keep the ``k`` highest row ids of each vector. Ties go to those, so no other copy can be a neighbour.
 
     Spark applies the limit before the shuffle as well, so a name with countless copies overloads no task.
     """
-    copy_no = F.row_number().over(Window.partitionBy(fingerprint()).orderBy(F.desc("row_id")))
+    copy_no = F.row_number().over(Window.partitionBy(fingerprint(), *within).orderBy(F.desc("row_id")))
     return training.withColumn("_copy_no", copy_no).where(f"_copy_no <= {k}").drop("_copy_no")
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sectorwise.functions.expressions import array_literal_sql
@@ -50,11 +50,28 @@ def running_count(rows: DataFrame, order: Sequence[Column | str], counted: Colum
     return slots.withColumn(name, earlier + F.count_if(counted).over(preceding)).drop("_slot")
 
 
+def with_earlier(rows: DataFrame, key: Sequence[str], order: str, **totals: tuple[Callable, str]) -> DataFrame:
+    """Add totals of the earlier rows with the same ``key``, such as ``before=(F.sum, "size")``; null for the first.
+
+    A total must be one that can be taken of totals again: a sum, minimum or maximum. The rows are cut into ranges
+    of about equal size, however their keys and values are spread. Only one row for each range and key is scanned
+    key by key, and it then leads its range as a stand-in for all that came before.
+    """
+
+    def running(frame: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumns({name: total(name).over(earlier) for name, (total, _) in totals.items()})
+
+    own = {name: F.expr(value) for name, (_, value) in totals.items()}
+    slots = _sorted_slots(rows, [*key, order]).withColumns({"_range": F.expr(_PARTITION), **own})
+    ranges = slots.groupBy(*key, "_range").agg(*[total(name).alias(name) for name, (total, _) in totals.items()])
+    stand_ins = running(ranges, Window.partitionBy(*key).orderBy("_range"))
+    led = slots.unionByName(stand_ins, allowMissingColumns=True)
+    scanned = running(led, Window.partitionBy(*key, "_range").orderBy(F.asc_nulls_first("_slot")))
+    return scanned.where("_slot IS NOT NULL").drop("_slot", "_range")
+
+
 def number_within(rows: DataFrame, key: str, unique_id: str, name: str) -> DataFrame:
-    """Number the rows of each non-null ``key`` from 1 by ``unique_id``, a chunk of ids at a time."""
-    chunked = rows.withColumn("_chunk", F.expr(chunk_sql(unique_id)))
-    through_chunk = F.sum("count").over(Window.partitionBy(key).orderBy("_chunk"))
-    offsets = chunked.groupBy(key, "_chunk").count().withColumn("_before", through_chunk - F.col("count"))
-    in_chunk = F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(unique_id))
-    numbered = chunked.join(offsets.drop("count"), [key, "_chunk"]).withColumn(name, F.col("_before") + in_chunk)
-    return numbered.drop("_chunk", "_before")
+    """Number the rows of each non-null ``key`` from 1 by ``unique_id``."""
+    numbered = with_earlier(rows.dropna(subset=[key]), [key], unique_id, **{name: (F.sum, "1L")})
+    return numbered.select(key, *rows.drop(key).columns, F.expr(f"coalesce({name}, 0) + 1 AS {name}"))

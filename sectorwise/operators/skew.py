@@ -20,13 +20,11 @@ def _will_be_broadcast(lookup: DataFrame) -> bool:
     return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that need more than one part, with their number of ``_parts``; None if there are none."""
-    if estimated_bytes(rows) <= ROWS_PER_SALT * _SMALL_ROW_BYTES:
-        return None
-    parts = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _parts"))
+def _hot_keys(work: DataFrame, key: str) -> DataFrame | None:
+    """From each key's ``count`` of rows, those that need several ``_parts``; None if there are none."""
+    parts = work.selectExpr(key, f"ceil(count / {ROWS_PER_SALT}) AS _parts")
     hot = parts.where("_parts > 1").orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+    return F.broadcast(work.sparkSession.createDataFrame(hot)) if len(hot) else None
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", row_id: str = "row_id") -> DataFrame:
@@ -38,8 +36,21 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", row_
     left to do this: it splits a skewed partition only if neither side aggregates on the key first, and most lookups
     here do.
     """
-    hot = None if _will_be_broadcast(lookup) else _hot_keys(rows, key)
-    if hot is None:
+    if estimated_bytes(rows) <= ROWS_PER_SALT * _SMALL_ROW_BYTES or _will_be_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    return _salted_join(rows, lookup, key, how, row_id, rows.groupBy(key).count())
+
+
+def join_many(rows: DataFrame, others: DataFrame, key: str, row_id: str) -> DataFrame:
+    """An inner join of two stored tables in which a key has many rows on both sides, salted by its output rows."""
+    matches = others.groupBy(key).agg(F.count("*").alias("_matches"))
+    output = rows.groupBy(key).count().join(matches, key)
+    work = output.selectExpr(key, f"count * least(_matches, {ROWS_PER_SALT}) AS count")
+    return _salted_join(rows, others, key, "inner", row_id, work)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_id: str, work: DataFrame) -> DataFrame:
+    if (hot := _hot_keys(work, key)) is None:
         return rows.join(lookup, key, how)
     salt = f"if({key} IS NULL, xxhash64({row_id}), pmod(xxhash64({row_id}), coalesce(_parts, 1)))"
     every_salt = "explode(sequence(0L, coalesce(_parts, 1) - 1))"

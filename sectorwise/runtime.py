@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams drop no late rows, so their state grows with their keys and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -75,6 +79,11 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stage_narrow(frame: DataFrame) -> DataFrame:
+    """Like :func:`stage`, for rows of a few numbers: one wave of tasks writes them, however finely they are dealt."""
+    return stage(frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Return the planner's estimate of a frame's size, which is far too high after a join."""
     return int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
@@ -102,8 +111,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(task_count(spark))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def content_id(frame: DataFrame) -> str:
+    """A digest of a frame's columns and rows, whatever their order, by which a rerun knows its input again."""
+    rows, hashes = frame.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38, 0)))").first()
+    return f"{frame.schema.simpleString()}: {rows} rows, {hashes}"
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions at the same time, all or ``at_once`` of them; return their results in order."""
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -35,6 +35,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """Return the names in a folder, each with whether it is a file."""
+    system, location = _locate(spark, folder)
+    return [(status.getPath().getName(), status.isFile()) for status in system.listStatus(location)]
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Return the beginning of a file, decompressed as Spark's text reader would."""
+    system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    stream, codec = system.open(location), codecs.getCodec(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes when the application ends. An existing path is refused, so never removed."""
     system, location = _locate(spark, path)

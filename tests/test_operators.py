@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sectorwise.operators import graphs, metrics, ordering, profiles, skew
 from sectorwise.operators.tfidf import TermRule, Vocabulary
 from sectorwise.plans import name_text_sql
+from sectorwise.runtime import materialize, spread
 from sectorwise.sources.tables import read_stop_words, read_table
 from tests.support import MANY_PARTITIONS, assert_same_rows, database, settings
 
@@ -43,6 +44,20 @@ def test_attach_spreads_hot_and_null_keys_over_all_tasks(spark, monkeypatch, shu
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_a_many_to_many_join_is_salted_by_its_output(spark, monkeypatch, shuffled):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
+    rows, others = spark.range(400).selectExpr("id AS a", "0 AS key"), spark.range(100).selectExpr("id", "0 AS key")
+    joined = skew.join_many(materialize(rows), materialize(others), "key", "a")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_spreading_never_lowers_the_number_of_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for stored, expected in ((1, cores), (3 * cores, 3 * cores)):
+        assert spread(materialize(spark.range(1000, numPartitions=stored))).rdd.getNumPartitions() == expected
+
+
 def test_rows_are_numbered_and_counted_across_partitions(spark, shuffled):
     values = random.Random(1).sample(range(10**6), 2000)
     rows = spark.createDataFrame([(value,) for value in values], "value bigint")
@@ -56,9 +71,9 @@ def test_rows_are_numbered_and_counted_across_partitions(spark, shuffled):
     assert ordering.number_rows(rows.where("value < 0"), ["value"], "number")[1] == 0
 
 
-def test_numbering_within_a_hot_key_equals_a_window(monkeypatch, hot_rows):
-    monkeypatch.setattr(ordering, "CHUNK_BITS", 5)
-    rows = hot_rows.dropna()
+@pytest.mark.parametrize("spacing", [1, 10**9])
+def test_numbering_within_a_hot_key_equals_a_window(shuffled, hot_rows, spacing):
+    rows = hot_rows.dropna().withColumn("row_id", F.col("row_id") * spacing)
     expected = rows.selectExpr("key", "row_id", "row_number() OVER (PARTITION BY key ORDER BY row_id)")
     assert_same_rows(ordering.number_within(rows, "key", "row_id", "number"), expected)
 
