@@ -37,7 +37,7 @@ def decoded(line: str) -> Column:
 
 def starts_record(text: str) -> Column:
     """True if a decoded line opens with an id: digits of any script, then a tab."""
-    return F.expr(rf"{text} RLIKE r'^\p{{Nd}}++\t'")
+    return text.rlike(r"^\p{Nd}++\t")
 
 
 def as_continuation(text: str) -> Column:

@@ -1,9 +1,8 @@
 """Put records that were broken over several lines together again.
 
 A line belongs to the last record start at or before it in its file. One file can be most of a delivery, so
-that start is not found with a window over the file. Lines are handled in chunks of consecutive ids instead,
-and only a one-row summary of each chunk is scanned file by file, to learn which record is still open when the
-chunk begins.
+that start is not found with a window over the file. Lines are handled in chunks of consecutive ids instead, and a
+partitioned scan of the chunks' one-row summaries tells which record is still open when a chunk begins.
 """
 
 from __future__ import annotations
@@ -12,53 +11,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.functions import fields
-from sectorwise.operators.ordering import chunk_sql
+from sectorwise.operators.ordering import chunk_sql, with_earlier
+from sectorwise.runtime import stage
 
 FILE = ["kind", "file_name"]
 CHUNK = [*FILE, "chunk"]
 
+# A record is one value in one task. So much text without a record start can only be a file in another format.
+MAX_RECORD_BYTES = 256 * 2**20
+
 
 def to_pieces(lines: DataFrame) -> DataFrame:
-    """Decode raw lines into the ``piece`` of text that each adds to its record."""
-    return (
-        lines.withColumn("text", fields.decoded("line"))
-        .withColumn("is_start", fields.starts_record("text"))
-        .select(
-            *FILE,
-            F.expr(chunk_sql("line_id")).alias("chunk"),
-            "line_id",
-            "is_start",
-            F.when(F.col("is_start"), F.col("text")).otherwise(fields.as_continuation("text")).alias("piece"),
-            fields.has_invalid_bytes("line").alias("is_invalid"),
-        )
+    """Decode raw lines into the ``piece`` of text that each adds to its record.
+
+    Most starts show in the raw bytes, so a pass that needs only ``is_start`` decodes hardly anything.
+    """
+    text = fields.decoded("line")
+    is_plain_start = F.expr(r"CAST(substr(line, 1, 24) AS string) RLIKE r'^[0-9]++\t'")
+    return lines.withColumn("is_start", is_plain_start | fields.starts_record(text)).select(
+        *FILE,
+        F.expr(chunk_sql("line_id")).alias("chunk"),
+        "line_id",
+        "is_start",
+        F.when(F.col("is_start"), text).otherwise(fields.as_continuation(text)).alias("piece"),
+        fields.has_invalid_bytes("line").alias("is_invalid"),
+        (F.octet_length("line") + 1).alias("bytes"),
     )
 
 
 def summarize_chunks(pieces: DataFrame) -> DataFrame:
-    """One row per chunk: its first line, its first and last record start, and its number of starts."""
+    """One row per chunk: its first line, its first and last record start, its number of starts and its bytes."""
     return pieces.groupBy(*CHUNK).agg(
         F.expr("min(line_id) AS first_line"),
         F.expr("min(line_id) FILTER (WHERE is_start) AS first_start"),
         F.expr("max(line_id) FILTER (WHERE is_start) AS last_start"),
         F.expr("count_if(is_start) AS starts"),
+        F.expr("sum(bytes) AS bytes"),
     )
 
 
 def link_chunks(summaries: DataFrame, *kept: str) -> DataFrame:
     """Tell each chunk where the record that runs into it began, and how many records precede its own.
 
-    ``open_chunk`` is null if no record has started yet. Text before a file's first start counts as a record.
+    ``open_chunk`` is null if no record has started yet. Text before a file's first start counts as a record. A file
+    in which one record would outgrow ``MAX_RECORD_BYTES`` is refused here, before any task has to hold it.
     """
-    in_file = "PARTITION BY kind, file_name ORDER BY chunk"
-    earlier = f"{in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    orphans = f"first(if(first_line = first_start, 0, 1)) OVER ({in_file})"
-    return summaries.selectExpr(
-        *CHUNK,
-        *kept,
-        "first_start",
-        f"{chunk_sql(f'max(last_start) OVER ({earlier})')} AS open_chunk",
-        f"coalesce(sum(starts) OVER ({earlier}), 0) + {orphans} AS records_before",
+    scanned = with_earlier(
+        summaries,
+        FILE,
+        "chunk",
+        open_start=(F.max, "last_start"),
+        starts_before=(F.sum, "starts"),
+        file_line=(F.min, "first_line"),
+        file_start=(F.min, "first_start"),
+    )
+    orphans = "if(least(file_line, first_line) = least(file_start, first_start), 0, 1)"
+    links = stage(
+        scanned.selectExpr(
+            *CHUNK,
+            *kept,
+            "first_start",
+            f"{chunk_sql('open_start')} AS open_chunk",
+            f"coalesce(starts_before, 0) + {orphans} AS records_before",
+            "bytes",
+        )
     )
+    runs = links.where("first_start IS NULL").groupBy(*FILE, "open_chunk").agg(F.sum("bytes").alias("bytes"))
+    for run in runs.where(F.col("bytes") > MAX_RECORD_BYTES).take(1):
+        raise ValueError(f"{run.file_name} has {run.bytes} bytes without a record start; is it tab-separated UTF-8?")
+    return links.drop("bytes")
 
 
 def place_pieces(pieces: DataFrame, links: DataFrame) -> DataFrame:

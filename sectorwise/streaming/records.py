@@ -6,17 +6,19 @@ each batch rebuilds the records around the chunks that it touches, with the oper
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwise.operators import repair
 from sectorwise.operators.repair import CHUNK, FILE
-from sectorwise.runtime import materialize
+from sectorwise.runtime import stage
 from sectorwise.sources import files
 from sectorwise.sources.extracts import ORGANIZATIONS, Extract
-from sectorwise.sources.tables import write_output
 from sectorwise.streaming.base import TableStream
 
+# The folders that each batch's lines are stored in, by a hash of their file and chunk. A stream must keep its number.
+BUCKETS = 16
+
 
 class RecordStream(TableStream):
     """Keeps the table ``records``, from each batch's decoded ``lines`` and a summary of their ``chunks``.
@@ -36,15 +38,20 @@ class RecordStream(TableStream):
         return repair.to_pieces(source.withColumn("kind", F.lit(self.extract.kind)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._note_chunks(write_output(batch, self._lines, f"batch={batch_id}"), batch_id)
-        links = materialize(_stale_links(self._chunks.read(), batch_id))
-
-        # Of the stored lines, only the batches and the range of chunks that matter are read.
-        [(lowest, highest, oldest)] = links.agg(F.min("chunk"), F.max("chunk"), F.min("first_batch")).collect()
-        batches = range(batch_id if oldest is None else oldest, batch_id + 1)
-        folders = [files.child(self._lines, f"batch={number}") for number in batches]
+        arrived = files.child(self._lines, f"batch={batch_id}")
+        bucketed = batch.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        writer = bucketed.sortWithinPartitions("bucket", *CHUNK).write.option("partitionOverwriteMode", "static")
+        writer.parquet(arrived, "overwrite", "bucket")
+        self._note_chunks(self.spark.read.schema(batch.schema).parquet(arrived), batch_id)
+        links = stage(_stale_links(self._chunks.read(), batch_id))
+
+        # Of the stored lines, only those buckets of those batches are read that hold lines of a stale chunk.
+        wanted = links.select(*CHUNK, F.explode("batches").alias("batch")).groupBy("batch", _bucket())
+        places = wanted.agg(F.min("chunk").alias("lowest"), F.max("chunk").alias("highest")).collect()
+        folders = [files.child(self._lines, f"batch={number}", f"bucket={bucket}") for number, bucket, *_ in places]
         pieces = self.spark.read.schema(batch.schema).parquet(*folders)
-        nearby = pieces.where(F.col("chunk").between(F.lit(lowest), F.lit(highest)))
+        ends = [end for place in places for end in (place.lowest, place.highest)] or [0]
+        nearby = pieces.where(F.col("chunk").between(min(ends), max(ends)))
 
         placed = repair.place_pieces(nearby, links).where("if(home <=> chunk, own_is_stale, open_is_stale)")
         rebuilt = repair.join_pieces(placed).withColumn("start_id", F.expr("if(is_orphan, NULL, record_id)"))
@@ -58,18 +65,22 @@ class RecordStream(TableStream):
 
     def _note_chunks(self, pieces: DataFrame, batch_id: int) -> None:
         """Add a batch's lines to the summaries of their chunks, which also say in which batches they came."""
-        now = F.lit(batch_id)
-        touched = repair.summarize_chunks(pieces).withColumns({"first_batch": now, "last_batch": now})
+        touched = repair.summarize_chunks(pieces).withColumn("batches", F.expr(f"array({batch_id}L)"))
         if self._chunks.versions():
             touched = touched.unionByName(self._chunks.read().join(touched, CHUNK, "left_semi"))
         merged = touched.groupBy(*CHUNK).agg(
-            *[F.min(column).alias(column) for column in ("first_line", "first_start", "first_batch")],
-            *[F.max(column).alias(column) for column in ("last_start", "last_batch")],
-            F.sum("starts").alias("starts"),
+            *[F.min(column).alias(column) for column in ("first_line", "first_start")],
+            F.max("last_start").alias("last_start"),
+            *[F.sum(column).alias(column) for column in ("starts", "bytes")],
+            F.flatten(F.collect_list("batches")).alias("batches"),
         )
         self._chunks.upsert(merged, batch_id)
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*CHUNK), BUCKETS)
+
+
 def _stale_links(chunks: DataFrame, batch_id: int) -> DataFrame:
     """The links of the chunks that hold lines of a record which this batch may have changed.
 
@@ -77,8 +88,8 @@ def _stale_links(chunks: DataFrame, batch_id: int) -> DataFrame:
     its last record runs into. ``own_is_stale`` is about the records that start in a chunk, and ``open_is_stale``
     about the one that runs into it.
     """
-    links = repair.link_chunks(chunks, "first_batch", "last_batch")
-    is_stale = f"bool_or(last_batch = {batch_id}) OVER (PARTITION BY {', '.join(FILE)}, part_of)"
+    links = repair.link_chunks(chunks, "batches")
+    is_stale = f"bool_or(array_contains(batches, {batch_id})) OVER (PARTITION BY {', '.join(FILE)}, part_of)"
     return (
         links.withColumn("part_of", F.expr("explode(array(chunk, open_chunk))"))
         .withColumn("is_stale", F.expr(is_stale))
