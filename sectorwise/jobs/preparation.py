@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorwise.operators import register, scan
 from sectorwise.operators.repair import repair_records
-from sectorwise.runtime import materialize, side_by_side
+from sectorwise.runtime import content_id, materialize, side_by_side
 from sectorwise.sources import files
 from sectorwise.sources.extracts import EXTRACTS, ORGANIZATIONS, Extract, read_delivery_folder
 from sectorwise.sources.keyed_table import KeyedTable
@@ -76,10 +76,17 @@ def register_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def start_register(organizations: DataFrame, output: str) -> None:
-    """Write the last stored row of each oid as the register's first version, unless it has one."""
-    table = register_table(organizations.sparkSession, output)
+    """Write the last stored row of each oid as the register's first version, unless it has one.
+
+    A register that was started from other rows is refused: starting it anew would lose the deliveries merged since.
+    """
+    spark, origin = organizations.sparkSession, files.child(output, "register.json")
+    table, started_from = register_table(spark, output), {"rows": content_id(register.core_columns(organizations))}
     if not table.versions():
+        files.write_json(spark, origin, started_from)
         table.upsert(register.latest_per_oid(organizations).withColumn("origin", F.lit("stored")))
+    elif files.read_json(spark, origin) != started_from:
+        raise ValueError(f"the register in {output} was started from other organizations; choose a new folder")
 
 
 def merge_delivery(lines: DataFrame, output: str) -> DataFrame:

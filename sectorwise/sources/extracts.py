@@ -6,13 +6,18 @@ unique within its kind and ascends within its file.
 
 from __future__ import annotations
 
+import codecs
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorwise.runtime import materialize
+from sectorwise.sources import files
 from sectorwise.sources.tables import read_table
 
 
@@ -30,7 +35,7 @@ class Extract:
 ORGANIZATIONS = Extract(
     kind="organizations",
     line_table="raw_org_lines",
-    file_pattern="(?i)^organi[sz]ations",
+    file_pattern="(?i)^(?!.*(?:categor|concept)).*(?:organi[sz]ation|(?<![a-z])orgs?(?![a-z]))",
     fields=(
         "oid", "name", "city", "state", "type", "last_touched",
         "analysis_flag", "last_touched_ts", "source", "verified", "oc_id", "org_type",
@@ -40,14 +45,14 @@ ORGANIZATIONS = Extract(
 CATEGORIES = Extract(
     kind="categories",
     line_table="raw_category_lines",
-    file_pattern="(?i)^(org_?)?categor",
+    file_pattern="(?i)categor",
     fields=("oid", "category_level", "category", "source", "last_touched"),
     id_fields=("oid",),
 )
 CONCEPTS = Extract(
     kind="concepts",
     line_table="raw_concept_lines",
-    file_pattern="(?i)^(org_?)?concept",
+    file_pattern="(?i)concept",
     fields=(
         "oc_id", "name", "acronym", "canon_oid", "state", "ghost1",
         "validated", "ghost2", "merged_into", "to_be_deleted", "last_touched", "ghost3",
@@ -56,6 +61,9 @@ CONCEPTS = Extract(
 )
 EXTRACTS = (ORGANIZATIONS, CATEGORIES, CONCEPTS)
 
+# Names of files that come with a delivery without being part of it.
+NOT_DATA = ("README*", "readme*")
+
 
 def read_line_tables(spark: SparkSession, data_dir: str, *extracts: Extract) -> DataFrame:
     """Read lines that were already landed in tables: those of the given extracts, or of all three."""
@@ -66,33 +74,57 @@ def read_line_tables(spark: SparkSession, data_dir: str, *extracts: Extract) ->
     return reduce(DataFrame.unionByName, tables)
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of raw text files, such as ``Organizations.tsv`` or ``categories-0007.tsv``.
+def _delivered_files(spark: SparkSession, folder: str, ignore: Sequence[str]) -> dict[str, str]:
+    """The kind of each extract in a folder, by its name. Whatever else might hold data stops the job."""
+    kinds, strangers = {}, []
+    for name, is_file in files.listing(spark, folder):
+        fitting = [extract.kind for extract in EXTRACTS if re.search(extract.file_pattern, name)]
+        is_hidden = name.startswith(("_", "."))
+        if any(fnmatchcase(name, pattern) for pattern in ignore) or is_hidden and not fitting:
+            continue
+        if is_file and not is_hidden and len(fitting) == 1:
+            kinds[name] = fitting[0]
+        else:
+            strangers.append(name)
+    if not kinds:
+        raise FileNotFoundError(f"no organization, category or concept extract in {folder}")
+    if strangers:
+        raise ValueError(f"cannot read {sorted(strangers)} in {folder} as extracts; rename or ignore them")
+    return kinds
+
+
+def read_delivery_folder(spark: SparkSession, folder: str, ignore: Sequence[str] = NOT_DATA) -> DataFrame:
+    """Read a folder of raw text files, such as ``Organizations.tsv``, ``orgs-2.tsv`` or ``2027-categories.tsv``.
 
-    The start of a file's name tells its kind, and other files are ignored. The lines of each kind are numbered
-    from 1 through its files in name order. Large files are read in parallel: a line's number is its position
-    in its split plus the line counts of the splits before it.
+    A file's name tells its kind. A subfolder, or a file of no clear kind, is an error unless its name matches one of
+    the patterns to ``ignore``. The lines of each kind are numbered from 1 through its files in name order. Large
+    files are read in parallel: a line's number is its position in its split plus the line counts of the splits
+    before it.
     """
-    file_name = F.col("_metadata.file_name")
-    kind = F.coalesce(*[F.when(file_name.rlike(extract.file_pattern), extract.kind) for extract in EXTRACTS])
+    kinds, file_name = _delivered_files(spark, str(folder), ignore), F.col("file_name")
+    names_of = {kind: [name for name in kinds if kinds[name] == kind] for kind in set(kinds.values())}
     lines = materialize(
         spark.read.text(str(folder), lineSep="\n")
-        .where(kind.isNotNull())
         .select(
-            kind.alias("kind"),
-            file_name.alias("file_name"),
+            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
             F.col("value").cast("binary").alias("line"),
         )
+        .withColumn("kind", F.coalesce(*[F.when(file_name.isin(names), kind) for kind, names in names_of.items()]))
+        .where("kind IS NOT NULL")
+        .withColumn("position", F.monotonically_increasing_id())
     )
-    if lines.isEmpty():
-        raise FileNotFoundError(f"no organization, category or concept extract in {folder}")
     split = ["kind", "file_name", "split_start"]
     through_split = F.sum("size").over(Window.partitionBy("kind").orderBy("file_name", "split_start"))
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-        .select(*split, (through_split - F.col("last_position")).alias("shift"))
+        .withColumn("shift", through_split - F.col("last_position"))
     )
-    return lines.join(shifts, split).selectExpr("position + shift AS line_id", "file_name", "line", "kind")
+
+    # Spark drops a byte order mark. It is put back, so that a file gives the same lines as its landed table.
+    mark = codecs.BOM_UTF8
+    marked = [name for name in kinds if files.first_bytes(spark, files.child(folder, name), len(mark)) == mark]
+    lost_its_mark = file_name.isin(marked) & F.expr("split_start = 0 AND position = last_position - size + 1")
+    line = F.when(lost_its_mark, F.concat(F.lit(mark), "line")).otherwise(F.col("line")).alias("line")
+    return lines.join(shifts, split).select(F.expr("position + shift AS line_id"), "file_name", line, "kind")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import random
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 
 from sectorwise.functions.fields import WHITE_SPACE
 from sectorwise.jobs import preparation
-from sectorwise.operators import ordering, scan
+from sectorwise.operators import ordering, repair, scan
 from sectorwise.operators.repair import repair_records
 from sectorwise.sources.extracts import CATEGORIES, ORGANIZATIONS, read_delivery_folder, read_line_tables
 from sectorwise.sources.processed import read_processed, read_processed_text, write_processed_text
@@ -58,6 +59,23 @@ def test_repair_agrees_with_a_line_by_line_version(spark, monkeypatch, chunk_bit
     )
 
 
+def test_a_file_with_sparse_ids_is_repaired_by_many_tasks(spark):
+    lines = random_lines(random.Random(6), 4000)
+    sparse = lines_frame(spark, lines).selectExpr("line_id * line_id * 20000 AS line_id", "file_name", "line", "kind")
+    with settings(spark, MANY_PARTITIONS):
+        links = repair.link_chunks(repair.summarize_chunks(repair.to_pieces(sparse)))
+        records = repair_records(sparse).orderBy("record_no").collect()
+    assert [record.record_text for record in records] == repaired_plainly(lines)
+    assert max(spark.read.parquet(part).count() for part in links.inputFiles()) < 0.6 * len(lines)
+
+
+def test_a_large_file_without_record_starts_is_refused_by_name(spark, monkeypatch):
+    monkeypatch.setattr(repair, "MAX_RECORD_BYTES", 1000)
+    assert repair_records(lines_frame(spark, [b"1;wrong delimiter"] * 50)).first().line_count == 50
+    with pytest.raises(ValueError, match="only.tsv has 1800 bytes without a record start"):
+        repair_records(lines_frame(spark, [b"1;wrong delimiter"] * 100))
+
+
 def test_records_are_read_or_rejected_with_the_first_reason(spark):
     long_field = 'ab""' * 50_000
     outcomes = {
@@ -111,6 +129,27 @@ def test_a_folder_without_extracts_is_refused_before_anything_is_replaced(spark,
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("stranger", ["members.tsv", "concept-categories.tsv", "_orgs.tsv", "more/orgs.tsv"])
+def test_every_file_of_a_delivery_is_read_refused_or_ignored_on_request(spark, tmp_path, stranger):
+    extracts = ["Organizations.tsv", "orgs-0002.tsv", "2027-organizations.tsv", "new orgs + 100%.tsv"]
+    for name in (*extracts, "_SUCCESS", stranger):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("1\tname\n")
+    with pytest.raises(ValueError, match=stranger.split("/")[0]):
+        read_delivery_folder(spark, str(tmp_path))
+    lines = read_delivery_folder(spark, str(tmp_path), ignore=[stranger.split("/")[0]])
+    assert_same_rows(lines.select("file_name", "kind"), [(name, "organizations") for name in extracts])
+
+
+def test_a_file_gives_the_same_lines_as_its_table_with_a_byte_order_mark_too(spark, tmp_path):
+    lines = [b"\xef\xbb\xbf1\tfirst", *[b"2\tnext"] * 1000]
+    (tmp_path / "orgs.tsv").write_bytes(b"\n".join(lines))
+    (tmp_path / "concepts.tsv.gz").write_bytes(gzip.compress(b"\n".join(lines)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = read_delivery_folder(spark, str(tmp_path))
+    assert_same_rows(read.select("line_id", "line"), list(enumerate(lines, 1)) * 2)
+
+
 def test_preparation_writes_both_formats_and_the_quarantine(spark, odd_dir, tmp_path):
     lines = read_line_tables(spark, odd_dir)
     (tmp_path / "processed").mkdir()
@@ -155,3 +194,5 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, odd_dir, tmp_pat
     preparation.start_register(read_table(spark, odd_dir, "organizations"), str(tmp_path))
     assert_same_rows(preparation.merge_delivery(lines, str(tmp_path)), merged)
     assert read_output(spark, str(tmp_path), "quarantine").count() > 0
+    with pytest.raises(ValueError, match="started from other organizations"):
+        preparation.start_register(read_table(spark, odd_dir, "organizations").where("oid != 1"), str(tmp_path))
