@@ -55,6 +55,12 @@ SCOPE_FLAGS = {
 # Frequent legal and membership words whose spread over industries is reported with every training run.
 COMMON_WORDS = ("incorporated", "corporation", "group", "association", "chapter", "union", "company", "the")
 
+# Words that tell what kind of body a name stands for, and so are not made stop words however frequent they are.
+TELLING_WORDS = (
+    "group", "company", "corporation", "international", "systems", "services", "technologies", "solutions",
+    "incorporated", "limited_liability_company", "limited", "association", "chapter", "union",
+)
+
 # The usual English function words, for jobs that are given no stop word table. Contractions appear as their
 # pieces, because an apostrophe separates tokens.
 ENGLISH_STOP_WORDS = tuple(

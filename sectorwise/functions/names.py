@@ -1,32 +1,39 @@
 """From an organization's name as written to the text that the models see.
 
-Everything here is plain string functions without lambdas, so it stays inside whole-stage code generation.
+Unless the stop list is very long, this is plain string functions without lambdas, so it stays inside whole-stage
+code generation.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sectorwise.functions import lexicon
+from sectorwise.functions.expressions import is_one_of_sql
 
 Flags = Mapping[str, tuple[str, ...]]
+# Turns the name of a column into its normalized text, for jobs that are to use another way than :func:`normalized`.
+Preprocessor = Callable[[str], Column]
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _TOKEN_CHARACTERS = "a-z0-9_-"
+# Longer stop lists are looked up in a hash set, token by token.
+_MAX_WORDS_IN_PATTERN = 500
 
 
 @dataclass(frozen=True)
 class NameStyle:
-    """The replacements and flags that one family of models applies to names."""
+    """The replacements and flags that one family of models applies to names, and the words that it never drops."""
 
     legal_forms: Mapping[str, str]
     abbreviations: Mapping[str, str]
     flags: Flags
+    exempt_words: tuple[str, ...] = ()
 
 
 # The concept model and the forests.
@@ -59,6 +66,9 @@ def _expanded_sql(name: str, style: NameStyle) -> str:
 
 
 def _flags_sql(name: str, flags: Flags) -> str:
+    if not flags:
+        return "''"
+
     def raised(flag: str) -> str:
         found = " OR ".join(f"contains({_lowered_sql(name)}, '{keyword}')" for keyword in flags[flag])
         return f"if({found}, '{flag}', NULL)"
@@ -66,6 +76,15 @@ def _flags_sql(name: str, flags: Flags) -> str:
     return f"concat_ws(' ', {', '.join(map(raised, flags))})"
 
 
+def _tokens_sql(name: str, style: NameStyle) -> str:
+    return f"regexp_extract_all({_expanded_sql(name, style)}, '[{_TOKEN_CHARACTERS}]+', 0)"
+
+
+def tokens(name: str, style: NameStyle = FULL) -> Column:
+    """The name's tokens with legal forms spelled out, before any is dropped or replaced."""
+    return F.expr(_tokens_sql(name, style))
+
+
 def expanded(name: str, style: NameStyle = FULL) -> Column:
     """The lower-case name with its legal forms spelled out; a null name gives empty text.
 
@@ -78,9 +97,13 @@ def normalized(name: str, stop_words: Iterable[str], style: NameStyle = FULL) ->
     """The name's ASCII tokens, without stop words and with legal forms and abbreviations spelled out."""
     # Every token gets a space of its own on both sides, so ' token ' finds whole tokens, even adjacent ones.
     text = f"concat(' ', regexp_replace({_expanded_sql(name, style)}, '[^{_TOKEN_CHARACTERS}]+', '  '), ' ')"
-    possible_tokens = [word for word in stop_words if re.fullmatch(f"[{_TOKEN_CHARACTERS}]+", word)]
-    if possible_tokens:
-        text = f"regexp_replace({text}, ' (?:{'|'.join(possible_tokens)}) ', '')"
+    dropped = [word for word in stop_words if re.fullmatch(f"[{_TOKEN_CHARACTERS}]+", word)]
+    dropped = [word for word in dropped if word not in style.exempt_words]
+    if len(dropped) > _MAX_WORDS_IN_PATTERN:
+        kept = f"filter({_tokens_sql(name, style)}, token -> NOT {is_one_of_sql('token', dropped)})"
+        text = f"concat(' ', array_join({kept}, '  '), ' ')"
+    elif dropped:
+        text = f"regexp_replace({text}, ' (?:{'|'.join(dropped)}) ', '')"
     for abbreviation, spelled_out in style.abbreviations.items():
         text = f"replace({text}, ' {abbreviation} ', ' {spelled_out} ')"
     return F.expr(f"trim(replace({text}, '  ', ' '))")

@@ -5,14 +5,17 @@ The inputs are rows from :func:`sectorwise.operators.splits.with_group_keys`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.functions.labels import LEVELS, per_level
 from sectorwise.operators.graphs import connected_components
 from sectorwise.operators.skew import attach
-from sectorwise.operators.splits import MIN_UNITS
-from sectorwise.runtime import materialize
+from sectorwise.operators.splits import MIN_UNITS, SEED, TEST_SHARE, Split, stratified_split
+from sectorwise.runtime import materialize, stage
 
 _KEY_KINDS = {"concept": "string(oc_id)", "group": "group_key", "name": "normalized"}
 
@@ -126,3 +129,11 @@ def linked_groups(keyed: DataFrame) -> DataFrame:
     return attach(rows.select("row_id", "unit"), groups, "unit", "inner").select(
         "row_id", "group_id", "row_count", "concept_count"
     )
+
+
+def split_by_linked_group(keyed: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
+    """Split by the groups of :func:`linked_groups`, so that no concept and no non-empty name is on both sides."""
+    keyed = materialize(keyed)
+    grouped = keyed.join(linked_groups(keyed).select("row_id", "group_id"), "row_id")
+    rows = stage(grouped.withColumn("normalized", F.expr("nullif(normalized, '')")).drop("group_key"))
+    return replace(stratified_split(rows, "group_id", test_share, seed), apart=("oc_id", "normalized"))

@@ -24,19 +24,25 @@ MIN_UNITS = 2
 _COLUMNS = ("row_id", "name_org", "oc_id", *LABELS)
 
 
-def with_group_keys(labeled: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def with_group_keys(
+    labeled: DataFrame, stop_words: Sequence[str], preprocessor: names.Preprocessor | None = None
+) -> DataFrame:
     """The usable rows with their ``normalized`` name and ``group_key``."""
     usable = spread(labeled.where(is_usable()).select(*_COLUMNS))
-    with_names = usable.withColumn("normalized", names.normalized("name_org", stop_words))
-    return with_names.withColumn("group_key", names.group_key(F.col("normalized")))
+    normalized = preprocessor("name_org") if preprocessor else names.normalized("name_org", stop_words)
+    return usable.withColumn("normalized", normalized).withColumn("group_key", names.group_key(F.col("normalized")))
 
 
 @dataclass(frozen=True)
 class Split:
-    """Every candidate row with its unit's ``stratum`` and its ``side``: 'train', 'test', or null if left out."""
+    """Every candidate row with its unit's ``stratum`` and its ``side``: 'train', 'test', or null if left out.
+
+    No ``unit`` may be on both sides, and nor may a non-null value of any of the columns to keep ``apart``.
+    """
 
     rows: DataFrame
     unit: str
+    apart: tuple[str, ...] = ()
 
     @property
     def kept(self) -> DataFrame:
@@ -78,6 +84,10 @@ class Split:
         [summary] = self.summary().collect()
         if summary.units_on_both_sides:
             raise RuntimeError(f"{summary.units_on_both_sides} values of {self.unit} are on both sides of the split")
+        for column in self.apart:
+            sides = self.kept.dropna(subset=[column]).groupBy(column).agg(F.expr("min(side) != max(side) AS leaks"))
+            if leaks := sides.where("leaks").count():
+                raise RuntimeError(f"{leaks} values of {column} are on both sides of the split")
         return {"unit": self.unit, **summary.asDict()}
 
 
@@ -88,6 +98,9 @@ def stratified_split(rows: DataFrame, unit: str, test_share: Fraction = TEST_SHA
     spaced positions are the test side. A stratum is one stretch of that line, so it gets its proportional
     share, rounded down or up. The line is a range-partitioned sort: a huge stratum just spans more partitions.
     """
+    if not 0 < test_share < 1:
+        raise ValueError(f"the test share must lie between 0 and 1, not at {test_share}")
+    test_share = Fraction(str(test_share))
     units = rows.groupBy(unit).agg(F.min_by("industry", "row_id").alias("stratum"))
     # Staged, so that the planner sees how few industries there are and doesn't shuffle the rows by them.
     strata = stage(units.groupBy("stratum").count().where(f"count >= {MIN_UNITS}").select("stratum"))
@@ -106,16 +119,23 @@ def stratified_split(rows: DataFrame, unit: str, test_share: Fraction = TEST_SHA
     return Split(stage(assigned), unit)
 
 
-def by_row(labeled: DataFrame) -> Split:
+def by_row(labeled: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
     """Split the concept-usable rows one by one. Variants of a name fall on both sides, which flatters a model."""
-    return stratified_split(labeled.where(is_concept_usable()).select(*_COLUMNS), "row_id")
+    return stratified_split(labeled.where(is_concept_usable()).select(*_COLUMNS), "row_id", test_share, seed)
 
 
-def by_concept(labeled: DataFrame) -> Split:
+def by_concept(labeled: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
     """Split the concept-usable rows by whole concepts."""
-    return stratified_split(labeled.where(is_concept_usable()).select(*_COLUMNS), "oc_id")
+    return stratified_split(labeled.where(is_concept_usable()).select(*_COLUMNS), "oc_id", test_share, seed)
 
 
-def by_group(labeled: DataFrame, stop_words: Sequence[str]) -> Split:
+def by_group(
+    labeled: DataFrame,
+    stop_words: Sequence[str],
+    test_share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    preprocessor: names.Preprocessor | None = None,
+) -> Split:
     """Split the usable rows by concept or, for those without one, by normalized name."""
-    return stratified_split(materialize(with_group_keys(labeled, stop_words).drop("normalized")), "group_key")
+    keyed = materialize(with_group_keys(labeled, stop_words, preprocessor).drop("normalized"))
+    return stratified_split(keyed, "group_key", test_share, seed)

@@ -47,6 +47,11 @@ def split_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported_sides(splits.by_group(read_labeled(spark, data_dir), read_stop_words(spark, data_dir)))
 
 
+def split_by_linked_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stratified 80/20 split of linked groups, checked to have no concept and no name on both sides."""
+    return _reported_sides(leakage.split_by_linked_group(_keyed(spark, data_dir)))
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three ways to split side by side: rows and units per side, what is left out, and the leak check."""
     labeled = read_labeled(spark, data_dir)

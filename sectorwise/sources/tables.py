@@ -41,7 +41,8 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
-MAX_STOP_WORDS = 10_000
+# More than any language has words, and still only a few megabytes.
+MAX_STOP_WORDS = 1_000_000
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:

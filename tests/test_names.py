@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
 from sectorwise.functions import lexicon, names
 from sectorwise.functions.names import BASIC, FULL
 from sectorwise.functions.terms import char_terms, word_terms
+from sectorwise.sources.tables import stop_word_list
 
 
 def evaluate(spark, column, texts):
@@ -52,6 +54,47 @@ def test_stop_words_that_are_no_tokens_do_no_harm(spark):
     assert_examples(spark, names.normalized("name", ["it's", ".*", "", "The"]), {"The Dairy": "the dairy"})
 
 
+def test_a_long_stop_list_works_like_a_short_one_and_spares_exempt_words(spark):
+    listed = ["the", "group", "sys", *(f"filler{number}" for number in range(12_000))]
+    examples = {"The The Acme Group Intl Sys, Inc.": "acme group international incorporated", "the": "", None: ""}
+    for words in (listed[:3], stop_word_list(spark.createDataFrame(list(zip(listed)), "word string"))):
+        assert_examples(spark, names.normalized("name", words, replace(FULL, exempt_words=("group",))), examples)
+
+
+def test_every_keyword_legal_form_and_abbreviation_does_its_work(spark):
+    keywords = {
+        "industry_technology": "tech,software,systems,data,digital,cyber,cloud,ai",
+        "industry_healthcare": "health,medical,pharma,bio,hospital,clinical,care",
+        "industry_financial": "bank,financial,capital,investment,insurance,fund",
+        "industry_manufacturing": "manufacturing,industrial,production,factory,materials",
+        "industry_retail": "retail,store,shop,market,consumer",
+        "industry_energy": "energy,power,oil,gas,electric,solar,utility",
+        "industry_telecom": "telecom,communication,wireless,network,mobile",
+        "industry_education": "education,university,college,school,academy,learning",
+        "industry_real_estate": "real estate,property,realty,housing,construction",
+        "industry_transportation": "transport,logistics,shipping,airline,aviation,freight",
+        "type_corporation": "inc,corp",
+        "type_llc": "llc,limited liability",
+        "type_limited": "ltd,limited",
+        "org_membership_style": "association,union,chapter",
+        "org_chapter_structure": "chapter",
+        "org_union_structure": "union",
+        "scope_international": "international,global,worldwide",
+    }
+    probes = [part for word in ",".join(keywords.values()).split(",") for part in (word, word[1:], word[:-1])]
+    raised = {text: [flag for flag in keywords if re.search(keywords[flag].replace(",", "|"), text)] for text in probes}
+    assert_examples(spark, names.flag_list("name"), raised)
+
+    spelled_out = {
+        "inc llc corp ltd co": "incorporated limited_liability_company corporation limited company",
+        "plc gmbh sa": "public_limited_company german_limited sociedad_anonima",
+        "nv ag assoc": "naamloze_vennootschap aktiengesellschaft association",
+        "intl sys tech svcs": "international systems technology services",
+        "mfg dist dev": "manufacturing distribution development",
+    }
+    assert_examples(spark, names.normalized("name", []), spelled_out)
+
+
 def test_flags_fire_inside_words_and_keep_their_order(spark):
     examples = {
         "Retail Air": "industry_technology industry_retail",

@@ -9,9 +9,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from sectorwise.operators import splits
+from sectorwise.operators import leakage, profiles, splits
 from sectorwise.plans import splitting, splitting_sql
-from sectorwise.sources.tables import read_labeled
+from sectorwise.sources.tables import read_labeled, read_stop_words
 from tests.support import MANY_PARTITIONS, assert_same_rows, database, settings
 
 
@@ -22,12 +22,14 @@ from tests.support import MANY_PARTITIONS, assert_same_rows, database, settings
         (splitting.split_by_row, "row_id"),
         (splitting.split_by_concept, "oc_id"),
         (splitting.split_by_group, "group_key"),
+        (splitting.split_by_linked_group, "group_id"),
     ],
 )
 def test_each_stratum_gets_its_share_of_whole_units(spark, request, tables, query, unit):
     data_dir = request.getfixturevalue(tables)
-    eligible = "true" if unit == "group_key" else "oc_id IS NOT NULL"
-    in_order = f"SELECT row_id, {unit}, industry FROM {splitting_sql.keyed()} WHERE {eligible} ORDER BY row_id"
+    eligible = "true" if unit.startswith("group") else "oc_id IS NOT NULL"
+    grouped = f"{splitting_sql.keyed()} JOIN ({splitting_sql.LINKED_SPLIT_GROUPS}) USING (row_id)"
+    in_order = f"SELECT row_id, {unit}, industry FROM {grouped} WHERE {eligible} ORDER BY row_id"
     candidates = database(data_dir).sql(in_order).fetchall()
     stratum = {key: industry for _, key, industry in reversed(candidates)}
     sizes = {industry: size for industry, size in Counter(stratum.values()).items() if size >= 2}
@@ -55,6 +57,32 @@ def test_sides_depend_on_the_seed_but_not_on_order_or_partitioning(spark, sample
     assert reseeded.test.join(first.test, "row_id").count() < first.test.count() / 2
 
 
+def test_linked_groups_keep_concepts_and_names_apart_and_the_check_would_notice(spark, sample_dir):
+    keyed = splits.with_group_keys(read_labeled(spark, sample_dir), read_stop_words(spark, sample_dir))
+    split = leakage.split_by_linked_group(keyed, Fraction(1, 3), seed=7)
+    report = split.checked_report()
+    assert report["test_units"] == math.ceil((report["train_units"] + report["test_units"]) / 3)
+    train, test = split.train.collect(), split.test.collect()
+    for column in ("oc_id", "normalized"):
+        assert {row[column] for row in train} & {row[column] for row in test} <= {None}
+    with pytest.raises(RuntimeError, match="values of normalized are on both sides"):
+        splits.Split(split.rows.withColumn("normalized", F.lit("same")), split.unit, split.apart).checked_report()
+
+
+def test_group_keys_and_the_word_profile_take_any_preprocessor(spark):
+    rows = [(n, f"{'ab'[n % 2]} Name {n}", None, "b", "g", "i") for n in range(10)]
+    columns = "row_id bigint, name_org string, oc_id bigint, business string, grp string, industry string"
+    labeled = spark.createDataFrame(rows, columns)
+
+    def first_word(name):
+        return F.substring_index(name, " ", 1)
+
+    split = splits.by_group(labeled, [], 0.5, preprocessor=first_word)
+    assert_same_rows(split.rows.groupBy("group_key", "side").count().drop("side"), [("name::a", 5), ("name::b", 5)])
+    profile = profiles.common_words(labeled, [], ["a", "name"], first_word)
+    assert_same_rows(profile.select("word", "row_count"), [("a", 5), ("name", 0)])
+
+
 def test_the_summary_counts_what_the_splits_return(spark, odd_dir):
     summary = {row.split_kind: row for row in splitting.split_summary(spark, odd_dir).collect()}
     totals = f"SELECT split_kind, sum(row_count), count(*) FILTER (NOT kept) FROM ({splitting_sql.RARE_INDUSTRIES})"
