@@ -13,19 +13,21 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwise.operators.copies import without_surplus_copies
-from sectorwise.runtime import materialize
+from sectorwise.runtime import materialize, scratch_folder
 from sectorwise.search.approximate import SortedSignatureIndex
-from sectorwise.search.broadcast import BroadcastIndex
+from sectorwise.search.broadcast import BroadcastIndex, ShardedIndex
+from sectorwise.search.finder import Quota
 from sectorwise.search.inverted import InvertedIndex
+from sectorwise.sources import files
 
 # The Python code in this package travels with its tasks, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Above either limit the training vectors are partitioned instead of broadcast.
+# Above either limit the training vectors are stored in shards instead of broadcast.
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 256 * 2**20
 # With fewer training rows than this, weeding out copies costs more than searching them.
@@ -39,6 +41,9 @@ _BYTES_PER_WEIGHT = 12
 class Index(Protocol):
     def with_neighbours(self, queries: DataFrame, name: str) -> DataFrame: ...
 
+    def release(self) -> None:
+        """Free the index's memory, once all results that it is needed for have been stored."""
+
 
 @dataclass(frozen=True)
 class Size:
@@ -55,17 +60,49 @@ class Size:
         [totals] = training.agg(F.count("*"), F.sum(F.octet_length(text)), F.sum(weights)).collect()
         return cls(*(total or 0 for total in totals))
 
+    @property
+    def in_bytes(self) -> int:
+        return self.rows * _BYTES_PER_ROW + self.text_bytes + self.weights * _BYTES_PER_WEIGHT
+
     def fits_broadcast(self) -> bool:
-        in_bytes = self.rows * _BYTES_PER_ROW + self.text_bytes + self.weights * _BYTES_PER_WEIGHT
-        return self.rows <= MAX_BROADCAST_ROWS and in_bytes <= MAX_BROADCAST_BYTES
+        return self.rows <= MAX_BROADCAST_ROWS and self.in_bytes <= MAX_BROADCAST_BYTES
+
 
+def _weeded(training: DataFrame, quota: Quota) -> tuple[DataFrame, Size]:
+    if quota.per_oid:
+        training = without_surplus_copies(training, quota.per_oid, "oid")
+    training = materialize(without_surplus_copies(training, quota.k))
+    return training, Size.of(training)
 
-def exact_index(training: DataFrame, k: int, size: Size) -> Index:
-    """Choose between the two exact searches by the ``size`` of the training rows. Both give the same answers."""
+
+def exact_index(training: DataFrame, k: int, size: Size, per_oid: int | None = None) -> Index:
+    """Broadcast the training rows or store them in shards, by their ``size``. Both give the same answers.
+
+    With ``per_oid``, no more than that many of a query's neighbours have the same ``oid``.
+    """
+    spark, quota = training.sparkSession, Quota(k, per_oid)
     if size.rows >= MIN_ROWS_TO_WEED or not size.fits_broadcast():
-        training = materialize(without_surplus_copies(training, k))
-        size = Size.of(training)
-    return BroadcastIndex(training, k) if size.fits_broadcast() else InvertedIndex(training, k)
+        training, size = _weeded(training, quota)
+    if size.fits_broadcast():
+        return BroadcastIndex(training, quota)
+    folder = files.child(scratch_folder(spark, "index"), "shards")
+    ShardedIndex.write(training, size.rows, size.in_bytes, folder)
+    return ShardedIndex(spark, folder, quota)
+
+
+def save_index(training: DataFrame, k: int, folder: str) -> None:
+    """Store the shards of an exact index, so that later jobs can search them as they are."""
+    training, size = _weeded(training, Quota(k))
+    ShardedIndex.write(training, size.rows, size.in_bytes, folder)
+
+
+def load_index(spark: SparkSession, k: int, folder: str) -> Index:
+    return ShardedIndex(spark, folder, Quota(k))
+
+
+def open_vocabulary_index(training: DataFrame, k: int, least: float) -> Index:
+    """An exact search for neighbours of similarity ``least`` or more, where the vocabulary grows with the rows."""
+    return InvertedIndex(materialize(without_surplus_copies(training, k)), k, least)
 
 
 def approximate_index(training: DataFrame, k: int) -> Index:

@@ -35,12 +35,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.searchsorted(vectors.rows, np.arange(vectors.size))
         terms, slowness = vectors.terms.astype(np.int64), (vectors.weights**-2).astype(np.float32)
         for draw in range(DRAWS):
-            keys = np.full((vectors.size, 1 + SIGNATURE_TERMS), draw, ">u2")
+            keys = np.full((vectors.size, 1 + SIGNATURE_TERMS), draw, ">u4")
             for pick in range(SIGNATURE_TERMS):
                 # The term with the shortest exponential wait is picked. Positive floats order like their bits.
                 waits = np.random.default_rng([draw, pick]).standard_exponential(terms.max() + 1, np.float32)
                 timed_terms = (waits.take(terms) * slowness).view(np.int32).astype(np.int64) << 32 | terms
-                keys[:, 1 + pick] = np.minimum.reduceat(timed_terms, starts) & 0xFFFF
+                keys[:, 1 + pick] = np.minimum.reduceat(timed_terms, starts) & 0xFFFFFFFF
             yield batch.drop_columns("vector").append_column("signature", pa.array([key.tobytes() for key in keys]))
 
 

@@ -1,48 +1,45 @@
-"""Exact neighbour search for a training set that is known to be small.
-
-Only a small part of the pairs is scored. Terms are put into groups, and a vector's *outline* is its length within
-each group. By the Cauchy-Schwarz inequality, the product of two outlines is at least the similarity of their
-vectors, so a row is skipped if that cheap bound is below a similarity that ``k`` other rows are known to reach.
-"""
+"""Exact neighbour searches that bring the training vectors to the queries, so that neither is shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from sectorwise.functions.votes import DECIMALS
 from sectorwise.operators.copies import attach_results, distinct_queries
 from sectorwise.runtime import estimated_bytes, materialize, spread
-from sectorwise.search.matrices import Entries, blocks, dense, entries
+from sectorwise.search.finder import Finder, Quota, nearest
+from sectorwise.sources.task_files import locate
 
 # From this product of training rows and bytes of queries on, a shuffle that finds the equal queries pays off.
 MIN_WORK_TO_DEDUPLICATE = 10**11
 
-# Covers the rounding error of a bound that is computed in single precision.
-_BOUND_ERROR = 1e-4
-_WEIGHTS_AT_ONCE = 2**17
-
+SHARD_ROWS = 100_000
+SHARD_BYTES = 64 * 2**20
 
-class BroadcastIndex:
-    """Sends the training vectors to every executor once, so that a search is one pass over the queries.
 
-    Use it through :func:`sectorwise.search.exact_index`, which checks the size first.
-    """
+class _OnePassIndex(ABC):
+    """A search that is one pass over the queries."""
 
-    def __init__(self, training: DataFrame, k: int):
-        self.k = k
+    def __init__(self, training: StructType, row_count: int):
+        self._row_count = row_count
         self._neighbour = StructType().add("similarity", "double")
-        for field in training.schema:
+        for field in training:
             if field.name != "vector":
                 self._neighbour.add(field.name, field.dataType)
-        in_tie_order = training.toArrow().sort_by([("row_id", "descending")])
-        self._row_count = len(in_tie_order)
-        self._training = training.sparkSession.sparkContext.broadcast(in_tie_order)
+
+    @abstractmethod
+    def _task_finders(self) -> Callable[[], Iterator[Iterable[Finder]]]:
+        """A generator for a task, which yields the finders for one batch of queries after the other."""
+
+    def release(self) -> None:
+        """Most indexes hold nothing in memory."""
 
     def with_neighbours(self, queries: DataFrame, name: str) -> DataFrame:
         if self._row_count * estimated_bytes(queries) < MIN_WORK_TO_DEDUPLICATE:
@@ -52,91 +49,69 @@ class BroadcastIndex:
         return attach_results(rows, found).withColumn(name, F.expr(f"coalesce({name}, array())"))
 
     def _in_one_pass(self, queries: DataFrame, name: str) -> DataFrame:
-        training, k = self._training, self.k
+        task_finders = self._task_finders()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = None
-            for batch in batches:
-                finder = finder or _Finder(training.value, k)
-                yield batch.drop_columns("vector").append_column(name, finder.nearest(batch["vector"]))
+            for batch, finders in zip(batches, task_finders()):
+                yield batch.drop_columns("vector").append_column(name, nearest(batch["vector"], finders))
 
         kept = StructType([field for field in queries.schema if field.name != "vector"])
         return queries.mapInArrow(search, kept.add(name, ArrayType(self._neighbour)))
 
 
-def _distinct(vectors: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
-    """The different vectors of a batch, and which of them each vector is."""
-    flat = entries(vectors)
-    packed = np.column_stack([flat.terms, flat.weights])
-    offsets = np.searchsorted(flat.rows, np.arange(flat.size + 1)) * 2 * packed.itemsize
-    keys = pa.Array.from_buffers(pa.large_binary(), flat.size, [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
-    _, first, which = np.unique(keys.dictionary_encode().indices, return_index=True, return_inverse=True)
-    return vectors.take(first), which
-
-
-class _Finder:
-    """One task's search through the broadcast rows. Ties go to the earlier row."""
-
-    def __init__(self, training: pa.Table, k: int):
-        self.k = min(k, len(training))
-        self.carried = training.drop_columns("vector")
-        self.stripes = max(256, 3 * k)
-        self.size = (len(training) // self.stripes + 1) * self.stripes
-        _, rows, self.terms, self.weights = entries(training["vector"])
-        self.starts = np.searchsorted(rows, np.arange(self.size + 1))
-
-        # Long vectors are costly to score, so they get finer outlines and a smaller first sample.
-        terms_per_row = len(self.terms) // self.size + 1
-        self.groups = min(48 + terms_per_row * 4 // 3, 256)
-        self.samples = min(max(3 * k, 400 // terms_per_row), self.stripes)
-
-        # Groups are runs of term ids of equal total weight; terms that occur together have adjacent ids.
-        mass = np.cumsum(np.bincount(self.terms, self.weights**2, minlength=1))
-        self.group_of = (mass * self.groups / (mass[-1] + 1)).astype(np.int32)
-        padding = np.zeros((self.size - len(training), self.groups), np.float32)
-        self.outlines = np.vstack([*map(self._outlines, blocks(training["vector"], len(mass))), padding])
-
-    def nearest(self, queries: pa.StructArray) -> pa.ListArray:
-        distinct, which = _distinct(queries.drop_null())
-        results = [self._search(block) for block in blocks(distinct, len(self.group_of))]
-        nothing = np.empty((0, self.k), np.int64), np.empty((0, self.k))
-        rows, scores = (np.vstack(parts)[which].ravel() for parts in zip(nothing, *results))
-        found = self.carried.take(rows).add_column(0, "similarity", [scores])
-        members = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-        ends = np.cumsum(queries.is_valid().to_numpy(zero_copy_only=False) * self.k)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), members)
-
-    def _outlines(self, vectors: Entries) -> np.ndarray:
-        cells = vectors.rows * self.groups + self.group_of[vectors.terms]
-        squares = np.bincount(cells, vectors.weights**2, vectors.size * self.groups)
-        return np.sqrt(squares.astype(np.float32)).reshape(vectors.size, self.groups)
-
-    def _search(self, block: Entries) -> tuple[np.ndarray, np.ndarray]:
-        each_query, asked = np.arange(block.size), dense(block, len(self.group_of))
-        bounds = self._outlines(block) @ self.outlines.T
-
-        # Scoring a few promising rows, each the leader of a stripe of rows, shows what a neighbour must reach.
-        striped = bounds.reshape(block.size, self.stripes, -1)
-        leaders = striped.argmax(axis=2) + np.arange(self.stripes) * striped.shape[2]
-        highest = np.take_along_axis(bounds, leaders, 1).argpartition(-self.samples)[:, -self.samples :]
-        sampled = self._score(asked, each_query.repeat(self.samples), np.take_along_axis(leaders, highest, 1).ravel())
-        reached = np.sort(sampled.reshape(highest.shape))[:, [-self.k]].astype(np.float32)
-
-        # The first rows always take part, because they fill the list of a query that matches too few.
-        bounds[:, : self.k] = np.inf
-        query, row = np.divmod(np.flatnonzero(bounds > np.maximum(reached - _BOUND_ERROR, 0)), self.size)
-        scores = self._score(asked, query, row)
-        best = np.lexsort((-scores, query))[np.add.outer(np.searchsorted(query, each_query), np.arange(self.k))]
-        return row[best], scores[best]
-
-    def _score(self, asked: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """The rounded cosine similarities of the given pairs."""
-        lengths = self.starts[row + 1] - self.starts[row]
-        scores = np.zeros(len(row))
-        for part in np.array_split(np.flatnonzero(lengths), lengths.sum() // _WEIGHTS_AT_ONCE + 1):
-            sizes = lengths[part]
-            firsts = np.cumsum(sizes) - sizes
-            entry = np.arange(sizes.sum()) + np.repeat(self.starts[row[part]] - firsts, sizes)
-            cells = np.repeat(query[part] * asked.shape[1], sizes) + self.terms.take(entry)
-            scores[part] = np.add.reduceat(asked.take(cells) * self.weights.take(entry), firsts)
-        return scores.round(DECIMALS)
+class BroadcastIndex(_OnePassIndex):
+    """Sends the training vectors to every executor once.
+
+    Use it through :func:`sectorwise.search.exact_index`, which checks the size first.
+    """
+
+    def __init__(self, training: DataFrame, quota: Quota):
+        rows = training.toArrow()
+        super().__init__(training.schema, len(rows))
+        self._quota, self._training = quota, training.sparkSession.sparkContext.broadcast(rows)
+
+    def release(self) -> None:
+        self._training.destroy()
+
+    def _task_finders(self) -> Callable[[], Iterator[Iterable[Finder]]]:
+        training, quota = self._training, self._quota
+
+        def always_the_same() -> Iterator[Iterable[Finder]]:
+            finder = Finder(training.value, quota)
+            while True:
+                yield [finder]
+
+        return always_the_same
+
+
+class ShardedIndex(_OnePassIndex):
+    """Training vectors of any number, stored once in Parquet files of a bounded size.
+
+    A task takes a batch of its queries through the shards one at a time, carrying along the best rows so far. Each
+    training row is in one shard, so no pair comes up twice, and the later a shard, the more of it is pruned.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, quota: Quota):
+        stored = spark.read.parquet(folder)
+        super().__init__(stored.schema, stored.count())
+        self._quota, self._shards = quota, sorted(stored.inputFiles())
+
+    @staticmethod
+    def write(training: DataFrame, rows: int, in_bytes: int, folder: str) -> None:
+        """Store training rows of the given size, in place of an earlier index in ``folder``."""
+        shards = math.ceil(max(rows / SHARD_ROWS, in_bytes / SHARD_BYTES, 1))
+        training.repartition(shards, "row_id").write.mode("overwrite").parquet(folder)
+
+    def _task_finders(self) -> Callable[[], Iterator[Iterable[Finder]]]:
+        shards, quota = self._shards, self._quota
+
+        def load(uri: str) -> Finder:
+            system, path = locate(uri)
+            with pq.ParquetFile(path, filesystem=system) as shard:
+                return Finder(shard.read(use_threads=False), quota)
+
+        def one_at_a_time() -> Iterator[Iterable[Finder]]:
+            while True:
+                yield map(load, shards)
+
+        return one_at_a_time

@@ -1,4 +1,4 @@
-"""Exact neighbour search for a training set of any size: an inverted index with prefix filtering.
+"""Exact neighbour search for short vectors over a vocabulary of any size: an inverted index with prefix filtering.
 
 Vectors list their terms from the rarest to the commonest. The *tail* of a vector at a term is the length of the
 part from that term on. Two vectors share nothing before their rarest common term, so their similarity is at
@@ -12,19 +12,19 @@ hardly read, and no neighbour is lost by that.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorwise.runtime import materialize, task_count
+from sectorwise.operators.ordering import with_earlier
+from sectorwise.operators.skew import attach
+from sectorwise.runtime import materialize, stage, task_count
 from sectorwise.search.pages import PagedIndex
 
 POSTINGS_PER_PAGE = 512
 # Postings are ordered by tail only to within one of this many bands, which needs counts but no sort.
 BANDS = 16
 # Each pass finds all neighbours down to its floor, for the queries that the passes before left unsettled.
-FLOORS = (0.85, 0.6, 0.0)
+FLOORS = (0.7, 0.35)
 # Keeps rounding from hiding a pair that ties with the k-th neighbour.
 _SLACK = 1e-8
 
@@ -53,24 +53,25 @@ def _pages_sql(cutoff: str | float) -> tuple[str, str]:
 
 
 def _directory(postings: DataFrame) -> DataFrame:
-    """Per vocabulary term, the positions at which its bands start, followed by the end of its postings."""
-    counts = postings.groupBy("term", "band").count().toArrow()
-    terms, term_rows = np.unique(counts["term"].to_numpy(), return_inverse=True)
-    sizes = np.zeros((len(terms), BANDS + 1), np.int64)
-    sizes[term_rows, counts["band"].to_numpy() + 1] = counts["count"].to_numpy()
-    starts = pa.array(list(np.cumsum(sizes).reshape(sizes.shape)), pa.list_(pa.int64()))
-    return F.broadcast(postings.sparkSession.createDataFrame(pa.table({"term": terms, "starts": starts})))
+    """Per term, the positions at which its bands start, followed by the end of its postings."""
+    in_term = ", ".join(f"count_if(band < {band})" for band in range(BANDS + 1))
+    terms = postings.groupBy("term").agg(F.expr(f"array({in_term}) AS starts"), F.count("*").alias("size"))
+    placed = with_earlier(terms, [], "term", base=(F.sum, "size"))
+    return stage(placed.selectExpr("term", "transform(starts, start -> start + coalesce(base, 0)) AS starts"))
 
 
 class InvertedIndex(PagedIndex):
-    def __init__(self, training: DataFrame, k: int):
+    """Finds all neighbours with a similarity of ``least`` or more; below that, a list may miss some."""
+
+    def __init__(self, training: DataFrame, k: int, least: float = 0.0):
         super().__init__(training, k)
+        self._floors = [*(floor for floor in FLOORS if floor > least), least]
         tails = _tails(training.select("row_id", "vector"), "row_id")
-        banded = tails.withColumn("band", F.expr(f"greatest({_band_sql('tail')}, 0)"))
+        banded = materialize(tails.selectExpr("row_id", "term", f"greatest({_band_sql('tail')}, 0) AS band"))
         self._directory = _directory(banded)
         position = "starts[band] + pmod(xxhash64(row_id), starts[band + 1] - starts[band])"
         self._postings = materialize(
-            banded.join(self._directory, "term")
+            attach(banded, self._directory, "term", "inner")
             .selectExpr("row_id", f"({position}) DIV {POSTINGS_PER_PAGE} AS page")
             .distinct()
         )
@@ -78,7 +79,7 @@ class InvertedIndex(PagedIndex):
     def _matches(self, queries: DataFrame) -> DataFrame:
         best = queries.limit(0).selectExpr("_query", "0L AS row_id", "0D AS similarity", "0 AS place")
         searched_to = 2.0
-        for floor in FLOORS:
+        for floor in self._floors:
             last_places = best.where(f"place = {self.k}").selectExpr("_query", "similarity AS to_beat")
             unsettled = queries.join(last_places, "_query", "left").where(f"coalesce(to_beat, 0) < {searched_to}")
             reads = materialize(self._unread_pages(unsettled, f"greatest(to_beat, {floor})", searched_to))
@@ -92,8 +93,7 @@ class InvertedIndex(PagedIndex):
         first, last = _pages_sql(cutoff)
         _, last_read = _pages_sql(searched_to)
         return (
-            _tails(queries, "_query")
-            .join(self._directory, "term")
+            attach(_tails(queries, "_query"), self._directory, "term", "inner", row_id="_query")
             .selectExpr("_query", f"{last_read} AS last_read", f"explode(sequence({first}, {last})) AS page")
             .groupBy("_query", "page")
             .agg(F.expr("count_if(page <= last_read) AS times_read"))

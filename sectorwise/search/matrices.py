@@ -46,13 +46,37 @@ def dense(vectors: Entries, width: int) -> np.ndarray:
     return matrix
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges ``start .. start + size - 1``, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def similarities(queries: pa.StructArray, page: pa.StructArray) -> Iterator[np.ndarray]:
     """Yield the rounded cosine similarities of each block of queries to a small page of vectors."""
     known = entries(page)
-    is_known = np.bincount(known.terms) > 0
-    for block in blocks(queries, len(is_known)):
+    terms, held = np.unique(known.terms, return_inverse=True)
+    for block in blocks(queries, terms.max(initial=-1) + 1):
         # Only shared terms get a column of their own; all others fall into column 0, which is left out.
-        is_shared = is_known & (np.bincount(block.terms, minlength=len(is_known)) > 0)
-        column = np.cumsum(is_shared) * is_shared
-        asked, held = (dense(side._replace(terms=column[side.terms]), is_shared.sum() + 1) for side in (block, known))
-        yield (asked[:, 1:] @ held[:, 1:].T).round(DECIMALS)
+        asked = terms.searchsorted(block.terms)
+        is_known = terms[asked] == block.terms
+        is_shared = np.bincount(asked[is_known], minlength=len(terms)) > 0
+        column, width = np.cumsum(is_shared) * is_shared, is_shared.sum() + 1
+        left = dense(block._replace(terms=column[asked] * is_known), width)
+        yield (left[:, 1:] @ dense(known._replace(terms=column[held]), width)[:, 1:].T).round(DECIMALS)
+
+
+def sharing_pairs(queries: pa.StructArray, page: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield the sorted pairs of a query and a page row that share a term, and their similarities, a block at a time.
+
+    They come from the page's postings, so no other pair costs anything.
+    """
+    known = entries(page)
+    by_term = np.argsort(known.terms, kind="stable")
+    terms, rows, weights = known.terms[by_term], known.rows[by_term], known.weights[by_term]
+    for number, block in enumerate(blocks(queries, terms.max(initial=-1) + 1)):
+        starts = terms.searchsorted(block.terms)
+        sizes = terms.searchsorted(block.terms, "right") - starts
+        posting = ranges(starts, sizes)
+        pairs, pair = np.unique(np.repeat(block.rows, sizes) * known.size + rows[posting], return_inverse=True)
+        scores = np.bincount(pair, np.repeat(block.weights, sizes) * weights[posting]).astype(float)
+        yield number * QUERIES_PER_BLOCK + pairs // known.size, pairs % known.size, scores.round(DECIMALS)

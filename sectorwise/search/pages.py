@@ -79,6 +79,9 @@ class PagedIndex(ABC):
     def _matches(self, queries: DataFrame) -> DataFrame:
         """Candidates ``_query, row_id, similarity`` for distinct query vectors; a pair may repeat."""
 
+    def release(self) -> None:
+        """A partitioned index holds nothing in memory."""
+
     def with_neighbours(self, queries: DataFrame, name: str) -> DataFrame:
         rows, distinct = distinct_queries(queries)
         fill = distinct.selectExpr(

@@ -9,45 +9,51 @@ from pyspark.sql import functions as F
 
 from sectorwise.operators.copies import attach_results, distinct_queries, fingerprint
 from sectorwise.operators.ordering import number_rows
-from sectorwise.operators.skew import attach
+from sectorwise.operators.skew import join_many
 from sectorwise.runtime import materialize, side_by_side
-from sectorwise.search.matrices import similarities
+from sectorwise.search.matrices import sharing_pairs
 from sectorwise.search.pages import score_pages
 
-VECTORS_PER_PAGE = 1024
+VECTORS_PER_PAGE = 16_384
 
 _PAGE_TOTALS = "matches bigint, total double, best double, inside bigint, edges array<bigint>, _query string"
 
 
 def _page_totals(readers: pa.Table, page: pa.Table, threshold: float) -> pa.Table:
     """One row per reader. Matched concepts are counted in ``inside``, but the page's outer two listed in ``edges``."""
-    page = page.sort_by("oc_id")
+    page, size = page.sort_by("oc_id"), len(readers)
     copies, concepts = page["copies"].to_numpy(), page["oc_id"].to_numpy()
     is_edge = (concepts == concepts[0]) | (concepts == concepts[-1])
-    parts = []
-    for scores in similarities(readers["vector"], page["vector"]):
-        query, row = np.divmod(np.flatnonzero(scores >= threshold), len(page))
+    (matches, total, best, inside, edge_counts), edges = np.zeros((5, size)), []
+    for query, row, scores in sharing_pairs(readers["vector"], page["vector"]):
+        np.maximum.at(best, query, scores)
+        query, row, scores = (column[scores >= threshold] for column in (query, row, scores))
         opens_concept = np.ones(len(row), bool)
         opens_concept[1:] = (query[1:] != query[:-1]) | (concepts[row[1:]] != concepts[row[:-1]])
         edge = opens_concept & is_edge[row]
-        edge_offsets = np.searchsorted(query[edge], np.arange(len(scores) + 1)).astype(np.int32)
-        totals = {
-            "matches": np.bincount(query, copies[row], len(scores)).astype(np.int64),
-            "total": np.bincount(query, copies[row] * scores[query, row], len(scores)).astype(np.float64),
-            "best": scores.max(axis=1),
-            "inside": np.bincount(query[opens_concept & ~edge], minlength=len(scores)),
-            "edges": pa.ListArray.from_arrays(edge_offsets, concepts[row[edge]]),
-        }
-        parts.append(pa.table(totals))
-    return pa.concat_tables(parts).append_column("_query", readers["_query"]).combine_chunks()
+        matches += np.bincount(query, copies[row], size)
+        total += np.bincount(query, copies[row] * scores, size)
+        inside += np.bincount(query[opens_concept & ~edge], minlength=size)
+        edge_counts += np.bincount(query[edge], minlength=size)
+        edges.append(concepts[row[edge]])
+    totals = {
+        "matches": matches.astype(np.int64),
+        "total": total,
+        "best": best,
+        "inside": inside.astype(np.int64),
+        "edges": pa.ListArray.from_arrays(np.append(0, np.cumsum(edge_counts)).astype(np.int32), np.concatenate(edges)),
+        "_query": readers["_query"],
+    }
+    return pa.table(totals).combine_chunks()
 
 
 def reach(queries: DataFrame, training: DataFrame, threshold: float) -> DataFrame:
     """Replace each query's ``vector`` by ``match_count, concept_count, similarity_sum, best_similarity``.
 
-    Equal vectors are scored once, on both sides. A query reads the pages that hold one of its terms, and each
-    page answers with a single row of totals. Pages are cut in concept order, so their concept counts add up,
-    except for a page's first and last concept, which may go on in the next page and are counted by id.
+    Equal vectors are scored once, on both sides. A query goes to the pages that hold one of its terms, and meets
+    just the postings of its terms there, so the work follows the pairs that share a term. Each page answers with a
+    single row of totals. Pages are cut in concept order, so their concept counts add up, except for a page's first
+    and last concept, which may go on in the next page and are counted by id. The ``threshold`` must be above 0.
     """
     vectors = materialize(
         training.withColumn("fingerprint", fingerprint())
@@ -60,9 +66,9 @@ def reach(queries: DataFrame, training: DataFrame, threshold: float) -> DataFram
         lambda: distinct_queries(queries),
     )
     paged = numbered.drop("fingerprint").withColumn("page", F.expr(f"row_id DIV {VECTORS_PER_PAGE}"))
-    pages_of_terms = paged.selectExpr("page", "explode(vector.terms) AS term").distinct()
+    pages_of_terms = materialize(paged.selectExpr("page", "explode(vector.terms) AS term").distinct())
     query_terms = distinct.selectExpr("_query", "explode(vector.terms) AS term")
-    reads = materialize(attach(query_terms, pages_of_terms, "term", "inner", "_query").drop("term").distinct())
+    reads = materialize(join_many(query_terms, pages_of_terms, "term", "_query").drop("term").distinct())
 
     def score(readers: pa.Table, page: pa.Table) -> pa.Table:
         return _page_totals(readers, page, threshold)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sectorwise import search
 from sectorwise.operators import skew
 from sectorwise.plans import neighbours, neighbours_sql, predictions, predictions_sql, vectors_sql
-from sectorwise.search import approximate, inverted, pages, reach
-from sectorwise.search.broadcast import BroadcastIndex
+from sectorwise.search import approximate, broadcast, finder, inverted, matrices, pages, reach
+from sectorwise.search.broadcast import BroadcastIndex, ShardedIndex
 from sectorwise.search.inverted import InvertedIndex
 from tests.support import MANY_PARTITIONS, assert_matches_sql, assert_same_rows, database, settings
 
@@ -40,11 +41,26 @@ def frame(spark, vectors: np.ndarray):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def name_like_vectors(seed: int, count: int, terms: int, vocabulary: int) -> pa.StructArray:
+    """Variants of 3,000 made-up names, in each of which about a fifth of the terms are others."""
+    names, rng = np.random.default_rng(0).integers(vocabulary, size=(3000, terms)), np.random.default_rng(seed)
+    rows = names[rng.integers(len(names), size=count)]
+    rows = np.where(rng.random(rows.shape) < 0.2, rng.integers(vocabulary, size=rows.shape), rows)
+    held = [np.array(sorted(set(row)), np.int32) for row in rows.tolist()]
+    weights = [(2 + row % 3) / np.linalg.norm(2 + row % 3) for row in held]
+    return pa.StructArray.from_arrays([pa.array(held), pa.array(weights)], ["terms", "weights"])
+
+
+def numbered(vectors: pa.StructArray) -> pa.Table:
+    return pa.table({"row_id": np.arange(len(vectors)), "vector": vectors})
+
+
 @pytest.fixture
 def tiny_pages(spark, monkeypatch):
     """Sizes at which small inputs span many pages, copies and salts, with nothing broadcast by estimate."""
     monkeypatch.setattr(inverted, "POSTINGS_PER_PAGE", 32)
     monkeypatch.setattr(reach, "VECTORS_PER_PAGE", 32)
+    monkeypatch.setattr(broadcast, "SHARD_ROWS", 500)
     monkeypatch.setattr(pages, "QUERIES_PER_COPY", 40)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -58,16 +74,22 @@ def tiny_pages(spark, monkeypatch):
         (BroadcastIndex, 256, 1),
         (BroadcastIndex, 700, 100),
         (BroadcastIndex, 2, 3),
+        (ShardedIndex, 9000, 5),
+        (ShardedIndex, 2000, 100),
+        (ShardedIndex, 2, 3),
         (InvertedIndex, 900, 5),
         (InvertedIndex, 2, 3),
     ],
 )
 def test_exact_search_equals_brute_force(spark, monkeypatch, tiny_pages, strategy, training_rows, k):
-    if strategy is InvertedIndex:
+    if strategy is ShardedIndex:
         monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
     known, asked = random_vectors(1, training_rows), np.vstack([random_vectors(2, 300), np.eye(TERMS)])
     training = frame(spark, known)
-    index = search.exact_index(training, k, search.Size.of(training))
+    if strategy is InvertedIndex:
+        index = search.open_vocabulary_index(training, k, 0.0)
+    else:
+        index = search.exact_index(training, k, search.Size.of(training))
     assert isinstance(index, strategy)
 
     queries = frame(spark, asked).union(spark.createDataFrame([(-1, None, None)], SCHEMA))
@@ -78,6 +100,36 @@ def test_exact_search_equals_brute_force(spark, monkeypatch, tiny_pages, strateg
         assert [tuple(neighbour) for neighbour in found[query]] == [(*pair, max(pair[1] % 60, 20)) for pair in best]
 
 
+def test_later_shards_score_few_pairs_and_none_twice(monkeypatch):
+    known, asked = numbered(name_like_vectors(1, 40_000, 5, 2000)), name_like_vectors(2, 100, 5, 2000)
+    whole = finder.nearest(asked, [finder.Finder(known, finder.Quota(3))])
+    first, second = (finder.Finder(part, finder.Quota(3)) for part in (known[:30_000], known[30_000:]))
+    scored, score = Counter(), second._score
+
+    def counting(matrix, query, row):
+        scored.update(zip(query.tolist(), row.tolist()))
+        return score(matrix, query, row)
+
+    monkeypatch.setattr(second, "_score", counting)
+    monkeypatch.setattr(second, "outlines", None)
+    assert finder.nearest(asked, [first, second]) == whole
+    assert max(scored.values()) == 1 and len(scored) < 0.01 * 100 * 10_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [search.MAX_BROADCAST_BYTES, 0])
+def test_no_oid_takes_more_than_its_share_of_a_list(spark, monkeypatch, tiny_pages, broadcast_bytes):
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    known, asked = random_vectors(9, 3000), random_vectors(10, 100)
+    training = frame(spark, known).selectExpr("row_id", "if(row_id > 1000, 0, oc_id) AS oid", "vector")
+    index = search.exact_index(training, 4, search.Size.of(training), per_oid=2)
+    for query in index.with_neighbours(frame(spark, asked), "found").collect():
+        taken, expected = Counter(), []
+        for _, row_id in sorted(zip((known @ asked[query.row_id]).round(9), range(3000)), reverse=True):
+            taken[oid := 0 if row_id > 1000 else max(row_id % 60, 20)] += 1
+            expected += [row_id] * (taken[oid] <= 2)
+        assert [neighbour.row_id for neighbour in query.found] == expected[:4]
+
+
 def test_copies_are_weeded_out_before_the_size_decides(spark, monkeypatch):
     monkeypatch.setattr(search, "MAX_BROADCAST_ROWS", 10)
     training = frame(spark, np.tile(np.eye(TERMS)[:2], (50, 1)))
@@ -103,6 +155,25 @@ def test_reach_equals_brute_force_when_concepts_span_pages(spark, tiny_pages):
     assert_same_rows(reach.reach(frame(spark, asked).drop("oc_id"), frame(spark, known), 0.3), expected)
 
 
+def test_reach_scores_just_the_pairs_that_share_a_term():
+    known, asked = name_like_vectors(3, 2000, 4, 5000), name_like_vectors(4, 300, 4, 5000)
+    scored = [pair for query, row, _ in matrices.sharing_pairs(asked, known) for pair in zip(query, row)]
+    ours, theirs = (list(enumerate(map(set, side.field("terms").to_pylist()))) for side in (asked, known))
+    assert scored == [(query, row) for query, terms in ours for row, others in theirs if terms & others]
+    assert len(scored) < 0.01 * len(asked) * len(known)
+
+
+@pytest.mark.parametrize(("terms", "vocabulary"), [(6, 5000), (40, 5000), (6, 200_000)])
+def test_approximate_search_has_its_recall_where_it_reads_under_a_tenth_of_the_rows(spark, terms, vocabulary):
+    known, asked = name_like_vectors(5, 45_000, terms, vocabulary), name_like_vectors(6, 100, terms, vocabulary)
+    assert approximate.DRAWS * approximate.VECTORS_PER_PAGE < len(known) / 10
+    index = search.approximate_index(spark.createDataFrame(numbered(known)), 3)
+    found = index.with_neighbours(spark.createDataFrame(numbered(asked)), "found").collect()
+    [(query, _, scores)] = matrices.sharing_pairs(asked, known)
+    hits = [near.similarity >= np.sort(scores[query == row.row_id])[-3] for row in found for near in row.found]
+    assert np.mean(hits) >= 0.9
+
+
 @pytest.mark.parametrize(
     ("query", "terms", "least_recall"),
     [
