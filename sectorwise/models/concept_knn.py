@@ -16,8 +16,8 @@ from sectorwise.functions.votes import ranking_sql, share_sql
 from sectorwise.models.name_space import NameSpace, TrainingNames
 from sectorwise.operators.skew import attach
 from sectorwise.operators.tfidf import PHRASES, WORDS, TermRule, Vocabulary
-from sectorwise.runtime import side_by_side
-from sectorwise.sources import model_folder
+from sectorwise.runtime import materialize, side_by_side
+from sectorwise.sources import files, model_folder
 from sectorwise.sources.tables import read_output, write_output
 
 ALTERNATIVES = 3
@@ -73,6 +73,10 @@ class ConceptModel:
         self.fallback = fallback
         self.metrics: list[dict[str, Any]] = []
 
+    @property
+    def is_trained(self) -> bool:
+        return self.training.size.rows > 0
+
     @classmethod
     def fit(cls, labeled: DataFrame, stop_words: Sequence[str], settings: ConceptSettings = TUNED) -> ConceptModel:
         """Fit on the concept-usable rows of a processed table."""
@@ -91,20 +95,34 @@ class ConceptModel:
         rows = attach(vectors, concepts.drop("row_count"), "oc_id")
         return cls(settings, replace(training, rows=rows), vocabulary, commonest[0].asDict() if commonest else {})
 
+    def materialized(self) -> ConceptModel:
+        """The same model with its training rows computed once, for a job that needs them several times."""
+        training = replace(self.training, rows=materialize(self.training.rows))
+        return ConceptModel(self.settings, training, self.space.vocabulary, self.fallback)
+
+    def with_vocabulary(self, vocabulary: Vocabulary, k: int) -> ConceptModel:
+        """The model that the same rows give with another vocabulary, fitted on them already, and another ``k``."""
+        rows = vocabulary.with_vector(self.training.rows.drop("vector"), "combined")
+        settings = replace(self.settings, k=k, terms=vocabulary.rule)
+        return ConceptModel(settings, replace(self.training, rows=rows), vocabulary, self.fallback)
+
     def predict(self, rows: DataFrame, name: str = "name_org") -> DataFrame:
         """Classify the ``name`` of every row; a null name counts as empty text.
 
         Adds ``pred_oc_id``, ``pred_business``, ``pred_grp``, ``pred_industry``, ``confidence``, ``is_fallback``,
         the voting ``neighbours``, and ``alternatives``: the runner-up concepts with labels and ``score_share``.
         """
+        return self.vote(self.space.with_neighbours(self.training.with_text(rows, name)), rows.columns)
+
+    def vote(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The ``kept`` columns and the answers of rows that have their ``neighbours`` already."""
         close_enough = f"filter(neighbours, n -> n.similarity >= double({self.settings.threshold}))"
         return (
-            self.space.with_neighbours(self.training.with_text(rows, name))
-            .withColumn("neighbours", F.expr(close_enough))
+            rows.withColumn("neighbours", F.expr(close_enough))
             .withColumn("concepts", _ranked_concepts())
             .withColumn("winner", F.coalesce(F.expr("get(concepts, 0)"), self._fallback_concept()))
             .selectExpr(
-                *[f"`{column}`" for column in rows.columns],
+                *[f"`{column}`" for column in kept],
                 *[f"winner.{field} AS pred_{field}" for field in ("oc_id", *LABELS)],
                 "winner.score_share AS confidence",
                 "size(concepts) = 0 AS is_fallback",
@@ -127,12 +145,15 @@ class ConceptModel:
             "fallback": self.fallback,
             "size": asdict(self.training.size),
             "stop_words": self.training.stop_words,
+            "style": asdict(self.training.style),
+            "has_index": self.space.needs_saved_index,
         }
         with model_folder.saving(spark, folder, self.KIND, manifest):
             side_by_side(
                 spark,
                 lambda: write_output(self.training.rows, folder, "training"),
                 lambda: self.space.vocabulary.save(folder, "vocabulary"),
+                lambda: self.space.save_index(files.child(folder, "index")),
             )
 
     @classmethod
@@ -144,8 +165,11 @@ class ConceptModel:
             lambda: read_output(spark, folder, "training"),
             lambda: Vocabulary.load(spark, folder, "vocabulary", settings.terms),
         )
-        training = TrainingNames(rows, search.Size(**manifest["size"]), tuple(manifest["stop_words"]), names.BASIC)
+        style = names.NameStyle(**manifest["style"]) if "style" in manifest else names.BASIC
+        training = TrainingNames(rows, search.Size(**manifest["size"]), tuple(manifest["stop_words"]), style)
         model = cls(settings, training, vocabulary, manifest["fallback"])
+        if manifest.get("has_index"):
+            model.space = replace(model.space, saved_index=files.child(folder, "index"))
         model.metrics = manifest["metrics"]
         return model
 

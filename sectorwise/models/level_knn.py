@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -16,7 +17,7 @@ from sectorwise.functions.votes import is_unsure_sql, level_vote
 from sectorwise.models.name_space import NameSpace, TrainingNames
 from sectorwise.operators.tfidf import CHARACTERS, WORDS, TermRule, Vocabulary
 from sectorwise.runtime import materialize, side_by_side
-from sectorwise.sources import model_folder
+from sectorwise.sources import files, model_folder
 from sectorwise.sources.tables import read_output, write_output
 
 WORD_STAGE = "word_ngram"
@@ -44,9 +45,11 @@ class LevelSettings:
 TUNED = LevelSettings()
 
 
-def training_names(labeled: DataFrame, stop_words: Sequence[str]) -> TrainingNames:
-    """The usable rows of a processed table, with the level model's text."""
-    return TrainingNames.prepare(labeled.where(is_usable()), stop_words, names.FULL)
+def training_names(
+    labeled: DataFrame, stop_words: Sequence[str], style: names.NameStyle = names.FULL, *more: str
+) -> TrainingNames:
+    """The usable rows of a processed table, with the level model's text and any ``more`` of their columns."""
+    return TrainingNames.prepare(labeled.where(is_usable()), stop_words, style, *more)
 
 
 class LevelModel:
@@ -67,12 +70,20 @@ class LevelModel:
         self.char = space(chars, "char_vector", exact=settings.exact_chars)
         self.metrics: list[dict[str, Any]] = []
 
+    @property
+    def is_trained(self) -> bool:
+        return self.training.size.rows > 0
+
     @classmethod
     def fit(cls, labeled: DataFrame, stop_words: Sequence[str], settings: LevelSettings = TUNED) -> LevelModel:
         """Fit on the usable rows of a processed table."""
-        training = training_names(labeled, stop_words)
+        return cls.from_names(training_names(labeled, stop_words), settings)
+
+    @classmethod
+    def from_names(cls, training: TrainingNames, settings: LevelSettings = TUNED) -> LevelModel:
+        """Fit on prepared names, of any style."""
         words, chars = side_by_side(
-            labeled.sparkSession,
+            training.rows.sparkSession,
             lambda: training.vocabulary(settings.word),
             lambda: training.vocabulary(settings.char),
         )
@@ -92,6 +103,22 @@ class LevelModel:
         training = replace(self.training, rows=materialize(self.training.rows))
         return LevelModel(self.settings, training, self.word.vocabulary, self.char.vocabulary)
 
+    def leaving_one_out(self) -> LevelModel:
+        """The same model, in which no row votes on a name with its own ``oid``. Both sides must have that column."""
+
+        def among_others(space: NameSpace, vector: str) -> NameSpace:
+            vectors = self.training.rows.selectExpr("row_id", f"{vector} AS vector", "oid", "name_org", *LABELS)
+            return replace(space, vectors=vectors, other_oids=True)
+
+        model = copy(self)
+        model.word, model.char = among_others(self.word, "word_vector"), among_others(self.char, "char_vector")
+        return model
+
+    def release(self) -> None:
+        """Free the indexes' memory, once all answers so far have been stored."""
+        self.word.release()
+        self.char.release()
+
     def predict(self, rows: DataFrame, name: str = "name_org") -> DataFrame:
         """Classify the ``name`` of every row; a null name counts as empty text.
 
@@ -117,12 +144,14 @@ class LevelModel:
     def save(self, folder: str) -> None:
         """Save everything that scoring needs, in place of an earlier level model in ``folder``."""
         spark = self.training.rows.sparkSession
-        group_key = names.group_key(names.normalized("name_org", self.training.stop_words))
+        group_key = names.group_key(names.normalized("name_org", self.training.stop_words, self.training.style))
         manifest = {
             "settings": asdict(self.settings),
             "metrics": self.metrics,
             "size": asdict(self.training.size),
             "stop_words": self.training.stop_words,
+            "style": asdict(self.training.style),
+            "has_index": {"word": self.word.needs_saved_index, "char": self.char.needs_saved_index},
         }
         with model_folder.saving(spark, folder, self.KIND, manifest):
             side_by_side(
@@ -130,6 +159,8 @@ class LevelModel:
                 lambda: write_output(self.training.rows.withColumn("group_key", group_key), folder, "training"),
                 lambda: self.word.vocabulary.save(folder, "word_vocabulary"),
                 lambda: self.char.vocabulary.save(folder, "char_vocabulary"),
+                lambda: self.word.save_index(files.child(folder, "word_index")),
+                lambda: self.char.save_index(files.child(folder, "char_index")),
             )
 
     @classmethod
@@ -142,7 +173,12 @@ class LevelModel:
             lambda: Vocabulary.load(spark, folder, "word_vocabulary", settings.word),
             lambda: Vocabulary.load(spark, folder, "char_vocabulary", settings.char),
         )
-        training = TrainingNames(rows, search.Size(**manifest["size"]), tuple(manifest["stop_words"]), names.FULL)
-        model = cls(settings, training, words, chars)
+        style = names.NameStyle(**manifest["style"]) if "style" in manifest else names.FULL
+        training = TrainingNames(rows, search.Size(**manifest["size"]), tuple(manifest["stop_words"]), style)
+        model, has_index = cls(settings, training, words, chars), manifest.get("has_index", {})
+        model.word, model.char = (
+            replace(space, saved_index=files.child(folder, f"{stage}_index")) if has_index.get(stage) else space
+            for stage, space in (("word", model.word), ("char", model.char))
+        )
         model.metrics = manifest["metrics"]
         return model

@@ -8,12 +8,14 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sectorwise import search
 from sectorwise.functions import names
 from sectorwise.functions.labels import LABELS
 from sectorwise.operators.tfidf import TermRule, Vocabulary
 from sectorwise.runtime import materialize, spread
+from sectorwise.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +35,8 @@ class TrainingNames:
     style: names.NameStyle
 
     @classmethod
-    def prepare(cls, rows: DataFrame, stop_words: Sequence[str], style: names.NameStyle) -> TrainingNames:
-        kept = rows.select("row_id", "name_org", "oc_id", *LABELS)
+    def prepare(cls, rows: DataFrame, stop_words: Sequence[str], style: names.NameStyle, *more: str) -> TrainingNames:
+        kept = rows.select("row_id", "name_org", "oc_id", *LABELS, *more)
         stored = materialize(with_model_text(kept, "name_org", stop_words, style))
         size = search.Size.of(stored.drop("combined"))
         if not size.rows:
@@ -59,7 +61,8 @@ class TrainingNames:
 class NameSpace:
     """Training names as vectors over one vocabulary, in which any text has ``k`` nearest neighbours.
 
-    ``vectors`` holds ``row_id``, ``vector`` and the columns that neighbours carry.
+    ``vectors`` holds ``row_id``, ``vector`` and the columns that neighbours carry. With ``other_oids``, they and the
+    rows that are looked up have an ``oid``, and no row has a neighbour with its own.
     """
 
     vocabulary: Vocabulary
@@ -67,14 +70,44 @@ class NameSpace:
     size: search.Size
     k: int
     exact: bool = True
+    other_oids: bool = False
+    saved_index: str | None = None
+
+    @property
+    def _size_with_weights(self) -> search.Size:
+        return replace(self.size, weights=self.vocabulary.weight_count)
 
     @cached_property
     def index(self) -> search.Index:
-        """The search index, built on first use and then shared by all searches."""
+        """The search index, opened or built on first use and then shared by all searches."""
+        if self.other_oids:
+            # Among twice as many neighbours, at most k of any one oid, are the k nearest of all the other oids.
+            return search.exact_index(self.vectors, 2 * self.k, self._size_with_weights, per_oid=self.k)
+        if self.saved_index:
+            return search.load_index(self.vectors.sparkSession, self.k, self.saved_index)
         if not self.exact:
             return search.approximate_index(self.vectors, self.k)
-        return search.exact_index(self.vectors, self.k, replace(self.size, weights=self.vocabulary.weight_count))
+        return search.exact_index(self.vectors, self.k, self._size_with_weights)
+
+    def release(self) -> None:
+        """Free the index's memory, once all results that it is needed for have been stored."""
+        if "index" in vars(self):
+            vars(self).pop("index").release()
 
     def with_neighbours(self, rows: DataFrame, text: str = "combined", name: str = "neighbours") -> DataFrame:
         """Add the neighbours of each row's model ``text``, nearest first. A null text is not searched."""
-        return self.index.with_neighbours(self.vocabulary.with_vector(rows, text), name)
+        found = self.index.with_neighbours(self.vocabulary.with_vector(rows, text), name)
+        others = F.expr(f"slice(filter({name}, n -> n.oid != oid), 1, {self.k})")
+        return found.withColumn(name, others) if self.other_oids else found
+
+    @property
+    def needs_saved_index(self) -> bool:
+        """Vectors that can be broadcast are their own index."""
+        return self.exact and not self._size_with_weights.fits_broadcast()
+
+    def save_index(self, folder: str) -> None:
+        """Store the index if it is needed, and otherwise empty the one that an earlier model may have left."""
+        if self.needs_saved_index:
+            search.save_index(self.vectors, self.k, folder)
+        elif files.exists(self.vectors.sparkSession, folder):
+            search.save_index(self.vectors.limit(0), self.k, folder)

@@ -32,8 +32,8 @@ def level_model(spark: SparkSession, data_dir: str, settings: LevelSettings = Le
     return LevelModel.fit(read_labeled(spark, data_dir), read_stop_words(spark, data_dir), settings)
 
 
-def saved_level_model(spark: SparkSession, data_dir: str) -> str:
+def saved_level_model(spark: SparkSession, data_dir: str, settings: LevelSettings = LevelSettings()) -> str:
     """Fit the level model, save it in a scratch folder and return that folder."""
     folder = scratch_folder(spark, "level-model")
-    level_model(spark, data_dir).save(folder)
+    level_model(spark, data_dir, settings).save(folder)
     return folder

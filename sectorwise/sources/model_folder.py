@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -18,7 +19,7 @@ def saving(spark: SparkSession, folder: str, kind: str, manifest: dict[str, Any]
     """Enclose the writing of a model's tables, so that a half-replaced model can never be loaded.
 
     Models of one kind write the same tables, so nothing of an earlier one stays. Another kind's folder is
-    refused, because its tables would.
+    refused, because its tables would. Each saved model gets a new ``id``.
     """
     path = files.child(folder, MANIFEST)
     earlier = files.read_json(spark, path)
@@ -26,7 +27,7 @@ def saving(spark: SparkSession, folder: str, kind: str, manifest: dict[str, Any]
         raise ValueError(f"{folder} holds a {earlier.get('kind')} model; save the {kind} model elsewhere")
     files.write_json(spark, path, {"kind": kind, "complete": False})
     yield
-    files.write_json(spark, path, {"kind": kind, "complete": True, **manifest})
+    files.write_json(spark, path, {"kind": kind, "complete": True, "id": uuid.uuid4().hex, **manifest})
 
 
 def read_manifest(spark: SparkSession, folder: str, kind: str | None = None) -> dict[str, Any]:

@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sectorwise.operators import ordering
+from sectorwise import search
+from sectorwise.operators import ordering, repair
 from sectorwise.plans import evaluation_sql, ingestion_sql, predictions_sql, register_sql, vectors_sql
+from sectorwise.plans.fitting import saved_level_model
+from sectorwise.search import broadcast
 from sectorwise.sources import keyed_table
 from sectorwise.sources.tables import read_stream
 from sectorwise.streaming.codings import LabelStream
@@ -71,6 +74,26 @@ def test_late_lines_adopt_an_orphan_cut_a_record_and_make_a_new_orphan(spark, tm
         assert_same_rows(stream.result().select("record_id", "record_text", "is_orphan"), records)
 
 
+def test_a_late_line_rereads_only_the_lines_around_it(spark, tmp_path, monkeypatch):
+    stream, read, place_pieces = RecordStream(spark, str(tmp_path / "out")), [], repair.place_pieces
+
+    def feed(lines: dict[int, bytes]) -> None:
+        rows = [{"line_id": line_id, "file_name": "f", "line": line} for line_id, line in lines.items()]
+        drain(stream, tmp_path / "in", "raw_org_lines", as_arrow("raw_org_lines", rows))
+
+    def noting_files(pieces, links):
+        read.extend(pieces.inputFiles())
+        return place_pieces(pieces, links)
+
+    for batch in range(3):
+        feed({(100 * batch + chunk) << ordering.CHUNK_BITS: b"1\tstart" for chunk in range(100)})
+    monkeypatch.setattr(repair, "place_pieces", noting_files)
+    feed({(50 << ordering.CHUNK_BITS) + 1: b"late"})
+    assert {path.split("/")[-3] for path in read} == {"batch=0", "batch=3"}
+    assert spark.read.parquet(*read).count() < 40
+    assert_same_rows(stream.result().groupBy("record_text").count(), [("1\tstart", 299), ("1\tstart late", 1)])
+
+
 def test_labels(through_a_crash, odd_dir):
     labels = through_a_crash("org_categories", LabelStream).result()
     assert_matches_sql(labels, database(odd_dir), register_sql.PIVOT_CATEGORIES)
@@ -97,6 +120,16 @@ def test_answers(through_a_crash, odd_dir, odd_model):
     assert_matches_sql(set_aside, database(odd_dir), invalid)
 
 
+def test_answers_from_a_model_too_large_to_broadcast(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(broadcast, "SHARD_ROWS", 50)
+    stream = AnswerStream(spark, str(tmp_path / "out"), saved_level_model(spark, odd_dir))
+    requests = pq.read_table(f"{odd_dir}/name_requests.parquet")
+    for arrivals in (requests[:60], requests[60:]):
+        drain(stream, tmp_path / "in", "name_requests", arrivals)
+    assert_matches_sql(stream.result().drop("model_used"), database(odd_dir), predictions_sql.SCORE_REQUESTS)
+
+
 def test_request_monitor(through_a_crash, odd_dir, odd_model):
     expected = f"""{predictions_sql.cascade(predictions_sql.VALID_REQUESTS)}
                    SELECT sent_at::date AS sent_date, coalesce(model_used, 'rejected') AS outcome,
