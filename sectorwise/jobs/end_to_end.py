@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from sectorwise.jobs import preparation, scoring
 from sectorwise.models.level_knn import LevelModel, LevelSettings
+from sectorwise.runtime import content_id, side_by_side
 from sectorwise.sources import files
 from sectorwise.sources.processed import read_processed
 from sectorwise.sources.tables import read_output
@@ -24,8 +26,9 @@ def extracts_to_answers(
 ) -> DataFrame:
     """Prepare a delivery, fit the level model on all of it, and answer the requests; return the answers.
 
-    Each stage reads what the one before has written, and ``progress.json`` lists the finished ones. Running
-    the job again on the same ``output`` goes on after those, so a new delivery needs a new folder.
+    Each stage reads what the one before has written. ``progress.json`` lists the finished ones, each with a digest
+    of the rows and settings that went into it. Running the job again on the same ``output`` skips stages for as long
+    as their digests are the same, and redoes the rest.
     """
     spark = lines.sparkSession
     model_folder = files.child(output, "model")
@@ -34,16 +37,20 @@ def extracts_to_answers(
         processed = read_processed(spark, files.child(output, "processed"))
         LevelModel.fit(processed, stop_words, settings).save(model_folder)
 
-    stages = {
-        "prepare": lambda: preparation.prepare(lines, output),
-        "train": train,
-        "score": lambda: scoring.score_requests(requests, model_folder, output),
-    }
+    delivery, asked = side_by_side(spark, lambda: content_id(lines), lambda: content_id(requests))
+    stages = [
+        ("prepare", delivery, lambda: preparation.prepare(lines, output)),
+        ("train", repr((sorted(stop_words), settings)), train),
+        ("score", asked, lambda: scoring.score_requests(requests, model_folder, output)),
+    ]
     progress = files.child(output, PROGRESS)
     finished = (files.read_json(spark, progress) or {}).get("finished", [])
-    for name, stage in stages.items():
-        if name not in finished:
-            stage()
-            finished.append(name)
+    for position, (name, inputs, run) in enumerate(stages):
+        entry = {"stage": name, "inputs": hashlib.sha256(inputs.encode()).hexdigest()}
+        if finished[position : position + 1] != [entry]:
+            finished = finished[:position]
+            files.write_json(spark, progress, {"finished": finished})
+            run()
+            finished.append(entry)
             files.write_json(spark, progress, {"finished": finished})
     return read_output(spark, output, "answers")
