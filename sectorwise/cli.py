@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorwise.functions.lexicon import ENGLISH_STOP_WORDS
-from sectorwise.jobs import end_to_end, preparation, scoring, splitting, training
-from sectorwise.models.concept_knn import ConceptModel, ConceptSettings
-from sectorwise.models.forest import ForestModel, ForestSettings
-from sectorwise.models.level_knn import LevelModel, LevelSettings
+from sectorwise.functions.lexicon import ENGLISH_STOP_WORDS, TELLING_WORDS
+from sectorwise.jobs import end_to_end, evaluation, linking, preparation, scoring, splitting, training
+from sectorwise.models.concept_knn import ConceptSettings
+from sectorwise.models.forest import ForestSettings
+from sectorwise.models.level_knn import LevelSettings
+from sectorwise.models.saved import load_model
 from sectorwise.models.sweep import Grid
-from sectorwise.operators import splits
+from sectorwise.operators import leakage, splits
 from sectorwise.operators.tfidf import TermRule
 from sectorwise.runtime import build_session
-from sectorwise.sources.extracts import read_delivery_folder
-from sectorwise.sources.model_folder import read_manifest
+from sectorwise.sources.extracts import NOT_DATA, read_delivery_folder
 from sectorwise.sources.processed import read_processed
 from sectorwise.sources.tables import read_parquet, read_stream, stop_word_list
 from sectorwise.streaming.codings import LabelStream
@@ -32,6 +33,8 @@ _PATHS = {
     "delivery": "folder of raw tab-separated extracts",
     "processed": "the processed table: Parquet, or tab-separated text if the path ends in .tsv",
     "organizations": "Parquet table of stored organizations",
+    "holdout": "labeled rows to test on, in the layout of the processed table",
+    "concepts": "Parquet table of stored concepts",
     "codings": "Parquet table of stored codings",
     "requests": "Parquet table of prediction requests",
     "model": "folder of a saved model",
@@ -51,7 +54,14 @@ _STREAMS = {
 
 
 def _stop_words(spark: SparkSession, args: Args) -> tuple[str, ...]:
-    return stop_word_list(read_parquet(spark, args.stop_words, "stop_words")) if args.stop_words else ENGLISH_STOP_WORDS
+    listed = ENGLISH_STOP_WORDS
+    if args.stop_words:
+        listed = stop_word_list(read_parquet(spark, args.stop_words, "stop_words"))
+    return tuple(word for word in listed if word not in args.keep_words)
+
+
+def _delivery(spark: SparkSession, args: Args) -> DataFrame:
+    return read_delivery_folder(spark, args.delivery, [*NOT_DATA, *args.ignore])
 
 
 def _term_rule(args: Args) -> TermRule:
@@ -64,10 +74,12 @@ def _level_settings(args: Args) -> LevelSettings:
 
 
 def _split(spark: SparkSession, args: Args, by: str) -> splits.Split:
-    processed = read_processed(spark, args.processed)
+    processed, draw = read_processed(spark, args.processed), (args.test_share, args.seed)
+    if by == "linked-group":
+        return leakage.split_by_linked_group(splits.with_group_keys(processed, _stop_words(spark, args)), *draw)
     if by == "group":
-        return splits.by_group(processed, _stop_words(spark, args))
-    return splits.by_row(processed) if by == "row" else splits.by_concept(processed)
+        return splits.by_group(processed, _stop_words(spark, args), *draw)
+    return splits.by_row(processed, *draw) if by == "row" else splits.by_concept(processed, *draw)
 
 
 def _show(table: DataFrame) -> None:
@@ -76,18 +88,18 @@ def _show(table: DataFrame) -> None:
 
 def clean(spark: SparkSession, args: Args) -> None:
     """Repair the broken records of a delivery and write clean files."""
-    preparation.clean_folder(spark, args.delivery, args.output)
+    preparation.clean(_delivery(spark, args), args.output)
 
 
 def prepare(spark: SparkSession, args: Args) -> None:
     """Build the processed table from a delivery."""
-    preparation.prepare_folder(spark, args.delivery, args.output)
+    preparation.prepare(_delivery(spark, args), args.output)
 
 
 def merge(spark: SparkSession, args: Args) -> None:
     """Merge a delivery's organizations into the register, which starts from the stored table."""
     preparation.start_register(read_parquet(spark, args.organizations, "organizations"), args.output)
-    preparation.merge_delivery(read_delivery_folder(spark, args.delivery), args.output)
+    preparation.merge_delivery(_delivery(spark, args), args.output)
 
 
 def split(spark: SparkSession, args: Args) -> None:
@@ -110,7 +122,7 @@ def train_level(spark: SparkSession, args: Args) -> None:
 def train_forest(spark: SparkSession, args: Args) -> None:
     """Train, test and save one random forest per level."""
     sides = _split(spark, args, "concept")
-    settings = ForestSettings(terms=_term_rule(args), trees=args.trees, max_depth=args.max_depth)
+    settings = ForestSettings(_term_rule(args), args.trees, args.seed, args.max_depth, max_training_rows=args.max_rows)
     _show(training.train_forests(sides, _stop_words(spark, args), args.output, settings).metrics)
 
 
@@ -121,15 +133,38 @@ def tune(spark: SparkSession, args: Args) -> None:
     _show(training.tune_level_model(sides, stop_words, args.output, grid).orderBy("place"))
 
 
+def tune_concept(spark: SparkSession, args: Args) -> None:
+    """Rank the concept model's settings and save the best model."""
+    sides, stop_words = _split(spark, args, args.split), _stop_words(spark, args)
+    _show(training.tune_concept_model(sides, stop_words, args.output).orderBy("place"))
+
+
 def compare(spark: SparkSession, args: Args) -> None:
     """Run all four training jobs and compare their scores."""
-    _show(training.compare_models(read_processed(spark, args.processed), _stop_words(spark, args), args.output))
+    processed, stop_words = read_processed(spark, args.processed), _stop_words(spark, args)
+    _show(training.compare_models(processed, stop_words, args.output, args.test_share, args.seed))
+
+
+def evaluate(spark: SparkSession, args: Args) -> None:
+    """Test any saved model on a labeled table."""
+    _show(evaluation.evaluate_saved_model(args.model, read_processed(spark, args.holdout), args.output))
+
+
+def audit(spark: SparkSession, args: Args) -> None:
+    """List the hand-coded rows whose labels the other organizations contradict."""
+    evaluation.audit_labels(read_processed(spark, args.processed), _stop_words(spark, args), args.output)
+
+
+def compare_preparations(spark: SparkSession, args: Args) -> None:
+    """Measure what each step of name preparation is worth to the level model."""
+    processed, holdout = read_processed(spark, args.processed), read_processed(spark, args.holdout)
+    preparations = evaluation.one_step_changed(processed, _stop_words(spark, args), args.keep_words or TELLING_WORDS)
+    _show(evaluation.compare_preparations(processed, holdout, preparations, args.output))
 
 
 def predict(spark: SparkSession, args: Args) -> None:
     """Print any saved model's answers for the given names, as one line of JSON each."""
-    kinds = {model.KIND: model for model in (LevelModel, ConceptModel, ForestModel)}
-    model = kinds[read_manifest(spark, args.model)["kind"]].load(spark, args.model)
+    model = load_model(spark, args.model)
     names = spark.createDataFrame(list(enumerate(args.names)), "position int, name_org string")
     answers = model.predict(names).orderBy("position").drop("position", "word_vote")
     for (answer,) in answers.selectExpr("to_json(struct(*))").collect():
@@ -138,7 +173,21 @@ def predict(spark: SparkSession, args: Args) -> None:
 
 def score(spark: SparkSession, args: Args) -> None:
     """Answer a table of requests from a saved level model."""
-    scoring.score_requests(read_parquet(spark, args.requests, "name_requests"), args.model, args.output)
+    requests = read_parquet(spark, args.requests, "name_requests")
+    scoring.score_requests(requests, args.model, args.output, args.similar_names)
+
+
+def explain(spark: SparkSession, args: Args) -> None:
+    """Show the nearest names behind a saved level model's answer to each request."""
+    requests = read_parquet(spark, args.requests, "name_requests")
+    scoring.explain_requests(requests, args.model, args.output, args.similar_names)
+
+
+def suggest_links(spark: SparkSession, args: Args) -> None:
+    """Propose a concept for each stored organization that has none."""
+    organizations = read_parquet(spark, args.organizations, "organizations")
+    concepts = read_parquet(spark, args.concepts, "org_concepts")
+    linking.suggest_links(organizations, concepts, _stop_words(spark, args), args.output)
 
 
 def classify_register(spark: SparkSession, args: Args) -> None:
@@ -155,7 +204,7 @@ def fill_labels(spark: SparkSession, args: Args) -> None:
 
 def run_all(spark: SparkSession, args: Args) -> None:
     """Prepare, train and score in one run, going on after the last finished stage."""
-    lines, requests = read_delivery_folder(spark, args.delivery), read_parquet(spark, args.requests, "name_requests")
+    lines, requests = _delivery(spark, args), read_parquet(spark, args.requests, "name_requests")
     end_to_end.extracts_to_answers(lines, requests, _stop_words(spark, args), args.output, _level_settings(args))
 
 
@@ -172,6 +221,12 @@ def _frequency_bound(text: str) -> int | float:
 
 def _add_stop_words(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--stop-words", help="Parquet table with a column 'word' (default: an English list)")
+    parser.add_argument("--keep-words", nargs="+", default=(), metavar="WORD", help="words that are never dropped")
+
+
+def _add_split_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--test-share", type=Fraction, default=splits.TEST_SHARE, help="such as 0.25 or 1/3")
+    parser.add_argument("--seed", type=int, default=splits.SEED)
 
 
 def _add_range(parser: argparse.ArgumentParser, option: str, rule: TermRule) -> None:
@@ -213,6 +268,8 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path, help=_PATHS[path])
+        if "delivery" in paths:
+            added.add_argument("--ignore", nargs="+", default=(), metavar="PATTERN", help="files that are no extracts")
         return added
 
     command(clean, "delivery", "output")
@@ -221,7 +278,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sides = command(split, "processed", "output")
     _add_stop_words(sides)
-    sides.add_argument("--by", choices=["row", "concept", "group"], default="group")
+    sides.add_argument("--by", choices=["row", "concept", "group", "linked-group"], default="group")
 
     concept = command(train_concept, "processed", "output")
     _add_term_options(concept, ConceptSettings.terms)
@@ -233,13 +290,28 @@ def build_parser() -> argparse.ArgumentParser:
     _add_term_options(forest, ForestSettings.terms)
     forest.add_argument("--trees", type=int, default=ForestSettings.trees)
     forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
-
-    _add_level_options(command(train_level, "processed", "output"))
-    _add_search_options(command(tune, "processed", "output"))
-    _add_stop_words(command(compare, "processed", "output"))
+    forest.add_argument("--max-rows", type=int, default=ForestSettings.max_training_rows, help="rows to learn from")
+
+    level, tuning, concept_tuning, comparison = (
+        command(job, "processed", "output") for job in (train_level, tune, tune_concept, compare)
+    )
+    _add_level_options(level)
+    _add_search_options(tuning)
+    _add_stop_words(concept_tuning)
+    concept_tuning.add_argument("--split", choices=["row", "concept"], default="row")
+    _add_stop_words(comparison)
+    for splitting_job in (sides, concept, forest, level, tuning, concept_tuning, comparison):
+        _add_split_options(splitting_job)
+
+    command(evaluate, "model", "holdout", "output")
+    _add_stop_words(command(audit, "processed", "output"))
+    _add_stop_words(command(compare_preparations, "processed", "holdout", "output"))
 
     command(predict, "model").add_argument("names", nargs="+")
-    command(score, "model", "requests", "output")
+    for job, shown in ((score, scoring.SIMILAR_NAMES), (explain, scoring.EXPLAINED_NAMES)):
+        serving = command(job, "model", "requests", "output")
+        serving.add_argument("--similar-names", type=int, default=shown, help="names to show, up to the model's k")
+    _add_stop_words(command(suggest_links, "organizations", "concepts", "output"))
     command(classify_register, "model", "organizations", "codings", "output")
     command(fill_labels, "model", "processed", "output")
     _add_level_options(command(run_all, "delivery", "requests", "output"))

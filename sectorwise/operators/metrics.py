@@ -78,6 +78,12 @@ def level_scores(guesses: DataFrame, *by: str, count_as: str = "test_rows") -> D
     )
 
 
+def model_scores(guesses: DataFrame, model: str) -> DataFrame:
+    """:func:`level_scores` for the guesses of one ``model``, which need not have a ``confidence``."""
+    confidence = F.col("confidence") if "confidence" in guesses.columns else F.lit(None).cast("double")
+    return level_scores(guesses.withColumns({"model": F.lit(model), "confidence": confidence}), "model")
+
+
 def confusion(guesses: DataFrame, *by: str) -> DataFrame:
     """How often each true label got each guess, and that count's share of the true label's rows."""
     of_true_label = F.sum("review_count").over(Window.partitionBy(*by, "level", "true_label"))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from sectorwise.functions.expressions import array_literal_sql, is_one_of_sql
 from sectorwise.functions.terms import ANALYZERS
+from sectorwise.operators.ordering import number_rows
+from sectorwise.operators.skew import attach
+from sectorwise.runtime import materialize, stage
 from sectorwise.sources import files
 from sectorwise.sources.tables import write_output
 
@@ -48,6 +51,9 @@ class TermRule:
     def terms(self, text: str) -> Column:
         return ANALYZERS[self.analyzer](text, self.shortest, self.longest)
 
+    def frequency_sql(self, count: str) -> str:
+        return f"(1 + ln({count}))" if self.sublinear_tf else count
+
     def doc_freq_bounds(self, row_count: int) -> list[float]:
         return [bound * row_count if isinstance(bound, float) else bound for bound in (self.min_df, self.max_df)]
 
@@ -78,6 +84,34 @@ def count_terms(rows: DataFrame, terms: Column) -> DataFrame:
     )
 
 
+def _unit_sql(weights: str) -> str:
+    return f"aggregate({weights}, 0D, (sum, w) -> sum + w * w, sum -> transform({weights}, w -> w / sqrt(sum)))"
+
+
+def with_open_vectors(rows: DataFrame, text: str, is_training: Column, rule: TermRule) -> DataFrame:
+    """Give stored rows with a unique ``row_id`` their ``vector`` over all terms within the rule's frequency bounds.
+
+    Without ``max_terms``, the vocabulary grows with the training rows, so it stays a table and is joined.
+    """
+    training = rows.where(is_training)
+    row_count = training.count()
+    is_kept = F.col("doc_freq").between(*rule.doc_freq_bounds(row_count))
+    terms, _ = number_rows(count_terms(training, rule.terms(text)).where(is_kept), ["doc_freq", "term"], "term_id")
+    idf = f"ln({1 + row_count}D / (1 + doc_freq)) + 1 AS idf"
+    vocabulary = stage(terms.selectExpr("term", "int(term_id) AS term_id", idf))
+
+    occurrences = rows.select("row_id", F.explode(rule.terms(text)).alias("term"))
+    used = materialize(occurrences.groupBy("row_id", "term").count())
+    entries = F.expr(f"sort_array(collect_list(struct(term_id, {rule.frequency_sql('count')} * idf AS raw)))")
+    known = attach(used, vocabulary, "term", "inner").groupBy("row_id").agg(entries.alias("_entries"))
+    return (
+        rows.join(known, "row_id", "left")
+        .withColumn("_entries", F.expr("coalesce(_entries, array())"))
+        .withColumn("vector", F.expr(f"struct(_entries.term_id AS terms, {_unit_sql('_entries.raw')} AS weights)"))
+        .drop("_entries")
+    )
+
+
 class Vocabulary:
     """The terms that a rule kept, at most ``max_terms``, with their counts and inverse document frequencies.
 
@@ -150,11 +184,10 @@ class Vocabulary:
         Unknown terms are dropped before scaling. A null text has a null vector.
         """
         idf = array_literal_sql(self.entries["idf"].to_pylist(), "double")
-        frequency = "(1 + ln(count))" if self.rule.sublinear_tf else "count"
+        frequency = self.rule.frequency_sql("count")
         raw = f"zip_with(_known.indices, _known.values, (id, count) -> {frequency} * {idf}[id])"
-        unit = "aggregate(_raw, 0D, (sum, w) -> sum + w * w, sum -> transform(_raw, w -> w / sqrt(sum)))"
         extra = ", CAST(_known.values AS array<bigint>) AS counts" if counts else ""
-        vector = f"if({text} IS NULL, NULL, struct(_known.indices AS terms, {unit} AS weights{extra}))"
+        vector = f"if({text} IS NULL, NULL, struct(_known.indices AS terms, {_unit_sql('_raw')} AS weights{extra}))"
         return (
             self._counter.transform(rows.withColumn("_terms", self.rule.terms(f"coalesce({text}, '')")))
             .withColumn("_known", F.unwrap_udt("_known"))

@@ -1,5 +1,10 @@
 """The results of :mod:`sectorwise.plans.evaluation` in DuckDB's SQL."""
 
+from dataclasses import replace
+
+from sectorwise.functions.lexicon import TELLING_WORDS
+from sectorwise.functions.names import FULL
+from sectorwise.plans.name_text_sql import with_text
 from sectorwise.plans.neighbours_sql import level_neighbours
 from sectorwise.plans.predictions_sql import CONCEPT_KNN_PREDICT, PHRASES, cascade, concept_answers, stage_answers
 from sectorwise.plans.splitting_sql import keyed
@@ -75,6 +80,10 @@ EVALUATE_CONCEPT_KNN = _variant_scores(
     concept_usable("holdout_orgs"), tuned=CONCEPT_KNN_PREDICT, base=concept_answers(7, *PHRASES)
 )
 
+SAVED_NEIGHBOUR_MODEL_SCORES = _variant_scores(
+    usable("holdout_orgs"), concept_knn=CONCEPT_KNN_PREDICT, level_knn=f"{cascade()} SELECT * FROM answers"
+)
+
 
 def threshold_sweep(word_terms: str, char_terms: str) -> str:
     """The cascade's holdout scores for every k and threshold, with the given terms in its two stages."""
@@ -110,3 +119,43 @@ LEAKAGE_ACCURACY_GAP = f"""
                 WHEN normalized IN (SELECT normalized FROM seen) THEN 'same_name' ELSE 'unseen' END AS exposure,
            count(*) AS test_rows, {LEVEL_ACCURACIES}, avg(confidence) AS mean_confidence
     FROM answers JOIN {keyed("holdout_orgs")} USING (row_id) GROUP BY exposure"""
+
+AUDIT_HAND_LABELS = f"""
+    {cascade(usable(), other_oids=True)}
+    SELECT row_id, oid, business, grp, industry, pred_business, pred_grp, pred_industry, confidence, model_used,
+           (business != pred_business)::int + (grp != pred_grp)::int + (industry != pred_industry)::int
+               AS differing_levels
+    FROM answers JOIN labeled_orgs USING (row_id) WHERE pred_business IS NOT NULL"""
+
+_WITH_FREQUENT_TOKENS = f"""(
+    SELECT word FROM stop_words
+    UNION
+    SELECT word
+    FROM (SELECT unnest(list_distinct(regexp_extract_all(expanded, '[a-z0-9_-]+'))) AS word FROM {keyed()})
+    WHERE word NOT IN {TELLING_WORDS} GROUP BY word HAVING 100 * count(*) > (SELECT count(*) FROM {usable()}))"""
+_PREPARATIONS = {
+    "standard": {},
+    "no_legal_forms": {"style": replace(FULL, legal_forms={})},
+    "no_abbreviations": {"style": replace(FULL, abbreviations={})},
+    "no_flags": {"style": replace(FULL, flags={})},
+    "no_stop_words": {"stop_words": "(FROM stop_words LIMIT 0)"},
+    "frequent_stop_words": {"stop_words": "longer_list"},
+}
+
+
+def _trial(name: str) -> str:
+    training = with_text(usable(), **_PREPARATIONS[name])
+    groups = f"(SELECT count(DISTINCT coalesce('c' || oc_id, 'n' || normalized)) FROM {training})"
+    answers = cascade(usable("holdout_orgs"), **_PREPARATIONS[name])
+    return f"({answers} SELECT '{name}' AS preparation, {groups} AS group_count, * FROM answers)"
+
+
+COMPARE_PREPROCESSING = f"""
+    WITH longer_list AS MATERIALIZED {_WITH_FREQUENT_TOKENS}, trials AS (
+        SELECT *, [pred_business, pred_grp, pred_industry] AS answer,
+               max(answer) FILTER (preparation = 'standard') OVER (PARTITION BY row_id) AS standard_answer
+        FROM ({" UNION ALL ".join(map(_trial, _PREPARATIONS))})
+    )
+    SELECT preparation, group_count, {OVERALL_ACCURACY}, avg(confidence) AS mean_confidence,
+           count(*) FILTER (answer != standard_answer) AS changed_rows
+    FROM trials JOIN holdout_orgs USING (row_id) WHERE group_count > 0 GROUP BY preparation, group_count"""

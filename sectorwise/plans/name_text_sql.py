@@ -16,22 +16,22 @@ def _expanded(name: str, style: NameStyle) -> str:
 
 def flag_list(name: str, flags: Flags = FULL.flags) -> str:
     raised = [f"if(regexp_matches(lower({name}), '{'|'.join(flags[flag])}'), '{flag}', NULL)" for flag in flags]
-    return f"list_filter([{', '.join(raised)}], lambda flag: flag IS NOT NULL)"
+    return f"list_filter([{', '.join(raised)}]::text[], lambda flag: flag IS NOT NULL)"
 
 
-def with_text(rows: str, name: str = "name_org", style: NameStyle = FULL) -> str:
+def with_text(rows: str, name: str = "name_org", style: NameStyle = FULL, stop_words: str = "stop_words") -> str:
     """A subquery of ``rows`` with the columns ``expanded``, ``normalized``, ``features`` and ``combined``."""
     spelled_out = " ".join(f"WHEN '{short}' THEN '{long}'" for short, long in style.abbreviations.items())
     return f"""(
         SELECT * EXCLUDE (stop_list),
-               array_to_string([CASE token {spelled_out} ELSE token END
+               array_to_string([CASE token WHEN NULL THEN NULL {spelled_out} ELSE token END
                                 FOR token IN regexp_extract_all(expanded, '[a-z0-9_-]+')
                                 IF NOT list_contains(stop_list, token)], ' ') AS normalized,
                normalized || ' ' || features AS combined
         FROM (SELECT *,
                      {_expanded(name, style)} AS expanded,
                      array_to_string({flag_list(name, style.flags)}, ' ') AS features,
-                     (SELECT coalesce(list(word), []) FROM stop_words) AS stop_list
+                     (SELECT coalesce(list(word), []) FROM {stop_words}) AS stop_list
               FROM {rows}))"""
 
 

@@ -6,40 +6,59 @@ from sectorwise.plans.training_data_sql import concept_usable, usable
 from sectorwise.plans.vectors_sql import chars, vocabulary, weights, words
 
 
-def _pairs(train: str, queries: str, terms: str, *bounds: float) -> str:
+def _pairs(train: str, queries: str, terms: str, *bounds: float | str, sublinear: bool = True) -> str:
     return f"""
         WITH train AS MATERIALIZED {train}, queries AS MATERIALIZED {queries},
         vocabulary AS MATERIALIZED ({vocabulary(terms, *bounds)}), pairs AS (
             SELECT q.row_id, t.row_id AS train_row_id, round(sum(q.weight * t.weight), 9) AS similarity
-            FROM {weights("queries", terms)} AS q JOIN {weights("train", terms)} AS t USING (term_index)
+            FROM {weights("queries", terms, sublinear)} AS q
+            JOIN {weights("train", terms, sublinear)} AS t USING (term_index)
             GROUP BY q.row_id, t.row_id
         )"""
 
 
-def _concept_pairs(terms: str, *bounds: float) -> str:
-    return _pairs(with_text(concept_usable(), style=BASIC), with_text("holdout_orgs", style=BASIC), terms, *bounds)
+def _concept_pairs(terms: str, *bounds: float, sublinear: bool = True) -> str:
+    train, queries = with_text(concept_usable(), style=BASIC), with_text("holdout_orgs", style=BASIC)
+    return _pairs(train, queries, terms, *bounds, sublinear=sublinear)
 
 
-def _nearest(k: int) -> str:
+def _nearest(k: int, other_oids: bool = False) -> str:
+    filled = f"FROM pairs UNION ALL SELECT row_id, unnest((SELECT max(row_id, {k}) FROM train)), 0 FROM queries"
+    allowed = """SELECT q.row_id, t.row_id AS train_row_id, coalesce(similarity, 0) AS similarity
+                 FROM queries AS q JOIN train AS t ON q.oid != t.oid
+                 LEFT JOIN pairs ON pairs.row_id = q.row_id AND pairs.train_row_id = t.row_id"""
     return f"""
         SELECT n.*, name_org AS train_name, oc_id AS train_oc_id, business, grp, industry
         FROM (SELECT row_id, train_row_id, max(similarity) AS similarity,
                      (row_number() OVER (PARTITION BY row_id ORDER BY max(similarity) DESC, train_row_id DESC))::int
                          AS place
-              FROM (SELECT * FROM pairs
-                    UNION ALL SELECT row_id, unnest((SELECT max(row_id, {k}) FROM train)), 0 FROM queries)
+              FROM ({allowed if other_oids else filled})
               GROUP BY row_id, train_row_id QUALIFY place <= {k}) AS n
         JOIN train ON train.row_id = n.train_row_id"""
 
 
-def level_neighbours(terms: str, k: int = 3, queries: str = "holdout_orgs", labeled: str = "labeled_orgs") -> str:
+def level_neighbours(
+    terms: str,
+    k: int = 3,
+    queries: str = "holdout_orgs",
+    labeled: str = "labeled_orgs",
+    other_oids: bool = False,
+    **preparation,
+) -> str:
     """A subquery of each query's neighbours under the level model, with their training columns."""
-    return f"({_pairs(with_text(usable(labeled)), with_text(queries), terms)} {_nearest(k)})"
+    train, asked = with_text(usable(labeled), **preparation), with_text(queries, **preparation)
+    return f"({_pairs(train, asked, terms)} {_nearest(k, other_oids)})"
 
 
-def concept_neighbours(k: int, terms: str, *bounds: float) -> str:
+def concept_neighbours(k: int, terms: str, *bounds: float, sublinear: bool = True) -> str:
     """A subquery of each holdout row's neighbours under the concept model, with their training columns."""
-    return f"({_concept_pairs(terms, *bounds)} {_nearest(k)} WHERE similarity >= 0.05)"
+    return f"({_concept_pairs(terms, *bounds, sublinear=sublinear)} {_nearest(k)} WHERE similarity >= 0.05)"
+
+
+def open_vocabulary_neighbours(train: str, queries: str) -> str:
+    """Like the tuned concept model's neighbours, but between any rows and without a limit on the terms."""
+    pairs = _pairs(with_text(train, style=BASIC), with_text(queries, style=BASIC), words(), 1, 0.8, "ALL")
+    return f"({pairs} {_nearest(3)} WHERE similarity >= 0.05)"
 
 
 WORD_NEIGHBOURS = f"SELECT row_id, place, train_row_id, train_name, similarity FROM {level_neighbours(words())}"

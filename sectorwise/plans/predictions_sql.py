@@ -1,8 +1,8 @@
 """The results of :mod:`sectorwise.plans.predictions` in DuckDB's SQL, except those of the forests."""
 
 from sectorwise.plans.ingestion_sql import PREPARE_DATASET
-from sectorwise.plans.neighbours_sql import concept_neighbours, level_neighbours
-from sectorwise.plans.register_sql import PIVOT_CATEGORIES
+from sectorwise.plans.neighbours_sql import concept_neighbours, level_neighbours, open_vocabulary_neighbours
+from sectorwise.plans.register_sql import PIVOT_CATEGORIES, RESOLVE_MERGED_CONCEPTS
 from sectorwise.plans.training_data_sql import LABEL, LEVEL, concept_usable
 from sectorwise.plans.vectors_sql import chars, words
 
@@ -32,15 +32,15 @@ def stage_answers(neighbours: str) -> str:
         FROM {_level_tally(neighbours)} WHERE standing = 1 GROUP BY row_id)"""
 
 
-def cascade(queries: str = "holdout_orgs", labeled: str = "labeled_orgs") -> str:
+def cascade(queries: str = "holdout_orgs", labeled: str = "labeled_orgs", k: int = 3, **options) -> str:
     """Defines ``answers``, and the neighbours of both stages as ``by_words`` and ``by_chars``."""
     return f"""
-        WITH asked AS MATERIALIZED (SELECT row_id, name_org FROM {queries}),
+        WITH asked AS MATERIALIZED (SELECT * FROM {queries}),
         known AS MATERIALIZED (SELECT * FROM {labeled}),
-        by_words AS MATERIALIZED {level_neighbours(words(), 3, "asked", "known")},
+        by_words AS MATERIALIZED {level_neighbours(words(), k, "asked", "known", **options)},
         sure AS MATERIALIZED (SELECT * FROM {stage_answers("by_words")} WHERE round(confidence, 9) > 0.47),
         unsure AS (SELECT * FROM asked ANTI JOIN sure USING (row_id)),
-        by_chars AS MATERIALIZED {level_neighbours(chars(), 3, "unsure", "known")},
+        by_chars AS MATERIALIZED {level_neighbours(chars(), k, "unsure", "known", **options)},
         answers AS (
             SELECT *, 'word_ngram' AS model_used FROM sure
             UNION ALL
@@ -55,11 +55,12 @@ _CONCEPTS = f"""
         FROM {concept_usable()} QUALIFY row_id = min(row_id) OVER (PARTITION BY oc_id))"""
 
 
-def _concept_tally(k: int, terms: str, *bounds: float) -> str:
-    return _tally(f"(SELECT *, train_oc_id AS choice FROM {concept_neighbours(k, terms, *bounds)})", "row_id")
+def _concept_tally(neighbours: str) -> str:
+    return _tally(f"(SELECT *, train_oc_id AS choice FROM {neighbours})", "row_id")
 
 
-def concept_answers(k: int, terms: str, *bounds: float) -> str:
+def concept_answers(k: int, terms: str, *bounds: float, sublinear: bool = True) -> str:
+    neighbours = concept_neighbours(k, terms, *bounds, sublinear=sublinear)
     return f"""
         {_CONCEPTS}
         SELECT row_id, pred_oc_id, business AS pred_business, grp AS pred_grp, industry AS pred_industry,
@@ -67,7 +68,7 @@ def concept_answers(k: int, terms: str, *bounds: float) -> str:
         FROM (SELECT row_id, coalesce(share, 0) AS confidence, choice IS NULL AS is_fallback,
                      coalesce(choice, (SELECT first(oc_id ORDER BY size DESC, oc_id) FROM concepts)) AS pred_oc_id
               FROM holdout_orgs
-              LEFT JOIN (SELECT * FROM {_concept_tally(k, terms, *bounds)} WHERE standing = 1) USING (row_id))
+              LEFT JOIN (SELECT * FROM {_concept_tally(neighbours)} WHERE standing = 1) USING (row_id))
         LEFT JOIN concepts ON oc_id = pred_oc_id"""
 
 
@@ -76,7 +77,8 @@ CONCEPT_KNN_PREDICT = concept_answers(3, words())
 CONCEPT_ALTERNATIVES = f"""
     {_CONCEPTS}
     SELECT row_id, standing AS place, oc_id, business, grp, industry, share AS score_share
-    FROM {_concept_tally(5, *PHRASES)} JOIN concepts ON oc_id = choice WHERE standing BETWEEN 2 AND 4"""
+    FROM {_concept_tally(concept_neighbours(5, *PHRASES))} JOIN concepts ON oc_id = choice
+    WHERE standing BETWEEN 2 AND 4"""
 
 LEVEL_VOTE = f"""
     SELECT row_id, level, choice AS label, score, share, standing AS place
@@ -107,6 +109,17 @@ SCORE_REQUESTS = f"""
                FROM (SELECT *, 'word_ngram' AS model_used FROM by_words UNION ALL SELECT *, 'char_ngram' FROM by_chars)
                GROUP BY row_id, model_used) AS shown USING (row_id, model_used)"""
 
+EXPLAIN_ANSWERS = f"""
+    {cascade(VALID_REQUESTS, k=9)}
+    SELECT row_id AS request_id, place, train_row_id, train_name, similarity,
+           coalesce(similarity / nullif(sum(similarity) OVER (PARTITION BY row_id), 0), 0) AS vote_share,
+           (business = pred_business)::int + (grp = pred_grp)::int + (industry = pred_industry)::int AS agreeing_levels,
+           pred_business, pred_grp, pred_industry, confidence, model_used
+    FROM answers
+    JOIN (SELECT *, 'word_ngram' AS model_used FROM by_words UNION ALL SELECT *, 'char_ngram' FROM by_chars)
+        USING (row_id, model_used)
+    QUALIFY place <= 5"""
+
 EXTRACTS_TO_ANSWERS = f"{cascade(VALID_REQUESTS, f'({PREPARE_DATASET})')} SELECT {_REPLY}, model_used FROM answers"
 
 _UNCODED_REGISTER = f"""(
@@ -128,3 +141,19 @@ FILL_MISSING_LABELS = f"""
            coalesce(nullif(industry, 'Uncoded'), pred_industry, industry) AS industry,
            if(confidence IS NULL, 0, {_GAPS})::int AS filled_levels, confidence
     FROM labeled_orgs LEFT JOIN (SELECT * FROM answers WHERE pred_business IS NOT NULL) USING (row_id)"""
+
+_LINKED = f"""(
+    SELECT row_id, name AS name_org, coalesce(final_oc_id, oc_id) AS oc_id, '' AS business, '' AS grp, '' AS industry
+    FROM organizations LEFT JOIN ({RESOLVE_MERGED_CONCEPTS}) USING (oc_id)
+    WHERE name IS NOT NULL AND organizations.oc_id IS NOT NULL)"""
+_UNLINKED = "(SELECT row_id, oid, name AS name_org FROM organizations WHERE oc_id IS NULL)"
+
+SUGGEST_CONCEPT_LINKS = f"""
+    WITH near AS MATERIALIZED {open_vocabulary_neighbours(_LINKED, _UNLINKED)}, winners AS (
+        SELECT row_id, choice, share, train_row_id, similarity
+        FROM {_concept_tally("near")} JOIN near USING (row_id)
+        WHERE standing = 1 AND train_oc_id = choice QUALIFY place = min(place) OVER (PARTITION BY row_id)
+    )
+    SELECT row_id, oid, choice AS suggested_oc_id, coalesce(share, 0) AS confidence, train_row_id AS match_row_id,
+           similarity
+    FROM {_UNLINKED} LEFT JOIN winners USING (row_id)"""

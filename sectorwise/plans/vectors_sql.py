@@ -25,7 +25,7 @@ def _counts(texts: str, terms: str) -> str:
     return f"(SELECT row_id, term, count(*) AS term_count FROM ({listed}) GROUP BY row_id, term)"
 
 
-def vocabulary(terms: str, min_df: int = 1, max_df: float = 0.8) -> str:
+def vocabulary(terms: str, min_df: int = 1, max_df: float = 0.8, max_terms: int | str = 5000) -> str:
     """The vocabulary of the relation ``train``."""
     return f"""
         SELECT term, (row_number() OVER (ORDER BY term) - 1)::int AS term_index, doc_freq, total_count,
@@ -33,14 +33,15 @@ def vocabulary(terms: str, min_df: int = 1, max_df: float = 0.8) -> str:
         FROM (SELECT term, count(*) AS doc_freq, sum(term_count)::bigint AS total_count
               FROM {_counts("train", terms)} GROUP BY term
               HAVING doc_freq BETWEEN {min_df} AND {max_df} * (SELECT count(*) FROM train)
-              ORDER BY total_count DESC, term LIMIT 5000)"""
+              ORDER BY total_count DESC, term LIMIT {max_terms})"""
 
 
-def weights(texts: str, terms: str) -> str:
+def weights(texts: str, terms: str, sublinear: bool = True) -> str:
     """A subquery of the unit vectors of ``texts`` over the relation ``vocabulary``."""
+    frequency = "(1 + ln(term_count))" if sublinear else "term_count"
     return f"""(
         SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY row_id)) AS weight
-        FROM (SELECT *, (1 + ln(term_count)) * idf AS raw FROM {_counts(texts, terms)} JOIN vocabulary USING (term)))"""
+        FROM (SELECT *, {frequency} * idf AS raw FROM {_counts(texts, terms)} JOIN vocabulary USING (term)))"""
 
 
 _LEVEL_TRAIN = f"WITH train AS MATERIALIZED {keyed()}"

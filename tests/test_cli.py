@@ -50,6 +50,18 @@ def test_train_then_predict(workdir, capsys, command, table, options, stored):
     answers = map(json.loads, capsys.readouterr().out.splitlines())
     assert [answer["pred_industry"] for answer in answers] == ["Lending", "Risk"]
 
+    cli.main(["evaluate", str(output / "model"), str(workdir / "prepared" / table), str(output / "again")])
+    assert "overall_accuracy" in capsys.readouterr().out
+
+
+def test_a_split_takes_its_share_and_its_seed(spark, workdir):
+    tested = []
+    for seed in ("1", "2"):
+        output = str(workdir / f"split-{seed}")
+        cli.main(["split", str(workdir / "prepared" / "processed"), output, "--test-share", "1/2", "--seed", seed])
+        tested.append({row.row_id for row in read_output(spark, output, "sides").where("side = 'test'").collect()})
+    assert tested[0] != tested[1] and len(tested[0]) == len(tested[1]) == len(PLACES) * len(TRADES) / 2
+
 
 def test_run_all_then_stream_gives_the_same_answers(spark, workdir):
     requests = spark.sql("""SELECT 1L AS request_id, '{"company": "Newplace Dairy"}' AS body""")
