@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.operators.skew import attach
-from sectorwise.runtime import stage
+from sectorwise.runtime import stage, stage_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., SoCC 2014), which never add to their number, until every component is a star around its root.
     """
     downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-    edges = stage(downward.where("node != root").distinct())
+    edges = stage_narrow(downward.where("node != root").distinct())
     while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = stage_narrow(_small_star(stage_narrow(_large_star(edges))))
     return edges
 
 
