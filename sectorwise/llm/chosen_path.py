@@ -29,12 +29,12 @@ from sectorwise.llm.chunks import Chunk, mix, offsets_of, portions, ranges
 from sectorwise.llm.shingles import SKETCH_TOKENS, smallest_linked
 from sectorwise.llm.tasks import Batches, Columns, map_batches
 from sectorwise.operators.skew import attach
-from sectorwise.runtime import stage
+from sectorwise.runtime import stage, stage_narrow
 
-BUCKET_LIMIT = 1024
+BUCKET_LIMIT = 2048
+# Buckets are split so many times before any is counted. By then, sets that share only boilerplate have parted.
+FIRST_SPLITS = 3
 
-# The first runs are enough for this depth.
-_PLANNED_DEPTH = 3
 _PAIRS_AT_ONCE = 1 << 12
 _PAIRS_PER_FOREST = 1 << 21
 
@@ -89,72 +89,70 @@ def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def candidate_links(sets: DataFrame, target: Target) -> DataFrame:
-    """Links ``node, other`` that connect the sets whose sketches are alike.
-
-    ``sets`` is stored and has a ``node`` number, the low halves of its tokens as ``sketch``, and their high halves
-    as ``sketch_high``. Only the first split, which has the whole corpus to divide, needs both.
-    """
-    found, runs, depth = [], 0, _PLANNED_DEPTH
+    """Links ``node, other`` that connect those rows of a stored table of ``node, sketch`` whose sketches are alike."""
+    found, runs, depth = [], 0, FIRST_SPLITS
     while runs < (needed := target.runs(depth)):
-        links, reached = _search(_first_buckets(sets, range(runs, needed), target), target)
+        links, reached = _search(sets.select("node", "sketch"), range(runs, needed), target)
         found.append(links)
         runs, depth = needed, max(depth, reached)
     return reduce(DataFrame.union, found)
 
 
-def _first_buckets(sets: DataFrame, runs: range, target: Target) -> DataFrame:
-    """``path, node, sketch`` after the first split. Most sets are then alone, and their sketches aren't sent on."""
+def _split(members: DataFrame, times: int, target: Target) -> DataFrame:
+    """From each ``node``, its ``sketch`` and the ``paths`` of its buckets to ``path, node`` after so many splits."""
 
-    def split(batches: Batches) -> Iterator[Columns]:
+    def descend(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            tokens = _tokens(batch["sketch_high"]).astype(np.uint32) << 16 | _tokens(batch["sketch"])
-            roots, rows = np.tile(runs, len(batch)), np.repeat(np.arange(len(batch)), len(runs))
-            paths, rows = target.children(roots, rows, tokens)
+            paths, rows = batch["paths"].flatten().to_numpy(), batch["paths"].value_parent_indices().to_numpy()
+            for _ in range(times):
+                paths, rows = target.children(paths, rows, _tokens(batch["sketch"]))
             yield {"path": paths, "node": batch["node"].take(rows)}
 
-    members = stage(map_batches(sets.select("node", "sketch", "sketch_high"), split, "path bigint, node bigint"))
-    shared = members.groupBy("path").count().where("count > 1")
-    return attach(members, shared, "path", "left_semi", row_id="node").join(sets.select("node", "sketch"), "node")
+    return map_batches(members.select("node", "sketch", "paths"), descend, "path bigint, node bigint")
 
 
-def _search(members: DataFrame, target: Target) -> tuple[DataFrame, int]:
-    """Split buckets until all are settled; return the links in them, and the depth reached."""
-    least = target.agreeing_tokens()
+def _shared_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those members that aren't alone, with their sketch, their bucket's ``parts`` and its ``pivot``.
+
+    Most are alone, so only their two numbers are ever shuffled.
+    """
+    members = stage(members)
+    pivot = F.min_by("node", F.xxhash64("path", "node")).alias("pivot")
+    shared = members.groupBy("path").agg(F.count("*").alias("size"), pivot).where("size > 1")
+    sized = shared.select("path", "pivot", F.ceil(F.col("size") / BUCKET_LIMIT).alias("parts"))
+    return stage(attach(members, sized, "path", "inner", row_id="node").join(sets, "node"))
+
+
+def _search(sets: DataFrame, runs: range, target: Target) -> tuple[DataFrame, int]:
+    """Split the buckets of some runs until all are settled; return the links in them, and the depth reached."""
+    least, leaves, links = target.agreeing_tokens(), [], []
 
     @F.arrow_udf("boolean")
     def resembles(sketch: pa.Array, pivot: pa.Array) -> pa.Array:
         return pa.array(_agreement(_tokens(sketch), _tokens(pivot)) >= least)
 
-    def split(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            paths, rows = target.children(batch["path"].to_numpy(), np.arange(len(batch)), _tokens(batch["sketch"]))
-            yield {"path": paths, "node": batch["node"].take(rows), "sketch": batch["sketch"].take(rows)}
-
-    leaves, links = [], []
-    while True:
-        members = stage(members)
-        pivot = F.min(F.struct(F.xxhash64("path", "sketch"), "node", "sketch")).alias("pivot")
-        sized = members.groupBy("path").agg(F.ceil(F.count("*") / BUCKET_LIMIT).alias("parts"), pivot)
-        large = stage(sized.where("parts > 1"))
-        small = attach(members, large, "path", "left_anti", row_id="node")
+    members = _split(sets.withColumn("paths", F.lit(list(runs)).cast("array<bigint>")), FIRST_SPLITS, target)
+    for depth in count(FIRST_SPLITS):
+        members = _shared_buckets(members, sets)
+        small, large = members.where("parts = 1"), members.where("parts > 1")
         leaves.append(small.selectExpr("path", "0L AS part", "false AS is_linked", "node", "sketch"))
         if large.isEmpty():
             break
 
-        in_large = attach(members, large, "path", "inner", row_id="node")
-        marks = {"is_linked": resembles("sketch", "pivot.sketch"), "pivot": F.col("pivot.node")}
-        marked = stage(in_large.withColumns(marks))
+        pivots = stage_narrow(large.where("node = pivot").selectExpr("path", "sketch AS pivot_sketch"))
+        with_pivots = attach(large, pivots, "path", "inner", row_id="node")
+        marked = stage(with_pivots.withColumn("is_linked", resembles("sketch", "pivot_sketch")).drop("pivot_sketch"))
         links.append(marked.where("is_linked").select("node", "pivot"))
-        mixed = stage(marked.where("NOT is_linked").groupBy("path").count().where(F.col("count") > BUCKET_LIMIT))
+        mixed = stage_narrow(marked.where("NOT is_linked").groupBy("path").count().where(f"count > {BUCKET_LIMIT}"))
         part = "explode(if(is_linked, array(pmod(xxhash64(node), parts)), sequence(0L, parts - 1))) AS part"
         settled = attach(marked, mixed, "path", "left_anti", row_id="node")
         leaves.append(settled.selectExpr("path", part, "is_linked", "node", "sketch"))
         if mixed.isEmpty():
             break
         unsettled = attach(marked, mixed, "path", "left_semi", row_id="node")
-        members = map_batches(unsettled, split, "path bigint, node bigint, sketch binary")
+        members = _split(unsettled.withColumn("paths", F.array("path")), 1, target)
 
-    return reduce(DataFrame.union, links, _brute_force(reduce(DataFrame.union, leaves), least)), len(leaves)
+    return reduce(DataFrame.union, links, _brute_force(reduce(DataFrame.union, leaves), least)), depth
 
 
 def _brute_force(leaves: DataFrame, least: int) -> DataFrame:

@@ -16,7 +16,7 @@ from sectorwise.llm.chunks import equal_runs, offsets_of, owners, run_sums
 from sectorwise.llm.shingles import shingle_sets, smallest_linked
 from sectorwise.llm.tasks import Columns, map_groups
 from sectorwise.operators.skew import attach
-from sectorwise.runtime import stage
+from sectorwise.runtime import stage, stage_narrow
 
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 1 << 19
@@ -67,7 +67,7 @@ def exact_links(members: DataFrame, words: int, threshold: float) -> DataFrame:
         roots = smallest_linked(nodes, left, right)
         return {"node": nodes[links > 0], "other": roots[links > 0], "links": links[links > 0]}
 
-    large = stage(members.groupBy("group").agg(F.ceil(F.sum("share")).alias("blocks")).where("blocks > 1"))
+    large = stage_narrow(members.groupBy("group").agg(F.ceil(F.sum("share")).alias("blocks")).where("blocks > 1"))
     small = attach(members, large, "group", "left_anti", row_id="node")
     tiles = small.selectExpr("group", "0L AS low", "0L AS high", "0L AS block", "node", "copies", "text")
     schema = "node bigint, other bigint, links bigint"
@@ -111,7 +111,7 @@ def _with_cores(members: DataFrame, words: int, threshold: float) -> DataFrame:
         F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
         F.expr("min(node) FILTER (WHERE is_core) AS core_root"),
     )
-    return attach(marked, stage(sizes), "group", "inner", row_id="node")
+    return attach(marked, stage_narrow(sizes), "group", "inner", row_id="node")
 
 
 def _fringe_tiles(placed: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +20,9 @@ from sectorwise.llm.shingles import SHINGLE_WORDS, min_hashes, shingle_sets
 from sectorwise.llm.tasks import Batches, Columns, map_batches, text_chunks
 from sectorwise.operators.graphs import connected_components
 from sectorwise.operators.skew import attach
-from sectorwise.runtime import spread, stage
+from sectorwise.runtime import spread, stage, stage_narrow
 
-_SIGNATURES = (
-    "doc struct<doc_id: bigint, text_hash: bigint>, digest binary, size bigint, sketch binary, sketch_high binary"
-)
+_SIGNATURES = "doc struct<doc_id: bigint, text_hash: bigint>, digest binary, size bigint, sketch binary"
 _FIRST_DOC = "min(struct(doc.doc_id IS NULL, doc)).doc"
 
 
@@ -54,13 +51,11 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     def sign(batches: Batches) -> Iterator[Columns]:
         for rows, _ in text_chunks(batches):
             sets = shingle_sets(rows["text"], words)
-            tokens = min_hashes(sets)
             yield {
                 "doc": rows["doc"],
                 "digest": list(map(xxhash.xxh3_128_digest, sets)),
                 "size": list(map(len, sets)),
-                "sketch": list(map(bytes, tokens.astype(np.uint16))),
-                "sketch_high": list(map(bytes, (tokens >> 16).astype(np.uint16))),
+                "sketch": list(map(bytes, min_hashes(sets))),
             }
 
     keyed = spread(texts(docs)).select(F.struct("doc_id", text_hash()).alias("doc"), "text")
@@ -70,22 +65,26 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 def _classify(docs: DataFrame, target: Target, words: int) -> DataFrame:
     """Each row's ``doc``, the ``first`` one of its class, ``class_size`` and ``n_links``."""
     signatures = stage(_signatures(docs, words))
-    same = [F.first(name).alias(name) for name in ("size", "sketch", "sketch_high")]
+    same = [F.first(name).alias(name) for name in ("size", "sketch")]
     distinct = signatures.groupBy("digest").agg(F.count("*").alias("copies"), F.expr(_FIRST_DOC).alias("doc"), *same)
     sets = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     candidates = connected_components(candidate_links(sets, target))
     groups = candidates.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
-    wanted = stage(groups.join(sets.select("node", "doc", "copies", block_share(F.col("size")).alias("share")), "node"))
+    described = sets.select("node", "doc", "copies", block_share(F.col("size")).alias("share"))
+    wanted = stage_narrow(groups.join(described, "node"))
     members = join_documents(texts(docs), wanted, "inner").select("group", "node", "copies", "share", "text")
     links = stage(exact_links(stage(members.dropDuplicates(["node"])), words, target.threshold))
 
-    linked = stage(
+    linked = stage_narrow(
         sets.join(connected_components(links), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
         .selectExpr("digest", "doc", "copies", "coalesce(root, node) AS root", "n_links")
+        .where("n_links > 0")
     )
     classes = linked.groupBy("root").agg(F.expr(_FIRST_DOC).alias("first"), F.sum("copies").alias("class_size"))
-    by_set = attach(linked.drop("doc", "copies"), classes, "root", "inner", row_id="digest")
-    return attach(signatures.select("doc", "digest"), by_set, "digest", "inner", row_id="doc")
+    by_set = stage_narrow(attach(linked.drop("doc", "copies"), classes, "root", "inner", row_id="digest"))
+    return attach(signatures.select("doc", "digest"), by_set, "digest", row_id="doc").selectExpr(
+        "doc", "nvl(first, doc) AS first", "nvl(class_size, 1) AS class_size", "nvl(n_links, 0) AS n_links"
+    )

@@ -29,10 +29,10 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 32-bit tokens for each set. Two sets agree in a token with a chance of their Jaccard similarity."""
+    """A row of 16-bit tokens for each set. Two sets agree in a token with a chance of their Jaccard similarity."""
     hashes, starts = np.concatenate(sets), offsets_of([len(each) for each in sets])[:-1]
     smallest = [np.minimum.reduceat(hashes * multiplier, starts) for multiplier in _MULTIPLIERS]
-    return mix(np.stack(smallest, axis=1)).astype(np.uint32)
+    return mix(np.stack(smallest, axis=1)).astype(np.uint16)
 
 
 def smallest_linked(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
