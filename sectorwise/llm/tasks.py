@@ -3,31 +3,39 @@
 from __future__ import annotations
 
 import io
-import re
-import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sectorwise.llm.chunks import CHUNK_BYTES, Chunk, chunks
+from sectorwise.sources.task_files import locate
 
 # Some rows of a result: a list, numpy array or Arrow array under each column's name.
 Columns = dict[str, Any]
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FILE_BUFFER_BYTES = 1 << 20
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a limit of its own.
+
+    Spark's default of 10,000 rows means tens of megabytes, of which both sides hold several copies.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``work`` on the batches of each partition."""
+    limit_batches(frame.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return frame.mapInArrow(lambda rows: (pa.RecordBatch.from_pydict(out, layout) for out in work(rows)), schema)
 
@@ -54,23 +62,18 @@ def partition_number() -> int:
     return TaskContext.get().partitionId()
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for one of Hadoop's URIs, which may hold characters beyond ASCII."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=string.punctuation))
-
-
 def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """Open a new file in a shared folder, given as a URI, and return its name too.
 
     No other attempt of the task uses that name. The task reports it in its result, and only the files that Spark's
     committed result lists count, so a lost or repeated attempt can neither damage nor double anything.
     """
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     name = f"{partition_number():05d}-{uuid.uuid4().hex}{suffix}"
     return name, system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=_FILE_BUFFER_BYTES)
 
 
 def open_file(uri: str) -> io.BufferedReader:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return io.BufferedReader(system.open_input_file(path), _FILE_BUFFER_BYTES)

@@ -68,7 +68,9 @@ class _Memo:
         entries[missing] = self._slots[slots[missing]] = len(self.ids) + np.arange(len(missing))
         if len(new := segments.take(missing)):
             encoded = pa.array(list(map(encode, new.to_numpy(zero_copy_only=False))), pa.large_binary())
-            self.segments, self.ids = pa.concat_arrays([self.segments, new]), pa.concat_arrays([self.ids, encoded])
+            # Unlike Arrow's own pool, the system's gives the ever larger earlier copies back at once.
+            self.segments = pa.concat_arrays([self.segments, new], pa.system_memory_pool())
+            self.ids = pa.concat_arrays([self.ids, encoded], pa.system_memory_pool())
         return entries
 
 
