@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 MAX_PADDING = 8
 # The leftovers of this many tasks are merged together, which bounds what one merging task holds.
-MERGED_TASKS = 64
+MERGED_TASKS = 16
 
 SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, token_ids binary, "
