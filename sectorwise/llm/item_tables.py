@@ -21,6 +21,8 @@ from sectorwise.llm.tasks import Batches, Columns, map_batches, text_chunks
 from sectorwise.runtime import spread
 
 MAX_BROADCAST_ITEMS = 1_500_000
+# Sending an item to every executor costs more than shuffling fewer occurrences than this.
+MIN_BROADCAST_COUNT = 4
 
 # Gives a chunk's items as 64-bit integers, and the offsets of each text's items among them.
 Items = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
@@ -73,12 +75,12 @@ def count_items(docs: DataFrame, items: Items, is_training: Column) -> DataFrame
 
 
 def _broadcast_floor(table: DataFrame) -> int:
-    """The least power of two that at most ``MAX_BROADCAST_ITEMS`` items reach in their count."""
+    """The count from which items are broadcast: a power of two that at most ``MAX_BROADCAST_ITEMS`` of them reach."""
     held = 0
     for exponent, items in sorted(table.groupBy(F.length(F.bin("seen"))).count().collect(), reverse=True):
         if (held := held + items) > MAX_BROADCAST_ITEMS:
-            return 2**exponent
-    return 0
+            return max(2**exponent, MIN_BROADCAST_COUNT)
+    return MIN_BROADCAST_COUNT
 
 
 def sum_weights(docs: DataFrame, items: Items, table: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -99,7 +101,7 @@ def sum_weights(docs: DataFrame, items: Items, table: DataFrame, weights: Sequen
             found, offsets = items(chunk)
             places, keys = index.get_indexer(found), {name: rows[name] for name in ("doc_id", "text_hash")}
             sums = {name: run_sums(values[name].take(places), offsets, float) for name in weights}
-            yield {**keys, "item": rows["text_hash"], "n_items": np.diff(offsets), **sums}
+            yield {**keys, "item": pa.nulls(len(rows)), "n_items": np.diff(offsets), **sums}
             if len(rare := np.flatnonzero(places < 0)):
                 owner, unknown = offsets.searchsorted(rare, "right") - 1, pa.nulls(len(rare))
                 keys = {name: key.take(owner) for name, key in keys.items()}
@@ -107,11 +109,13 @@ def sum_weights(docs: DataFrame, items: Items, table: DataFrame, weights: Sequen
 
     sums = ", ".join(f"{name} double" for name in weights)
     schema = f"doc_id bigint, text_hash bigint, item bigint, n_items bigint, {sums}"
-    parts = map_batches(spread(texts(docs, text_hash())), look_up, schema)
-    if floor:
-        # A row that has its sums is only passing through the join. Its made-up item just scatters it.
-        tail = table.where(F.col("seen") < floor).select("item", F.struct(*weights).alias("tail"))
-        parts = parts.withColumn("item", F.expr("if(n_items IS NULL, item, xxhash64(doc_id, item))"))
-        parts = parts.join(tail, "item", "left").withColumns({w: F.coalesce(w, f"tail.{w}") for w in weights})
-    totals = [(F.sum(name) / F.count("n_items")).alias(name) for name in weights]
-    return parts.groupBy("doc_id", "text_hash").agg(F.max("n_items").alias("n_items"), *totals)
+    tail = table.where(F.col("seen") < floor).select("item", F.struct(*weights).alias("tail"))
+    totals = [(F.sum(F.coalesce(name, f"tail.{name}")) / F.count("n_items")).alias(name) for name in weights]
+    return (
+        map_batches(spread(texts(docs, text_hash())), look_up, schema)
+        # A row that has its sums is only passing through the join, and this item just scatters it.
+        .withColumn("item", F.coalesce("item", F.xxhash64("doc_id", "text_hash")))
+        .join(tail, "item", "left")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.max("n_items").alias("n_items"), *totals)
+    )

@@ -53,7 +53,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleMo
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, the verdict at 0.3, and whether its label was held out."""
+    """Each document's probability of being good, the decision at 0.3, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
     scores = quality_model(spark, docs, data_dir).score(docs)
     return scores.select("doc_id", (fold() == QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
