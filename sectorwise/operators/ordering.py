@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sectorwise.functions.expressions import array_literal_sql
-from sectorwise.runtime import materialize
+from sectorwise.runtime import estimated_bytes, materialize
 
 # A chunk is a run of 2**CHUNK_BITS consecutive ids. Ids are unique, so that bounds the rows in a chunk.
 CHUNK_BITS = 14
+# A table up to this size is no burden for one task, even if all its rows have the same key.
+MAX_WINDOW_BYTES = 8 * 2**20
 
 # monotonically_increasing_id() holds the partition in its high bits and the position within it in 33 low bits.
 _PARTITION = "int(shiftright(_slot, 33))"
@@ -53,7 +55,7 @@ def running_count(rows: DataFrame, order: Sequence[Column | str], counted: Colum
 def with_earlier(rows: DataFrame, key: Sequence[str], order: str, **totals: tuple[Callable, str]) -> DataFrame:
     """Add totals of the earlier rows with the same ``key``, such as ``before=(F.sum, "size")``; null for the first.
 
-    A total must be one that can be taken of totals again: a sum, minimum or maximum. The rows are cut into ranges
+    A total must be one that can be taken of totals again: a sum, minimum or maximum. Many rows are cut into ranges
     of about equal size, however their keys and values are spread. Only one row for each range and key is scanned
     key by key, and it then leads its range as a stand-in for all that came before.
     """
@@ -63,6 +65,8 @@ def with_earlier(rows: DataFrame, key: Sequence[str], order: str, **totals: tupl
         return frame.withColumns({name: total(name).over(earlier) for name, (total, _) in totals.items()})
 
     own = {name: F.expr(value) for name, (_, value) in totals.items()}
+    if key and estimated_bytes(rows) <= MAX_WINDOW_BYTES:
+        return running(rows.withColumns(own), Window.partitionBy(*key).orderBy(order))
     slots = _sorted_slots(rows, [*key, order]).withColumns({"_range": F.expr(_PARTITION), **own})
     ranges = slots.groupBy(*key, "_range").agg(*[total(name).alias(name) for name, (total, _) in totals.items()])
     stand_ins = running(ranges, Window.partitionBy(*key).orderBy("_range"))

@@ -56,6 +56,7 @@ def link_chunks(summaries: DataFrame, *kept: str) -> DataFrame:
     ``open_chunk`` is null if no record has started yet. Text before a file's first start counts as a record. A file
     in which one record would outgrow ``MAX_RECORD_BYTES`` is refused here, before any task has to hold it.
     """
+    summaries = stage(summaries)
     scanned = with_earlier(
         summaries,
         FILE,
@@ -66,19 +67,18 @@ def link_chunks(summaries: DataFrame, *kept: str) -> DataFrame:
         file_start=(F.min, "first_start"),
     )
     orphans = "if(least(file_line, first_line) = least(file_start, first_start), 0, 1)"
-    links = stage(
-        scanned.selectExpr(
-            *CHUNK,
-            *kept,
-            "first_start",
-            f"{chunk_sql('open_start')} AS open_chunk",
-            f"coalesce(starts_before, 0) + {orphans} AS records_before",
-            "bytes",
-        )
+    links = scanned.selectExpr(
+        *CHUNK,
+        *kept,
+        "first_start",
+        f"{chunk_sql('open_start')} AS open_chunk",
+        f"coalesce(starts_before, 0) + {orphans} AS records_before",
+        "bytes",
     )
-    runs = links.where("first_start IS NULL").groupBy(*FILE, "open_chunk").agg(F.sum("bytes").alias("bytes"))
-    for run in runs.where(F.col("bytes") > MAX_RECORD_BYTES).take(1):
-        raise ValueError(f"{run.file_name} has {run.bytes} bytes without a record start; is it tab-separated UTF-8?")
+    if not summaries.where("first_start IS NULL").isEmpty():
+        runs = links.where("first_start IS NULL").groupBy(*FILE, "open_chunk").agg(F.sum("bytes").alias("bytes"))
+        for name, size in runs.where(F.col("bytes") > MAX_RECORD_BYTES).select("file_name", "bytes").take(1):
+            raise ValueError(f"{name} has {size} bytes without a record start; is it tab-separated UTF-8?")
     return links.drop("bytes")
 
 

@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorwise.functions.fields import WHITE_SPACE
 from sectorwise.jobs import preparation
@@ -59,14 +60,16 @@ def test_repair_agrees_with_a_line_by_line_version(spark, monkeypatch, chunk_bit
     )
 
 
-def test_a_file_with_sparse_ids_is_repaired_by_many_tasks(spark):
+def test_a_file_with_sparse_ids_is_repaired_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_BYTES", 0)
     lines = random_lines(random.Random(6), 4000)
     sparse = lines_frame(spark, lines).selectExpr("line_id * line_id * 20000 AS line_id", "file_name", "line", "kind")
     with settings(spark, MANY_PARTITIONS):
         links = repair.link_chunks(repair.summarize_chunks(repair.to_pieces(sparse)))
+        per_task = links.groupBy(F.spark_partition_id()).agg(F.count("open_chunk")).collect()
         records = repair_records(sparse).orderBy("record_no").collect()
     assert [record.record_text for record in records] == repaired_plainly(lines)
-    assert max(spark.read.parquet(part).count() for part in links.inputFiles()) < 0.6 * len(lines)
+    assert max(size for _, size in per_task) < 0.6 * len(lines)
 
 
 def test_a_large_file_without_record_starts_is_refused_by_name(spark, monkeypatch):

@@ -72,7 +72,8 @@ def test_rows_are_numbered_and_counted_across_partitions(spark, shuffled):
 
 
 @pytest.mark.parametrize("spacing", [1, 10**9])
-def test_numbering_within_a_hot_key_equals_a_window(shuffled, hot_rows, spacing):
+def test_numbering_within_a_hot_key_equals_a_window(monkeypatch, shuffled, hot_rows, spacing):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_BYTES", 0)
     rows = hot_rows.dropna().withColumn("row_id", F.col("row_id") * spacing)
     expected = rows.selectExpr("key", "row_id", "row_number() OVER (PARTITION BY key ORDER BY row_id)")
     assert_same_rows(ordering.number_within(rows, "key", "row_id", "number"), expected)
