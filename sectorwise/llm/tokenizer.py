@@ -24,9 +24,9 @@ ID_BYTES = 4
 # Text that is encoded at once. The more there is, the fewer of its words are distinct.
 ENCODE_BYTES = 1 << 21
 
-# A worker remembers segments and their ids up to this size, about a million words, and then starts afresh.
-_MEMO_BYTES = 48 << 20
-_SLOT_BITS = 23
+# A worker remembers segments and their ids up to this size, some 700,000 words, and then starts afresh.
+_MEMO_BYTES = 32 << 20
+_SLOT_BITS = 22
 
 # Tokenizer settings under which no pre-token joins a letter to the punctuation after it, or a word to the white
 # space after it.
@@ -52,25 +52,51 @@ def _is_never_cut(added_token: dict) -> bool:
     return not looks_around and bool(re.fullmatch(r"<\|[a-z]+\|>", added_token["content"]))
 
 
+class _Shelf:
+    """Byte strings, the first of them empty, in memory that is reserved once and used over and over."""
+
+    def __init__(self):
+        self._data, self._offsets, self.count = np.empty(_MEMO_BYTES, np.uint8), np.zeros(_MEMO_BYTES // 8, np.int64), 1
+
+    @property
+    def array(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), self.count, buffers)
+
+    def extend(self, new: Chunk) -> None:
+        used = self._offsets[self.count]
+        self._data = _put(self._data, used, new.data)
+        self._offsets = _put(self._offsets, self.count, used + new.offsets)
+        self.count += len(new)
+
+
+def _put(reserved: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """Write ``values`` from ``start`` on. Only a very long text makes the array grow."""
+    if start + len(values) > len(reserved):
+        return np.append(reserved[:start], values)
+    reserved[start : start + len(values)] = values
+    return reserved
+
+
 class _Memo:
-    """Segments and their ids in two flat arrays, found through a table of slots in which the latest entry wins."""
+    """Segments and their ids, found through a table of slots in which the latest entry wins."""
 
     def __init__(self):
-        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self.segments = self.ids = pa.array([b""], pa.large_binary())
+        self._slots, self._segments, self.ids = np.zeros(1 << _SLOT_BITS, np.int32), _Shelf(), _Shelf()
 
     def entries(self, segments: pa.Array, encode: Callable[[bytes], bytes]) -> np.ndarray:
         """The entries of some distinct segments. Those that are not found are encoded and added."""
+        if self._segments.array.nbytes + self.ids.array.nbytes > _MEMO_BYTES:
+            self._slots[:], self._segments.count, self.ids.count = 0, 1, 1
         flat = Chunk.of(segments)
         slots = mix(hash_spans(flat.data, flat.offsets[:-1], np.diff(flat.offsets))) >> 64 - _SLOT_BITS
         entries = self._slots[slots]
-        missing = np.flatnonzero(pc.not_equal(self.segments.take(entries), segments))
-        entries[missing] = self._slots[slots[missing]] = len(self.ids) + np.arange(len(missing))
-        if len(new := segments.take(missing)):
-            encoded = pa.array(list(map(encode, new.to_numpy(zero_copy_only=False))), pa.large_binary())
-            # Unlike Arrow's own pool, the system's gives the ever larger earlier copies back at once.
-            self.segments = pa.concat_arrays([self.segments, new], pa.system_memory_pool())
-            self.ids = pa.concat_arrays([self.ids, encoded], pa.system_memory_pool())
+        missing = np.flatnonzero(pc.not_equal(self._segments.array.take(entries), segments))
+        new = segments.take(missing)
+        encoded = pa.array(list(map(encode, new.to_numpy(zero_copy_only=False))), pa.large_binary())
+        entries[missing] = self._slots[slots[missing]] = self.ids.count + np.arange(len(missing))
+        self._segments.extend(Chunk.of(new))
+        self.ids.extend(Chunk.of(encoded))
         return entries
 
 
@@ -119,11 +145,9 @@ class Encoder:
 
     def encode_segments(self, chunk: Chunk, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the segments between ``cuts``, and the offsets of each segment's ids."""
-        if self._memo.segments.nbytes + self._memo.ids.nbytes > _MEMO_BYTES:
-            self._memo = _Memo()
         segments = pc.dictionary_encode(binary_array(chunk.data, cuts))
         entries = self._memo.entries(segments.dictionary, self._encode_segment)
-        in_order = Chunk.of(self._memo.ids.take(entries.take(segments.indices)))
+        in_order = Chunk.of(self._memo.ids.array.take(entries.take(segments.indices)))
         return in_order.data.view(np.uint32), in_order.offsets // ID_BYTES
 
     def _encode_segment(self, segment: bytes) -> bytes:
