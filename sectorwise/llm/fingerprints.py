@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwise.llm.chunks import Chunk, chunks, equal_runs, hash_spans, mix, offsets_of, ranges
+from sectorwise.llm.chunks import Chunk, chunks, equal_runs, hash_spans, mix, offsets_of, owners, ranges
 from sectorwise.llm.corpus import texts
 from sectorwise.llm.tasks import Batches, Columns, map_batches, text_chunks
 from sectorwise.runtime import spread
@@ -29,6 +29,10 @@ MAX_GRADE = 1000
 # Windows below this grade are padding or rules. However rare, they identify nothing, and rank last.
 MIN_GRADE = 100
 
+# A text of fewer bytes has so few windows that one edit can touch them all, so it gets small features as well.
+SHORT_TEXT = 4 * WINDOW
+SMALL_WINDOW = 4
+
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
@@ -91,14 +95,34 @@ def feature_ends(chunk: Chunk, rarity: tuple[int, ...]) -> np.ndarray:
     return popular[popular < keys[-1]] & (1 << _PLACE_BITS) - 1
 
 
-def _filter_chains(chunk: Chunk, rarity: tuple[int, ...]) -> list[bytes]:
-    """Each text's distinct features, in their order, fill one filter after the other."""
+def _rare_features(chunk: Chunk, rarity: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the chosen windows, and their texts. A text shorter than a window stands in for one."""
     sizes = np.diff(chunk.offsets)
     ends = np.sort(np.append(feature_ends(chunk, rarity), chunk.offsets[1:][(sizes > 0) & (sizes < WINDOW)] - 1))
     text = chunk.offsets.searchsorted(ends, "right") - 1
     widths = np.minimum(sizes[text], WINDOW)
-    hashes = mix(hash_spans(chunk.data, ends + 1 - widths, widths))
-    firsts = np.sort(np.unique(hashes + text.astype(np.uint64), return_index=True)[1])
+    return mix(hash_spans(chunk.data, ends + 1 - widths, widths)), text
+
+
+def _small_features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of short texts' small windows, and their texts.
+
+    Up to the size of one window all are taken. From there each drops out at a size that its hash decides, so texts
+    of similar sizes take the same ones, and likeness doesn't jump at ``SHORT_TEXT``.
+    """
+    sizes = np.diff(chunk.offsets)
+    counts = np.where(sizes < SHORT_TEXT, np.maximum(sizes - SMALL_WINDOW + 1, 0), 0)
+    starts, text = ranges(chunk.offsets[:-1], counts), owners(offsets_of(counts))
+    hashes = mix(hash_spans(chunk.data, starts, np.full(len(starts), SMALL_WINDOW)))
+    is_taken = sizes[text] <= WINDOW + mix(hashes) % (SHORT_TEXT - WINDOW)
+    return hashes[is_taken], text[is_taken]
+
+
+def _filter_chains(chunk: Chunk, rarity: tuple[int, ...]) -> list[bytes]:
+    """Each text's distinct features, in their order, fill one filter after the other."""
+    hashes, text = map(np.concatenate, zip(_rare_features(chunk, rarity), _small_features(chunk)))
+    firsts = np.unique(hashes + text.astype(np.uint64), return_index=True)[1]
+    firsts = firsts[np.lexsort((firsts, text[firsts]))]
     hashes, text = hashes[firsts], text[firsts]
 
     features = np.bincount(text, minlength=len(chunk))
@@ -114,8 +138,8 @@ def _filter_chains(chunk: Chunk, rarity: tuple[int, ...]) -> list[bytes]:
 def fingerprint(text: Column | str, rarity: tuple[int, ...]) -> Column:
     """The digest of a whole text: a checksum of the ``rarity`` ranks, a colon, and its filters in base 64.
 
-    Equal texts have equal fingerprints. A text shorter than a window is its own single feature, and a null or empty
-    one has no filters.
+    Equal texts have equal fingerprints. A text under ``SHORT_TEXT`` bytes also has features of ``SMALL_WINDOW``
+    bytes, and a null or empty one has no filters.
     """
     prefix = b"%08x:" % zlib.crc32(np.array(rarity, "<u2"))
 
