@@ -5,8 +5,9 @@ A byte is eight binary decisions. Each of the 255 possible decisions has a tree
 half its own Krichevsky-Trofimov estimate and half the product of its children's, which mixes all depths. After
 training the counts stay fixed, so a byte's cost depends only on its *gram*: itself and the bytes before it.
 
-From depth 2 down, the subtrees of different byte pairs are independent, and Spark deals them out to tasks. The
-alphabet bounds each of them, and bounds the two levels above them, which all tasks share, to 65,535 nodes.
+The trees are cut into *bands* of two depths, each a table of grams. Within a band, subtrees are independent and have
+at most 65,536 grams, however common their context, so Spark deals them out to tasks. Weighted probabilities are
+summed from the deepest band upwards, and the mixtures that follow from them are joined back down.
 """
 
 from __future__ import annotations
@@ -21,17 +22,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorwise.llm.chunks import Chunk, equal_runs, offsets_of, owners, ranges, run_sums
-from sectorwise.llm.tasks import Columns, map_groups
+from sectorwise.llm.chunks import Chunk, binary_array, equal_runs, offsets_of, owners, ranges, run_sums
+from sectorwise.llm.tasks import Columns, map_cogroups, map_groups
+from sectorwise.runtime import stage
 
-DEPTH = 4
-DEPTHS = range(2, 5)
+DEPTH = 5
+# A gram must fit into a 64-bit integer.
+DEPTHS = range(1, 7)
 GRAMS_PER_TASK = 250_000
 
 # Never part of UTF-8. It fills the context before a text, and is predicted after it as its end.
 BOUNDARY = 0xFF
 
-_SPLIT_DEPTH = 2
+# Without its oldest bits, this many, a gram is one of the band above.
+_BAND_BITS = 16
+# For each bit of a gram's last byte, what the gram adds to the log probability of its node's children.
+_CHILDREN = tuple(f"children_{place}" for place in range(8))
+# A mixture has two numbers for each bit: its probability is the first, plus the second times what deeper nodes say.
+_NOTHING_MIXED = np.tile([0.0, 1.0], 8).tobytes()
 
 
 def byte_grams(chunk: Chunk, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,31 +80,80 @@ class _Level:
     def parents(self) -> tuple[_Level, np.ndarray]:
         return _Level.merge(self.keys >> 8, self.counts, self.log_weighted)
 
-    def predict(self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float) -> np.ndarray:
-        """The probability of the next bits at some nodes, given what the nodes below them say."""
+    def mix(self, nodes: np.ndarray, bits: np.ndarray, own=0.0, rest=1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The mixture for the next bits at some nodes, given that of the nodes below them."""
         estimates = (self.counts + 0.5) / (self.counts[:, :1] + self.counts[:, 1:] + 1)
         share = self.own_share[nodes]
-        return share * estimates[nodes, bits] + (1 - share) * deeper
+        return share * estimates[nodes, bits] + (1 - share) * own, (1 - share) * rest
 
 
 def _decisions(rows: pa.Table, depth: int) -> Iterator[tuple[_Level, np.ndarray, np.ndarray, np.ndarray]]:
-    """Weigh whole subtrees, for each of a byte's bits in turn.
+    """Weigh whole subtrees of the band that ends at ``depth``, for each of a byte's bits in turn.
 
-    Yields their roots, and for each gram its root, its bit, and the probability of that bit at the root.
+    Yields their roots, and for each gram its root and the two numbers of the mixture at that root.
     """
     grams, learned = rows["item"].to_numpy(), rows["learned"].to_numpy()
     byte, context = np.divmod(grams, 1 << 8 * depth)
-    for place in reversed(range(8)):
+    for place, children in enumerate(_CHILDREN):
         keys, bits = (byte | 256) >> place + 1 << 8 * depth | context, byte >> place & 1
         order, nodes = np.argsort(keys), np.empty(len(keys), np.int64)
         counts = np.stack([learned * (1 - bits), learned * bits], axis=1)
-        level, nodes[order] = _Level.merge(keys[order], counts[order], None)
-        probability = level.predict(nodes, bits, 0.0)
-        for _ in range(depth - _SPLIT_DEPTH):
+        log_children = rows[children].to_numpy()[order] if children in rows.column_names else None
+        level, nodes[order] = _Level.merge(keys[order], counts[order], log_children)
+        mixture = level.mix(nodes, bits)
+        if depth:
             level, parent = level.parents()
             nodes = parent[nodes]
-            probability = level.predict(nodes, bits, probability)
-        yield level, nodes, bits, probability
+            mixture = level.mix(nodes, bits, *mixture)
+        yield level, nodes, *mixture
+
+
+def _dealt(grams: DataFrame, depth: int) -> DataFrame:
+    """Add the ``task`` that weighs each gram's subtree to a stored band."""
+    tasks = max(grams.sparkSession.sparkContext.defaultParallelism, math.ceil(grams.count() / GRAMS_PER_TASK))
+    root_context = F.shiftright("item", 8).bitwiseAND((1 << 8 * depth) - 1 >> 8)
+    return grams.withColumn("task", F.pmod(F.xxhash64(root_context), tasks))
+
+
+def _band_above(band: DataFrame, depth: int) -> DataFrame:
+    """Shorten the grams and add up their counts. Each root's probability travels with the largest of its grams."""
+
+    def shorten(rows: pa.Table) -> Columns:
+        shorter, place = np.unique(rows["item"].to_numpy() >> _BAND_BITS, return_inverse=True)
+        sums = {"item": shorter, "learned": np.zeros(len(shorter), np.int64)}
+        np.add.at(sums["learned"], place, rows["learned"].to_numpy())
+        for children, (roots, nodes, _, _) in zip(_CHILDREN, _decisions(rows, depth)):
+            largest = np.zeros(len(roots.keys), np.int64)
+            np.maximum.at(largest, nodes, place)
+            sums[children] = np.bincount(largest, roots.log_weighted, len(shorter))
+        return sums
+
+    schema = ", ".join(["item bigint", "learned bigint", *(f"{name} double" for name in _CHILDREN)])
+    totals = (F.sum(name).alias(name) for name in ("learned", *_CHILDREN))
+    return map_groups(band, ["task"], shorten, schema).groupBy("item").agg(*totals)
+
+
+def _mixed_bits(rows: pa.Table, above: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit, the grams' mixtures of all depths down to ``depth``, given those of the band above."""
+    place = pd.Index(above["shorter"].to_numpy()).get_indexer(rows["item"].to_numpy() >> _BAND_BITS)
+    outer = Chunk.of(above["mixture"].combine_chunks()).data.view(float).reshape(-1, 8, 2).transpose(1, 2, 0)
+    for (outer_own, outer_rest), (_, _, own, rest) in zip(outer, _decisions(rows, depth)):
+        yield outer_own[place] + outer_rest[place] * own, outer_rest[place] * rest
+
+
+def _wanted_by_tasks(band: DataFrame, above: DataFrame) -> DataFrame:
+    """The mixtures of the band above that each task needs. One has 256 subtrees below it at most, so none is hot."""
+    wanted = band.select(F.col("task").alias("task"), F.shiftright("item", _BAND_BITS).alias("shorter"))
+    return wanted.distinct().join(above, "shorter")
+
+
+def _mixtures(band: DataFrame, above: DataFrame, depth: int) -> DataFrame:
+    def mix(rows: pa.Table, outer: pa.Table) -> Columns:
+        numbers = np.column_stack([part for mixture in _mixed_bits(rows, outer, depth) for part in mixture])
+        offsets = np.arange(len(rows) + 1) * numbers.shape[1]
+        return {"shorter": rows["item"], "mixture": binary_array(numbers.ravel(), offsets)}
+
+    return map_cogroups(band, _wanted_by_tasks(band, above), ["task"], mix, "shorter bigint, mixture binary")
 
 
 def gram_costs(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -104,34 +161,18 @@ def gram_costs(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     A gram that was never learned gets its cost like any other, from the contexts that it shares with learned ones.
     """
-    if depth not in DEPTHS:
-        raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]}")
-    context = counts.sparkSession.sparkContext
-    tasks = max(context.defaultParallelism, math.ceil(counts.count() / GRAMS_PER_TASK))
-    byte_pair = F.shiftright("item", 8 * (depth - _SPLIT_DEPTH)).bitwiseAND(0xFFFF)
-    subtrees = counts.withColumn("task", F.pmod(F.xxhash64(byte_pair), tasks))
-
-    def roots(rows: pa.Table) -> Columns:
-        levels = [level for level, *_ in _decisions(rows, depth)]
-        zeros, ones = np.concatenate([level.counts for level in levels]).T
-        parent = np.concatenate([level.keys >> 8 for level in levels])
-        log_weighted = np.concatenate([level.log_weighted for level in levels])
-        return {"parent": parent, "zeros": zeros, "ones": ones, "log_weighted": log_weighted}
-
-    weighed = map_groups(subtrees, ["task"], roots, "parent bigint, zeros bigint, ones bigint, log_weighted double")
-    sums = weighed.groupBy("parent").sum("zeros", "ones", "log_weighted").toArrow().sort_by("parent")
-    keys, zeros, ones, log_children = (column.to_numpy() for column in sums.columns)
-    last_byte, _ = _Level.merge(keys, np.stack([zeros, ones], axis=1), log_children)
-    top = context.broadcast([vars(last_byte), vars(last_byte.parents()[0])])
-
-    def costs(rows: pa.Table) -> Columns:
-        total = np.zeros(len(rows))
-        for level, nodes, bits, probability in _decisions(rows, depth):
-            keys = level.keys
-            for shared in (_Level(**fields) for fields in top.value):
-                keys = keys >> 8
-                probability = shared.predict(shared.keys.searchsorted(keys)[nodes], bits, probability)
-            total -= np.log2(probability)
-        return {"item": rows["item"], "seen": rows["seen"], "bits": total}
-
-    return map_groups(subtrees, ["task"], costs, "item bigint, seen bigint, bits double")
+    depths = range(depth, -1, -_BAND_BITS // 8)
+    bands = {depth: _dealt(counts, depth)}
+    for deeper, higher in zip(depths, depths[1:]):
+        bands[higher] = _dealt(stage(_band_above(bands[deeper], deeper)), higher)
+
+    above = counts.sparkSession.range(1).select(F.col("id").alias("shorter"), F.lit(_NOTHING_MIXED).alias("mixture"))
+    for higher in reversed(depths[1:]):
+        above = stage(_mixtures(bands[higher], above, higher))
+
+    def costs(rows: pa.Table, outer: pa.Table) -> Columns:
+        bits = -sum(np.log2(probability) for probability, _ in _mixed_bits(rows, outer, depth))
+        return {"item": rows["item"], "seen": rows["seen"], "bits": bits}
+
+    leaves, schema = bands[depth], "item bigint, seen bigint, bits double"
+    return map_cogroups(leaves, _wanted_by_tasks(leaves, above), ["task"], costs, schema)

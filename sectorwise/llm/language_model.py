@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.llm.chunks import Chunk, Words
-from sectorwise.llm.context_tree import DEPTH, byte_grams, gram_costs
+from sectorwise.llm.context_tree import DEPTH, DEPTHS, byte_grams, gram_costs
 from sectorwise.llm.item_tables import count_items, sum_weights
 from sectorwise.runtime import stage
 
@@ -24,6 +24,8 @@ _END_TOKEN = 0
 
 def code_lengths(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> DataFrame:
     """``doc_id, text_hash``, the log10 probability of the text as ``score``, and ``bits_per_byte`` with its end."""
+    if depth not in DEPTHS:
+        raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes")
 
     def grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         return byte_grams(chunk.ascii_lower(), depth)

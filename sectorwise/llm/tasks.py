@@ -46,6 +46,15 @@ def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return frame.groupBy(*keys).applyInArrow(lambda rows: pa.Table.from_pydict(work(rows), layout), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], work: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, with the rows that two tables have under the same key."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    together = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return together.applyInArrow(lambda ours, theirs: pa.Table.from_pydict(work(ours, theirs), layout), schema)
+
+
 def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Chunk]]:
     """Go through a partition in chunks of its column ``text``, each with the rows that it holds."""
     for batch in batches:

@@ -52,7 +52,7 @@ def tokens(text: str | None) -> list[bytes]:
     return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), b""]
 
 
-@pytest.mark.parametrize("depth, broadcast_items", [(4, item_tables.MAX_BROADCAST_ITEMS), (2, 20)])
+@pytest.mark.parametrize("depth, broadcast_items", [(5, item_tables.MAX_BROADCAST_ITEMS), (2, 20), (6, 500)])
 def test_scores_equal_the_definitions_however_much_is_broadcast(spark, monkeypatch, depth, broadcast_items):
     monkeypatch.setattr(item_tables, "MAX_BROADCAST_ITEMS", broadcast_items)
     monkeypatch.setattr(item_tables, "_TALLY_ITEMS", broadcast_items)
@@ -85,6 +85,11 @@ def test_without_training_rows_the_models_are_uniform_and_without_rows_there_are
     assert score_documents(frame(spark, []), F.lit(True)).count() == 0
 
 
+def test_a_context_that_no_gram_can_hold_is_refused(spark):
+    with pytest.raises(ValueError, match="from 1 to 6"):
+        code_lengths(frame(spark, []), F.lit(True), depth=7)
+
+
 def test_the_query_matches_the_sql_of_the_unigram(spark, sample_dir):
     connection = duckdb.connect()
     connection.sql(f"CREATE VIEW documents AS SELECT * FROM '{sample_dir}/documents.parquet'")
