@@ -6,12 +6,19 @@ as Parquet and read again by the next, so a lost executor repeats only part of o
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorwise.llm import decontamination, jaccard_join, packing
 from sectorwise.llm.corpus import read_table
 from sectorwise.llm.queries import quality_model
-from sectorwise.runtime import stage
+from sectorwise.runtime import build_session, content_id, stage
+from sectorwise.sources import files
+
+INPUTS = ("documents", "labels", "benchmark")
+PROGRESS = "progress.json"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,3 +55,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but every stage's table stays in ``output``, and a rerun goes on after the last finished one.
+
+    ``progress.json`` names each finished stage's table and its number of rows, beside digests of the input tables.
+    If those have changed, all stages run again. Every attempt writes a new table, so none is ever replaced.
+    """
+    inputs = {name: content_id(read_table(spark, sf_dir, name)) for name in INPUTS}
+    earlier = files.read_json(spark, files.child(output, PROGRESS)) or {}
+    finished = earlier["stages"] if earlier.get("inputs") == inputs else {}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, step in STAGES:
+        if name not in finished:
+            table = f"{name}-{uuid.uuid4().hex[:8]}"
+            step(spark, docs, sf_dir).write.parquet(files.child(output, table))
+            finished[name] = {"table": table, "rows": spark.read.parquet(files.child(output, table)).count()}
+            files.write_json(spark, files.child(output, PROGRESS), {"inputs": inputs, "stages": finished})
+        docs = spark.read.parquet(files.child(output, finished[name]["table"]))
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help=f"folder of <table>.parquet for {', '.join(INPUTS)}")
+    parser.add_argument("output", help=f"folder for each stage's table and for {PROGRESS}")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args()
+    run_resumably(build_session(args.master), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
