@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from sectorwise.llm.corpus import SCHEMAS, read_table
@@ -45,3 +46,21 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     folder = write_tables(spark, tmp_path)
     assert read_table(spark, folder, "documents").count() == corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_rerun_goes_on_after_a_crash_and_starts_afresh_on_other_inputs(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_smallest(spark, docs, folder):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise ConnectionError
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_smallest), ("second", drop_smallest)])
+    rows, output = [(doc_id, "text", None, None, None) for doc_id in range(9)], str(tmp_path / "output")
+    few, many = (write_tables(spark, tmp_path / str(size), documents=rows[:size]) for size in (5, 9))
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run_resumably(spark, few, output)
+    assert [corpus_pipeline.run_resumably(spark, folder, output).count() for folder in (few, few, many)] == [3, 3, 7]
+    assert calls == [5, 4, 4, 9, 8]
