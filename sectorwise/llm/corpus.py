@@ -17,6 +17,8 @@ FOLDS = 5
 
 # A stored table of a few numbers per row is broadcast up to this many rows, so that texts needn't be shuffled to it.
 MAX_BROADCAST_ROWS = 500_000
+# The bit set that spares most texts a shuffle has at most this many words of 64 bits, whatever the size of the corpus.
+SIEVE_WORDS = 1 << 19
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +45,22 @@ def join_documents(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Join documents to a narrow stored table whose struct ``doc`` has their ``doc_id`` and ``text_hash``."""
     same = docs["doc_id"].eqNullSafe(stored["doc.doc_id"]) & (F.xxhash64(docs["text"]) == stored["doc.text_hash"])
     return docs.join(F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored, same, how)
+
+
+def doc_key() -> Column:
+    """The struct ``doc``, by which narrow tables refer to a document."""
+    return F.struct(F.expr("bigint(doc_id) AS doc_id"), text_hash()).alias("doc")
+
+
+def join_few(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the key ``doc`` to a stored table that has few of the documents, and shuffle hardly any of the others.
+
+    The stored keys are hashed into a broadcast bit set of a fixed size. A document whose bit is clear has no partner.
+    """
+    word, bit = f"pmod(shiftright(xxhash64(doc), 6), {SIEVE_WORDS})", "shiftleft(1L, int(xxhash64(doc) & 63))"
+    sieve = F.broadcast(stored.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_marked = F.expr(f"_word = {word} AND _bits & {bit} != 0")
+    joined = docs.join(sieve, is_marked, "left_semi").join(stored.hint("merge"), "doc", how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(docs.join(sieve, is_marked, "left_anti"), allowMissingColumns=True)

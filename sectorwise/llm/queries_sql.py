@@ -30,3 +30,24 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(learned) AS n_known, train_
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, train_tokens
 """
+
+REPEATED_PASSAGES = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM texts),
+windows AS (
+    SELECT doc_id, place, md5(string_agg(word, ' ') OVER ahead) AS content
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY place + 49 <= size
+),
+repeats AS (SELECT doc_id, place, doc_id > min(doc_id) OVER (PARTITION BY content) AS is_repeat FROM windows),
+marked AS (
+    SELECT doc_id, place, word, coalesce(bool_or(is_repeat) OVER behind, false) AS is_removed
+    FROM words LEFT JOIN repeats USING (doc_id, place)
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
