@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwise.llm import decontamination, jaccard_join, language_model, licenses, packing, token_shards, warc
+from sectorwise.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    licenses,
+    packing,
+    resampling,
+    substrings,
+    token_shards,
+    warc,
+)
 from sectorwise.llm.corpus import fold, read_table
 from sectorwise.llm.quality import RuleModel
 from sectorwise.runtime import scratch_folder
@@ -69,3 +79,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold() == LANGUAGE_TEST_FOLD
     scores = language_model.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 50 that an earlier one has too, and a digest of those it keeps."""
+    kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"), keep_spacing=False)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like the benchmark, and its rank if it is among the 5% that are drawn by that."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.importance_scores(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
