@@ -20,7 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.llm.chunks import Chunk, Words, binary_array, equal_runs, mix, offsets_of, owners, ranges, run_sums
@@ -158,6 +158,17 @@ def _distinct_passages(corpus: DataFrame, places: DataFrame) -> DataFrame:
     return stage(map_batches(join_few(corpus, by_document), _cut_out, schema))
 
 
+def _merged(condition: str) -> Column:
+    """The matches of a passage that meet a condition, with overlapping ones made one."""
+    last = "try_element_at(runs, -1)"
+    longer = f"struct({last}.start AS start, greatest({last}.size, next.start + next.size - {last}.start) AS size)"
+    step = f"""if(next.start <= {last}.start + {last}.size,
+                  array_append(slice(runs, 1, size(runs) - 1), {longer}), array_append(runs, next))"""
+    in_order = f"sort_array(collect_list(struct(start, size)) FILTER (WHERE {condition}))"
+    none = "CAST(array() AS array<struct<start: int, size: int>>)"
+    return F.expr(f"aggregate({in_order}, {none}, (runs, next) -> {step})")
+
+
 def _matches(corpus: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """Runs of words, by ``start`` and ``size``, that a text shares with one whose key ``doc`` has a smaller id."""
     places = _shared_passages(corpus, window, anchor_words)
@@ -181,12 +192,13 @@ def _matches(corpus: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
     searches = [in_shards, window_by_window] if is_split else [in_shards]
     found = reduce(DataFrame.union, side_by_side(corpus.sparkSession, *searches))
-    by_passage = found.selectExpr("struct(doc.anchor, doc.content) AS passage", "struct(*) AS found")
-    return (
-        attach(places, by_passage, "passage", "inner", row_id="doc")
-        .where("(doc.doc_id = found.doc.first_id) = (found.doc.doc_id = found.doc.first_id)")
-        .selectExpr("doc", "start + found.start AS start", "found.size")
+    is_first = "doc.doc_id = doc.first_id"
+    by_passage = found.groupBy(F.expr("struct(doc.anchor, doc.content) AS passage"), "doc.first_id").agg(
+        _merged(is_first).alias("in_first"), _merged(f"NOT {is_first}").alias("in_later")
     )
+    own = "inline(if(doc.doc_id = first_id, in_first, in_later)) AS (offset, size)"
+    placed = attach(places, stage(by_passage), "passage", "inner", row_id="doc").selectExpr("doc", "start", own)
+    return placed.selectExpr("doc", "start + offset AS start", "size")
 
 
 def _remove(batches: Batches, keep_spacing: bool) -> Iterator[Columns]:

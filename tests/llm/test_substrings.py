@@ -19,7 +19,8 @@ from sectorwise.operators import skew
 from tests import support
 from tests.llm.support import frame, odd_documents, prose
 
-NUMBERED_TEXTS = st.lists(st.tuples(st.integers(-3, 3), st.lists(st.integers(0, 4), max_size=25)), min_size=1, max_size=6)
+TEXT = st.lists(st.integers(0, 4), max_size=25)
+NUMBERED_TEXTS = st.lists(st.tuples(st.integers(-3, 3), TEXT), min_size=1, max_size=6)
 
 
 def flat(texts):
