@@ -114,6 +114,10 @@ class ConceptModel:
         """
         return self.vote(self.space.with_neighbours(self.training.with_text(rows, name)), rows.columns)
 
+    def answer(self, name: str | None) -> dict[str, Any]:
+        """What :meth:`predict` adds for a single name."""
+        return self.vote(self.space.look_up(self.training.single_text(name)), []).first().asDict(recursive=True)
+
     def vote(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         """The ``kept`` columns and the answers of rows that have their ``neighbours`` already."""
         close_enough = f"filter(neighbours, n -> n.similarity >= double({self.settings.threshold}))"
@@ -136,8 +140,11 @@ class ConceptModel:
         labels = [F.lit(self.fallback.get(label)).cast("string").alias(label) for label in LABELS]
         return F.struct(oc_id, *labels, F.lit(0.0).alias("score_share"))
 
-    def save(self, folder: str) -> None:
-        """Save everything that scoring needs, in place of an earlier concept model in ``folder``."""
+    def save(self, folder: str, for_lookups: bool = False) -> None:
+        """Save everything that scoring needs, in place of an earlier concept model in ``folder``.
+
+        A model that is too large to broadcast, or is saved ``for_lookups``, is saved with its index.
+        """
         spark = self.training.rows.sparkSession
         manifest = {
             "settings": asdict(self.settings),
@@ -146,14 +153,14 @@ class ConceptModel:
             "size": asdict(self.training.size),
             "stop_words": self.training.stop_words,
             "style": asdict(self.training.style),
-            "has_index": self.space.needs_saved_index,
+            "has_index": self.space.needs_saved_index or for_lookups,
         }
         with model_folder.saving(spark, folder, self.KIND, manifest):
             side_by_side(
                 spark,
                 lambda: write_output(self.training.rows, folder, "training"),
                 lambda: self.space.vocabulary.save(folder, "vocabulary"),
-                lambda: self.space.save_index(files.child(folder, "index")),
+                lambda: self.space.save_index(files.child(folder, "index"), manifest["has_index"]),
             )
 
     @classmethod

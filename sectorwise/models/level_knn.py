@@ -15,8 +15,9 @@ from sectorwise.functions import names
 from sectorwise.functions.labels import LABELS, is_usable
 from sectorwise.functions.votes import is_unsure_sql, level_vote
 from sectorwise.models.name_space import NameSpace, TrainingNames
+from sectorwise.operators.ordering import number_rows
 from sectorwise.operators.tfidf import CHARACTERS, WORDS, TermRule, Vocabulary
-from sectorwise.runtime import materialize, side_by_side
+from sectorwise.runtime import content_id, materialize, side_by_side
 from sectorwise.sources import files, model_folder
 from sectorwise.sources.tables import read_output, write_output
 
@@ -69,6 +70,7 @@ class LevelModel:
         self.word = space(words, "word_vector", exact=True)
         self.char = space(chars, "char_vector", exact=settings.exact_chars)
         self.metrics: list[dict[str, Any]] = []
+        self.additions: list[str] = []
 
     @property
     def is_trained(self) -> bool:
@@ -103,6 +105,27 @@ class LevelModel:
         training = replace(self.training, rows=materialize(self.training.rows))
         return LevelModel(self.settings, training, self.word.vocabulary, self.char.vocabulary)
 
+    def extended(self, labeled: DataFrame) -> LevelModel:
+        """The model that fitting afresh would give on this one's rows and the usable rows of ``labeled``.
+
+        The added rows are numbered on from the highest ``row_id`` so far, in the order of their own, so they win ties.
+        Rows that have been added before as a whole are not added again.
+        """
+        usable = labeled.where(is_usable()).select("row_id", "name_org", "oc_id", *LABELS)
+        if (addition := content_id(usable)) in self.additions:
+            return self
+        known = self.training.rows.select(*usable.columns, "combined")
+        added, count = number_rows(usable, ["row_id"], "row_id")
+        highest = known.agg(F.max("row_id")).first()[0] or 0
+        if highest + count >= 2**63:
+            known, highest = number_rows(known, ["row_id"], "row_id")
+        added = self.training.with_text(added.withColumn("row_id", F.col("row_id") + 1 + highest))
+        rows = materialize(known.unionByName(added))
+        training = replace(self.training, rows=rows, size=search.Size.of(rows.drop("combined")))
+        model = self.from_names(training, self.settings)
+        model.additions = [*self.additions, addition]
+        return model
+
     def leaving_one_out(self) -> LevelModel:
         """The same model, in which no row votes on a name with its own ``oid``. Both sides must have that column."""
 
@@ -141,8 +164,24 @@ class LevelModel:
         by_both = self.char.with_neighbours(by_words, "combined", "char_neighbours")
         return by_both.withColumns(answer).select(*rows.columns, "answer.*", "model_used", "neighbours", "word_vote")
 
-    def save(self, folder: str) -> None:
-        """Save everything that scoring needs, in place of an earlier level model in ``folder``."""
+    def answer(self, name: str | None) -> dict[str, Any]:
+        """What :meth:`predict` adds for a single name, except ``word_vote``. Characters are read only if needed."""
+        asked = self.training.single_text(name)
+        for space, stage in ((self.word, WORD_STAGE), (self.char, CHAR_STAGE)):
+            voted = space.look_up(asked).withColumn("vote", level_vote("neighbours"))
+            is_unsure = f"{is_unsure_sql('vote.confidence', self.settings.min_conf)} AS is_unsure"
+            shown = voted.selectExpr("vote.*", f"'{stage}' AS model_used", "neighbours", is_unsure)
+            answer = shown.first().asDict(recursive=True)
+            if not answer.pop("is_unsure"):
+                break
+        return answer
+
+    def save(self, folder: str, for_lookups: bool = False) -> None:
+        """Save everything that scoring needs, in place of an earlier level model in ``folder``.
+
+        A model too large to broadcast is saved with its indexes. Any model saved ``for_lookups`` has that of its words.
+        """
+        has_index = {"word": self.word.needs_saved_index or for_lookups, "char": self.char.needs_saved_index}
         spark = self.training.rows.sparkSession
         group_key = names.group_key(names.normalized("name_org", self.training.stop_words, self.training.style))
         manifest = {
@@ -151,7 +190,8 @@ class LevelModel:
             "size": asdict(self.training.size),
             "stop_words": self.training.stop_words,
             "style": asdict(self.training.style),
-            "has_index": {"word": self.word.needs_saved_index, "char": self.char.needs_saved_index},
+            "has_index": has_index,
+            "additions": self.additions,
         }
         with model_folder.saving(spark, folder, self.KIND, manifest):
             side_by_side(
@@ -159,8 +199,8 @@ class LevelModel:
                 lambda: write_output(self.training.rows.withColumn("group_key", group_key), folder, "training"),
                 lambda: self.word.vocabulary.save(folder, "word_vocabulary"),
                 lambda: self.char.vocabulary.save(folder, "char_vocabulary"),
-                lambda: self.word.save_index(files.child(folder, "word_index")),
-                lambda: self.char.save_index(files.child(folder, "char_index")),
+                lambda: self.word.save_index(files.child(folder, "word_index"), has_index["word"]),
+                lambda: self.char.save_index(files.child(folder, "char_index"), has_index["char"]),
             )
 
     @classmethod
@@ -180,5 +220,5 @@ class LevelModel:
             replace(space, saved_index=files.child(folder, f"{stage}_index")) if has_index.get(stage) else space
             for stage, space in (("word", model.word), ("char", model.char))
         )
-        model.metrics = manifest["metrics"]
+        model.metrics, model.additions = manifest["metrics"], manifest.get("additions", [])
         return model

@@ -47,6 +47,11 @@ class TrainingNames:
         """Give other rows their ``combined`` text in the way the training rows got theirs."""
         return with_model_text(rows, name, self.stop_words, self.style)
 
+    def single_text(self, name: str | None) -> DataFrame:
+        """One row with the ``combined`` text of one name."""
+        asked = self.rows.sparkSession.range(1, numPartitions=1).select(F.lit(name).cast("string").alias("name_org"))
+        return asked.select(names.combined("name_org", self.stop_words, self.style).alias("combined"))
+
     def vocabulary(self, rule: TermRule) -> Vocabulary:
         return Vocabulary.fit(self.rows, "combined", self.size.rows, rule)
 
@@ -84,7 +89,7 @@ class NameSpace:
             # Among twice as many neighbours, at most k of any one oid, are the k nearest of all the other oids.
             return search.exact_index(self.vectors, 2 * self.k, self._size_with_weights, per_oid=self.k)
         if self.saved_index:
-            return search.load_index(self.vectors.sparkSession, self.k, self.saved_index)
+            return search.load_index(self.vectors.sparkSession, self.saved_index)
         if not self.exact:
             return search.approximate_index(self.vectors, self.k)
         return search.exact_index(self.vectors, self.k, self._size_with_weights)
@@ -100,14 +105,20 @@ class NameSpace:
         others = F.expr(f"slice(filter({name}, n -> n.oid != oid), 1, {self.k})")
         return found.withColumn(name, others) if self.other_oids else found
 
+    def look_up(self, row: DataFrame) -> DataFrame:
+        """:meth:`with_neighbours` for a single row. Stored postings serve it from the few pages that it needs."""
+        if isinstance(self.index, search.PostingsIndex) and not self.other_oids:
+            return self.index.look_up(self.vocabulary.with_vector(row, "combined"), "neighbours")
+        return self.with_neighbours(row)
+
     @property
     def needs_saved_index(self) -> bool:
         """Vectors that can be broadcast are their own index."""
         return self.exact and not self._size_with_weights.fits_broadcast()
 
-    def save_index(self, folder: str) -> None:
-        """Store the index if it is needed, and otherwise empty the one that an earlier model may have left."""
-        if self.needs_saved_index:
+    def save_index(self, folder: str, is_wanted: bool) -> None:
+        """Store the index if it is wanted, and otherwise empty the one that an earlier model may have left."""
+        if is_wanted:
             search.save_index(self.vectors, self.k, folder)
         elif files.exists(self.vectors.sparkSession, folder):
             search.save_index(self.vectors.limit(0), self.k, folder)

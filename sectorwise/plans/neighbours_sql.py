@@ -65,6 +65,10 @@ WORD_NEIGHBOURS = f"SELECT row_id, place, train_row_id, train_name, similarity F
 
 CHAR_NEIGHBOURS = f"SELECT row_id, place, train_row_id, train_name, similarity FROM {level_neighbours(chars())}"
 
+JOINED_WORD_NEIGHBOURS = WORD_NEIGHBOURS
+
+ROUTED_CHAR_NEIGHBOURS = CHAR_NEIGHBOURS
+
 CONCEPT_NEIGHBOURS = f"""
     SELECT row_id, place, train_row_id, train_name, train_oc_id, similarity FROM {concept_neighbours(3, words())}"""
 

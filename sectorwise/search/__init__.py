@@ -19,19 +19,24 @@ from pyspark.sql import functions as F
 from sectorwise.operators.copies import without_surplus_copies
 from sectorwise.runtime import materialize, scratch_folder
 from sectorwise.search.approximate import SortedSignatureIndex
-from sectorwise.search.broadcast import BroadcastIndex, ShardedIndex
+from sectorwise.search.broadcast import BroadcastIndex
 from sectorwise.search.finder import Quota
 from sectorwise.search.inverted import InvertedIndex
+from sectorwise.search.postings import PostingsIndex
+from sectorwise.search.routed import RoutedIndex
+from sectorwise.search.stored import LAYOUT
 from sectorwise.sources import files
 
 # The Python code in this package travels with its tasks, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Above either limit the training vectors are stored in shards instead of broadcast.
+# Above either limit the training vectors are stored as an index instead of being broadcast.
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 256 * 2**20
 # With fewer training rows than this, weeding out copies costs more than searching them.
 MIN_ROWS_TO_WEED = 20_000
+# Vectors with up to this many terms on average, such as words give, are stored as postings; longer ones in shards.
+MAX_TERMS_FOR_POSTINGS = 16
 
 # Upper bounds on the memory for a row's numbers and offsets, and for one term id with its weight.
 _BYTES_PER_ROW = 48
@@ -76,7 +81,7 @@ def _weeded(training: DataFrame, quota: Quota) -> tuple[DataFrame, Size]:
 
 
 def exact_index(training: DataFrame, k: int, size: Size, per_oid: int | None = None) -> Index:
-    """Broadcast the training rows or store them in shards, by their ``size``. Both give the same answers.
+    """Broadcast the training rows or store them as an index, by their ``size``. All ways give the same answers.
 
     With ``per_oid``, no more than that many of a query's neighbours have the same ``oid``.
     """
@@ -85,19 +90,23 @@ def exact_index(training: DataFrame, k: int, size: Size, per_oid: int | None = N
         training, size = _weeded(training, quota)
     if size.fits_broadcast():
         return BroadcastIndex(training, quota)
-    folder = files.child(scratch_folder(spark, "index"), "shards")
-    ShardedIndex.write(training, size.rows, size.in_bytes, folder)
-    return ShardedIndex(spark, folder, quota)
+    return _stored_index(training, size, quota, scratch_folder(spark, "index"))
+
+
+def _stored_index(training: DataFrame, size: Size, quota: Quota, folder: str) -> Index:
+    kind = PostingsIndex if size.weights <= MAX_TERMS_FOR_POSTINGS * size.rows else RoutedIndex
+    return kind.write(training, quota, folder)
 
 
 def save_index(training: DataFrame, k: int, folder: str) -> None:
-    """Store the shards of an exact index, so that later jobs can search them as they are."""
-    training, size = _weeded(training, Quota(k))
-    ShardedIndex.write(training, size.rows, size.in_bytes, folder)
+    """Store an exact index, so that later jobs can search it as it is."""
+    _stored_index(*_weeded(training, Quota(k)), Quota(k), folder)
 
 
-def load_index(spark: SparkSession, k: int, folder: str) -> Index:
-    return ShardedIndex(spark, folder, Quota(k))
+def load_index(spark: SparkSession, folder: str) -> Index:
+    if not (layout := files.read_json(spark, files.child(folder, LAYOUT))):
+        raise FileNotFoundError(f"no completely saved index in {folder}; save the model again")
+    return {kind.KIND: kind for kind in (PostingsIndex, RoutedIndex)}[layout["kind"]](spark, folder, layout)
 
 
 def open_vocabulary_index(training: DataFrame, k: int, least: float) -> Index:

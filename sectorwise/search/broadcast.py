@@ -1,45 +1,36 @@
-"""Exact neighbour searches that bring the training vectors to the queries, so that neither is shuffled."""
+"""Exact neighbour search that brings a small training set to the queries, so that neither is shuffled."""
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from sectorwise.operators.copies import attach_results, distinct_queries
 from sectorwise.runtime import estimated_bytes, materialize, spread
-from sectorwise.search.finder import Finder, Quota, nearest
-from sectorwise.sources.task_files import locate
+from sectorwise.search.finder import Finder, Quota
 
 # From this product of training rows and bytes of queries on, a shuffle that finds the equal queries pays off.
 MIN_WORK_TO_DEDUPLICATE = 10**11
 
-SHARD_ROWS = 100_000
-SHARD_BYTES = 64 * 2**20
 
+class BroadcastIndex:
+    """Sends the training vectors to every executor once, and searches them in one pass over the queries.
 
-class _OnePassIndex(ABC):
-    """A search that is one pass over the queries."""
-
-    def __init__(self, training: StructType, row_count: int):
-        self._row_count = row_count
-        self._neighbour = StructType().add("similarity", "double")
-        for field in training:
-            if field.name != "vector":
-                self._neighbour.add(field.name, field.dataType)
+    Use it through :func:`sectorwise.search.exact_index`, which checks the size first.
+    """
 
-    @abstractmethod
-    def _task_finders(self) -> Callable[[], Iterator[Iterable[Finder]]]:
-        """A generator for a task, which yields the finders for one batch of queries after the other."""
+    def __init__(self, training: DataFrame, quota: Quota):
+        rows = training.toArrow()
+        self._row_count, self._quota = len(rows), quota
+        self._training = training.sparkSession.sparkContext.broadcast(rows)
+        self._neighbour = training.selectExpr("0D AS similarity", "*").drop("vector").schema.toNullable()
 
     def release(self) -> None:
-        """Most indexes hold nothing in memory."""
+        self._training.destroy()
 
     def with_neighbours(self, queries: DataFrame, name: str) -> DataFrame:
         if self._row_count * estimated_bytes(queries) < MIN_WORK_TO_DEDUPLICATE:
@@ -49,69 +40,13 @@ class _OnePassIndex(ABC):
         return attach_results(rows, found).withColumn(name, F.expr(f"coalesce({name}, array())"))
 
     def _in_one_pass(self, queries: DataFrame, name: str) -> DataFrame:
-        task_finders = self._task_finders()
+        training, quota = self._training, self._quota
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, finders in zip(batches, task_finders()):
-                yield batch.drop_columns("vector").append_column(name, nearest(batch["vector"], finders))
+            finder = None
+            for batch in batches:
+                finder = finder or Finder(training.value, quota)
+                yield batch.drop_columns("vector").append_column(name, finder.nearest(batch["vector"]))
 
         kept = StructType([field for field in queries.schema if field.name != "vector"])
         return queries.mapInArrow(search, kept.add(name, ArrayType(self._neighbour)))
-
-
-class BroadcastIndex(_OnePassIndex):
-    """Sends the training vectors to every executor once.
-
-    Use it through :func:`sectorwise.search.exact_index`, which checks the size first.
-    """
-
-    def __init__(self, training: DataFrame, quota: Quota):
-        rows = training.toArrow()
-        super().__init__(training.schema, len(rows))
-        self._quota, self._training = quota, training.sparkSession.sparkContext.broadcast(rows)
-
-    def release(self) -> None:
-        self._training.destroy()
-
-    def _task_finders(self) -> Callable[[], Iterator[Iterable[Finder]]]:
-        training, quota = self._training, self._quota
-
-        def always_the_same() -> Iterator[Iterable[Finder]]:
-            finder = Finder(training.value, quota)
-            while True:
-                yield [finder]
-
-        return always_the_same
-
-
-class ShardedIndex(_OnePassIndex):
-    """Training vectors of any number, stored once in Parquet files of a bounded size.
-
-    A task takes a batch of its queries through the shards one at a time, carrying along the best rows so far. Each
-    training row is in one shard, so no pair comes up twice, and the later a shard, the more of it is pruned.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, quota: Quota):
-        stored = spark.read.parquet(folder)
-        super().__init__(stored.schema, stored.count())
-        self._quota, self._shards = quota, sorted(stored.inputFiles())
-
-    @staticmethod
-    def write(training: DataFrame, rows: int, in_bytes: int, folder: str) -> None:
-        """Store training rows of the given size, in place of an earlier index in ``folder``."""
-        shards = math.ceil(max(rows / SHARD_ROWS, in_bytes / SHARD_BYTES, 1))
-        training.repartition(shards, "row_id").write.mode("overwrite").parquet(folder)
-
-    def _task_finders(self) -> Callable[[], Iterator[Iterable[Finder]]]:
-        shards, quota = self._shards, self._quota
-
-        def load(uri: str) -> Finder:
-            system, path = locate(uri)
-            with pq.ParquetFile(path, filesystem=system) as shard:
-                return Finder(shard.read(use_threads=False), quota)
-
-        def one_at_a_time() -> Iterator[Iterable[Finder]]:
-            while True:
-                yield map(load, shards)
-
-        return one_at_a_time

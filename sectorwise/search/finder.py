@@ -1,17 +1,12 @@
-"""One task's exact search through a bounded set of training vectors. Two bounds spare it nearly all pairs.
+"""One task's exact search through a bounded set of training vectors. A bound spares it nearly all pairs.
 
 Terms are put into groups, and a vector's *outline* is its length within each group. By the Cauchy-Schwarz
 inequality, the product of two outlines is at least the similarity of their vectors, so a row is skipped if that cheap
 bound is below a similarity that ``k`` other rows are known to reach.
-
-Where earlier sets have shown such a similarity, the prefix bound of :mod:`sectorwise.search.inverted` often leaves
-so few postings that the other rows needn't be looked at at all. Either way, a pair is a candidate at most once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +18,6 @@ from sectorwise.search.matrices import QUERIES_PER_BLOCK, Entries, blocks, dense
 # Covers the rounding error of a bound that is computed in single precision.
 _BOUND_ERROR = 1e-4
 _WEIGHTS_AT_ONCE = 2**17
-# Scoring a posting costs about as much as bounding this many rows by their outlines.
-_ROWS_PER_POSTING = 32
 
 
 def _places(*keys: np.ndarray) -> np.ndarray:
@@ -54,25 +47,6 @@ class Quota(NamedTuple):
         return np.bincount(query[is_last], scores[is_last], queries)
 
 
-def nearest(queries: pa.StructArray, finders: Iterable[Finder]) -> pa.ListArray:
-    """Each query's neighbours among the rows of one or more finders, which are taken one at a time."""
-    distinct, which = _distinct(queries.drop_null())
-    best, reached = [], np.zeros(len(distinct))
-    for finder in finders:
-        found = pa.concat_tables([*best, finder.search(distinct, reached)])
-        query, scores = found["_query"].to_numpy(), found["similarity"].to_numpy()
-        chosen = finder.quota.choose(query, scores, found, np.arange(len(found)))
-        best, reached = [found.take(chosen)], finder.quota.reached(query[chosen], scores[chosen], len(distinct))
-
-    shown = best[0].drop_columns("_query")
-    members = pa.StructArray.from_arrays([column.combine_chunks() for column in shown.columns], shown.column_names)
-    # One more list than there are distinct vectors, and so an empty one, serves for the null vectors.
-    lists = pa.ListArray.from_arrays(query[chosen].searchsorted(np.arange(len(distinct) + 2)), members)
-    own = np.full(len(queries), len(distinct))
-    own[queries.is_valid().to_numpy(zero_copy_only=False)] = which
-    return lists.take(own)
-
-
 def _distinct(vectors: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
     """The different vectors of a batch, and which of them each vector is."""
     flat = entries(vectors)
@@ -83,13 +57,6 @@ def _distinct(vectors: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
     return vectors.take(first), which
 
 
-def _tails(vectors: Entries) -> np.ndarray:
-    """At each entry, the length of its vector from there on."""
-    from_here = np.append(np.cumsum(vectors.weights[::-1] ** 2)[::-1], 0)
-    ends = vectors.rows.searchsorted(np.arange(vectors.size), "right")
-    return np.sqrt(np.maximum(from_here[:-1] - from_here[ends][vectors.rows], vectors.weights**2))
-
-
 class Finder:
     """Some training rows, prepared for searching."""
 
@@ -115,24 +82,23 @@ class Finder:
         padding = np.zeros((self.size - len(training), self.groups), np.float32)
         self.outlines = np.vstack([*map(self._outlines, blocks(training["vector"], len(mass))), padding])
 
-    def search(self, queries: pa.StructArray, reached: np.ndarray) -> pa.Table:
-        """Each query's best rows here, as far as they have the similarity that it has ``reached`` elsewhere."""
-        has_few_postings = np.zeros(len(queries), bool)
-        if reached.any():
-            asked = entries(queries)
-            postings = np.bincount(asked.rows, self._posting_spans(asked, reached)[1], asked.size)
-            has_few_postings = postings * _ROWS_PER_POSTING < self.size
-
+    def nearest(self, queries: pa.StructArray) -> pa.ListArray:
+        """Each query's neighbours among these rows."""
+        distinct, which = _distinct(queries.drop_null())
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for candidates, is_suited in ((self._by_postings, has_few_postings), (self._by_outlines, ~has_few_postings)):
-            suited = np.flatnonzero(is_suited)
-            for number, block in enumerate(blocks(queries.take(suited), len(self.group_of))):
-                some, asked = suited[number * QUERIES_PER_BLOCK :][: block.size], dense(block, len(self.group_of))
-                query, row = np.divmod(candidates(block, asked, reached[some]), self.size)
-                query, row, scores = self._best(asked, query, row)
-                found.append((some[query], row, scores))
+        for number, block in enumerate(blocks(distinct, len(self.group_of))):
+            asked = dense(block, len(self.group_of))
+            query, row, scores = self._best(asked, *np.divmod(self._candidates(block, asked), self.size))
+            found.append((number * QUERIES_PER_BLOCK + query, row, scores))
         query, row, scores = map(np.concatenate, zip(*found))
-        return self.carried.take(row).add_column(0, "similarity", [scores]).append_column("_query", [query])
+
+        shown = self.carried.take(row).add_column(0, "similarity", [scores])
+        members = pa.StructArray.from_arrays([column.combine_chunks() for column in shown.columns], shown.column_names)
+        # One more list than there are distinct vectors, and so an empty one, serves for the null vectors.
+        lists = pa.ListArray.from_arrays(query.searchsorted(np.arange(len(distinct) + 2)), members)
+        own = np.full(len(queries), len(distinct))
+        own[queries.is_valid().to_numpy(zero_copy_only=False)] = which
+        return lists.take(own)
 
     def _best(self, asked: np.ndarray, query: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
         scores = self._score(asked, query, row)
@@ -144,7 +110,7 @@ class Finder:
         squares = np.bincount(cells, vectors.weights**2, vectors.size * self.groups)
         return np.sqrt(squares.astype(np.float32)).reshape(vectors.size, self.groups)
 
-    def _by_outlines(self, block: Entries, asked: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    def _candidates(self, block: Entries, asked: np.ndarray) -> np.ndarray:
         bounds = self._outlines(block) @ self.outlines.T
 
         # Scoring a few promising rows, each the leader of a stripe of rows, shows what a neighbour must reach.
@@ -154,29 +120,11 @@ class Finder:
         sample = np.take_along_axis(leaders, highest, 1)
         is_row = sample < len(self.carried)
         query, _, scores = self._best(asked, np.nonzero(is_row)[0], sample[is_row])
-        reached = np.maximum(reached, self.quota.reached(query, scores, block.size)).astype(np.float32)
+        reached = self.quota.reached(query, scores, block.size).astype(np.float32)
 
         bounds[:, self.fill] = np.inf
         return np.flatnonzero(bounds > np.maximum(reached - _BOUND_ERROR, 0)[:, None])
 
-    @cached_property
-    def _postings(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys that order all entries by term and then by falling tail, and the rows in that order."""
-        keys = 4.0 * self.known.terms - _tails(self.known)
-        order = np.argsort(keys)
-        return keys[order], self.known.rows[order]
-
-    def _posting_spans(self, queries: Entries, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each term of each query, where the postings begin whose tails are long enough, and their number."""
-        keys, needed = self._postings[0], np.clip((reached[queries.rows] - _BOUND_ERROR) / _tails(queries), 0, 2)
-        starts = keys.searchsorted(4.0 * queries.terms - 2)
-        return starts, keys.searchsorted(4.0 * queries.terms - needed, "right") - starts
-
-    def _by_postings(self, block: Entries, _: np.ndarray, reached: np.ndarray) -> np.ndarray:
-        starts, sizes = self._posting_spans(block, reached)
-        pairs = np.repeat(block.rows * self.size, sizes) + self._postings[1][ranges(starts, sizes)]
-        return np.union1d(pairs, np.add.outer(np.flatnonzero(reached == 0) * self.size, self.fill))
-
     def _score(self, asked: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         """The rounded cosine similarities of the given pairs."""
         lengths = self.starts[row + 1] - self.starts[row]

@@ -26,7 +26,7 @@ BANDS = 16
 # Each pass finds all neighbours down to its floor, for the queries that the passes before left unsettled.
 FLOORS = (0.7, 0.35)
 # Keeps rounding from hiding a pair that ties with the k-th neighbour.
-_SLACK = 1e-8
+SLACK = 1e-8
 
 
 def _tails(vectors: DataFrame, key: str) -> DataFrame:
@@ -47,7 +47,7 @@ def _band_sql(tail: str) -> str:
 
 def _pages_sql(cutoff: str | float) -> tuple[str, str]:
     """The first and last page of a term that can hold a similarity of ``cutoff``; the last is null for none."""
-    needed_tail = f"(double({cutoff}) - {_SLACK}) / tail"
+    needed_tail = f"(double({cutoff}) - {SLACK}) / tail"
     end = f"starts[greatest({_band_sql(needed_tail)} + 1, 0)]"
     return f"starts[0] DIV {POSTINGS_PER_PAGE}", f"(nullif({end}, starts[0]) - 1) DIV {POSTINGS_PER_PAGE}"
 

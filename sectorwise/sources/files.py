@@ -29,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return a path with its file system and from its root, without the escapes of a URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -41,15 +47,10 @@ def listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     return [(status.getPath().getName(), status.isFile()) for status in system.listStatus(location)]
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """Return the beginning of a file, decompressed as Spark's text reader would."""
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all files in a folder."""
     system, location = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
-    stream, codec = system.open(location), codecs.getCodec(location)
-    try:
-        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
-    finally:
-        stream.close()
+    return system.getContentSummary(location).getLength()
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -12,9 +12,11 @@ import pytest
 from sectorwise import search
 from sectorwise.operators import skew
 from sectorwise.plans import neighbours, neighbours_sql, predictions, predictions_sql, vectors_sql
-from sectorwise.search import approximate, broadcast, finder, inverted, matrices, pages, reach
-from sectorwise.search.broadcast import BroadcastIndex, ShardedIndex
+from sectorwise.search import approximate, clusters, inverted, matrices, pages, postings, reach, routed
+from sectorwise.search.broadcast import BroadcastIndex
 from sectorwise.search.inverted import InvertedIndex
+from sectorwise.search.postings import PostingsIndex
+from sectorwise.search.routed import RoutedIndex
 from tests.support import MANY_PARTITIONS, assert_matches_sql, assert_same_rows, database, settings
 
 TERMS = 60
@@ -60,13 +62,23 @@ def tiny_pages(spark, monkeypatch):
     """Sizes at which small inputs span many pages, copies and salts, with nothing broadcast by estimate."""
     monkeypatch.setattr(inverted, "POSTINGS_PER_PAGE", 32)
     monkeypatch.setattr(reach, "VECTORS_PER_PAGE", 32)
-    monkeypatch.setattr(broadcast, "SHARD_ROWS", 500)
+    monkeypatch.setattr(postings, "POSTINGS_PER_PAGE", 32)
+    monkeypatch.setattr(routed, "SHARD_ROWS", 300)
+    monkeypatch.setattr(routed, "CELL_ROWS", 16)
+    monkeypatch.setattr(clusters, "_ROWS_PER_PART", 1000)
     monkeypatch.setattr(pages, "QUERIES_PER_COPY", 40)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
+def choose(monkeypatch, strategy) -> None:
+    """Set the limits so that the exact search takes this way."""
+    if strategy in (RoutedIndex, PostingsIndex):
+        monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(search, "MAX_TERMS_FOR_POSTINGS", TERMS if strategy is PostingsIndex else 0)
+
+
 @pytest.mark.parametrize(
     ("strategy", "training_rows", "k"),
     [
@@ -74,16 +86,18 @@ def tiny_pages(spark, monkeypatch):
         (BroadcastIndex, 256, 1),
         (BroadcastIndex, 700, 100),
         (BroadcastIndex, 2, 3),
-        (ShardedIndex, 9000, 5),
-        (ShardedIndex, 2000, 100),
-        (ShardedIndex, 2, 3),
+        (RoutedIndex, 9000, 5),
+        (RoutedIndex, 2000, 100),
+        (RoutedIndex, 2, 3),
+        (PostingsIndex, 9000, 5),
+        (PostingsIndex, 2000, 100),
+        (PostingsIndex, 2, 3),
         (InvertedIndex, 900, 5),
         (InvertedIndex, 2, 3),
     ],
 )
 def test_exact_search_equals_brute_force(spark, monkeypatch, tiny_pages, strategy, training_rows, k):
-    if strategy is ShardedIndex:
-        monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+    choose(monkeypatch, strategy)
     known, asked = random_vectors(1, training_rows), np.vstack([random_vectors(2, 300), np.eye(TERMS)])
     training = frame(spark, known)
     if strategy is InvertedIndex:
@@ -100,25 +114,9 @@ def test_exact_search_equals_brute_force(spark, monkeypatch, tiny_pages, strateg
         assert [tuple(neighbour) for neighbour in found[query]] == [(*pair, max(pair[1] % 60, 20)) for pair in best]
 
 
-def test_later_shards_score_few_pairs_and_none_twice(monkeypatch):
-    known, asked = numbered(name_like_vectors(1, 40_000, 5, 2000)), name_like_vectors(2, 100, 5, 2000)
-    whole = finder.nearest(asked, [finder.Finder(known, finder.Quota(3))])
-    first, second = (finder.Finder(part, finder.Quota(3)) for part in (known[:30_000], known[30_000:]))
-    scored, score = Counter(), second._score
-
-    def counting(matrix, query, row):
-        scored.update(zip(query.tolist(), row.tolist()))
-        return score(matrix, query, row)
-
-    monkeypatch.setattr(second, "_score", counting)
-    monkeypatch.setattr(second, "outlines", None)
-    assert finder.nearest(asked, [first, second]) == whole
-    assert max(scored.values()) == 1 and len(scored) < 0.01 * 100 * 10_000
-
-
-@pytest.mark.parametrize("broadcast_bytes", [search.MAX_BROADCAST_BYTES, 0])
-def test_no_oid_takes_more_than_its_share_of_a_list(spark, monkeypatch, tiny_pages, broadcast_bytes):
-    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("strategy", [BroadcastIndex, RoutedIndex, PostingsIndex])
+def test_no_oid_takes_more_than_its_share_of_a_list(spark, monkeypatch, tiny_pages, strategy):
+    choose(monkeypatch, strategy)
     known, asked = random_vectors(9, 3000), random_vectors(10, 100)
     training = frame(spark, known).selectExpr("row_id", "if(row_id > 1000, 0, oc_id) AS oid", "vector")
     index = search.exact_index(training, 4, search.Size.of(training), per_oid=2)
