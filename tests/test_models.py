@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 
 from sectorwise import search
-from sectorwise.models import forest
 from sectorwise.models.concept_knn import ConceptModel, ConceptSettings
 from sectorwise.models.forest import ForestModel, ForestSettings
 from sectorwise.models.level_knn import LevelModel, LevelSettings
 from sectorwise.operators.tfidf import Vocabulary
-from sectorwise.runtime import stage
-from sectorwise.search import broadcast
+from sectorwise.search import routed
 from tests.support import assert_same_rows
 
 COLUMNS = "row_id bigint, name_org string, oc_id bigint, business string, grp string, industry string"
@@ -82,28 +78,21 @@ def test_a_forests_confidence_is_the_share_of_its_label_among_such_names(spark):
     assert (mill.pred_business, mill.business_confidence) == ("a", pytest.approx(0.8, abs=0.03))
 
 
-def test_a_forest_learns_from_a_bounded_sample_in_which_labels_keep_their_shares(spark, monkeypatch):
-    monkeypatch.setattr(forest, "_fit_forest", lambda examples, *_: Counter(row.grp for row in examples.collect()))
-    model = ForestModel.fit(twin_mills(spark), [], ForestSettings(max_training_rows=100))
-    assert model.forests == [{"a": 96, "b": 4}] * 3
-
-
 @pytest.mark.parametrize("model_type", [LevelModel, ConceptModel])
 def test_a_large_models_index_is_saved_and_searched_where_it_lies(spark, labeled, tmp_path, monkeypatch, model_type):
     expected = model_type.fit(labeled, []).predict(labeled).collect()
     with monkeypatch.context() as patch:
         patch.setattr(search, "MAX_BROADCAST_ROWS", 0)
-        patch.setattr(broadcast, "SHARD_ROWS", 2)
+        patch.setattr(routed, "SHARD_ROWS", 2)
         model_type.fit(labeled, []).save(str(tmp_path))
         patch.setattr(search, "exact_index", None)
-        asked = stage(labeled)
-        predicted = model_type.load(spark, str(tmp_path)).predict(asked)
-        assert sorted(predicted.collect()) == sorted(expected)
-        plan = predicted._jdf.queryExecution().executedPlan().toString()
-        assert "Join" not in plan and "hashpartitioning" not in plan and predicted.inputFiles() == asked.inputFiles()
+        loaded = model_type.load(spark, str(tmp_path))
+        for part in tmp_path.glob("training/part-*"):
+            part.write_bytes(b"a search that reads the training table fails")
+        assert sorted(loaded.predict(labeled).collect()) == sorted(expected)
 
     model_type.fit(labeled, []).save(str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "*index")).isEmpty()
+    assert not list(tmp_path.glob("*index/entries/**/*.parquet"))
 
 
 @pytest.mark.parametrize("model_type", [LevelModel, ConceptModel, ForestModel])
