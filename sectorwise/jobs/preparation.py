@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwise.operators import register, scan
-from sectorwise.operators.repair import repair_records
+from sectorwise.operators.repair import repair_records, trace_lines
 from sectorwise.runtime import content_id, materialize, side_by_side
 from sectorwise.sources import files
-from sectorwise.sources.extracts import EXTRACTS, ORGANIZATIONS, Extract, read_delivery_folder
+from sectorwise.sources.extracts import EXTRACTS, NOT_DATA, ORGANIZATIONS, Extract, read_delivery_folder
 from sectorwise.sources.keyed_table import KeyedTable
 from sectorwise.sources.processed import write_processed_text
 from sectorwise.sources.tables import write_output
@@ -33,6 +35,11 @@ def clean_folder(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     return clean(read_delivery_folder(spark, delivery), output)
 
 
+def trace_folder(spark: SparkSession, delivery: str, ignore: Sequence[str] = NOT_DATA) -> DataFrame:
+    """Every physical line of a folder of raw text files with any mix of line ends, and the number of its record."""
+    return trace_lines(read_delivery_folder(spark, delivery, ignore, universal_newlines=True))
+
+
 def checked_records(lines: DataFrame) -> DataFrame:
     """Repaired records with their fields and, for unreadable ones, the reason."""
     return scan.check_records(repair_records(lines))
@@ -43,19 +50,19 @@ def quarantine(checked: DataFrame, output: str) -> DataFrame:
     return write_output(scan.rejected(checked), output, "quarantine")
 
 
-def _checked_once(lines: DataFrame) -> DataFrame:
+def checked_once(lines: DataFrame) -> DataFrame:
     """Checked records for several readers. Only rejected ones keep their text beside their fields."""
     return materialize(checked_records(lines).withColumn("record_text", F.expr("nvl2(reason, record_text, NULL)")))
 
 
-def _as_table(checked: DataFrame, extract: Extract) -> DataFrame:
+def as_table(checked: DataFrame, extract: Extract) -> DataFrame:
     return scan.accepted(checked, extract).withColumnRenamed("record_id", "row_id")
 
 
 def prepare(lines: DataFrame, output: str) -> DataFrame:
     """Build the table ``processed`` from the three extracts, with ``processed.tsv`` and ``quarantine`` beside it."""
-    checked = _checked_once(lines)
-    processed = register.processed_table(*[_as_table(checked, extract) for extract in EXTRACTS])
+    checked = checked_once(lines)
+    processed = register.processed_table(*[as_table(checked, extract) for extract in EXTRACTS])
     written, _, _ = side_by_side(
         lines.sparkSession,
         lambda: write_output(processed, output, "processed"),
@@ -95,9 +102,9 @@ def merge_delivery(lines: DataFrame, output: str) -> DataFrame:
     ``origin`` says whether an oid is known from the 'stored' table, was 'delivered', or 'both'.
     """
     table = register_table(lines.sparkSession, output)
-    checked = _checked_once(lines)
+    checked = checked_once(lines)
     changes = (
-        register.latest_per_oid(_as_table(checked, ORGANIZATIONS))
+        register.latest_per_oid(as_table(checked, ORGANIZATIONS))
         .join(table.read().select("oid", "origin"), "oid", "left")
         .withColumn("origin", F.expr("if(origin IN ('stored', 'both'), 'both', 'delivered')"))
     )

@@ -20,6 +20,8 @@ CHUNK = [*FILE, "chunk"]
 # A record is one value in one task. So much text without a record start can only be a file in another format.
 MAX_RECORD_BYTES = 256 * 2**20
 
+_TRACED_BYTES = 2**20
+
 
 def to_pieces(lines: DataFrame) -> DataFrame:
     """Decode raw lines into the ``piece`` of text that each adds to its record.
@@ -116,3 +118,24 @@ def repair_records(lines: DataFrame) -> DataFrame:
     """
     pieces = to_pieces(lines)
     return join_pieces(place_pieces(pieces, link_chunks(summarize_chunks(pieces))))
+
+
+def trace_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of a delivery folder, and tell each the ``record_no`` that :func:`repair_records` gives it.
+
+    Both numbers are running counts: by a window within each megabyte of a file, and by a scan of totals across them.
+    """
+    text = fields.decoded("line")
+    opens_record = ((F.col("offset") == 0) | fields.starts_record(text)).alias("opens_record")
+    chunk = F.expr(f"offset DIV {_TRACED_BYTES} AS chunk")
+    marked = lines.select(*FILE, chunk, "offset", text.alias("line_text"), "line_end", opens_record)
+    totals = stage(marked.groupBy(*CHUNK).agg(F.expr("count(*) AS lines"), F.expr("count_if(opens_record) AS records")))
+    earlier = with_earlier(totals, FILE, "chunk", lines_before=(F.sum, "lines"), records_before=(F.sum, "records"))
+    so_far = f"OVER (PARTITION BY {', '.join(CHUNK)} ORDER BY offset)"
+    return marked.join(earlier, CHUNK).selectExpr(
+        *FILE,
+        f"coalesce(lines_before, 0) + count(*) {so_far} AS line_no",
+        "line_text",
+        "line_end",
+        f"coalesce(records_before, 0) + count_if(opens_record) {so_far} AS record_no",
+    )

@@ -6,19 +6,19 @@ unique within its kind and ascends within its file.
 
 from __future__ import annotations
 
-import codecs
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwise.runtime import materialize
 from sectorwise.sources import files
 from sectorwise.sources.tables import read_table
+from sectorwise.sources.text_lines import read_lines
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,8 @@ EXTRACTS = (ORGANIZATIONS, CATEGORIES, CONCEPTS)
 
 # Names of files that come with a delivery without being part of it.
 NOT_DATA = ("README*", "readme*")
+# The id of a line in a delivered file is its byte offset, with the number of the file above these bits.
+OFFSET_BITS = 44
 
 
 def read_line_tables(spark: SparkSession, data_dir: str, *extracts: Extract) -> DataFrame:
@@ -75,56 +77,53 @@ def read_line_tables(spark: SparkSession, data_dir: str, *extracts: Extract) ->
 
 
 def _delivered_files(spark: SparkSession, folder: str, ignore: Sequence[str]) -> dict[str, str]:
-    """The kind of each extract in a folder, by its name. Whatever else might hold data stops the job."""
+    """The kind of each extract in a folder, by its path from there. Whatever else might hold data stops the job."""
+    listed = files.listing(spark, folder)
+    by_kind = [extract.kind for extract in EXTRACTS if (extract.kind, False) in listed]
+    found = [
+        (name, name, is_file, [extract.kind for extract in EXTRACTS if re.search(extract.file_pattern, name)])
+        for name, is_file in listed
+        if name not in by_kind
+    ]
+    for kind in by_kind:
+        inside = files.listing(spark, files.child(folder, kind))
+        found += [(f"{kind}/{name}", name, is_file, [kind]) for name, is_file in inside]
+
     kinds, strangers = {}, []
-    for name, is_file in files.listing(spark, folder):
-        fitting = [extract.kind for extract in EXTRACTS if re.search(extract.file_pattern, name)]
+    for path, name, is_file, fitting in sorted(found):
         is_hidden = name.startswith(("_", "."))
-        if any(fnmatchcase(name, pattern) for pattern in ignore) or is_hidden and not fitting:
+        is_marker = is_hidden and not any(re.search(extract.file_pattern, name) for extract in EXTRACTS)
+        if is_marker or any(fnmatchcase(part, pattern) for pattern in ignore for part in path.split("/")):
             continue
         if is_file and not is_hidden and len(fitting) == 1:
-            kinds[name] = fitting[0]
+            kinds[path] = fitting[0]
         else:
-            strangers.append(name)
-    if not kinds:
+            strangers.append(path)
+    if not kinds and not by_kind:
         raise FileNotFoundError(f"no organization, category or concept extract in {folder}")
     if strangers:
-        raise ValueError(f"cannot read {sorted(strangers)} in {folder} as extracts; rename or ignore them")
+        raise ValueError(f"cannot read {strangers} in {folder} as extracts; rename or ignore them")
     return kinds
 
 
-def read_delivery_folder(spark: SparkSession, folder: str, ignore: Sequence[str] = NOT_DATA) -> DataFrame:
-    """Read a folder of raw text files, such as ``Organizations.tsv``, ``orgs-2.tsv`` or ``2027-categories.tsv``.
+def read_delivery_folder(
+    spark: SparkSession, folder: str, ignore: Sequence[str] = NOT_DATA, universal_newlines: bool = False
+) -> DataFrame:
+    """Read a folder of raw text files, such as ``Organizations.tsv``, ``orgs-2.tsv.gz`` or ``categories/2027.txt``.
 
-    A file's name tells its kind. A subfolder, or a file of no clear kind, is an error unless its name matches one of
-    the patterns to ``ignore``. The lines of each kind are numbered from 1 through its files in name order. Large
-    files are read in parallel: a line's number is its position in its split plus the line counts of the splits
-    before it.
+    A file's name tells its kind, unless it lies in a subfolder named for one. Any other subfolder, or a file of no
+    clear kind, is an error unless its name matches one of the patterns to ``ignore``. Large files are read in
+    parallel, and line ids ascend through the files in name order. Each line also has its byte ``offset`` and its
+    ``line_end``. With ``universal_newlines``, a lone CR ends a line too.
     """
-    kinds, file_name = _delivered_files(spark, str(folder), ignore), F.col("file_name")
-    names_of = {kind: [name for name in kinds if kinds[name] == kind] for kind in set(kinds.values())}
-    lines = materialize(
-        spark.read.text(str(folder), lineSep="\n")
-        .select(
-            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").cast("binary").alias("line"),
-        )
-        .withColumn("kind", F.coalesce(*[F.when(file_name.isin(names), kind) for kind, names in names_of.items()]))
-        .where("kind IS NOT NULL")
-        .withColumn("position", F.monotonically_increasing_id())
+    kinds = _delivered_files(spark, str(folder), ignore)
+    if len(kinds) > 2 ** (63 - OFFSET_BITS):
+        raise ValueError(f"{folder} has too many files to number their lines; deliver it in parts")
+    paths = [files.child(folder, path) for path in kinds]
+    sized = [(files.qualified(spark, path), files.size(spark, path)) for path in paths]
+    described = json.dumps([{"name": path.rpartition("/")[2], "kind": kind} for path, kind in kinds.items()])
+    own = F.from_json(F.lit(described), "array<struct<name: string, kind: string>>")[F.col("file_no")]
+    line_id = F.expr(f"shiftleft(bigint(file_no), {OFFSET_BITS}) + offset AS line_id")
+    return read_lines(spark, sized, universal_newlines).select(
+        line_id, own["name"].alias("file_name"), "line", own["kind"].alias("kind"), "offset", "line_end"
     )
-    split = ["kind", "file_name", "split_start"]
-    through_split = F.sum("size").over(Window.partitionBy("kind").orderBy("file_name", "split_start"))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-        .withColumn("shift", through_split - F.col("last_position"))
-    )
-
-    # Spark drops a byte order mark. It is put back, so that a file gives the same lines as its landed table.
-    mark = codecs.BOM_UTF8
-    marked = [name for name in kinds if files.first_bytes(spark, files.child(folder, name), len(mark)) == mark]
-    lost_its_mark = file_name.isin(marked) & F.expr("split_start = 0 AND position = last_position - size + 1")
-    line = F.when(lost_its_mark, F.concat(F.lit(mark), "line")).otherwise(F.col("line")).alias("line")
-    return lines.join(shifts, split).select(F.expr("position + shift AS line_id"), "file_name", line, "kind")

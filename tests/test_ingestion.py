@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from sectorwise.functions.fields import WHITE_SPACE
 from sectorwise.jobs import preparation
 from sectorwise.operators import ordering, repair, scan
 from sectorwise.operators.repair import repair_records
-from sectorwise.sources.extracts import CATEGORIES, ORGANIZATIONS, read_delivery_folder, read_line_tables
+from sectorwise.sources.extracts import CATEGORIES, OFFSET_BITS, ORGANIZATIONS, read_delivery_folder, read_line_tables
 from sectorwise.sources.processed import read_processed, read_processed_text, write_processed_text
 from sectorwise.sources.tables import PROCESSED, read_output, read_table
 from tests.support import MANY_PARTITIONS, assert_same_rows, settings
@@ -39,6 +40,11 @@ def repaired_plainly(lines):
     return [" ".join(group) for group in groups]
 
 
+def with_ids(file_no, lines):
+    """The lines of a delivered file, each with its id."""
+    return list(zip(accumulate((len(line) + 1 for line in lines), initial=file_no << OFFSET_BITS), lines))
+
+
 def random_lines(rng, count):
     good = [text.encode() for text in ("12\t", "٣\t", "7", "a", "é", "商", "😀", " ", "\t", "\r", "\xa0", "\ufffd", "\0")]
     bad = [b"\xc3", b"\xa9", b"\xff", b"\xed\xa0\x80", b"\xef\xbf", b"\xf0\x9f", b"\xc0\xaf", b"\xf4\x90\x80\x80"]
@@ -117,7 +123,7 @@ def test_raw_files_are_cleaned_in_order_across_splits_and_a_rerun_replaces_them(
         numbered = [(row.line_id, row.line) for row in lines.orderBy("line_id").collect()]
         preparation.clean_folder(spark, str(tmp_path / "raw"), str(output))
 
-    assert numbered == list(enumerate(delivery["Organizations.tsv"] + delivery["organizations-2.tsv"], 1))
+    assert numbered == with_ids(1, delivery["Organizations.tsv"]) + with_ids(2, delivery["organizations-2.tsv"])
     written = {
         folder.name.removeprefix("file_name="): b"".join(map(Path.read_bytes, sorted(folder.glob("part-*")))).decode()
         for folder in output.glob("clean/kind=*/file_name=*")
@@ -150,7 +156,7 @@ def test_a_file_gives_the_same_lines_as_its_table_with_a_byte_order_mark_too(spa
     (tmp_path / "concepts.tsv.gz").write_bytes(gzip.compress(b"\n".join(lines)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = read_delivery_folder(spark, str(tmp_path))
-    assert_same_rows(read.select("line_id", "line"), list(enumerate(lines, 1)) * 2)
+    assert_same_rows(read.select("line_id", "line"), with_ids(0, lines) + with_ids(1, lines))
 
 
 def test_preparation_writes_both_formats_and_the_quarantine(spark, odd_dir, tmp_path):
