@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,16 +12,17 @@ from sectorwise import search
 from sectorwise.operators import ordering, repair
 from sectorwise.plans import evaluation_sql, ingestion_sql, predictions_sql, register_sql, vectors_sql
 from sectorwise.plans.fitting import saved_level_model
-from sectorwise.search import broadcast
+from sectorwise.search import routed
 from sectorwise.sources import keyed_table
-from sectorwise.sources.tables import read_stream
+from sectorwise.sources.tables import read_output, read_stream, read_table
 from sectorwise.streaming.codings import LabelStream
 from sectorwise.streaming.records import RecordStream
 from sectorwise.streaming.requests import AnswerStream, RequestMonitorStream
 from sectorwise.streaming.reviews import DailyAccuracyStream
+from sectorwise.streaming.source import DEAD_LETTERS, MESSAGE, StreamSource
 from sectorwise.streaming.vocabulary import VocabularyStream
 from tests.odd_tables import STOP_WORDS, as_arrow
-from tests.support import assert_matches_sql, assert_same_rows, database
+from tests.support import assert_matches_sql, assert_same_rows, database, settings
 
 
 def drain(stream, inbox, table, arrivals):
@@ -116,13 +119,13 @@ def test_answers(through_a_crash, odd_dir, odd_model):
     assert_matches_sql(stream.result().drop("model_used"), database(odd_dir), predictions_sql.SCORE_REQUESTS)
 
     invalid = f"SELECT request_id, status AS reason FROM ({predictions_sql.VALIDATE_REQUESTS}) WHERE status != 'ok'"
-    set_aside = stream.table("invalid_requests", "request_id").read().select("request_id", "reason")
+    set_aside = stream.appended("invalid_requests").read().select("request_id", "reason")
     assert_matches_sql(set_aside, database(odd_dir), invalid)
 
 
 def test_answers_from_a_model_too_large_to_broadcast(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(search, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(broadcast, "SHARD_ROWS", 50)
+    monkeypatch.setattr(routed, "SHARD_ROWS", 50)
     stream = AnswerStream(spark, str(tmp_path / "out"), saved_level_model(spark, odd_dir))
     requests = pq.read_table(f"{odd_dir}/name_requests.parquet")
     for arrivals in (requests[:60], requests[60:]):
@@ -137,3 +140,39 @@ def test_request_monitor(through_a_crash, odd_dir, odd_model):
                    FROM (SELECT DISTINCT * FROM name_requests) LEFT JOIN answers ON row_id = request_id GROUP BY ALL"""
     summary = through_a_crash("name_requests", RequestMonitorStream, odd_model).result()
     assert_matches_sql(summary, database(odd_dir), expected)
+
+
+def test_requests_from_a_message_queue_get_the_batch_answers_across_a_restart(spark, odd_dir, odd_model, tmp_path):
+    inbox, output = str(tmp_path / "in"), str(tmp_path / "out")
+    source = StreamSource("orc", {"path": inbox}, key="request_id", value="body", timestamp="sent_at")
+    messages = read_table(spark, odd_dir, "name_requests").selectExpr(
+        "binary(string(request_id)) AS key", "binary(body) AS value", "monotonically_increasing_id() AS offset"
+    )
+    unusable = spark.sql("VALUES (binary('seven'), binary('{}'), -1L), (NULL, binary('{}'), -2L), (X'31', X'FF', -3L)")
+    for half in (0, 1):
+        messages.union(unusable).where(f"pmod(offset, 2) = {half}").write.mode("append").orc(inbox)
+        stream = AnswerStream(spark, output, odd_model)
+        for query in source.feed(stream, "name_requests"):
+            query.awaitTermination()
+    assert_matches_sql(stream.result().drop("model_used"), database(odd_dir), predictions_sql.SCORE_REQUESTS)
+    set_aside = read_output(spark, output, DEAD_LETTERS).select("offset", "reason")
+    assert_same_rows(set_aside, [(-1, "bad_key"), (-2, "no_id"), (-3, "bad_value")])
+
+
+@pytest.mark.parametrize(
+    ("encoding", "options", "good", "bad"),
+    [
+        ("json", {}, b'{"row_id": 1, "oid": 2, "category_level": "Group", "other": 0}', b'{"row_id": 1, "oid": "x"}'),
+        ("csv", {"sep": "\t"}, b"1\t2\tGroup\t\t", b"1\tx\tGroup\t\t"),
+    ],
+)
+def test_a_messages_value_may_hold_the_columns(spark, encoding, options, good, bad):
+    sent = datetime(2027, 3, 14, 2, 30, tzinfo=timezone.utc)
+    messages = spark.createDataFrame([(None, value, "t", 0, 0, sent) for value in (good, bad, None)], MESSAGE)
+    source = StreamSource(value=encoding, value_options=options, timestamp="last_touched")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        decoded = source.decode(messages, "org_categories").collect()
+    assert [message.reason for message in decoded] == [None, "bad_value", "bad_value"]
+    assert decoded[0].row == (1, 2, "Group", None, None, sent.replace(tzinfo=None))
+    with pytest.raises(ValueError, match="no columns"):
+        StreamSource(value="nothing").decode(messages, "org_categories")
