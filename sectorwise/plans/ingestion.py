@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorwise.jobs import preparation
+from sectorwise.jobs.refresh import RegisterState
 from sectorwise.operators import scan
 from sectorwise.runtime import scratch_folder
 from sectorwise.sources.extracts import CATEGORIES, CONCEPTS, ORGANIZATIONS, Extract, read_line_tables
@@ -63,3 +64,11 @@ def upsert_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "register")
     preparation.start_register(read_table(spark, data_dir, "organizations"), output)
     return preparation.merge_delivery(read_line_tables(spark, data_dir, ORGANIZATIONS), output)
+
+
+def refresh_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table after the delivery has been applied to the stored register, and how each row has changed."""
+    state = RegisterState(spark, scratch_folder(spark, "state"))
+    state.start(*[read_table(spark, data_dir, name) for name in ("organizations", "org_categories", "org_concepts")])
+    state.apply(read_line_tables(spark, data_dir))
+    return state.report()

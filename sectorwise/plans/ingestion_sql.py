@@ -94,3 +94,31 @@ UPSERT_ORGANIZATIONS = f"""
     FROM (SELECT oid, name, oc_id, false AS is_new, row_id AS position FROM organizations
           UNION ALL SELECT oid, name, oc_id, true, record_id FROM {_accepted(ORGANIZATIONS)})
     GROUP BY oid"""
+
+
+def _state(table: str, extract: Extract, key: str, values: str, order: str, with_delivery: bool) -> str:
+    return f"""(
+        SELECT {key}, {values}, position AS row_id
+        FROM (SELECT {key}, {values}, false AS is_new, row_id AS position FROM {table}
+              UNION ALL SELECT {key}, {values}, true, record_id FROM {_accepted(extract)} WHERE {with_delivery})
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY is_new DESC, position {order}) = 1)"""
+
+
+def _processed(with_delivery: bool) -> str:
+    codings = _state("org_categories", CATEGORIES, "oid, category_level", "category", "ASC", with_delivery)
+    concepts = _state("org_concepts", CONCEPTS, "oc_id", "name, acronym, canon_oid", "ASC", with_delivery)
+    return f"""(
+        SELECT oid, struct_pack(name_org := o.name, o.oc_id, business, grp, industry,
+                                name_concept := c.name, acronym, canon_oid) AS shown
+        FROM {_state("organizations", ORGANIZATIONS, "oid", "name, oc_id", "DESC", with_delivery)} AS o
+        JOIN ({pivoted(codings)}) USING (oid) LEFT JOIN {concepts} AS c ON o.oc_id = c.oc_id)"""
+
+
+REFRESH_PROCESSED_TABLE = f"""
+    WITH {_RECORDS}, compared AS (
+        SELECT oid, coalesce(later.shown, earlier.shown) AS latest,
+               CASE WHEN earlier.oid IS NULL THEN 'added' WHEN later.oid IS NULL THEN 'removed'
+                    WHEN earlier.shown IS DISTINCT FROM later.shown THEN 'changed' ELSE 'unchanged' END AS change
+        FROM {_processed(False)} AS earlier FULL JOIN {_processed(True)} AS later USING (oid)
+    )
+    SELECT oid, change, latest.* FROM compared"""

@@ -2,6 +2,7 @@
 
 from sectorwise.plans.ingestion_sql import PREPARE_DATASET
 from sectorwise.plans.neighbours_sql import concept_neighbours, level_neighbours, open_vocabulary_neighbours
+from sectorwise.plans.predictions import SAMPLE_NAMES
 from sectorwise.plans.register_sql import PIVOT_CATEGORIES, RESOLVE_MERGED_CONCEPTS
 from sectorwise.plans.training_data_sql import LABEL, LEVEL, concept_usable
 from sectorwise.plans.vectors_sql import chars, words
@@ -100,14 +101,15 @@ _SIMILAR = ", ".join(
     f"max(train_name) FILTER (place = {n}) AS similar_{n}, max(similarity) FILTER (place = {n}) AS similarity_{n}"
     for n in (1, 2, 3)
 )
+_SHOWN = f"""(
+    SELECT row_id, model_used, {_SIMILAR}
+    FROM (SELECT *, 'word_ngram' AS model_used FROM by_words UNION ALL SELECT *, 'char_ngram' FROM by_chars)
+    GROUP BY row_id, model_used)"""
 
 SCORE_REQUESTS = f"""
     {cascade(VALID_REQUESTS)}
     SELECT {_REPLY}, shown.* EXCLUDE (row_id, model_used)
-    FROM answers
-    LEFT JOIN (SELECT row_id, model_used, {_SIMILAR}
-               FROM (SELECT *, 'word_ngram' AS model_used FROM by_words UNION ALL SELECT *, 'char_ngram' FROM by_chars)
-               GROUP BY row_id, model_used) AS shown USING (row_id, model_used)"""
+    FROM answers LEFT JOIN {_SHOWN} AS shown USING (row_id, model_used)"""
 
 EXPLAIN_ANSWERS = f"""
     {cascade(VALID_REQUESTS, k=9)}
@@ -157,3 +159,37 @@ SUGGEST_CONCEPT_LINKS = f"""
     SELECT row_id, oid, choice AS suggested_oc_id, coalesce(share, 0) AS confidence, train_row_id AS match_row_id,
            similarity
     FROM {_UNLINKED} LEFT JOIN winners USING (row_id)"""
+
+_WITH_ADDED_ROWS = """(
+    SELECT * REPLACE (row_number() OVER (ORDER BY is_added, row_id) AS row_id)
+    FROM (SELECT *, false AS is_added FROM labeled_orgs UNION ALL SELECT *, true FROM holdout_orgs))"""
+
+
+def _answers_as(prefix: str, labeled: str) -> str:
+    return f"""({cascade(VALID_REQUESTS, labeled)}
+        SELECT row_id AS request_id, pred_business AS {prefix}_business, pred_grp AS {prefix}_grp,
+               pred_industry AS {prefix}_industry, confidence AS {prefix}_confidence
+        FROM answers)"""
+
+
+UPDATE_LEVEL_MODEL = f"""
+    SELECT *, (old_business != new_business)::int + (old_grp != new_grp)::int + (old_industry != new_industry)::int
+                  AS changed_levels
+    FROM {_answers_as("old", "labeled_orgs")} JOIN {_answers_as("new", _WITH_ADDED_ROWS)} USING (request_id)
+    WHERE old_business IS NOT NULL"""
+
+_ANSWER = "name_org AS name, pred_business, pred_grp, pred_industry, confidence, similar_1, similar_2, similar_3"
+
+ANSWER_SINGLE_NAMES = f"""
+    WITH holdout_orgs AS (
+        SELECT unnest(range({len(SAMPLE_NAMES)})) AS row_id, unnest({list(SAMPLE_NAMES)}) AS name_org
+    ), by_concept AS (
+        SELECT 'concept_knn' AS model, {_ANSWER}
+        FROM ({CONCEPT_KNN_PREDICT}) JOIN holdout_orgs USING (row_id)
+        LEFT JOIN (SELECT row_id, {_SIMILAR} FROM {concept_neighbours(3, words())} GROUP BY row_id) USING (row_id)
+    ), by_level AS (
+        {cascade()}
+        SELECT 'level_knn' AS model, {_ANSWER}
+        FROM answers JOIN asked USING (row_id) JOIN {_SHOWN} USING (row_id, model_used)
+    )
+    SELECT * FROM (FROM by_concept UNION ALL FROM by_level) WHERE pred_business IS NOT NULL"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorwise.operators import graphs, profiles, register
-from sectorwise.sources.tables import read_stop_words, read_table
+from sectorwise.operators import graphs, profiles, register, wide_pivot
+from sectorwise.runtime import scratch_folder
+from sectorwise.sources.tables import read_output, read_stop_words, read_table, write_output
 
 
 def _tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -46,3 +47,10 @@ def approx_register_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct organizations, concepts, names and split groups, from one pass."""
     organizations = read_table(spark, data_dir, "organizations")
     return profiles.estimated_register_profile(organizations, read_stop_words(spark, data_dir))
+
+
+def pivot_found_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of a written table that has one row per oid and one column for every level found in the codings."""
+    output = scratch_folder(spark, "levels")
+    write_output(wide_pivot.pivot_levels(read_table(spark, data_dir, "org_categories")), output, "levels")
+    return wide_pivot.cells(read_output(spark, output, "levels"))

@@ -66,3 +66,15 @@ RESOLVE_MERGED_CONCEPTS = """
     SELECT origin AS oc_id, if(status = 'cycle', NULL, path[-1]) AS final_oc_id,
            if(status = 'cycle', NULL, len(path) - 1)::int AS hops, status
     FROM ends"""
+
+PIVOT_FOUND_LEVELS = """
+    WITH deciding AS (
+        SELECT oid, category_level, first(category ORDER BY row_id) AS decided
+        FROM org_categories WHERE oid IS NOT NULL AND category_level IS NOT NULL
+        GROUP BY oid, category_level HAVING decided IS NOT NULL
+    ), levels AS (
+        SELECT category_level, (row_number() OVER (ORDER BY category_level))::int AS column_no
+        FROM deciding GROUP BY category_level
+    )
+    SELECT oid, category_level, column_no, decided AS category
+    FROM (SELECT DISTINCT oid FROM deciding) CROSS JOIN levels LEFT JOIN deciding USING (oid, category_level)"""
