@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorwise.functions.lexicon import ENGLISH_STOP_WORDS, TELLING_WORDS
-from sectorwise.jobs import end_to_end, evaluation, linking, preparation, scoring, splitting, training
+from sectorwise.jobs import end_to_end, evaluation, linking, preparation, scoring, splitting, training, updating
+from sectorwise.jobs.refresh import RegisterState
 from sectorwise.models.concept_knn import ConceptSettings
-from sectorwise.models.forest import ForestSettings
+from sectorwise.models.forest import ForestModel, ForestSettings
 from sectorwise.models.level_knn import LevelSettings
 from sectorwise.models.saved import load_model
 from sectorwise.models.sweep import Grid
-from sectorwise.operators import leakage, splits
+from sectorwise.operators import leakage, splits, wide_pivot
 from sectorwise.operators.tfidf import TermRule
 from sectorwise.runtime import build_session
+from sectorwise.sources import files
 from sectorwise.sources.extracts import NOT_DATA, read_delivery_folder
 from sectorwise.sources.processed import read_processed
-from sectorwise.sources.tables import read_parquet, read_stream, stop_word_list
+from sectorwise.sources.tables import read_parquet, stop_word_list, write_output
 from sectorwise.streaming.codings import LabelStream
 from sectorwise.streaming.records import RecordStream
 from sectorwise.streaming.requests import AnswerStream, RequestMonitorStream
 from sectorwise.streaming.reviews import DailyAccuracyStream
+from sectorwise.streaming.source import StreamSource
 from sectorwise.streaming.vocabulary import VocabularyStream
 
 Args = argparse.Namespace
@@ -38,7 +42,7 @@ _PATHS = {
     "codings": "Parquet table of stored codings",
     "requests": "Parquet table of prediction requests",
     "model": "folder of a saved model",
-    "inbox": "folder into which Parquet files are dropped",
+    "inbox": "folder into which Parquet files are dropped, or a .json file that describes any other source",
     "output": "folder for the job's tables",
 }
 
@@ -61,7 +65,7 @@ def _stop_words(spark: SparkSession, args: Args) -> tuple[str, ...]:
 
 
 def _delivery(spark: SparkSession, args: Args) -> DataFrame:
-    return read_delivery_folder(spark, args.delivery, [*NOT_DATA, *args.ignore])
+    return read_delivery_folder(spark, args.delivery, [*NOT_DATA, *args.ignore], args.universal_newlines)
 
 
 def _term_rule(args: Args) -> TermRule:
@@ -102,6 +106,28 @@ def merge(spark: SparkSession, args: Args) -> None:
     preparation.merge_delivery(_delivery(spark, args), args.output)
 
 
+def refresh(spark: SparkSession, args: Args) -> None:
+    """Apply a delivery to the register, which starts from the stored tables, and update the processed table."""
+    state = RegisterState(spark, args.output)
+    if args.start_from:
+        names = ("organizations", "org_categories", "org_concepts")
+        state.start(*[read_parquet(spark, path, name) for path, name in zip(args.start_from, names)])
+    _show(state.apply(_delivery(spark, args)).groupBy("change").count())
+    if args.export:
+        write_output(state.training_rows(), args.output, "training_rows")
+
+
+def trace(spark: SparkSession, args: Args) -> None:
+    """List every physical line of a delivery with its line end and the number of its record."""
+    write_output(preparation.trace_folder(spark, args.delivery, [*NOT_DATA, *args.ignore]), args.output, "lines")
+
+
+def pivot(spark: SparkSession, args: Args) -> None:
+    """Write the codings as a wide table, with one column for every level that occurs."""
+    codings = read_parquet(spark, args.codings, "org_categories")
+    write_output(wide_pivot.pivot_levels(codings, args.max_levels), args.output, "levels")
+
+
 def split(spark: SparkSession, args: Args) -> None:
     """Split the processed table into a train and a test side, and report what is left out."""
     splitting.write_split(_split(spark, args, args.by), args.output)
@@ -150,6 +176,27 @@ def evaluate(spark: SparkSession, args: Args) -> None:
     _show(evaluation.evaluate_saved_model(args.model, read_processed(spark, args.holdout), args.output))
 
 
+def check_forest(spark: SparkSession, args: Args) -> None:
+    """Compare saved forests' accuracy on the table that they were fitted on and on a test table."""
+    train, test = read_processed(spark, args.processed), read_processed(spark, args.holdout)
+    _show(evaluation.report_forest_fit(args.model, train, test, args.output))
+
+
+def update(spark: SparkSession, args: Args) -> None:
+    """Add newly coded rows to a saved level model, and list the answers to past requests that change."""
+    added, requests = read_processed(spark, args.processed), read_parquet(spark, args.requests, "name_requests")
+    answers = updating.update_level_model(args.model, added, requests, args.output)
+    _show(answers.groupBy("changed_levels").count().orderBy("changed_levels"))
+
+
+def index(spark: SparkSession, args: Args) -> None:
+    """Copy a saved neighbour model, adding the postings from which 'predict' answers single names."""
+    model = load_model(spark, args.model)
+    if isinstance(model, ForestModel) or files.qualified(spark, args.model) == files.qualified(spark, args.output):
+        raise SystemExit("give a neighbour model, and another folder for its copy")
+    model.save(args.output, for_lookups=True)
+
+
 def audit(spark: SparkSession, args: Args) -> None:
     """List the hand-coded rows whose labels the other organizations contradict."""
     evaluation.audit_labels(read_processed(spark, args.processed), _stop_words(spark, args), args.output)
@@ -165,10 +212,8 @@ def compare_preparations(spark: SparkSession, args: Args) -> None:
 def predict(spark: SparkSession, args: Args) -> None:
     """Print any saved model's answers for the given names, as one line of JSON each."""
     model = load_model(spark, args.model)
-    names = spark.createDataFrame(list(enumerate(args.names)), "position int, name_org string")
-    answers = model.predict(names).orderBy("position").drop("position", "word_vote")
-    for (answer,) in answers.selectExpr("to_json(struct(*))").collect():
-        print(answer)
+    for name in args.names:
+        print(json.dumps({"name_org": name, **model.answer(name)}, ensure_ascii=False))
 
 
 def score(spark: SparkSession, args: Args) -> None:
@@ -209,10 +254,20 @@ def run_all(spark: SparkSession, args: Args) -> None:
 
 
 def stream(spark: SparkSession, args: Args) -> None:
-    """Keep a table up to date from files that arrive in a folder."""
+    """Keep a table up to date from files that arrive in a folder, or from any other streaming source."""
     table, build = _STREAMS[args.table]
-    source = read_stream(spark, args.inbox, table, args.files_per_batch)
-    build(spark, args).start(source, args.interval).awaitTermination()
+    if args.inbox.endswith(".json"):
+        source = StreamSource.from_file(spark, args.inbox)
+    else:
+        limit = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+        source = StreamSource("parquet", {"path": args.inbox, **limit})
+    queries = source.feed(build(spark, args), table, args.interval)
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _frequency_bound(text: str) -> int | float:
@@ -270,11 +325,18 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(path, help=_PATHS[path])
         if "delivery" in paths:
             added.add_argument("--ignore", nargs="+", default=(), metavar="PATTERN", help="files that are no extracts")
+        if "delivery" in paths and run is not trace:
+            added.add_argument("--universal-newlines", action="store_true", help="let a lone CR end a line too")
         return added
 
     command(clean, "delivery", "output")
     command(prepare, "delivery", "output")
     command(merge, "organizations", "delivery", "output")
+    command(trace, "delivery", "output")
+    command(pivot, "codings", "output").add_argument("--max-levels", type=int, default=wide_pivot.MAX_LEVELS)
+    refreshing, stored = command(refresh, "delivery", "output"), ("ORGANIZATIONS", "CODINGS", "CONCEPTS")
+    refreshing.add_argument("--start-from", nargs=3, metavar=stored, help="the Parquet tables of the first state")
+    refreshing.add_argument("--export", action="store_true", help="also write the whole table for the training jobs")
 
     sides = command(split, "processed", "output")
     _add_stop_words(sides)
@@ -304,6 +366,9 @@ def build_parser() -> argparse.ArgumentParser:
         _add_split_options(splitting_job)
 
     command(evaluate, "model", "holdout", "output")
+    command(check_forest, "model", "processed", "holdout", "output")
+    command(update, "model", "processed", "requests", "output")
+    command(index, "model", "output")
     _add_stop_words(command(audit, "processed", "output"))
     _add_stop_words(command(compare_preparations, "processed", "holdout", "output"))
 

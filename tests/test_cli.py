@@ -7,6 +7,7 @@ import json
 import pytest
 
 from sectorwise import cli
+from sectorwise.sources.append_table import AppendTable
 from sectorwise.sources.tables import read_output
 from tests.odd_tables import PLACES, TRADES
 
@@ -72,4 +73,21 @@ def test_run_all_then_stream_gives_the_same_answers(spark, workdir):
 
     [answer] = read_output(spark, batch, "answers").collect()
     assert answer.business == "Dairy firms"
-    assert read_output(spark, stream, "answers").drop("version").collect() == [answer]
+    assert AppendTable(spark, f"{stream}/answers").read().collect() == [answer]
+
+    (workdir / "source.json").write_text(json.dumps({"format": "parquet", "options": {"path": inbox}}))
+    requests.selectExpr("2L AS request_id", "body").write.mode("append").parquet(inbox)
+    cli.main(["index", f"{batch}/model", str(workdir / "indexed")])
+    cli.main(["stream", "answers", str(workdir / "indexed"), str(workdir / "source.json"), stream])
+    assert sorted(AppendTable(spark, f"{stream}/answers").read().collect()) == [answer, (2, *answer[1:])]
+
+
+def test_a_delivery_is_traced_and_applied_and_the_codings_are_pivoted(spark, workdir, odd_dir):
+    output, raw = str(workdir / "register"), str(workdir / "raw")
+    stored = [f"{odd_dir}/{table}.parquet" for table in ("organizations", "org_categories", "org_concepts")]
+    cli.main(["trace", raw, output])
+    cli.main(["pivot", stored[1], output])
+    cli.main(["refresh", raw, output, "--start-from", *stored, "--export", "--universal-newlines"])
+    assert read_output(spark, output, "lines").count() == 6 * len(PLACES) * len(TRADES)
+    assert "Industry" in read_output(spark, output, "levels").columns
+    assert read_output(spark, output, "training_rows").count() >= len(PLACES) * len(TRADES)
