@@ -16,6 +16,12 @@ CHUNK_BYTES = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Pairs of code points around Thai and Lao, Myanmar, Khmer, and the ideographs and kana of Chinese and Japanese.
+_UNSPACED = (
+    0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000,
+)
+_UNSPACED_LEADS = np.array([int.from_bytes(chr(point).encode()[:3], "big") for point in _UNSPACED], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finalizer of SplitMix64."""
@@ -117,6 +123,13 @@ class Chunk:
         marks[ranges(starts[chosen], sizes[chosen])] = True
         return marks[: len(self.data)]
 
+    def unspaced_edges(self) -> np.ndarray:
+        """Where each character starts and stops that belongs to a script without spaces between its words."""
+        starts = np.flatnonzero(self.data >= 0xE0)
+        leads = _eight_bytes(self.data)[starts].byteswap() >> 40
+        starts = starts[_UNSPACED_LEADS.searchsorted(leads, "right") % 2 == 1]
+        return np.stack([starts, np.minimum(starts + 3 + (self.data[starts] >= 0xF0), len(self.data))])
+
     def is_alphanumeric(self) -> np.ndarray:
         in_ascii = self.is_between("a", "z") | self.is_between("A", "Z") | self.is_between("0", "9")
         return in_ascii | self.is_non_ascii("L", "M", "N")
@@ -155,11 +168,11 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, chunk: Chunk, in_word: np.ndarray) -> Words:
-        """Take each run of marked bytes within a text as a word."""
+    def of(cls, chunk: Chunk, in_word: np.ndarray, cuts: np.ndarray | int = 0) -> Words:
+        """Take each run of marked bytes within a text as a word. No word runs across one of the ``cuts``."""
         joined = np.zeros(len(in_word) + 1, bool)
         joined[1:-1] = in_word[1:] & in_word[:-1]
-        joined[chunk.offsets] = False
+        joined[chunk.offsets] = joined[cuts] = False
         starts, stops = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
         return cls(hash_spans(chunk.data, starts, stops - starts), starts, stops, starts.searchsorted(chunk.offsets))
 

@@ -1,18 +1,22 @@
 """Benchmark items that have leaked into training documents, found by seeding and local alignment.
 
-Words are runs of letters and digits in lower case, so spacing and punctuation make no difference. The benchmark is
-a query set that meets all documents in blocks of a bounded size. A block takes two passes, and no text is shuffled:
+Words are runs of letters and digits in lower case, so spacing and punctuation make no difference. In scripts that are
+written without spaces, each character is a word. The benchmark is a query set that meets all documents in blocks of a
+bounded size, one block after the other. A block takes two passes, and no text is shuffled:
 
-1. The block's words and trigrams are counted in the corpus, to choose the rare trigrams as seeds.
+1. The block's words and trigrams are counted in the corpus, to choose the rare trigrams as seeds. A trigram may skip
+   words, so a copy has seeds even if every second or third word has been changed.
 2. Each occurrence of a seed joins the passage around it to the seed's item. Smith-Waterman alignment of their words
    then scores the copy, through substituted, inserted and deleted words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,27 +25,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwise.llm.chunks import Chunk, Words, chunks, equal_runs, offsets_of, owners, portions, ranges, run_sums
-from sectorwise.llm.corpus import join_documents, text_hash, texts
+from sectorwise.llm.corpus import doc_key, join_documents, texts
 from sectorwise.llm.tasks import Batches, Columns, map_batches, text_chunks
 from sectorwise.runtime import spread, stage
 
+log = logging.getLogger(__name__)
+
 # The benchmark text that is broadcast at once.
 BLOCK_BYTES = 1 << 23
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 SEED_WORDS = 3
+# Where a trigram's words stand. The same three words match in any two of these shapes.
+SEED_SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
 # A trigram is rare if it stands at no more than one in 2**RARE_BITS places of the corpus.
 RARE_BITS = 24
 # Among every so many consecutive trigrams of an item, the rarest is a seed even if it isn't rare.
 SEED_SPACING = 6
-# An item says nothing about leaks if chance alone would put it at more than one in 2**TELLING_BITS places.
+# A short item that chance alone would put at more than one in 2**TELLING_BITS places says nothing about a long text.
 TELLING_BITS = 44
+# So many characters of a script without spaces count as one word towards the thresholds.
+CHARACTERS_PER_WORD = 3
 
 LEAK = "item_id: bigint, score: bigint, similarity: double, start: bigint, stop: bigint"
 
 # Word counts are smoothed as if so many words had each been seen once more, so in a tiny corpus every word is rare.
 _ASSUMED_WORDS = 50_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _CELLS_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 20
 
@@ -58,13 +69,24 @@ class Thresholds:
     enough_words: int = 13
     least_words: int = 8
 
-    def needed(self, sizes: np.ndarray) -> np.ndarray:
-        return MATCH * np.minimum(np.clip(self.similarity * sizes, self.least_words, self.enough_words), sizes)
+    def needed(self, sizes: np.ndarray, worth: np.ndarray) -> np.ndarray:
+        """The scores for items of some ``sizes``, which are ``worth`` so many words of a script with spaces."""
+        bounds = np.multiply.outer([self.least_words, self.enough_words], sizes) / np.maximum(worth, 1e-9)
+        return MATCH * np.minimum(np.clip(self.similarity * sizes, *bounds.round(6)), sizes)
 
 
 def _words(chunk: Chunk) -> tuple[Chunk, Words]:
     lowered = chunk.lower()
-    return lowered, Words.of(lowered, lowered.is_alphanumeric())
+    return lowered, Words.of(lowered, lowered.is_alphanumeric(), lowered.unspaced_edges())
+
+
+def _grams(words: Words, shapes: Sequence[tuple[int, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each shape, the hashes of all its n-grams within a text, and the number of each one's first word."""
+    for shape in shapes:
+        places = max(len(words.hashes) - shape[-1], 0)
+        rolled = reduce(lambda total, shift: total * _ODD + words.hashes[shift : shift + places], shape, np.uint64(0))
+        first_words = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - shape[-1], 0))
+        yield rolled[first_words], first_words
 
 
 def smith_waterman(
@@ -93,12 +115,17 @@ def smith_waterman(
 
 @dataclass(frozen=True)
 class _Block:
-    """Some benchmark items: their words, the score that each needs, and where in them each seed stands."""
+    """Some benchmark items: their words, the score that each needs, and where in them each seed stands.
+
+    An item is looked for in the texts of up to its ``widest`` number of words.
+    """
 
     item_ids: pa.Array
     words: np.ndarray
     offsets: np.ndarray
     needed: np.ndarray
+    widest: np.ndarray
+    shapes: tuple[tuple[int, ...], ...]
     seeds: pd.Index
     seed_offsets: np.ndarray
     seed_places: np.ndarray
@@ -130,7 +157,7 @@ class _Block:
 
         A passage reaches half an item beyond a verbatim copy on either side. Overlapping ones are merged.
         """
-        grams, first_words, _ = words.grams(SEED_WORDS)
+        grams, first_words = map(np.concatenate, zip(*_grams(words, self.shapes)))
         seed = self.seeds.get_indexer(grams)
         first_words, seed = first_words[seed >= 0], seed[seed >= 0]
         uses = self.seed_offsets[seed + 1] - self.seed_offsets[seed]
@@ -139,6 +166,10 @@ class _Block:
             in_items = self.seed_places[ranges(self.seed_offsets[seed[hits]], uses[hits])]
             doc = words.offsets.searchsorted(in_text, "right") - 1
             item = self.offsets.searchsorted(in_items, "right") - 1
+            counts = np.diff(words.offsets)[doc] <= self.widest[item]
+            if not counts.any():
+                continue
+            in_text, in_items, doc, item = in_text[counts], in_items[counts], doc[counts], item[counts]
             copy, size = in_text - (in_items - self.offsets[item]), self._sizes(item)
 
             # Each item has a stretch of the number line to itself, so that one sort merges the passages of all.
@@ -156,8 +187,8 @@ class _Block:
         return np.stack([item, score, begins + first, begins + last])
 
 
-def _corpus_counts(corpus: DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, int]:
-    """How often each of some words and trigrams occurs in the corpus, and how many words the corpus has."""
+def _corpus_counts(corpus: DataFrame, hashes: np.ndarray, shapes: set[tuple[int, ...]]) -> tuple[np.ndarray, int]:
+    """How often each of some n-grams occurs in the corpus, and how many words the corpus has."""
     distinct, numbers = np.unique(hashes, return_inverse=True)
     wanted, all_words = corpus.sparkSession.sparkContext.broadcast(pd.Index(distinct)), len(distinct)
 
@@ -165,12 +196,13 @@ def _corpus_counts(corpus: DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, i
         counts = np.zeros(all_words + 1, np.int64)
         for _, chunk in text_chunks(batches):
             _, words = _words(chunk)
-            found = wanted.value.get_indexer(np.append(words.hashes, words.grams(SEED_WORDS)[0]))
+            found = wanted.value.get_indexer(np.concatenate([grams for grams, _ in _grams(words, shapes)]))
             np.add.at(counts, found[found >= 0], 1)
             counts[all_words] += len(words.hashes)
         yield {"number": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     totals = map_batches(corpus, count, "number bigint, count bigint").groupBy("number").sum("count").toArrow()
+    wanted.destroy()
     counts = np.zeros(all_words + 1, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts[numbers], int(counts[all_words])
@@ -193,28 +225,49 @@ def _index_block(corpus: DataFrame, items: list[tuple[int | None, str]], thresho
     A trigram is as rare as the lesser of its frequency and the frequency that its words would give it by chance.
     Going by the first alone, an item would hide itself by being copied often.
     """
-    _, words = _words(Chunk.of(pa.array([text for _, text in items], pa.large_string())))
-    grams, first_words, gram_offsets = words.grams(SEED_WORDS)
-    counts, total = _corpus_counts(corpus, np.append(words.hashes, grams))
+    lowered, words = _words(Chunk.of(pa.array([text for _, text in items], pa.large_string())))
+    sizes, item_of = np.diff(words.offsets), owners(words.offsets)
+    if wordless := [item_id for (item_id, _), size in zip(items, sizes) if not size]:
+        log.warning("these benchmark items have no words and cannot be searched: %s", wordless)
+
+    # An item too short for a trigram is a seed as a whole.
+    shapes, parts = (*SEED_SHAPES, *(tuple(range(size)) for size in range(1, SEED_WORDS) if size in sizes)), []
+    for shape, (grams, first_words) in zip(shapes, _grams(words, shapes)):
+        fits = np.minimum(sizes[item_of[first_words]], SEED_WORDS) == len(shape)
+        parts.append((grams[fits], first_words[fits]))
+    grams, first_words = map(np.concatenate, zip(*parts))
+    counts, total = _corpus_counts(corpus, np.append(words.hashes, grams), {(0,), *shapes})
     word_bits, gram_bits = np.split(np.log2((total + _ASSUMED_WORDS) / (counts + 1)), [len(words.hashes)])
-    padded = np.pad(word_bits, (0, SEED_WORDS))
-    bits = np.maximum(gram_bits, sum(padded[first_words + step] for step in range(SEED_WORDS)))
+    by_chance = [word_bits[firsts[:, None] + shape].sum(axis=1) for shape, (_, firsts) in zip(shapes, parts)]
+    bits = np.maximum(gram_bits, np.concatenate(by_chance))
 
-    sizes, is_seed = np.diff(words.offsets), bits >= RARE_BITS
-    is_seed[_rarest_nearby(bits, gram_offsets)] = True
-    is_telling = (sizes >= SEED_WORDS) & (run_sums(word_bits, words.offsets, float) >= TELLING_BITS)
-    is_seed &= (is_telling | (sizes >= thresholds.least_words))[owners(gram_offsets)]
+    is_seed, shape_starts = bits >= RARE_BITS, offsets_of(list(map(len, by_chance)))
+    is_seed[_rarest_nearby(bits, np.union1d(equal_runs(item_of[first_words]), shape_starts))] = True
+    characters = run_sums(np.isin(words.starts, lowered.unspaced_edges()[0]), words.offsets)
+    worth = sizes - characters + characters / CHARACTERS_PER_WORD
+    # The characters of a word go together far more often than chance would have it, so their bits count less too.
+    item_bits = run_sums(word_bits, words.offsets, float) * worth / np.maximum(sizes, 1)
+    is_telling = (worth >= thresholds.least_words) | (worth >= SEED_WORDS) & (item_bits >= TELLING_BITS)
 
     by_seed = np.flatnonzero(is_seed)[np.argsort(grams[is_seed])]
-    runs, item_ids = equal_runs(grams[by_seed]), pa.array([item_id for item_id, _ in items], pa.int64())
-    seeds = pd.Index(grams[by_seed][runs[:-1]])
-    return _Block(item_ids, words.hashes, words.offsets, thresholds.needed(sizes), seeds, runs, first_words[by_seed])
+    runs = equal_runs(grams[by_seed])
+    return _Block(
+        item_ids=pa.array([item_id for item_id, _ in items], pa.int64()),
+        words=words.hashes,
+        offsets=words.offsets,
+        needed=thresholds.needed(sizes, worth),
+        widest=np.where(is_telling, np.inf, 2 * sizes),
+        shapes=shapes,
+        seeds=pd.Index(grams[by_seed][runs[:-1]]),
+        seed_offsets=runs,
+        seed_places=first_words[by_seed],
+    )
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The distinct items, in at least one block. None has more than ``BLOCK_BYTES``, unless it is a single item."""
     block, size = [], 0
-    items = benchmark.selectExpr("bigint(item_id)", "string(text) AS text").where("text IS NOT NULL").distinct()
+    items = benchmark.selectExpr("bigint(item_id)", "ifnull(string(text), '')").distinct()
     for item_id, text in items.toLocalIterator():
         if block and size + len(text.encode()) > BLOCK_BYTES:
             yield block
@@ -224,20 +277,25 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]
     yield block
 
 
-def _leaks_by_block(docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds) -> list[Column]:
-    """For each block of the benchmark, an expression for the list of its leaks in column ``text``."""
+def _search_blocks(
+    docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds, found: Callable[[Column], DataFrame]
+) -> tuple[list[DataFrame], Column]:
+    """Store what is ``found`` with each block's expression for the leaks in ``text``, and free the block.
 
-    def expression(block: _Block) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(vars(block))
+    The last block, which mostly is the only one, isn't searched yet. Its expression is returned instead.
+    """
+    corpus, stored = spread(docs.select("text")), []
+    for items, more_items in pairwise(chain(_item_blocks(benchmark), [None])):
+        shared = docs.sparkSession.sparkContext.broadcast(vars(_index_block(corpus, items, thresholds)))
 
         @F.arrow_udf(f"array<struct<{LEAK}>>")
         def benchmark_leaks(text: pa.Array) -> pa.Array:
             return pa.concat_arrays([_Block(**shared.value).leaks(chunk) for _, chunk in chunks(text)])
 
-        return benchmark_leaks(F.col("text"))
-
-    corpus = spread(docs.select("text"))
-    return [expression(_index_block(corpus, items, thresholds)) for items in _item_blocks(benchmark)]
+        if more_items:
+            stored.append(stage(found(benchmark_leaks("text"))))
+            shared.destroy()
+    return stored, benchmark_leaks("text")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -246,23 +304,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = T
     The columns are ``doc_id, item_id``, the alignment's ``score``, its ``similarity`` from 0 to 1 for a verbatim
     copy of the whole item, and the code points of the document from ``start`` up to ``stop`` that it covers.
 
-    Null and empty texts match nothing, and nor do items so short and common that chance would produce them. Null
-    ids are carried along. A repeated item counts once, and a repeated document is reported each time. Of equally
-    good alignments the earliest is given. If either table is empty, so is the result.
+    Every item with a word is searched; the others, null and empty ones too, are named in a warning. An item so short
+    and common that chance would produce it is a leak only where it makes up half of a document or more. Null ids are
+    carried along. A repeated item counts once, and a repeated document is reported each time. Of equally good
+    alignments the earliest is given. A text of any length is searched whole, and must fit into a task. If either table
+    is empty, so is the result.
     """
-    corpus = spread(texts(docs))
-    found = (corpus.select("doc_id", F.inline(leaks)) for leaks in _leaks_by_block(docs, benchmark, thresholds))
-    return reduce(DataFrame.union, found)
+
+    def listed(leaks: Column) -> DataFrame:
+        return spread(texts(docs)).select("doc_id", F.inline(leaks))
+
+    stored, leaks = _search_blocks(docs, benchmark, thresholds, listed)
+    return reduce(DataFrame.union, stored, listed(leaks))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds nothing, with all their columns.
 
-    The first block of the benchmark is a plain filter. Any others are searched one by one, and then anti-joined.
+    The last block of the benchmark is a plain filter. Any others are searched one by one, and then anti-joined.
     """
-    first, *others = _leaks_by_block(docs, benchmark, thresholds)
-    kept = spread(docs).where(F.size(first) == 0)
-    if not others:
-        return kept
-    found = reduce(DataFrame.union, (spread(texts(docs)).where(F.size(leaks) > 0) for leaks in others))
-    return join_documents(kept, stage(found.select(F.struct("doc_id", text_hash()).alias("doc"))), "left_anti")
+
+    def leaking(leaks: Column) -> DataFrame:
+        return spread(texts(docs)).where(F.size(leaks) > 0).select(doc_key())
+
+    stored, leaks = _search_blocks(docs, benchmark, thresholds, leaking)
+    kept = spread(docs).where(F.size(leaks) == 0)
+    return join_documents(kept, reduce(DataFrame.union, stored), "left_anti") if stored else kept

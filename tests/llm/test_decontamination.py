@@ -118,3 +118,32 @@ def test_the_query_finds_the_copies_in_the_sample_and_nothing_else(spark, sample
     expected = [(doc_id, item_id) for doc_id, held in phrases("documents") for item_id, item in items if held & item]
     assert len(expected) > 10 and physical_plan(leaks).count("ArrowEvalPython") == 1
     assert_same_rows(leaks.select("doc_id", "item_id"), expected)
+
+
+def test_scripts_without_spaces_and_short_items_are_searched_too(spark, caplog):
+    rng = random.Random(7)
+    question, before, after = ("".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(36)) for _ in range(3))
+    items = [(1, question), (2, "Vorelwick"), (3, "the of"), (4, "?!"), (5, None), (6, before[:4])]
+    docs = [question, before + question + after, f"{before}{question[:15]}改，{question[17:]}", before + question[:12]]
+    docs += ["VORELWICK!", "so, the of it", f"{prose(rng, 30)} the of Vorelwick", "?!", before[:4]]
+    leaks = find_leaks(frame(spark, enumerate(docs)), frame(spark, items, ITEMS))
+    expected = [(0, 1, 0, 36), (1, 1, 36, 72), (2, 1, 36, 72), (4, 2, 0, 9), (5, 3, 4, 10), (8, 6, 0, 4)]
+    assert_same_rows(leaks.select("doc_id", "item_id", "start", "stop"), expected)
+    assert re.search(r"cannot be searched: \[(4, 5|5, 4)]", caplog.text)
+
+
+def test_copies_without_an_intact_trigram_are_found(spark):
+    rng = random.Random(8)
+    items = [words(prose(rng, rng.randint(30, 70))) for _ in range(40)]
+    edits = [(3, "other"), (3, ""), (2, "{} other"), (2, "other")]
+    copies = [
+        (number, " ".join(change.format(word) if at % period == period - 1 else word for at, word in enumerate(item)))
+        for number, item in enumerate(items)
+        for period, change in edits
+    ]
+    copies += [(n, " ".join(rng.choice([word, word, "other"]) for word in item)) for n, item in enumerate(items)]
+    docs = [f"{prose(rng, 20)} {copy} {prose(rng, 20)}" for _, copy in copies]
+    expected = [(at, item) for at, (item, _) in enumerate(copies) if best_score(words(docs[at]), items[item]) >= 26]
+    leaks = find_leaks(frame(spark, enumerate(docs)), frame(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert len(expected) > 160
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
