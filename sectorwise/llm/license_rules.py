@@ -10,7 +10,7 @@ KEYWORDS = (
 # Without one of those, it gets an identifier only if it has one of these and is a known sentence.
 WEAK_KEYWORDS = (
     "under", "covered", "governed", "subject", "provided", "distribut", "software", "misrepresent", "reproduc",
-    "confiden",
+    "confiden", "commercial", "acknowledg", "terms", "cc by", "cc-by", "cc0",
 )
 
 # Rewrites that bring a lower-case sentence to plain words and version numbers, in this order.
@@ -24,7 +24,10 @@ NORMAL_FORMS = (
 )
 
 # From the most restrictive to the least.
-KINDS = ("reserved", "non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public_domain")
+KINDS = (
+    "reserved", "non_commercial", "restricted", "no_derivatives", "copyleft", "weak_copyleft", "permissive",
+    "public_domain",
+)
 
 # The words that grant a license which is then named, alone or as the second of two.
 _GRANT = (
@@ -34,6 +37,11 @@ _GRANT = (
     r"(?:the terms (?:and conditions )?of )?(?:(?:\S+ ){1,8}?(?:or|and) )??(?:either )?(?:the |an? )?"
 )
 _VERSION = r"\b(?: license)?(?: as published by the free software foundation)?(?: either)?(?: (\d(?:\.\d)?)\b)?"
+# A sentence that says what covers other works grants nothing.
+_NO_MENTION = r"(?!.* instead$)"
+# A credit line states a Creative Commons license by its bare name.
+_CREDIT = r"(?<!under |under the |under an? |not )\b(?=cc by(?: nc| sa| nd| \d\.\d|$)|cc0(?: 1\.0|$))"
+_TITLE_END = r"(?: license)? (\d(?:\.\d)?)(?: (?:\d+ )?[a-z]+ \d{4}\b|$)"
 _BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?: nc| non ?commercial)", "(?: sa| share ?alike)", r"(?: nd| no ?deriv\w*(?: works)?)"
 _NO_MORE = rf"\b(?!(?:{_NC}|{_SA}|{_ND})\b)"
@@ -65,10 +73,18 @@ _NAMED = (
     ("Zlib", "permissive", "zlib"),
 )
 _GNU_FAMILY = ("AGPL", "GFDL", "GPL", "LGPL")
+# The licenses whose full texts begin with their name and version.
+_TITLED = [named for named in _NAMED if named[0] in (*_GNU_FAMILY, "Apache", "EPL", "MPL")]
 
 # Identifiers of sentences, and what shows them in a normalized sentence. A captured version joins the identifier.
 SENTENCES = {
-    **{f"Grant:{name}": _GRANT + written + _VERSION for name, _, written in _NAMED},
+    **{
+        f"Grant:{name}": (f"(?:{_GRANT}|{_CREDIT})" if "CC" in name else _GRANT) + _NO_MENTION + written + _VERSION
+        for name, _, written in _NAMED
+    },
+    **{f"Title:{name}": f"^{written}{_TITLE_END}" for name, _, written in _TITLED},
+    "EndOfTerms": "end of terms and conditions",
+    "HowToApply": "how to (?:apply|use) (?:these terms|this license|the apache license) (?:to|for) your",
     "OrLater": "or (?:at your option )?(?:any )?later",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MitNotice": "the above copyright notice and this permission notice shall be included in all copies",
@@ -78,9 +94,11 @@ SENTENCES = {
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software must display",
+    "BsdCredit": "this product includes software (?:developed|written) by",
     "BsdEndorsement": "be used to endorse or promote products derived from this software without specific prior",
     "ZlibPermission": "permission is granted to anyone to use this software for any purpose including commercial",
     "ZlibOrigin": "the origin of this software must not be misrepresented",
+    "ZlibCredit": r"an acknowledge?ment (?:\S+ ){0,5}would be appreciated",
     "ZlibAltered": "altered source versions must be plainly marked as such",
     "ZlibNotice": "this notice may not be removed or altered from any source distribution",
     "Unencumbered": "this is free and unencumbered software",
@@ -90,28 +108,47 @@ SENTENCES = {
     "NoWarranty": "distributed in the hope that it will be useful but without any warranty",
     "WhereToFind": r"(?:may obtain|should have received|if) a copy of the (?:\S+ ){0,5}(?:license|mpl)",
     "SeeTerms": r"see the (?:\S+ ){0,5}license for (?:more details|the specific language)",
-    "Copyright": r"copyright (?:19|20)\d\d",
+    "Copyright": r"copyright (?:(?:19|20)\d\d|copyright)|^copyright (?!notice|holder|owner|law)",
     "AllRightsReserved": "all rights reserved",
     "NoCopying": "no part of this .{1,40} may be (?:reproduced|copied)|proprietary and confidential",
+    "NoCommercialUse": (
+        r"\bnot (?:(?:be used|use) (?:\S+ ){0,4})?(?:for (?:any )?commercial|commercially)"
+        r"|\bcommercial (?:\S+ ){0,3}use (?:\S+ ){0,4}(?:forbidden|prohibited|not allowed|not permitted)"
+        r"|\b(?:forbids|prohibits|no) (?:any |all )?commercial use|non ?commercial (?:use|purposes) only"
+    ),
+    "NoUse": "(?:the|this) software (?:may|must|shall) not be used (?!(?:for (?:any )?)?commercial|to endorse)",
 }
 
 _DISCLAIMER = "AsIs? NoLiability?"
+_BSD = "BsdPermission BsdSource BsdBinary"
 
-# Licenses, their kinds and their sentences. Earlier rules use up sentences first. '?' marks an optional sentence,
-# and '*' stands for the version, if there is one.
-RULES = (
-    ("BSD-4-Clause", "permissive", f"BsdPermission BsdSource BsdBinary BsdAdvertising BsdEndorsement {_DISCLAIMER}"),
-    ("BSD-3-Clause", "permissive", f"BsdPermission BsdSource BsdBinary BsdEndorsement {_DISCLAIMER}"),
-    ("BSD-2-Clause", "permissive", "BsdPermission BsdSource BsdBinary AsIs NoLiability?"),
+# Licenses that are stated clause by clause, with their kinds and their sentences. Earlier rules use up sentences first,
+# and '?' marks an optional sentence.
+CLAUSE_RULES = (
+    ("BSD-4-Clause", "permissive", f"{_BSD} BsdAdvertising BsdCredit? BsdEndorsement {_DISCLAIMER}"),
+    ("BSD-3-Clause", "permissive", f"{_BSD} BsdEndorsement {_DISCLAIMER}"),
+    ("BSD-2-Clause", "permissive", f"{_BSD} AsIs NoLiability?"),
     ("MIT", "permissive", f"MitPermission MitNotice {_DISCLAIMER}"),
     ("MIT-0", "permissive", "MitPermission AsIs NoLiability?"),
     ("ISC", "permissive", f"IscPermission IscNotice {_DISCLAIMER}"),
     ("0BSD", "permissive", "IscPermission AsIs NoLiability?"),
-    ("Zlib", "permissive", f"{_DISCLAIMER} ZlibPermission ZlibOrigin ZlibAltered ZlibNotice"),
+    ("Zlib", "permissive", "ZlibPermission ZlibOrigin ZlibCredit? ZlibAltered ZlibNotice"),
+)
+# Known sentences that take something back. Between a license's clauses they alter it, as any unknown one does.
+RESTRICTIONS = ("NoCommercialUse", "NoUse", "NoCopying")
+
+# The rules for what those leave. '*' stands for the version, if there is one, and '...' for any sentences, such as the
+# terms of a full text, which mention other licenses and end in a sample notice.
+RULES = (
+    *((f"{name}*", kind, f"Title:{name}* ... HowToApply ... Grant:{name}* OrLater?") for name, kind, _ in _TITLED),
+    *((f"{name}*", kind, f"Title:{name}* ... EndOfTerms") for name, kind, _ in _TITLED),
+    *((f"{name}*", kind, f"Title:{name}*") for name, kind, _ in _TITLED),
     ("Unlicense", "public_domain", "Unencumbered PublicDomain"),
     *((f"{name}*-or-later", kind, f"Grant:{name}* OrLater") for name, kind, _ in _NAMED if name in _GNU_FAMILY),
     *((f"{name}*", kind, f"Grant:{name}*") for name, kind, _ in _NAMED),
     ("Public-Domain", "public_domain", "PublicDomain"),
+    ("Non-Commercial", "non_commercial", "NoCommercialUse"),
+    ("Restricted-Use", "restricted", "NoUse"),
     ("Proprietary", "reserved", "NoCopying"),
     ("All-Rights-Reserved", "reserved", "AllRightsReserved"),
 )

@@ -1,8 +1,8 @@
 """License recognition by sentences and rules (German, Manabe and Inoue, ASE 2010), as one Spark SQL projection.
 
 A text is cut into sentences, and those about rights are normalized and mapped to the identifiers of known sentences.
-Ordered rules then rewrite runs of identifiers into licenses. A sentence about rights that isn't known interrupts a
-run, so a license with an added clause is not taken for the original. There is no shuffle and no Python in the tasks.
+Ordered rules then rewrite runs of identifiers into licenses. Any other sentence between a license's clauses makes it an
+altered one, which is not taken for the original. There is no shuffle and no Python in the tasks.
 """
 
 from __future__ import annotations
@@ -12,13 +12,33 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from sectorwise.llm.corpus import texts
-from sectorwise.llm.license_rules import KEYWORDS, KINDS, NORMAL_FORMS, PREAMBLE, RULES, SENTENCES, WEAK_KEYWORDS
+from sectorwise.llm.license_rules import (
+    CLAUSE_RULES,
+    KEYWORDS,
+    KINDS,
+    NORMAL_FORMS,
+    PREAMBLE,
+    RESTRICTIONS,
+    RULES,
+    SENTENCES,
+    WEAK_KEYWORDS,
+)
 from sectorwise.runtime import spread
 
 UNKNOWN = "Unknown"
+CLAUSES = sorted({step.rstrip("?") for _, _, sequence in CLAUSE_RULES for step in sequence.split()})
+# Clauses with more sentences than this between them belong to different notices.
+MAX_INSERTED = 8
 
-# A single line break ends no sentence, since notices are wrapped; a blank line does, also within a comment.
-SENTENCE_END = r"(?<!\bv|\bver|\binc|\bltd|\bco|\bcorp|\b[a-z])[.!?]\s|\n[ \t\r*#/;]*\n"
+# A single line break ends no sentence, since notices are wrapped. A blank line does, also within a comment, and so does
+# a line that opens a field about rights.
+SENTENCE_END = (
+    r"(?<!\bv|\bver|\binc|\bltd|\bco|\bcorp|\b[a-z])[.!?]\s"
+    r"|\n[ \t\r*#/;]*(?:\n|(?=(?:licen[sc]e|copyright|version) ?:))"
+)
+
+# Stands for a sentence that isn't about rights, until it is clear whether it lies within a license.
+_OTHER = "Other"
 
 
 def _quoted(values: Iterable[str]) -> str:
@@ -35,7 +55,7 @@ def _known_sentences(sentence: str) -> str:
         sentence = f"regexp_replace({sentence}, r'{pattern}', '{replacement}')"
     searches = []
     for name, pattern in SENTENCES.items():
-        version = f"regexp_extract(words, r'{pattern}')" if name.startswith("Grant:") else "''"
+        version = f"regexp_extract(words, r'{pattern}')" if ":" in name else "''"
         searches.append(f"struct(regexp_instr(words, r'{pattern}') AS at, '{name}' AS name, {version} AS version)")
     hits = f"sort_array(filter(array({', '.join(searches)}), hit -> hit.at > 0))"
     identifier = "concat(hit.name, if(hit.version = '', '', concat('@', rpad(hit.version, 3, '.0'))))"
@@ -43,23 +63,39 @@ def _known_sentences(sentence: str) -> str:
 
 
 def _identifiers(lowered: str) -> str:
-    """The identifiers of a text's sentences about rights. A text without any keyword isn't even cut."""
+    """The identifiers of a text's sentences about rights or between clauses. A text without any keyword isn't cut."""
     stems = (*KEYWORDS, *WEAK_KEYWORDS)
-    sentences = f"filter(split({lowered}, r'{SENTENCE_END}'), sentence -> {_has_any('sentence', stems)})"
-    looked_up = f"transform({sentences}, sentence -> struct(sentence AS text, {_known_sentences('sentence')} AS ids))"
-    or_unknown = f"if(size(it.ids) = 0 AND ({_has_any('it.text', KEYWORDS)}), array('{UNKNOWN}'), it.ids)"
-    return f"if({_has_any(lowered, stems)}, flatten(transform({looked_up}, it -> {or_unknown})), array())"
+    unknown = rf"""CASE WHEN {_has_any("sentence", KEYWORDS)} THEN '{UNKNOWN} '
+                       WHEN sentence RLIKE r'\p{{L}}' THEN '{_OTHER} ' ELSE '' END"""
+    known = f"if({_has_any('sentence', stems)}, {_known_sentences('sentence')}, array())"
+    named = f"aggregate({known}, '', (ids, id) -> concat(ids, id, ' '), ids -> if(ids = '', {unknown}, ids))"
+    listed = f"array_join(transform(split({lowered}, r'{SENTENCE_END}'), sentence -> {named}), '')"
+
+    clause, inserted = (f"(?:(?:{'|'.join(names)}) )" for names in (CLAUSES, (UNKNOWN, _OTHER, *RESTRICTIONS)))
+    run_start = rf"(?<!\S){clause}(?={inserted}{{1,{MAX_INSERTED}}}{clause})"
+    within = rf"((?:{run_start}|\G(?!^)){inserted}{{0,{MAX_INSERTED}}}?){_OTHER} "
+    kept = f"replace(regexp_replace({listed}, r'{within}', '$1{UNKNOWN} '), '{_OTHER} ', '')"
+    return f"if({_has_any(lowered, stems)}, array_remove(split({kept}, ' '), ''), array())"
 
 
-def rule_pattern(sequence: str) -> str:
+def rule_pattern(sequence: str, between: str = "") -> str:
     """A rule's sentences as a regular expression over identifiers that are each followed by a space."""
-    steps = (f"(?:{step[:-1]} )?" if step.endswith("?") else f"{step} " for step in sequence.split())
-    return rf"(?<!\S)(?:{PREAMBLE} )?" + "".join(steps).replace("*", r"(@\S+)?")
+    pattern = ""
+    for step in sequence.split():
+        sentence = (between if pattern else "") + step.rstrip("?").replace("*", r"(@\S+)?") + " "
+        pattern += r"[^<]*?(?<!\S)" if step == "..." else f"(?:{sentence})?" if step.endswith("?") else sentence
+    return rf"(?<!\S)(?:{PREAMBLE} )?{pattern}"
 
 
 def _matches(identifiers: str) -> str:
     """The distinct licenses in their order in the text, each as a pair of its kind and its name."""
     rewritten = f"concat(array_join({identifiers}, ' '), ' ')"
+    inserted = f"((?:(?:{'|'.join((UNKNOWN, *RESTRICTIONS))}) ){{0,{MAX_INSERTED}}})"
+    for name, kind, sequence in CLAUSE_RULES:
+        # What stood between the clauses follows the license without a space, which marks it as altered.
+        found = f"<{kind},{name}>" + "".join(f"${gap}" for gap in range(1, len(sequence.split())))
+        rewritten = f"regexp_replace({rewritten}, r'{rule_pattern(sequence, inserted)}', '{found} ')"
+    rewritten = rf"regexp_replace({rewritten}, r'<\w+,([^>]+)>(?=\S)', '<restricted,$1-altered> ')"
     for name, kind, sequence in RULES:
         rewritten = f"regexp_replace({rewritten}, r'{rule_pattern(sequence)}', '<{kind},{name.replace('*', '$1')}> ')"
     found = f"array_distinct(regexp_extract_all(replace({rewritten}, '@', '-'), '<(.+?)>'))"
@@ -71,10 +107,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``licenses`` has SPDX-style names, and ``kind`` is the most restrictive of their ``KINDS``. Without a license it
     is 'unknown' if the text has sentences about rights, and else 'none'. ``sentence_ids`` is the evidence, of which
-    ``n_unknown`` sentences were not recognized.
+    ``n_unknown`` sentences were not recognized. An altered license has '-altered' behind its name, and is 'restricted'.
 
     A null or empty text has the kind 'none'. Repeated rows and null ids are carried along, a license that is stated
-    twice is listed once, and where two rules fit, the earlier one wins. An empty table gives no rows.
+    twice is listed once, and where two rules fit, the earlier one wins. A text of any length is scanned whole. An
+    empty table gives no rows.
     """
     kinds = f"array_intersect(array({_quoted(KINDS)}), transform(found, license -> license[0]))"
     return (
