@@ -26,6 +26,7 @@ from sectorwise.runtime import spread
 LEAF_SEGMENTS = 32
 
 TREES = "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
+EDITED_TREES = f"{TREES}, tokens_before bigint, n_edits bigint, encoded_chars bigint"
 EDITS = "array<struct<position: bigint, deleted: bigint, inserted: string>>"
 
 
@@ -129,23 +130,57 @@ def _tree_columns(trees: list[SegmentTree]) -> Columns:
     }
 
 
+def _new_trees(chunk: Chunk, encoder: Encoder) -> list[SegmentTree]:
+    return [SegmentTree(*map(_sums, whole.leaves(whole.usual_leaves()))) for whole in _Segments.of_each(chunk, encoder)]
+
+
+def _edited(rows: pa.RecordBatch, trees: list[SegmentTree], encoder: Encoder) -> Columns:
+    """The columns of ``EDITED_TREES``, from rows of ``doc_id, text, edits`` and the trees of those texts."""
+    tokens_before = [tree.token_sums[1] for tree in trees]
+    given = zip(rows["text"].to_pylist(), trees, rows["edits"].to_pylist())
+    documents = [_Revision(text or "", tree, list(filter(None, edits or []))) for text, tree, edits in given]
+    _make_edits(documents, encoder)
+    return {
+        "doc_id": rows["doc_id"],
+        "text": [document.text for document in documents],
+        **_tree_columns([document.tree for document in documents]),
+        "tokens_before": tokens_before,
+        "n_edits": [len(document.edits) for document in documents],
+        "encoded_chars": [document.encoded_chars for document in documents],
+    }
+
+
 def build_trees(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Encode each whole text once, and return it with its tree, in the columns of ``TREES``.
 
     ``n_tokens`` is the tokenizer's count without special tokens. A null text becomes an empty one with no tokens.
-    Every row gets a tree, also if it is repeated or its ``doc_id`` is null.
+    Every row gets a tree, also if it is repeated or its ``doc_id`` is null. A text of any length is encoded whole, and
+    must fit into a task. An empty table gives no rows.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def build(batches: Batches) -> Iterator[Columns]:
         for rows, chunk in text_chunks(batches, ENCODE_BYTES):
-            encoded = _Segments.of_each(chunk, encoder())
-            trees = [SegmentTree(*map(_sums, whole.leaves(whole.usual_leaves()))) for whole in encoded]
+            trees = _new_trees(chunk, encoder())
             yield {"doc_id": rows["doc_id"], "text": rows["text"].fill_null(""), **_tree_columns(trees)}
 
     return map_batches(spread(texts(docs)), build, TREES)
 
 
+def follow_edits(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """:func:`build_trees` and :func:`apply_edits` in one pass, for documents that bring their own list of ``edits``.
+
+    Nothing is joined or shuffled, so every row gives exactly one, whatever its ``doc_id``.
+    """
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
+
+    def follow(batches: Batches) -> Iterator[Columns]:
+        for rows, chunk in text_chunks(batches, ENCODE_BYTES):
+            yield _edited(rows, _new_trees(chunk, encoder()), encoder())
+
+    return map_batches(spread(texts(docs, F.col("edits"))), follow, EDITED_TREES)
+
+
 def apply_edits(trees: DataFrame, revisions: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Edit the texts of :func:`build_trees`, or of an earlier call, and bring their trees up to date.
 
@@ -155,30 +190,18 @@ def apply_edits(trees: DataFrame, revisions: DataFrame, tokenizer: str | None =
 
     Spans are clipped to the text. A null position means its end, other null parts mean nothing, and null edits are
     skipped. A document without a revision, or without an id, comes back unchanged. One with several gives a row for
-    each, all starting from the stored text. Revisions of unknown documents are ignored.
+    each, all starting from the stored text. Revisions of unknown documents are ignored, so no trees give no rows.
     """
     encoder = shared_encoder(trees.sparkSession, tokenizer)
 
     def edit(batches: Batches) -> Iterator[Columns]:
         for rows, _ in text_chunks(batches, ENCODE_BYTES):
-            stored = (rows[name].to_numpy(zero_copy_only=False) for name in ("text", "char_sums", "token_sums"))
-            documents = [
-                _Revision(text, SegmentTree(chars.tolist(), tokens.tolist()), list(filter(None, edits or [])))
-                for text, chars, tokens, edits in zip(*stored, rows["edits"].to_pylist())
-            ]
-            _make_edits(documents, encoder())
-            yield {
-                "doc_id": rows["doc_id"],
-                "text": [document.text for document in documents],
-                **_tree_columns([document.tree for document in documents]),
-                "tokens_before": rows["n_tokens"],
-                "n_edits": [len(document.edits) for document in documents],
-                "encoded_chars": [document.encoded_chars for document in documents],
-            }
+            stored = zip(rows["char_sums"].to_pylist(), rows["token_sums"].to_pylist())
+            yield _edited(rows, [SegmentTree(*sums) for sums in stored], encoder())
 
     own = trees.select("doc_id", "text", "n_tokens", "char_sums", "token_sums")
     revised = own.join(revisions.select(F.col("doc_id").cast("bigint").alias("doc_id"), "edits"), "doc_id", "left")
-    return map_batches(revised, edit, f"{TREES}, tokens_before bigint, n_edits bigint, encoded_chars bigint")
+    return map_batches(revised, edit, EDITED_TREES)
 
 
 def _make_edits(documents: list[_Revision], encoder: Encoder) -> None:

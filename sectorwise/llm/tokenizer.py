@@ -160,13 +160,17 @@ class Encoder:
         return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
 
 
+def read_definition(path: str | None = None) -> str:
+    """The text of a tokenizer file, by default that of the word-end BPE in ``$TOKENIZER_DIR``."""
+    return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+
+
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
-    """Broadcast a tokenizer file, by default the word-end BPE in ``$TOKENIZER_DIR``; tasks call the result.
+    """Broadcast a tokenizer file; tasks call the result.
 
     A worker keeps a broadcast value from task to task, and with it the encoder and the words that it remembers.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
+    shared = spark.sparkContext.broadcast({"definition": read_definition(path)})
 
     def encoder() -> Encoder:
         if "encoder" not in shared.value:
