@@ -118,9 +118,11 @@ def _small_features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_taken], text[is_taken]
 
 
-def _filter_chains(chunk: Chunk, rarity: tuple[int, ...]) -> list[bytes]:
+def _filter_chains(chunk: Chunk, rarity: tuple[int, ...], small_features: bool) -> list[bytes]:
     """Each text's distinct features, in their order, fill one filter after the other."""
-    hashes, text = map(np.concatenate, zip(_rare_features(chunk, rarity), _small_features(chunk)))
+    hashes, text = _rare_features(chunk, rarity)
+    if small_features:
+        hashes, text = map(np.concatenate, zip((hashes, text), _small_features(chunk)))
     firsts = np.unique(hashes + text.astype(np.uint64), return_index=True)[1]
     firsts = firsts[np.lexsort((firsts, text[firsts]))]
     hashes, text = hashes[firsts], text[firsts]
@@ -135,17 +137,17 @@ def _filter_chains(chunk: Chunk, rarity: tuple[int, ...]) -> list[bytes]:
     return [chain.tobytes() for chain in np.split(np.packbits(bits, axis=1), chains[1:-1])]
 
 
-def fingerprint(text: Column | str, rarity: tuple[int, ...]) -> Column:
+def fingerprint(text: Column | str, rarity: tuple[int, ...], small_features: bool = True) -> Column:
     """The digest of a whole text: a checksum of the ``rarity`` ranks, a colon, and its filters in base 64.
 
-    Equal texts have equal fingerprints. A text under ``SHORT_TEXT`` bytes also has features of ``SMALL_WINDOW``
-    bytes, and a null or empty one has no filters.
+    Equal texts have equal fingerprints, and a null or empty one has no filters. With ``small_features``, a text under
+    ``SHORT_TEXT`` bytes also has windows of ``SMALL_WINDOW`` bytes, chosen by their hash. The checksum covers that too.
     """
-    prefix = b"%08x:" % zlib.crc32(np.array(rarity, "<u2"))
+    prefix = b"%08x:" % zlib.crc32(np.array(rarity, "<u2"), not small_features)
 
     @F.arrow_udf("string")
     def improbable_features(texts: pa.Array) -> pa.Array:
-        chains = (chain for _, chunk in chunks(texts) for chain in _filter_chains(chunk, rarity))
+        chains = (chain for _, chunk in chunks(texts) for chain in _filter_chains(chunk, rarity, small_features))
         return pa.array([prefix + base64.b64encode(chain) for chain in chains], pa.string())
 
     return improbable_features(text)
@@ -189,7 +191,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return bit_overlap(first, second)
 
 
-def fingerprint_documents(docs: DataFrame, rarity: tuple[int, ...] | None = None) -> DataFrame:
-    """``doc_id, fingerprint`` for every row, repeated ones and null ids included, by default with their own ranks."""
-    digest = fingerprint("text", rarity or fit_rarity(docs))
-    return spread(texts(docs)).select("doc_id", digest.alias("fingerprint"))
+def fingerprint_documents(docs: DataFrame, rarity: tuple[int, ...], small_features: bool = True) -> DataFrame:
+    """``doc_id, fingerprint`` for every row, repeated ones and null ids included, by ranks from :func:`fit_rarity`.
+
+    A text of any length is read whole, and must fit into a task. An empty table gives no rows.
+    """
+    return spread(texts(docs)).select("doc_id", fingerprint("text", rarity, small_features).alias("fingerprint"))
