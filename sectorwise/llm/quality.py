@@ -7,6 +7,7 @@ sees a bounded sample of the labels; scoring is one pass over all texts, without
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import uuid
@@ -24,6 +25,8 @@ from sectorwise.llm.text_statistics import STATISTICS, text_statistics
 from sectorwise.runtime import materialize, spread
 from sectorwise.sources import files
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
 
@@ -83,6 +86,8 @@ def lasso_logistic(is_met: np.ndarray, labels: np.ndarray, strength: float) -> n
             break
         streak = 0 if (ahead - weights) @ (weights - earlier) > 0 else streak + 1
         ahead = weights + (weights - earlier) * streak / (streak + 3)
+    else:
+        log.warning("the lasso has not converged in %d steps, so its weights are approximate", _MAX_STEPS)
     return np.append(weights[0] - means @ weights[1:], weights[1:])
 
 
@@ -139,14 +144,15 @@ class RuleModel:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``doc_id``, the ``score`` from 0 to 1, and ``predicted``: 1 if the score is ``threshold`` or more.
 
-        Every row gets one, also if it is repeated or its id is null. A null text scores like an empty one.
+        Every row gets one, also if it is repeated or its id is null. A null text scores like an empty one, a text
+        of any length is measured whole, and an empty table gives no rows.
         """
         measured = spread(texts(docs)).select("doc_id", text_statistics("text").alias("statistics"))
         scored = measured.select("doc_id", self.probability("statistics").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows of ``docs`` that score ``threshold`` or more, with all their columns."""
+        """The rows of ``docs`` whose :meth:`score` reaches the threshold, with all their columns; odd rows as there."""
         statistics = f"statistics_{uuid.uuid4().hex}"
         measured = spread(docs).withColumn(statistics, text_statistics("text"))
         return measured.where(self.probability(statistics) >= threshold).drop(statistics)

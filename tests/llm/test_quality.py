@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from sectorwise.llm import queries
+from sectorwise.llm import quality, queries
 from sectorwise.llm.corpus import SCHEMAS
 from sectorwise.llm.quality import RuleModel, lasso_logistic, tree_paths
 from sectorwise.llm.text_statistics import text_statistics
@@ -103,6 +103,15 @@ def test_the_lasso_reaches_its_optimum_and_leaves_out_idle_rules():
     assert slopes[:2] == pytest.approx([-0.015, 0.015], abs=1e-4) and np.abs(slopes[2:]).max() <= 0.015
 
 
+def test_a_lasso_that_has_not_converged_says_so(monkeypatch, caplog):
+    is_met = np.random.default_rng(1).random((200, 5)) < 0.5
+    lasso_logistic(is_met, is_met[:, 0] * 1.0, 0.01)
+    assert not caplog.text
+    monkeypatch.setattr(quality, "_MAX_STEPS", 2)
+    lasso_logistic(is_met, is_met[:, 0] * 1.0, 0.01)
+    assert "not converged" in caplog.text
+
+
 def test_unseen_junk_goes_and_prose_stays(spark, labelled, model):
     docs, labels = labelled
     corpus = frame(spark, docs[300:])
