@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,14 @@ from sectorwise.llm import (
     licenses,
     packing,
     quality,
+    resampling,
+    substrings,
     token_counts,
     token_shards,
     warc,
 )
 from sectorwise.llm.chosen_path import Target
+from sectorwise.llm.manifest import Manifest, Shape
 from sectorwise.llm.shingles import SHINGLE_WORDS
 from sectorwise.llm.tokenizer import END_ID
 from sectorwise.runtime import build_session
@@ -39,6 +43,8 @@ _TABLES = {
     "pages": "Parquet table of page_id, url, html",
     "labels": "Parquet table of doc_id, quality (0 or 1)",
     "benchmark": "Parquet table of item_id, text",
+    "target": "Parquet table with a column text",
+    "corpus": "Parquet table of doc_id, source, lang, n_chars, text",
     "trees": "output of count-tokens or apply-edits",
     "revisions": "Parquet table of doc_id, edits (a list of position, deleted, inserted)",
 }
@@ -46,6 +52,7 @@ _PATHS = {
     "archives": "output of archive, or any folder of *.warc.gz files",
     "shards": "output of write-shards",
     "model": "output of fit-quality",
+    "manifest": "output of seal",
     "output": "a path that doesn't exist yet",
 }
 
@@ -85,6 +92,36 @@ def find_leaks(spark: SparkSession, args: Args) -> DataFrame:
     return operator(args.docs, args.benchmark, decontamination.Thresholds(args.threshold))
 
 
+def remove_repeats(spark: SparkSession, args: Args) -> DataFrame:
+    """Cut the long passages out of documents that earlier documents have too."""
+    return substrings.remove_repeats(args.docs, args.window)
+
+
+def resample(spark: SparkSession, args: Args) -> DataFrame:
+    """Weigh documents by how much they read like a target, and draw a share of them by those weights."""
+    operator = resampling.resample if args.filter else resampling.importance_scores
+    return operator(args.docs, args.target, draw=resampling.Draw(args.share, args.least_words, args.seed))
+
+
+def seal(spark: SparkSession, args: Args) -> None:
+    """Write a Merkle manifest of a corpus, and print its root."""
+    manifest = Manifest.build(args.corpus, Shape(args.fanout))
+    manifest.save(args.output)
+    print(manifest.root)
+
+
+def prove(spark: SparkSession, args: Args) -> DataFrame:
+    """List the proofs that lead from some documents, or from all, to a manifest's root."""
+    proofs = Manifest.load(spark, args.manifest).proofs()
+    return proofs.where(F.col("doc_id").isin(args.ids)) if args.ids else proofs
+
+
+def verify(spark: SparkSession, args: Args) -> DataFrame:
+    """Check every row of a manifest against a copy of the corpus."""
+    manifest = Manifest.load(spark, args.manifest)
+    return (manifest.unlisted if args.unlisted else manifest.audit)(args.corpus)
+
+
 def scan_licenses(spark: SparkSession, args: Args) -> DataFrame:
     """List the licenses that each document states."""
     return licenses.scan_licenses(args.docs)
@@ -161,6 +198,17 @@ def build_parser() -> argparse.ArgumentParser:
     copies.add_argument("--recall", type=float, default=Target.recall, help="for a pair on the threshold")
     copies.add_argument("--words", type=int, default=SHINGLE_WORDS, help="in a shingle")
     screening(find_leaks, decontamination.Thresholds.similarity, "docs", "benchmark")
+    repeats = command(remove_repeats, "docs")
+    repeats.add_argument("--window", type=int, default=substrings.WINDOW_WORDS, help="words of the shortest passage")
+    drawing = command(resample, "docs", "target")
+    drawing.add_argument("--share", type=Fraction, default=resampling.Draw.share, help="such as 0.05 or 1/3")
+    drawing.add_argument("--least-words", type=int, default=resampling.Draw.least_words, help="of a document to draw")
+    drawing.add_argument("--seed", type=int, default=resampling.Draw.seed)
+    drawing.add_argument("--filter", action="store_true", help="write the documents that are drawn instead")
+    command(seal, "corpus").add_argument("--fanout", type=int, default=Shape.fanout)
+    command(prove, "manifest").add_argument("ids", type=int, nargs="*")
+    checking = command(verify, "manifest", "corpus")
+    checking.add_argument("--unlisted", action="store_true", help="write the rows that the manifest lacks instead")
     command(scan_licenses, "docs")
     language = command(score_language, "docs")
     language.add_argument("--learn-where", default="true", metavar="SQL", help="such as \"source = 'books'\"")

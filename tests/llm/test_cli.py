@@ -26,6 +26,8 @@ def job(spark, tmp_path):
         "pages": [{"page_id": page_id, "url": "https://example.org/", "html": GOOD[0] * 3} for page_id in (1, 2)],
         "revisions": [{"doc_id": 1, "edits": [{"position": 0, "deleted": 40, "inserted": "new"}]}],
     }
+    described = [{**row, "source": "web", "lang": "en", "n_chars": len(row["text"])} for row in tables["docs"]]
+    tables |= {"corpus": described, "copy": [{**described[0], "text": "changed"}, *described[1:]]}
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / name)
 
@@ -69,3 +71,11 @@ def test_tokens_are_counted_edited_packed_and_found(job):
     assert max(sizes) == 256 and sum(sizes) == sum(len(own) + 1 for own in ids.values())
     job("write-shards @docs @shards --end-id 49407")
     assert job("find-tokens @shards @ends 49407", "offset") == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
+def test_repeats_are_removed_a_sample_is_drawn_and_a_sealed_corpus_is_verified(job, capsys):
+    assert job("remove-repeats @docs @trimmed", "text")[30] == " Released under the MIT License."
+    assert len(job("resample @trimmed @one @sample --share 1/3 --filter", "text")) == 10
+    job("seal @corpus @manifest --fanout 2")
+    assert job("prove @manifest @proofs 3", "root") == {3: capsys.readouterr().out.strip()}
+    assert job("verify @manifest @copy @audit", "verified") == {doc_id: doc_id > 0 for doc_id in TEXTS}

@@ -78,3 +78,17 @@ def test_the_query_packs_the_sample_with_little_padding(spark, sample_dir):
     total = sum(map(len, ids.values()))
     assert sum(p.length for p in pieces) == total
     assert total / (2048 * len({p.sequence_id for p in pieces})) > 0.995
+
+
+def test_windows_are_filled_and_emitted_as_by_a_naive_best_fit():
+    rng, packer, rooms = random.Random(1), Packer(size=100, limit=5, max_padding=100), []
+    for length in (rng.randint(1, 99) for _ in range(3000)):
+        emitted = []
+        if all(room < length for room in rooms):
+            if len(rooms) == 5:
+                emitted.append(rooms.pop(rooms.index(min(rooms))))
+            rooms.append(100)
+        rooms[rooms.index(min(room for room in rooms if room >= length))] -= length
+        emitted, rooms = emitted + [0] * rooms.count(0), list(filter(None, rooms))
+        assert [window.room for window in packer.pack(document(length))] == emitted
+        assert [window.room for window in packer.open] == sorted(rooms)

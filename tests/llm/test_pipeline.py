@@ -64,3 +64,6 @@ def test_a_rerun_goes_on_after_a_crash_and_starts_afresh_on_other_inputs(spark,
         corpus_pipeline.run_resumably(spark, few, output)
     assert [corpus_pipeline.run_resumably(spark, folder, output).count() for folder in (few, few, many)] == [3, 3, 7]
     assert calls == [5, 4, 4, 9, 8]
+    monkeypatch.setattr(corpus_pipeline, "read_definition", lambda: "another tokenizer")
+    corpus_pipeline.run_resumably(spark, many, output)
+    assert calls[5:] == [9, 8]
