@@ -7,6 +7,7 @@ as Parquet and read again by the next, so a lost executor repeats only part of o
 from __future__ import annotations
 
 import argparse
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorwise.llm import decontamination, jaccard_join, packing
 from sectorwise.llm.corpus import read_table
 from sectorwise.llm.queries import quality_model
+from sectorwise.llm.tokenizer import read_definition
 from sectorwise.runtime import build_session, content_id, stage
 from sectorwise.sources import files
 
@@ -22,22 +24,38 @@ PROGRESS = "progress.json"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the rule ensemble on the labelled documents, and drop all that it rejects."""
+    """Fit the rule ensemble on the labelled documents, and drop all that it rejects.
+
+    A null text is judged like an empty one, and a long one whole. Null ids, repeated rows and other columns pass
+    through. Labels that are null are ignored, and an empty table gives no rows.
+    """
     return quality_model(spark, docs, sf_dir).keep_good(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    Null, empty and blank texts are one class, and repeated rows are copies. A null id loses to any other, and equal ids
+    are decided by a hash of the text. Long texts are compared whole, other columns stay, and no rows give none.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a verbatim or edited benchmark item."""
+    """Drop the documents that hold a verbatim or edited benchmark item.
+
+    Null and empty texts stay, and a long one is searched whole. Each row is judged by its text alone, also if it is
+    repeated or its id is null. Other columns stay. An empty benchmark drops nothing, and no rows give none.
+    """
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 2,048 ids; one row for each piece of a document, with its ids."""
+    """Pack what is left into sequences of 2,048 ids; one row for each piece of a document, with its ids.
+
+    A null or empty text is just the end id, and a long one is cut into several pieces. A repeated row is packed each
+    time, and a null id is carried along. Other columns are left behind, and an empty table gives no rows.
+    """
     return packing.pieces(packing.pack_documents(docs))
 
 
@@ -60,10 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Like :func:`run`, but every stage's table stays in ``output``, and a rerun goes on after the last finished one.
 
-    ``progress.json`` names each finished stage's table and its number of rows, beside digests of the input tables.
-    If those have changed, all stages run again. Every attempt writes a new table, so none is ever replaced.
+    ``progress.json`` names each finished stage's table and its number of rows, beside digests of the input tables and
+    the tokenizer. If those have changed, all stages run again. Every attempt writes a new table, so none is replaced.
     """
     inputs = {name: content_id(read_table(spark, sf_dir, name)) for name in INPUTS}
+    inputs["tokenizer"] = hashlib.sha256(read_definition().encode()).hexdigest()
     earlier = files.read_json(spark, files.child(output, PROGRESS)) or {}
     finished = earlier["stages"] if earlier.get("inputs") == inputs else {}
     docs = read_table(spark, sf_dir, "documents")
