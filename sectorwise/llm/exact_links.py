@@ -3,10 +3,16 @@
 A group is usually a handful of texts, and one task compares them. A larger one is cut into blocks, and each task
 takes two blocks. Before that, its *core* is set aside: the members so close to the group's consensus that any two of
 them are provably linked. So a crowd of near copies costs linear time, and only its fringe is compared in blocks.
+
+Pages that share just a template make a group that is all fringe. Two fringe members are linked only if they depart from
+the consensus in the same way often enough. A *loner* departs in ways that hardly any other does, so it is compared
+with the core alone, and such a group costs linear time too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sectorwise.llm.chunks import equal_runs, offsets_of, owners, run_sums
 from sectorwise.llm.shingles import shingle_sets, smallest_linked
-from sectorwise.llm.tasks import Columns, map_groups
+from sectorwise.llm.tasks import Batches, Columns, map_batches, map_groups, text_chunks
 from sectorwise.operators.skew import attach
 from sectorwise.runtime import stage, stage_narrow
 
@@ -75,16 +81,17 @@ def exact_links(members: DataFrame, words: int, threshold: float) -> DataFrame:
         return map_groups(tiles, ["group"], compare, schema)
 
     placed = _with_cores(attach(members, large, "group", "inner", row_id="node"), words, threshold)
-    in_core = placed.where("is_core").selectExpr("node", "core_root", "core_copies - copies")
+    in_core = placed.where("role = 'core'").selectExpr("node", "core_root", "core_copies - copies")
     return map_groups(tiles.union(_fringe_tiles(placed)), ["group", "low", "high"], compare, schema).union(in_core)
 
 
 def _with_cores(members: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Add ``is_core`` to the members of large groups, and the sizes of their group's core and fringe.
+    """Add the ``role`` of the members of large groups, and the number of blocks that each role has in their group.
 
     The consensus is the shingles that most sets in one block of the group have. If a set lacks ``m`` of its ``c``
     shingles and has ``e`` others, two sets share at least ``c - m1 - m2`` of at most ``c + e1 + e2``. That reaches
-    the threshold if each has ``m + threshold * e <= (1 - threshold) * c / 2``.
+    the threshold if each has ``m + threshold * e <= (1 - threshold) * c / 2``. Each departure that two sets have in
+    common makes up for ``1 + threshold`` of what they exceed that bound by together.
     """
 
     def consensus(block: pa.Table) -> Columns:
@@ -92,32 +99,63 @@ def _with_cores(members: DataFrame, words: int, threshold: float) -> DataFrame:
         hashes, holders = np.unique(np.concatenate(sets), return_counts=True)
         return {"group": block["group"][:1], "consensus": [hashes[2 * holders > len(block)].tobytes()]}
 
-    def is_close(shingles: np.ndarray, agreed: np.ndarray) -> bool:
-        shared = len(np.intersect1d(shingles, agreed, assume_unique=True))
-        return len(agreed) - shared + threshold * (len(shingles) - shared) <= (1 - threshold) * len(agreed) / 2
-
-    @F.arrow_udf("boolean")
-    def is_core(text: pa.Array, agreed: pa.Array) -> pa.Array:
-        consensuses = (np.frombuffer(each.as_py() or b"", np.uint64) for each in agreed)
-        return pa.array(list(map(is_close, shingle_sets(text, words), consensuses)), pa.bool_())
+    def depart(batches: Batches) -> Iterator[Columns]:
+        for rows, _ in text_chunks(batches):
+            excess, departures = [], []
+            for shingles, packed in zip(shingle_sets(rows["text"], words), rows["consensus"]):
+                agreed = np.frombuffer(packed.as_py() or b"", np.uint64)
+                departed = np.setxor1d(shingles, agreed, assume_unique=True)
+                extra = (len(departed) + len(shingles) - len(agreed)) / 2
+                excess.append(len(departed) - extra + threshold * extra - (1 - threshold) * len(agreed) / 2)
+                departures.append(departed.view(np.int64) if excess[-1] > 0 else None)
+            yield {**{name: rows[name] for name in carried.names}, "excess": excess, "departures": departures}
 
     first_blocks = members.where("pmod(xxhash64(node), blocks) = 0")
     agreed = stage(map_groups(first_blocks, ["group"], consensus, "group bigint, consensus binary"))
     with_consensus = attach(members, agreed, "group", row_id="node")
-    marked = stage(with_consensus.withColumn("is_core", is_core("text", "consensus")).drop("consensus"))
-    sizes = marked.groupBy("group").agg(
-        F.expr("ceil(sum(if(is_core, 0, share))) AS fringe_blocks"),
-        F.expr("ceil(sum(if(is_core, share, 0))) AS core_blocks"),
-        F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
-        F.expr("min(node) FILTER (WHERE is_core) AS core_root"),
+    carried = members.drop("blocks").schema.toNullable()
+    measured = stage(map_batches(with_consensus, depart, f"{carried.toDDL()}, excess double, departures array<bigint>"))
+
+    unique = (
+        measured.selectExpr("group", "node", "explode(departures) AS shingle")
+        .groupBy("group", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unique"))
     )
-    return attach(marked, stage_narrow(sizes), "group", "inner", row_id="node")
+    is_loner = f"{1 + threshold}D * (departed - coalesce(unique, 0)) < excess - {2 * _ROUNDING}"
+    role = f"CASE WHEN excess <= 0 THEN 'core' WHEN {is_loner} THEN 'loner' ELSE 'fringe' END AS role"
+    counted = measured.selectExpr("group", "node", "copies", "share", "excess", "size(departures) AS departed")
+    roles = stage_narrow(counted.join(unique, "node", "left").selectExpr("group", "node", "copies", "share", role))
+    sizes = roles.groupBy("group").agg(
+        *[F.expr(f"ceil(sum(if(role = '{role}', share, 0))) AS {role}_blocks") for role in ("loner", "fringe", "core")],
+        F.expr("sum(copies) FILTER (WHERE role = 'core') AS core_copies"),
+        F.expr("min(node) FILTER (WHERE role = 'core') AS core_root"),
+    )
+    with_roles = measured.select(carried.names).join(roles.select("node", "role"), "node")
+    return attach(with_roles, stage_narrow(sizes), "group", "inner", row_id="node")
 
 
 def _fringe_tiles(placed: DataFrame) -> DataFrame:
-    """Send each member to the pairs of blocks that its own block is in. Two blocks of the core are no pair."""
-    own = "if(is_core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks))"
-    partners = "explode(sequence(0L, fringe_blocks + if(is_core, 0, core_blocks) - 1))"
-    paired = placed.where("fringe_blocks > 0").selectExpr("*", f"{own} AS block", f"{partners} AS partner")
+    """Send each member to the pairs of blocks that its own block is in.
+
+    The blocks of loners come first, then those of the fringe, then those of the core. Loners meet the core, the core
+    meets all but itself, and the fringe all but the loners.
+    """
+
+    def by_role(loner: str, fringe: str, core: str) -> str:
+        return f"CASE role WHEN 'loner' THEN {loner} WHEN 'fringe' THEN {fringe} ELSE {core} END"
+
+    first_core, end = "loner_blocks + fringe_blocks", "loner_blocks + fringe_blocks + core_blocks"
+    own_blocks = by_role("loner_blocks", "fringe_blocks", "core_blocks")
+    ranged = placed.selectExpr(
+        "*",
+        f"{by_role('0L', 'loner_blocks', first_core)} + pmod(xxhash64(node), {own_blocks}) AS block",
+        f"{by_role(first_core, 'loner_blocks', '0L')} AS first_partner",
+        f"{by_role(end, end, first_core)} - 1 AS last_partner",
+    )
+    partners = "explode(sequence(first_partner, last_partner)) AS partner"
     tile = ("group", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    paired = ranged.where("first_partner <= last_partner").selectExpr("*", partners)
     return paired.selectExpr(*tile, "block", "node", "copies", "text")

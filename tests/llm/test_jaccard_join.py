@@ -108,6 +108,23 @@ def test_a_tight_crowd_is_linked_without_comparing_any_pair(spark, monkeypatch):
     assert_same_rows(exact_links.exact_links(members, 5, 0.8), [(node, 0, 998) for node in range(500)])
 
 
+def test_pages_that_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(exact_links, "BLOCK_ROWS", 20)
+    rng, tiled, fringe_tiles = random.Random(11), [], exact_links._fringe_tiles
+
+    def counting(placed):
+        tiled.append(fringe_tiles(placed).count())
+        return fringe_tiles(placed)
+
+    monkeypatch.setattr(exact_links, "_fringe_tiles", counting)
+    template = prose(rng, 200)
+    for size in (100, 400):
+        pages = [f"{template} {prose(rng, 40)}" for _ in range(size)]
+        docs = list(enumerate([*pages, template, changed(rng, pages[0], 2), pages[1][:-40]]))
+        assert_same_rows(similarity_classes(frame(spark, docs)), all_pairs(docs))
+    assert tiled[1] < 5 * tiled[0] and tiled[1] < 1.5 * 400
+
+
 def test_exactly_one_row_of_each_class_stays(spark, planted):
     docs = frame(spark, planted)
     kept = drop_near_duplicates(docs)
