@@ -20,9 +20,9 @@ def _will_be_broadcast(lookup: DataFrame) -> bool:
     return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(work: DataFrame, key: str) -> DataFrame | None:
+def _hot_keys(work: DataFrame, key: str, part_rows: int) -> DataFrame | None:
     """From each key's ``count`` of rows, those that need several ``_parts``; None if there are none."""
-    parts = work.selectExpr(key, f"ceil(count / {ROWS_PER_SALT}) AS _parts")
+    parts = work.selectExpr(key, f"ceil(count / {part_rows}) AS _parts")
     hot = parts.where("_parts > 1").orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
     return F.broadcast(work.sparkSession.createDataFrame(hot)) if len(hot) else None
 
@@ -38,7 +38,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", row_
     """
     if estimated_bytes(rows) <= ROWS_PER_SALT * _SMALL_ROW_BYTES or _will_be_broadcast(lookup):
         return rows.join(lookup, key, how)
-    return _salted_join(rows, lookup, key, how, row_id, rows.groupBy(key).count())
+    return salted_join(rows, lookup, key, how, row_id, rows.groupBy(key).count())
 
 
 def join_many(rows: DataFrame, others: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -46,11 +46,14 @@ def join_many(rows: DataFrame, others: DataFrame, key: str, row_id: str) -> Data
     matches = others.groupBy(key).agg(F.count("*").alias("_matches"))
     output = rows.groupBy(key).count().join(matches, key)
     work = output.selectExpr(key, f"count * least(_matches, {ROWS_PER_SALT}) AS count")
-    return _salted_join(rows, others, key, "inner", row_id, work)
+    return salted_join(rows, others, key, "inner", row_id, work)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_id: str, work: DataFrame) -> DataFrame:
-    if (hot := _hot_keys(work, key)) is None:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, row_id: str, work: DataFrame, part_rows: int | None = None
+) -> DataFrame:
+    """:func:`attach` for a caller that has each key's ``count`` of rows already, in the table ``work``."""
+    if (hot := _hot_keys(work, key, part_rows or ROWS_PER_SALT)) is None:
         return rows.join(lookup, key, how)
     salt = f"if({key} IS NULL, xxhash64({row_id}), pmod(xxhash64({row_id}), coalesce(_parts, 1)))"
     every_salt = "explode(sequence(0L, coalesce(_parts, 1) - 1))"
