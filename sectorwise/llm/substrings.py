@@ -27,7 +27,7 @@ from sectorwise.llm.chunks import Chunk, Words, binary_array, equal_runs, mix, o
 from sectorwise.llm.corpus import doc_key, join_few, texts
 from sectorwise.llm.fm_index import FMIndex
 from sectorwise.llm.tasks import Batches, Columns, map_batches, text_chunks
-from sectorwise.operators.skew import attach
+from sectorwise.operators.skew import attach, salted_join
 from sectorwise.runtime import side_by_side, spread, stage
 
 WINDOW_WORDS = 50
@@ -41,6 +41,7 @@ SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 # A passage is searched as part of its first document, and as part of its last, which stands for all later ones.
 _READING = "struct<doc_id: bigint, first_id: bigint, anchor: bigint, content: bigint>"
+_PLACES_PER_SALT = 1000
 _ANCHOR_BASE, _CONTENT_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 
@@ -142,8 +143,9 @@ def _shared_passages(corpus: DataFrame, window: int, anchor_words: int) -> DataF
     """The places of the passages whose anchor occurs under more than one ``doc_id``."""
     schema = f"doc {dict(corpus.dtypes)['doc']}, start int, size int, anchor bigint, content bigint"
     listed = stage(map_batches(corpus, partial(_list_passages, window=window, anchor_words=anchor_words), schema))
-    anchors = listed.groupBy("anchor").agg(F.expr("min(doc.doc_id) < max(doc.doc_id) AS is_shared"))
-    shared = attach(listed, anchors.where("is_shared").select("anchor"), "anchor", "left_semi", row_id="doc")
+    is_shared = F.expr("min(doc.doc_id) < max(doc.doc_id) AS is_shared")
+    anchors = stage(listed.groupBy("anchor").agg(F.count("*").alias("count"), is_shared).where("is_shared"))
+    shared = salted_join(listed, anchors.hint("merge"), "anchor", "left_semi", "doc", anchors, _PLACES_PER_SALT)
     return stage(shared.selectExpr("doc", "start", "size", "struct(anchor, content) AS passage"))
 
 
