@@ -26,6 +26,7 @@ SESSION_DEFAULTS = {
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+NARROW_TASK_BYTES = 16 * 2**20
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,8 +81,10 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 def stage_narrow(frame: DataFrame) -> DataFrame:
-    """Like :func:`stage`, for rows of a few numbers: one wave of tasks writes them, however finely they are dealt."""
-    return stage(frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism))
+    """Like :func:`stage`, for rows of a few numbers: the tasks that write them follow the bytes that they come from."""
+    stored_bytes = sum(int(node.stats().sizeInBytes()) for node in _leaves(frame))
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, stored_bytes // NARROW_TASK_BYTES)
+    return stage(frame.coalesce(min(tasks, 2**31 - 1)))
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -95,11 +98,14 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _leaves(frame: DataFrame) -> list:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(position) for position in range(leaves.size())]
+
+
 def _stored_parts(frame: DataFrame) -> int:
     """The number of files and checkpointed partitions that a frame reads."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    nodes = [leaves.apply(position) for position in range(leaves.size())]
-    checkpoints = [node.rdd() for node in nodes if node.nodeName() == "LogicalRDD"]
+    checkpoints = [node.rdd() for node in _leaves(frame) if node.nodeName() == "LogicalRDD"]
     return len(frame.inputFiles()) + sum(rdd.getNumPartitions() for rdd in checkpoints)
 
 
