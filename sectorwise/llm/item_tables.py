@@ -84,7 +84,7 @@ def _broadcast_floor(table: DataFrame) -> int:
 
 
 def sum_weights(docs: DataFrame, items: Items, table: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """``doc_id, text_hash, n_items`` and the sums of the ``weights`` of each distinct document's items.
+    """``doc_id, text_hash, copies, n_items`` and the sums of the ``weights`` of each distinct document's items.
 
     ``table`` is stored, and has the ``item`` and ``seen`` of :func:`count_items` for these documents.
     """
@@ -95,27 +95,29 @@ def sum_weights(docs: DataFrame, items: Items, table: DataFrame, weights: Sequen
     shared = docs.sparkSession.sparkContext.broadcast((pd.Index(head["item"].to_numpy()), columns))
 
     def look_up(batches: Batches) -> Iterator[Columns]:
-        """One row with the sums of each text's frequent items, and a row without sums for each rare item."""
+        """One row with the sums of each text's frequent items, and one with the ``times`` that it has each rare one."""
         index, values = shared.value
         for rows, chunk in text_chunks(batches):
             found, offsets = items(chunk)
             places, keys = index.get_indexer(found), {name: rows[name] for name in ("doc_id", "text_hash")}
             sums = {name: run_sums(values[name].take(places), offsets, float) for name in weights}
-            yield {**keys, "item": pa.nulls(len(rows)), "n_items": np.diff(offsets), **sums}
+            yield {**keys, "n_items": np.diff(offsets), **sums, **dict.fromkeys(["item", "times"], pa.nulls(len(rows)))}
             if len(rare := np.flatnonzero(places < 0)):
-                owner, unknown = offsets.searchsorted(rare, "right") - 1, pa.nulls(len(rare))
-                keys = {name: key.take(owner) for name, key in keys.items()}
-                yield {**keys, "item": found[rare], **dict.fromkeys(["n_items", *weights], unknown)}
+                distinct, which = np.unique(found[rare], return_inverse=True)
+                pairs, times = np.unique(offsets.searchsorted(rare, "right") - 1 << 32 | which, return_counts=True)
+                keys = {name: key.take(pairs >> 32) for name, key in keys.items()}
+                unknown = dict.fromkeys(["n_items", *weights], pa.nulls(len(pairs)))
+                yield {**keys, "item": distinct[pairs & 0xFFFFFFFF], "times": times, **unknown}
 
     sums = ", ".join(f"{name} double" for name in weights)
-    schema = f"doc_id bigint, text_hash bigint, item bigint, n_items bigint, {sums}"
+    schema = f"doc_id bigint, text_hash bigint, item bigint, times int, n_items bigint, {sums}"
     tail = table.where(F.col("seen") < floor).select("item", F.struct(*weights).alias("tail"))
-    totals = [(F.sum(F.coalesce(name, f"tail.{name}")) / F.count("n_items")).alias(name) for name in weights]
+    totals = [F.expr(f"sum(coalesce({name}, times * tail.{name})) / count(n_items) AS {name}") for name in weights]
     return (
         map_batches(spread(texts(docs, text_hash())), look_up, schema)
         # A row that has its sums is only passing through the join, and this item just scatters it.
         .withColumn("item", F.coalesce("item", F.xxhash64("doc_id", "text_hash")))
         .join(tail, "item", "left")
         .groupBy("doc_id", "text_hash")
-        .agg(F.max("n_items").alias("n_items"), *totals)
+        .agg(F.count("n_items").alias("copies"), F.max("n_items").alias("n_items"), *totals)
     )

@@ -2,8 +2,8 @@
 
 Both learn from all rows for which ``is_training`` holds, and score all rows. Both see A-Z in lower case. A null text
 is an empty one, which still has an end to predict. A null ``is_training`` means no, and a null ``doc_id`` is carried
-along. A repeated row is learned from each time, but scored once. Without training rows the models are uniform, and
-an empty table gives no scores.
+along. A repeated row is learned from each time. A text of any length is scored whole, and must fit into a task. Without
+training rows the models are uniform, and an empty table gives no scores.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from sectorwise.runtime import stage
 _END_TOKEN = 0
 
 
-def code_lengths(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, text_hash``, the log10 probability of the text as ``score``, and ``bits_per_byte`` with its end."""
+def _code_lengths(docs: DataFrame, is_training: Column, depth: int) -> DataFrame:
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes")
 
@@ -32,10 +31,15 @@ def code_lengths(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> Da
 
     costs = stage(gram_costs(stage(count_items(docs, grams, is_training)), depth))
     return sum_weights(docs, grams, costs, ["bits"]).selectExpr(
-        "doc_id", "text_hash", f"bits * {-math.log10(2)}D AS score", "bits / n_items AS bits_per_byte"
+        "doc_id", "text_hash", "copies", f"bits * {-math.log10(2)}D AS score", "bits / n_items AS bits_per_byte"
     )
 
 
+def code_lengths(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> DataFrame:
+    """Per distinct row, ``doc_id, text_hash``, its log10 probability ``score``, and ``bits_per_byte`` with its end."""
+    return _code_lengths(docs, is_training, depth).drop("copies")
+
+
 def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(chunk.ascii_lower(), ~chunk.is_space())
     tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], _END_TOKEN)
@@ -43,7 +47,7 @@ def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
-    """``doc_id, text_hash, n_tokens, n_known, train_tokens`` and the log10 probability as ``base_score``.
+    """Per distinct row, ``doc_id, text_hash, n_tokens, n_known, train_tokens`` and the log10 ``base_score``.
 
     Tokens are the words between ASCII white space, told apart by 64-bit hashes, and one end. Half a count is added
     to each known token, and to one that stands for all unknown ones.
@@ -59,8 +63,9 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> DataFrame:
-    """The columns of :func:`unigram_scores` and of :func:`code_lengths` side by side, without ``text_hash``."""
+    """For each row of ``docs``, repeated ones too, the scores of :func:`unigram_scores` and of :func:`code_lengths`."""
     doc = F.struct("doc_id", "text_hash")
     words = unigram_scores(docs, is_training).withColumn("doc", doc)
-    model = code_lengths(docs, is_training, depth).select(doc.alias("doc"), "score", "bits_per_byte")
-    return words.join(model, "doc").drop("doc", "text_hash")
+    model = _code_lengths(docs, is_training, depth).select(doc.alias("doc"), "copies", "score", "bits_per_byte")
+    each_copy = words.join(model, "doc").withColumn("copies", F.expr("explode(sequence(1, copies))"))
+    return each_copy.drop("doc", "text_hash", "copies")

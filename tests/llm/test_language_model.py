@@ -62,7 +62,7 @@ def test_scores_equal_the_definitions_however_much_is_broadcast(spark, monkeypat
         tree.log10_probability(text, learn=True)
 
     expected = []
-    for doc_id, text in set(DOCUMENTS):
+    for doc_id, text in DOCUMENTS:
         own, score = [counts[token] for token in tokens(text)], tree.log10_probability(text, learn=False)
         base = sum(math.log10((count + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for count in own)
         bits = -score / math.log10(2) / (len((text or "").encode()) + 1)
