@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sectorwise.functions.votes import DECIMALS
 from sectorwise.operators.skew import attach
 from sectorwise.runtime import stage, task_count
-from sectorwise.search.matrices import entries, similarities
+from sectorwise.search.matrices import QUERIES_PER_BLOCK, entries, ranges
 
 ROOT = "r"
 VECTOR = "struct<terms: array<int>, weights: array<double>>"
@@ -31,9 +32,32 @@ _ROWS_PER_PART = 8192
 _TERMS_PER_ROW = 256
 
 
-def products(vectors: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+class Products:
+    """Dot products of some of the ``asked`` vectors with a run of the ``known`` ones."""
+
+    def __init__(self, asked: pa.StructArray, known: pa.StructArray):
+        self._asked, self._known = entries(asked), entries(known)
+        self._starts = self._asked.rows.searchsorted(np.arange(len(asked) + 1))
+        self._width = max(self._asked.terms.max(initial=0), self._known.terms.max(initial=0)) + 1
+
+    def of(self, some: np.ndarray, first: int, stop: int) -> np.ndarray:
+        """Only the run's terms get a column. All others fall into column 0, where the run has nothing."""
+        held = slice(*self._known.rows.searchsorted([first, stop]))
+        is_held = np.bincount(self._known.terms[held], minlength=self._width) > 0
+        column, width = np.cumsum(is_held) * is_held, np.count_nonzero(is_held) + 1
+        right, parts = np.zeros((width, stop - first)), []
+        right[column[self._known.terms[held]], self._known.rows[held] - first] = self._known.weights[held]
+        for few in (some[start : start + QUERIES_PER_BLOCK] for start in range(0, len(some), QUERIES_PER_BLOCK)):
+            sizes, left = self._starts[few + 1] - self._starts[few], np.zeros(len(few) * width)
+            entry, rows = ranges(self._starts[few], sizes), np.repeat(np.arange(len(few)) * width, sizes)
+            left[rows + column.take(self._asked.terms.take(entry))] = self._asked.weights.take(entry)
+            parts.append(left.reshape(-1, width) @ right)
+        return np.vstack(parts).round(DECIMALS)
+
+
+def products(asked: pa.StructArray, known: pa.StructArray) -> np.ndarray:
     """The dot products of some vectors with a few others, one row for each of the former."""
-    return np.vstack(list(similarities(vectors, others)))
+    return Products(asked, known).of(np.arange(len(asked)), 0, len(known))
 
 
 def pooled(vectors: pa.StructArray, groups: np.ndarray, combine: np.ufunc, unit: bool = False) -> pa.StructArray:
@@ -66,12 +90,18 @@ def _children(vectors: pa.StructArray, centres: pa.StructArray) -> np.ndarray:
     return child
 
 
-def small_clusters(shuffled: pa.StructArray, most_rows: int) -> list[np.ndarray]:
-    """Cut one task's vectors, which come in random order, into clusters; return the positions in each."""
+def clusters(shuffled: pa.StructArray, most_rows: int) -> list[np.ndarray]:
+    """Split one task's vectors once, unless they are few, and return the positions in each cluster."""
     if len(shuffled) <= most_rows:
         return [np.arange(len(shuffled))]
     child = _children(shuffled, _centres(shuffled, min(math.ceil(2 * len(shuffled) / most_rows), FAN_OUT)))
-    parts = (np.flatnonzero(child == number) for number in np.unique(child))
+    return [np.flatnonzero(child == number) for number in np.unique(child)]
+
+
+def small_clusters(shuffled: pa.StructArray, most_rows: int) -> list[np.ndarray]:
+    """Split them again and again, until no cluster has over ``most_rows``."""
+    if len(parts := clusters(shuffled, most_rows)) == 1:
+        return parts
     return [part[cluster] for part in parts for cluster in small_clusters(shuffled.take(part), most_rows)]
 
 
