@@ -15,8 +15,6 @@ SCHEMAS = {
 }
 FOLDS = 5
 
-# A stored table of a few numbers per row is broadcast up to this many rows, so that texts needn't be shuffled to it.
-MAX_BROADCAST_ROWS = 500_000
 # The bit set that spares most texts a shuffle has at most this many words of 64 bits, whatever the size of the corpus.
 SIEVE_WORDS = 1 << 19
 
@@ -41,12 +39,6 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def join_documents(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Join documents to a narrow stored table whose struct ``doc`` has their ``doc_id`` and ``text_hash``."""
-    same = docs["doc_id"].eqNullSafe(stored["doc.doc_id"]) & (F.xxhash64(docs["text"]) == stored["doc.text_hash"])
-    return docs.join(F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored, same, how)
-
-
 def doc_key() -> Column:
     """The struct ``doc``, by which narrow tables refer to a document."""
     return F.struct(F.expr("bigint(doc_id) AS doc_id"), text_hash()).alias("doc")
@@ -64,3 +56,9 @@ def join_few(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFram
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(docs.join(sieve, is_marked, "left_anti"), allowMissingColumns=True)
+
+
+def join_documents(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """:func:`join_few` for documents that have no key yet, and whose own columns may have any names."""
+    joined = join_few(docs.select(doc_key(), F.struct("*").alias("_row")), stored, how)
+    return joined.select("_row.*", *joined.drop("doc", "_row").columns)

@@ -328,5 +328,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = T
         return spread(texts(docs)).where(F.size(leaks) > 0).select(doc_key())
 
     stored, leaks = _search_blocks(docs, benchmark, thresholds, leaking)
-    kept = spread(docs).where(F.size(leaks) == 0)
-    return join_documents(kept, reduce(DataFrame.union, stored), "left_anti") if stored else kept
+    unlisted = join_documents(docs, reduce(DataFrame.union, stored), "left_anti") if stored else docs
+    return spread(unlisted).where(F.size(leaks) == 0)

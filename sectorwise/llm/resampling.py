@@ -27,7 +27,7 @@ from tokenizers import PreTokenizedString, Regex
 from tokenizers.pre_tokenizers import Split
 
 from sectorwise.llm.chunks import Chunk, binary_array, chunks, offsets_of, ranges, run_sums
-from sectorwise.llm.corpus import doc_key, join_few, text_hash, texts
+from sectorwise.llm.corpus import join_documents, text_hash, texts
 from sectorwise.llm.tasks import Batches, Columns, map_batches, text_chunks
 from sectorwise.operators.ordering import number_rows
 from sectorwise.runtime import side_by_side, spread, stage
@@ -198,5 +198,4 @@ def resample(docs: DataFrame, target: DataFrame, features: Features = Features()
     """The rows of ``docs`` that :func:`importance_scores` draws, with all their columns, and any repeats of them."""
     ranked = _ranked(docs, target, features, draw)
     drawn = stage(ranked.where("rank IS NOT NULL").select(F.struct("doc_id", "text_hash").alias("doc")))
-    keyed = docs.select(doc_key(), F.struct("*").alias("row"))
-    return join_few(keyed, drawn, "left_semi").select("row.*")
+    return join_documents(docs, drawn, "left_semi")

@@ -95,7 +95,7 @@ def test_deep_splits_and_small_blocks_change_nothing(spark, planted, monkeypatch
     monkeypatch.setattr(chosen_path, "BUCKET_LIMIT", 25)
     monkeypatch.setattr(chosen_path, "FIRST_SPLITS", 1)
     monkeypatch.setattr(exact_links, "BLOCK_ROWS", 10)
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(corpus, "SIEVE_WORDS", 1)
     assert_same_rows(similarity_classes(frame(spark, planted)), all_pairs(planted))
 
 
