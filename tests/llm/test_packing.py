@@ -51,7 +51,7 @@ def test_open_windows_are_bounded_and_only_one_stays_underfull(max_padding):
 
 def test_every_id_of_odd_documents_is_packed_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "MERGED_TASKS", 2)
-    documents = odd_documents()
+    documents = odd_documents(long_words=100_000)
     sequences = packing.pack_documents(frame(spark, documents), size=256, open_windows=3).collect()
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     placed = Counter()

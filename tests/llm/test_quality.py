@@ -16,7 +16,7 @@ import pytest
 from sectorwise.llm import quality, queries
 from sectorwise.llm.corpus import SCHEMAS
 from sectorwise.llm.quality import RuleModel, lasso_logistic, tree_paths
-from sectorwise.llm.text_statistics import text_statistics
+from sectorwise.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.support import frame, odd_documents, physical_plan, prose
 from tests.support import assert_same_rows
 
@@ -132,6 +132,21 @@ def test_the_compiled_expression_is_the_sum_of_the_saved_rules(spark, model, tmp
     assert_same_rows([(row.doc_id, f"{row.score:.9f}", row.predicted) for row in scored], expected)
 
 
+def test_scores_are_those_of_the_lasso_optimum_over_plain_statistics(spark, labelled):
+    docs, rng = labelled[0], random.Random(3)
+    labels = [(doc_id, label ^ (rng.random() < 0.1)) for doc_id, label in labelled[1]]
+    fitted = RuleModel.fit(frame(spark, docs), frame(spark, labels, LABELS))
+    measured = [dict(zip(STATISTICS, plain_statistics(text))) for _, text in docs]
+    is_met = np.array([[rule.is_met(values) for rule in fitted.rules] for values in measured])
+    weights = np.array([rule.weight for rule in fitted.rules])
+    scores = 1 / (1 + np.exp(-fitted.intercept - is_met @ weights))
+    assert [row.score for row in sorted(fitted.score(frame(spark, docs)).collect())] == pytest.approx(scores)
+
+    errors, strength = np.array([label for _, label in labels]) - scores, 0.1 / math.sqrt(len(docs))
+    assert abs(errors.mean()) < strength / 100
+    assert errors @ is_met / len(docs) == pytest.approx(strength * np.sign(weights), rel=0.02)
+
+
 def test_without_both_labels_every_text_scores_the_same(spark, labelled):
     docs = frame(spark, labelled[0][:5])
     assert RuleModel.fit(frame(spark, []), frame(spark, [], LABELS)).score(frame(spark, [])).count() == 0

@@ -15,7 +15,7 @@ from sectorwise.llm.wavelet import WaveletMatrix
 from tests.llm.support import frame, odd_documents, plain_ids
 from tests.support import MANY_PARTITIONS, assert_same_rows, settings
 
-DOCUMENTS = odd_documents()
+DOCUMENTS = odd_documents(long_words=100_000)
 
 
 @pytest.mark.parametrize("size, symbols", [(0, 1), (1, 1), (511, 2), (512, 5), (513, 256), (5000, 70_000)])

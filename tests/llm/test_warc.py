@@ -46,6 +46,19 @@ def test_the_query_matches_its_sql(spark, sample_dir, tmp_path):
         assert_matches_sql(queries.warc_round_trip(spark, folder), connection, queries_sql.WARC_ROUND_TRIP)
 
 
+def test_revisits_refer_to_the_largest_page_with_their_payload(spark, tmp_path):
+    rng = random.Random(1)
+    payloads = [None, "", "a" * 999, "a" * 1000, "é" * 500, "é" * 499, prose(rng, 300)]
+    pages = [(page_id, None, rng.choice(payloads)) for page_id in rng.sample(range(-50, 50), 40)]
+    frame(spark, pages, SCHEMAS["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for page_id, _, html in pages:
+        payload, largest = (html or "").encode(), max(other for other, _, same in pages if same == html)
+        kind = ("revisit", largest) if len(payload) >= 1000 and page_id < largest else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_same_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
+
+
 def test_payloads_come_back_from_several_archives_and_not_from_a_lost_attempt(spark, tmp_path):
     folder = tmp_path / "crawl 100% ü"
     archives = warc.write_archives(frame(spark, PAGES, SCHEMAS["pages"]), str(folder), archive_bytes=1000)
