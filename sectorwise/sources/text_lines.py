@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_LINE_BYTES = 256 * 2**20
 # A compressed file cannot be split. Its offsets count the bytes of its decompressed text.
 CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+OTHER_PACKINGS = (".deflate", ".lz4", ".snappy", ".xz", ".zip")
 
 # The well-formed UTF-8 sequences of two bytes or more, from table 3-7 of the Unicode standard.
 _CHARACTER = (
@@ -114,6 +115,8 @@ def read_lines(spark: SparkSession, files: Sequence[tuple[str, int]], universal:
     A line ends at an LF, or with the file if it isn't empty there; then its ``line_end`` is 'none'. With ``universal``
     line ends, 'CR' and 'CRLF' end one too, and they are found as if invalid UTF-8 had been dropped from the file first.
     """
+    if packed := [uri for uri, _ in files if uri.endswith(OTHER_PACKINGS)]:
+        raise ValueError(f"cannot unpack {packed}; deliver plain text, or one of {list(CODECS)}")
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(TextLines.name()):
         spark.dataSource.register(TextLines)
     per_core = sum(size for _, size in files) // spark.sparkContext.defaultParallelism

@@ -53,6 +53,12 @@ def test_a_line_without_an_end_in_sight_is_refused(monkeypatch):
         read_in_splits(b"1\ta\r" * 100, 50, universal=False)
 
 
+def test_a_file_that_cannot_be_unpacked_is_refused(spark, tmp_path):
+    (tmp_path / "orgs.tsv.zip").write_bytes(b"PK")
+    with pytest.raises(ValueError, match="cannot unpack"):
+        read_delivery_folder(spark, str(tmp_path))
+
+
 def test_every_line_of_a_folder_is_traced_to_the_record_that_repair_makes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(repair, "_TRACED_BYTES", 1000)
     rng = random.Random(7)
