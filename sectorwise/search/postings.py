@@ -133,18 +133,19 @@ class PostingsIndex(StoredIndex):
     def _unread_pages(self, asked: DataFrame, cutoff: str, searched_to: float) -> DataFrame:
         """The pages that can hold a similarity of ``cutoff``, less those read on the way to ``searched_to``.
 
-        The first page of a query's rarest term is read at once, whatever it can hold, to have something to beat.
+        So that a query has something to beat, the first page of its rarest term is read at once, whatever it can hold,
+        and those of its other terms before the last pass.
         """
-        is_rarest = "term = asked.terms[0]"
-        terms = _with_tails(asked, "asked").where(f"{is_rarest} OR tail + {SLACK} >= {cutoff}")
-        bound = f"if({is_rarest} AND first % {2**_PAGE_BITS} = 0, 1, tail * longest) + {SLACK}"
+        opening = f"if(term = asked.terms[0], 1D, {FLOORS[-1]}D)"
+        terms = _with_tails(asked, "asked").where(f"greatest(tail, {opening}) + {SLACK} >= {cutoff}")
+        bound = f"greatest(tail * longest, if(first % {2**_PAGE_BITS} = 0, {opening}, 0)) + {SLACK}"
         runs = attach(terms, self._directory, "term", "inner", row_id="_query")
         due = runs.where(f"{bound} >= {cutoff} AND {bound} < {searched_to}")
         return due.selectExpr("_query", "asked", "explode(sequence(first, last)) AS page")
 
     def pairs_on(self, reads: DataFrame) -> DataFrame:
         """Join stored rows of ``_query, asked, page`` to the postings on their pages."""
-        pages = reads.select("page", "page").distinct().take(MAX_NAMED_PAGES + 1)
+        pages = [(page, page) for (page,) in reads.select("page").distinct().take(MAX_NAMED_PAGES + 1)]
         postings = self.on_pages(pages) if len(pages) <= MAX_NAMED_PAGES else self.postings
         return _scored(postings.join(reads.hint("merge"), "page")).select("_query", *self.neighbour.names)
 

@@ -1,7 +1,7 @@
 """Exact search among many long vectors, in which Spark takes a query only to the shards that can beat its best.
 
-Training rows are clustered into a tree whose leaves are shards, every shard into blocks, and every block into cells.
-The *ceiling* of any of these has the highest weight of each term among its rows, and so bounds all their similarities.
+Training rows are clustered into a tree whose leaves are shards. The *ceiling* of a node has the highest weight of each
+term among its rows, and so bounds all their similarities. It is stored in the directory of the node's parent.
 
 A query first follows the nearest centres to its home shard, and finds its best rows there. Then it goes down the tree
 again, into every node whose ceiling reaches its k-th best so far. One that did badly at home would get everywhere that
@@ -28,47 +28,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sectorwise.runtime import materialize, side_by_side, task_count
-from sectorwise.search.clusters import ROOT, VECTOR, Products, clusters, pooled, products, small_clusters, with_nodes
-from sectorwise.search.finder import Quota
-from sectorwise.search.inverted import SLACK
+from sectorwise.search.clusters import ROOT, VECTOR, products, with_nodes
+from sectorwise.search.shard import can_hold, cut_into_blocks, search_shard, upper_bounds
 from sectorwise.search.stored import DIRECTORY, ENTRIES, StoredIndex, within_quota
 from sectorwise.sources import files
 from sectorwise.sources.task_files import locate
 
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 768
-CELL_ROWS = 128
 # Each descent finds all neighbours down to its floor, for the queries that the descents before left unsettled.
 FLOORS = (0.55, 0.0)
 
 _READERS_AT_ONCE = 4096
-# A query takes this many of its most promising blocks and cells first, which raises what the others must reach.
-_FIRST_BLOCKS, _FIRST_CELLS = 2, 4
 
 Visit = Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch]
 
 
 def _blocks(placed: DataFrame) -> DataFrame:
-    """One row per block: its shard's ``node``, its ``ceiling``, its cells' ceilings and sizes, and their members."""
-    member, block_rows, cell_rows = placed.drop("node", "draw").schema, BLOCK_ROWS, CELL_ROWS
+    """The shards in the layout of :func:`sectorwise.search.shard.cut_into_blocks`, each with its ``node``."""
+    member = placed.drop("node", "draw").schema
     cells = f"cells array<{VECTOR}>, sizes array<int>, members array<{member.simpleString()}>"
-    schema = StructType.fromDDL(f"node string, ceiling {VECTOR}, {cells}")
+    schema = StructType.fromDDL(f"ceiling {VECTOR}, {cells}, node string")
 
-    def block(node: pa.Array, rows: pa.StructArray) -> pa.Table:
-        cells = small_clusters(rows.field("vector"), cell_rows)
-        rows, sizes = rows.take(np.concatenate(cells)), list(map(len, cells))
-        ceilings = pooled(rows.field("vector"), np.repeat(np.arange(len(cells)), sizes), np.maximum)
-        lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (ceilings, sizes, rows)]
-        ceiling = pooled(ceilings, np.zeros(len(cells), np.int64), np.maximum)
-        return pa.table([node, ceiling, *lists], schema=to_arrow_schema(schema))
+    def cut(rows: pa.Table) -> pa.Table:
+        blocks = cut_into_blocks(rows.sort_by("draw").select(member.names).to_struct_array().combine_chunks())
+        return blocks.append_column("node", rows["node"][: len(blocks)]).cast(to_arrow_schema(schema)).combine_chunks()
 
-    def cut(shard: pa.Table) -> pa.Table:
-        rows = shard.sort_by("draw").select(member.names).to_struct_array().combine_chunks()
-        parts = clusters(rows.field("vector"), block_rows)
-        return pa.concat_tables(block(shard["node"][:1], rows.take(part)) for part in parts).combine_chunks()
-
-    shards = placed.repartition(task_count(placed.sparkSession), "node").groupBy("node")
-    return shards.applyInArrow(cut, schema)
+    return placed.repartition(task_count(placed.sparkSession), "node").groupBy("node").applyInArrow(cut, schema)
 
 
 def _directories(placed: DataFrame) -> DataFrame:
@@ -100,68 +85,6 @@ def _directories(placed: DataFrame) -> DataFrame:
     )
 
 
-def _can_hold(bounds: np.ndarray, similarity: np.ndarray | float) -> np.ndarray:
-    """Whether each reader's bounds leave room for a similarity, which must also be above 0."""
-    return bounds > np.maximum(similarity - SLACK, 0).reshape(-1, 1)
-
-
-def _bounds(asked: pa.StructArray, ceilings: pa.StructArray) -> np.ndarray:
-    """The lesser of a query's product with a ceiling, and the length of its part in the ceiling's terms."""
-
-    def powers(vectors: pa.StructArray, exponent: int) -> pa.StructArray:
-        weights = vectors.field("weights")
-        starts = pc.subtract(weights.offsets, weights.offsets[0])
-        raised = pa.ListArray.from_arrays(starts, weights.flatten().to_numpy() ** exponent)
-        return pa.StructArray.from_arrays([vectors.field("terms"), raised], ["terms", "weights"])
-
-    return np.minimum(products(asked, ceilings), np.sqrt(products(powers(asked, 2), powers(ceilings, 0)) + SLACK))
-
-
-def _waves(bounds: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
-    is_first = bounds >= np.sort(bounds)[:, -first:][:, :1]
-    return is_first, ~is_first
-
-
-def _readers_of_each(is_read: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    return ((part, np.flatnonzero(is_read[:, part])) for part in np.flatnonzero(is_read.any(axis=0)))
-
-
-def _search_shard(
-    readers: pa.RecordBatch, blocks: pa.Table, quota: Quota, floor: float, searched_to: float
-) -> tuple[pa.RecordBatch, int]:
-    """Each reader's best rows in a shard, as far as they have what it has ``reached``, and the pairs that this took.
-
-    Only the cells are read whose bound lies from ``floor`` up to ``searched_to``.
-    """
-    asked, reached = readers["vector"], readers["reached"].to_numpy()
-    ceilings, cells, sizes, members = (column.combine_chunks() for column in blocks.columns[:4])
-    rows, starts = pa.RecordBatch.from_struct_array(members.flatten()), np.append(0, np.cumsum(sizes.flatten()))
-    outer, first_cells = _bounds(asked, ceilings), cells.offsets.to_numpy()
-    with_cells, with_rows = Products(asked, cells.flatten()), Products(asked, rows["vector"])
-
-    found, pairs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], outer.size
-    for some_blocks in _waves(outer, _FIRST_BLOCKS):
-        inner = np.zeros((len(readers), first_cells[-1]))
-        for block, some in _readers_of_each(some_blocks & _can_hold(outer, np.maximum(reached, floor))):
-            first, stop = first_cells[block : block + 2].tolist()
-            inner[some, first:stop] = with_cells.of(some, first, stop)
-            pairs += len(some) * (stop - first)
-        inner *= _can_hold(inner, floor) & ~_can_hold(inner, searched_to)
-        for some_cells in _waves(inner, _FIRST_CELLS):
-            for cell, some in _readers_of_each(some_cells & _can_hold(inner, reached)):
-                scores = with_rows.of(some, starts[cell], starts[cell + 1])
-                query, row = np.nonzero((scores > 0) & (scores >= reached[some, None]))
-                found.append((some[query], starts[cell] + row, scores[query, row]))
-                pairs += scores.size
-            query, row, scores = map(np.concatenate, zip(*found))
-            chosen = quota.choose(query, scores, rows, row)
-            found = [(query[chosen], row[chosen], scores[chosen])]
-            reached = np.maximum(reached, quota.reached(query[chosen], scores[chosen], len(readers)))
-    [(query, row, scores)] = found
-    matches = rows.drop_columns("vector").take(row).add_column(0, "similarity", pa.array(scores))
-    return matches.add_column(0, "_query", readers["_query"].take(query)), pairs
-
-
 class RoutedIndex(StoredIndex):
     """``pairs`` counts the products of queries with ceilings, centres and rows; ``visits`` their trips to shards."""
 
@@ -196,9 +119,9 @@ class RoutedIndex(StoredIndex):
             return step_down(readers, children, np.arange(len(readers)), nearest)
 
         def to_promising(readers: pa.RecordBatch, children: pa.Table, floor: float) -> pa.RecordBatch:
-            bounds = _bounds(readers["vector"], children["ceiling"].combine_chunks())
+            bounds = upper_bounds(readers["vector"], children["ceiling"].combine_chunks())
             to_beat = np.maximum(readers["reached"].to_numpy(), floor)
-            return step_down(readers, children, *np.nonzero(_can_hold(bounds, to_beat)))
+            return step_down(readers, children, *np.nonzero(can_hold(bounds, to_beat)))
 
         asked = queries.where("false" if self.layout["is_empty"] else "size(vector.terms) > 0")
         homes, searched_to = materialize(self._descend(asked.withColumn("reached", F.lit(0.0)), to_nearest)), math.inf
@@ -225,7 +148,7 @@ class RoutedIndex(StoredIndex):
         quota, pairs, visits = self.quota, self.pairs, self.visits
 
         def search(readers: pa.RecordBatch, blocks: pa.Table) -> pa.RecordBatch:
-            matches, work = _search_shard(readers, blocks, quota, floor, searched_to)
+            matches, work = search_shard(readers, blocks, quota, floor, searched_to)
             pairs.add(work)
             visits.add(len(readers))
             return matches

@@ -12,7 +12,7 @@ import pytest
 from sectorwise import search
 from sectorwise.operators import skew
 from sectorwise.plans import neighbours, neighbours_sql, predictions, predictions_sql, vectors_sql
-from sectorwise.search import approximate, clusters, inverted, matrices, pages, postings, reach, routed
+from sectorwise.search import approximate, clusters, inverted, matrices, pages, postings, reach, routed, shard
 from sectorwise.search.broadcast import BroadcastIndex
 from sectorwise.search.inverted import InvertedIndex
 from sectorwise.search.postings import PostingsIndex
@@ -64,7 +64,8 @@ def tiny_pages(spark, monkeypatch):
     monkeypatch.setattr(reach, "VECTORS_PER_PAGE", 32)
     monkeypatch.setattr(postings, "POSTINGS_PER_PAGE", 32)
     monkeypatch.setattr(routed, "SHARD_ROWS", 300)
-    monkeypatch.setattr(routed, "CELL_ROWS", 16)
+    monkeypatch.setattr(shard, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(shard, "CELL_ROWS", 16)
     monkeypatch.setattr(clusters, "_ROWS_PER_PART", 1000)
     monkeypatch.setattr(pages, "QUERIES_PER_COPY", 40)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
