@@ -77,7 +77,8 @@ def search_shard(
         inner = np.zeros((len(readers), first_cells[-1]))
         for block, some in _readers_of_each(some_blocks & can_hold(outer, np.maximum(reached, floor))):
             first, stop = first_cells[block : block + 2].tolist()
-            inner[some, first:stop] = with_cells.of(some, first, stop)
+            # A cell must not seem to have been read on a descent that its block was too low for.
+            inner[some, first:stop] = np.minimum(with_cells.of(some, first, stop), outer[some, block, None])
             pairs += len(some) * (stop - first)
         inner *= can_hold(inner, floor) & ~can_hold(inner, searched_to)
         for some_cells in _waves(inner, _FIRST_CELLS):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from sectorwise.jobs import scoring
 from sectorwise.models.concept_knn import ConceptModel
 from sectorwise.models.level_knn import LevelModel
 from sectorwise.runtime import materialize, stage
-from sectorwise.search import postings, routed
+from sectorwise.search import matrices, postings, routed, shard
 from sectorwise.search.finder import Quota
 from sectorwise.search.postings import PostingsIndex
 from sectorwise.search.routed import RoutedIndex
@@ -27,6 +28,19 @@ def vectors(spark, *shape):
     return materialize(spark.createDataFrame(numbered(name_like_vectors(*shape))).repartition(4))
 
 
+@pytest.mark.parametrize("floor", [0.3, 0.55, 0.8])
+def test_two_descents_read_every_matching_row_of_a_shard_once(monkeypatch, floor):
+    monkeypatch.setattr(shard, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(shard, "CELL_ROWS", 8)
+    known, asked = name_like_vectors(5, 600, 3, 40), name_like_vectors(6, 100, 4, 40)
+    blocks = shard.cut_into_blocks(numbered(known).to_struct_array().combine_chunks())
+    readers = pa.record_batch({"_query": range(100), "vector": asked, "reached": [0.0] * 100})
+    close, others = (shard.search_shard(readers, blocks, Quota(600), *span)[0] for span in ((floor, 99), (0, floor)))
+    [(query, row, _)] = matrices.sharing_pairs(asked, known)
+    found = [(match["_query"], match["row_id"]) for match in close.to_pylist() + others.to_pylist()]
+    assert sorted(found) == list(zip(query, row)) and max(others["similarity"].to_pylist()) < floor
+
+
 def test_ten_times_the_names_on_both_sides_take_under_twenty_times_the_pairs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(routed, "SHARD_ROWS", 1000)
     pairs = []
