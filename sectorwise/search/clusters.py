@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sectorwise.functions.votes import DECIMALS
 from sectorwise.operators.skew import attach
 from sectorwise.runtime import stage, task_count
-from sectorwise.search.matrices import QUERIES_PER_BLOCK, entries, ranges
+from sectorwise.search.matrices import entries, ranges
 
 ROOT = "r"
 VECTOR = "struct<terms: array<int>, weights: array<double>>"
@@ -27,6 +27,7 @@ FAN_OUT = 32
 
 _SAMPLE_PER_CENTRE = 48
 _ROUNDS = 4
+_ASKED_AT_ONCE = 64
 _ROWS_PER_PART = 8192
 # A vector with more terms than this counts as several rows, so that a number of rows bounds memory too.
 _TERMS_PER_ROW = 256
@@ -39,19 +40,23 @@ class Products:
         self._asked, self._known = entries(asked), entries(known)
         self._starts = self._asked.rows.searchsorted(np.arange(len(asked) + 1))
         self._width = max(self._asked.terms.max(initial=0), self._known.terms.max(initial=0)) + 1
+        self._zeros = np.zeros(_ASKED_AT_ONCE * (self._width + 1))
 
     def of(self, some: np.ndarray, first: int, stop: int) -> np.ndarray:
         """Only the run's terms get a column. All others fall into column 0, where the run has nothing."""
         held = slice(*self._known.rows.searchsorted([first, stop]))
-        is_held = np.bincount(self._known.terms[held], minlength=self._width) > 0
-        column, width = np.cumsum(is_held) * is_held, np.count_nonzero(is_held) + 1
+        terms = np.flatnonzero(np.bincount(self._known.terms[held]) > 0)
+        column, width = np.zeros(self._width, np.intp), len(terms) + 1
+        column[terms] = np.arange(1, width)
         right, parts = np.zeros((width, stop - first)), []
         right[column[self._known.terms[held]], self._known.rows[held] - first] = self._known.weights[held]
-        for few in (some[start : start + QUERIES_PER_BLOCK] for start in range(0, len(some), QUERIES_PER_BLOCK)):
-            sizes, left = self._starts[few + 1] - self._starts[few], np.zeros(len(few) * width)
-            entry, rows = ranges(self._starts[few], sizes), np.repeat(np.arange(len(few)) * width, sizes)
-            left[rows + column.take(self._asked.terms.take(entry))] = self._asked.weights.take(entry)
-            parts.append(left.reshape(-1, width) @ right)
+        for few in (some[start : start + _ASKED_AT_ONCE] for start in range(0, len(some), _ASKED_AT_ONCE)):
+            sizes = self._starts[few + 1] - self._starts[few]
+            entry = ranges(self._starts[few], sizes)
+            places = np.repeat(np.arange(len(few)) * width, sizes) + column.take(self._asked.terms.take(entry))
+            self._zeros[places] = self._asked.weights.take(entry)
+            parts.append(self._zeros[: len(few) * width].reshape(-1, width) @ right)
+            self._zeros[places] = 0
         return np.vstack(parts).round(DECIMALS)
 
 
