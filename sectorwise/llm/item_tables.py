@@ -3,11 +3,15 @@
 Such a table grows with the corpus, and its keys are as skewed as language is. So its most frequent items, up to a
 fixed number, are broadcast and summed where the texts lie. Only the rare items are shuffled to the rest of the
 table, where no key is hot. The sums are the same wherever that line falls, and texts are never shuffled.
+
+Several kinds of items share one pass over the texts for counting, and one for summing. No item may be of two kinds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +34,18 @@ Items = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 _TALLY_ITEMS = 1 << 20
 
 
+class Weighing(NamedTuple):
+    """A kind of ``items``, the name for their ``number`` in a text, and the ``weights`` that a table gives to them.
+
+    The ``table`` is stored, and has the ``item`` and ``seen`` of :func:`count_items` for the documents to be weighed.
+    """
+
+    items: Items
+    number: str
+    table: DataFrame
+    weights: Sequence[str]
+
+
 class _Tally:
     """Counts of items as sorted runs, which are merged from time to time."""
 
@@ -53,7 +69,7 @@ class _Tally:
         return items[runs[:-1]], run_sums(counts[order], runs)
 
 
-def count_items(docs: DataFrame, items: Items, is_training: Column) -> DataFrame:
+def count_items(docs: DataFrame, kinds: Sequence[Items], is_training: Column) -> DataFrame:
     """Each ``item``, how often it is ``seen`` in all texts, and how often it is ``learned`` from training texts."""
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -64,9 +80,9 @@ def count_items(docs: DataFrame, items: Items, is_training: Column) -> DataFrame
             return {"item": distinct, "seen": counts, "learned": counts * side}
 
         for rows, chunk in text_chunks(batches):
-            found, offsets = items(chunk)
-            sides = np.repeat(rows["is_training"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            yield from (emptied(side) for side in (True, False) if tallies[side].add(found[sides == side]))
+            for found, offsets in (items(chunk) for items in kinds):
+                sides = np.repeat(rows["is_training"].to_numpy(zero_copy_only=False), np.diff(offsets))
+                yield from (emptied(side) for side in (True, False) if tallies[side].add(found[sides == side]))
         yield from map(emptied, (True, False))
 
     marked = texts(docs, F.coalesce(is_training, F.lit(False)).alias("is_training")).drop("doc_id")
@@ -83,41 +99,49 @@ def _broadcast_floor(table: DataFrame) -> int:
     return MIN_BROADCAST_COUNT
 
 
-def sum_weights(docs: DataFrame, items: Items, table: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """``doc_id, text_hash, copies, n_items`` and the sums of the ``weights`` of each distinct document's items.
-
-    ``table`` is stored, and has the ``item`` and ``seen`` of :func:`count_items` for these documents.
-    """
-    floor = _broadcast_floor(table)
-    head = table.where(F.col("seen") >= floor).select("item", *weights).toArrow()
+def _divided(weighing: Weighing) -> tuple[tuple[pd.Index, list[np.ndarray]], DataFrame]:
+    """The frequent items with their weights as arrays, and the table of the rare ones."""
+    table, is_frequent = weighing.table, F.col("seen") >= _broadcast_floor(weighing.table)
+    head, tail = (table.where(side).select("item", *weighing.weights) for side in (is_frequent, ~is_frequent))
+    items, *weights = (column.to_numpy() for column in head.toArrow().columns)
     # An item that the index lacks is found at -1, where the weights are 0.
-    columns = {name: np.append(head[name].to_numpy(), 0.0) for name in weights}
-    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(head["item"].to_numpy()), columns))
+    return (pd.Index(items), [np.append(column, 0.0) for column in weights]), tail
+
+
+def sum_weights(docs: DataFrame, *weighings: Weighing) -> DataFrame:
+    """Each distinct document's ``doc_id, text_hash, copies``, and for each kind its number of items and their sums."""
+    heads, tails = zip(*map(_divided, weighings))
+    kinds = [(each.items, docs.sparkSession.sparkContext.broadcast(head)) for each, head in zip(weighings, heads)]
+    numbers, weights = [each.number for each in weighings], [name for each in weighings for name in each.weights]
 
     def look_up(batches: Batches) -> Iterator[Columns]:
         """One row with the sums of each text's frequent items, and one with the ``times`` that it has each rare one."""
-        index, values = shared.value
         for rows, chunk in text_chunks(batches):
-            found, offsets = items(chunk)
-            places, keys = index.get_indexer(found), {name: rows[name] for name in ("doc_id", "text_hash")}
-            sums = {name: run_sums(values[name].take(places), offsets, float) for name in weights}
-            yield {**keys, "n_items": np.diff(offsets), **sums, **dict.fromkeys(["item", "times"], pa.nulls(len(rows)))}
-            if len(rare := np.flatnonzero(places < 0)):
-                distinct, which = np.unique(found[rare], return_inverse=True)
-                pairs, times = np.unique(offsets.searchsorted(rare, "right") - 1 << 32 | which, return_counts=True)
-                keys = {name: key.take(pairs >> 32) for name, key in keys.items()}
-                unknown = dict.fromkeys(["n_items", *weights], pa.nulls(len(pairs)))
-                yield {**keys, "item": distinct[pairs & 0xFFFFFFFF], "times": times, **unknown}
-
-    sums = ", ".join(f"{name} double" for name in weights)
-    schema = f"doc_id bigint, text_hash bigint, item bigint, times int, n_items bigint, {sums}"
-    tail = table.where(F.col("seen") < floor).select("item", F.struct(*weights).alias("tail"))
-    totals = [F.expr(f"sum(coalesce({name}, times * tail.{name})) / count(n_items) AS {name}") for name in weights]
+            keys, sizes, sums = {name: rows[name] for name in ("doc_id", "text_hash")}, [], []
+            for items, head in kinds:
+                (found, offsets), (index, columns) = items(chunk), head.value
+                places = index.get_indexer(found)
+                sizes.append(np.diff(offsets))
+                sums += [run_sums(column.take(places), offsets, float) for column in columns]
+                if len(rare := np.flatnonzero(places < 0)):
+                    distinct, which = np.unique(found[rare], return_inverse=True)
+                    pairs, times = np.unique(offsets.searchsorted(rare, "right") - 1 << 32 | which, return_counts=True)
+                    own = {name: key.take(pairs >> 32) for name, key in keys.items()}
+                    yield {**own, "item": distinct[pairs & 0xFFFFFFFF], "times": times, "head": pa.nulls(len(pairs))}
+            summed = pa.StructArray.from_arrays([*sizes, *sums], [*numbers, *weights])
+            yield {**keys, "head": summed, **dict.fromkeys(["item", "times"], pa.nulls(len(rows)))}
+
+    fields = ", ".join([*(f"{name}: bigint" for name in numbers), *(f"{name}: double" for name in weights)])
+    schema = f"doc_id bigint, text_hash bigint, item bigint, times int, head struct<{fields}>"
+    totals = [
+        *(F.max(f"head.{name}").alias(name) for name in numbers),
+        *(F.expr(f"sum(coalesce(head.{name}, times * {name})) / count(head) AS {name}") for name in weights),
+    ]
     return (
         map_batches(spread(texts(docs, text_hash())), look_up, schema)
         # A row that has its sums is only passing through the join, and this item just scatters it.
         .withColumn("item", F.coalesce("item", F.xxhash64("doc_id", "text_hash")))
-        .join(tail, "item", "left")
+        .join(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tails), "item", "left")
         .groupBy("doc_id", "text_hash")
-        .agg(F.count("n_items").alias("copies"), F.max("n_items").alias("n_items"), *totals)
+        .agg(F.count("head").alias("copies"), *totals)
     )

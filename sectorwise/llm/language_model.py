@@ -4,11 +4,14 @@ Both learn from all rows for which ``is_training`` holds, and score all rows. Bo
 is an empty one, which still has an end to predict. A null ``is_training`` means no, and a null ``doc_id`` is carried
 along. A repeated row is learned from each time. A text of any length is scored whole, and must fit into a task. Without
 training rows the models are uniform, and an empty table gives no scores.
+
+The texts are read twice, however many of the models are wanted: once to count, and once to score.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,56 +19,66 @@ from pyspark.sql import functions as F
 
 from sectorwise.llm.chunks import Chunk, Words
 from sectorwise.llm.context_tree import DEPTH, DEPTHS, byte_grams, gram_costs
-from sectorwise.llm.item_tables import count_items, sum_weights
+from sectorwise.llm.item_tables import Items, Weighing, count_items, sum_weights
 from sectorwise.runtime import stage
 
 _END_TOKEN = 0
+# No gram is negative, so this bit keeps tokens apart from them in one table of counts.
+_TOKEN_MARK = np.int64(-(2**63))
 
+_CODE_LENGTHS = (f"bits * {-math.log10(2)}D AS score", "bits / n_grams AS bits_per_byte")
 
-def _code_lengths(docs: DataFrame, is_training: Column, depth: int) -> DataFrame:
-    if depth not in DEPTHS:
-        raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes")
-
-    def grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        return byte_grams(chunk.ascii_lower(), depth)
 
-    costs = stage(gram_costs(stage(count_items(docs, grams, is_training)), depth))
-    return sum_weights(docs, grams, costs, ["bits"]).selectExpr(
-        "doc_id", "text_hash", "copies", f"bits * {-math.log10(2)}D AS score", "bits / n_items AS bits_per_byte"
-    )
+def _lowered_grams(chunk: Chunk, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    return byte_grams(chunk.ascii_lower(), depth)
 
 
-def code_lengths(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> DataFrame:
-    """Per distinct row, ``doc_id, text_hash``, its log10 probability ``score``, and ``bits_per_byte`` with its end."""
-    return _code_lengths(docs, is_training, depth).drop("copies")
+def _grams(depth: int) -> Items:
+    if depth not in DEPTHS:
+        raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes")
+    return partial(_lowered_grams, depth=depth)
 
 
 def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(chunk.ascii_lower(), ~chunk.is_space())
     tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], _END_TOKEN)
-    return tokens, words.offsets + np.arange(len(words.offsets))
+    return tokens | _TOKEN_MARK, words.offsets + np.arange(len(words.offsets))
+
+
+def _context_tree(counts: DataFrame, depth: int) -> Weighing:
+    return Weighing(_grams(depth), "n_grams", stage(gram_costs(counts.where("item >= 0"), depth)), ["bits"])
+
+
+def _unigram(counts: DataFrame) -> tuple[Weighing, tuple[str, ...]]:
+    """The weights of tokens, and the columns that show their sums."""
+    counts, is_known = counts.where("item < 0"), F.col("learned") > 0
+    total, distinct = counts.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(is_known)).first()
+    log_probability = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (distinct + 1)))
+    table = counts.withColumns({"n_known": is_known.cast("double"), "base_score": log_probability})
+    shown = ("n_tokens", "bigint(n_known) AS n_known", f"{total}L AS train_tokens", "base_score")
+    return Weighing(_tokens, "n_tokens", table, ["n_known", "base_score"]), shown
+
+
+def code_lengths(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> DataFrame:
+    """Per distinct row, ``doc_id, text_hash``, its log10 probability ``score``, and ``bits_per_byte`` with its end."""
+    counts = stage(count_items(docs, [_grams(depth)], is_training))
+    return sum_weights(docs, _context_tree(counts, depth)).selectExpr("doc_id", "text_hash", *_CODE_LENGTHS)
 
 
 def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     """Per distinct row, ``doc_id, text_hash, n_tokens, n_known, train_tokens`` and the log10 ``base_score``.
 
-    Tokens are the words between ASCII white space, told apart by 64-bit hashes, and one end. Half a count is added
+    Tokens are the words between ASCII white space, told apart by 63-bit hashes, and one end. Half a count is added
     to each known token, and to one that stands for all unknown ones.
     """
-    counts = stage(count_items(docs, _tokens, is_training))
-    is_known = F.col("learned") > 0
-    total, distinct = counts.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(is_known)).first()
-    log_probability = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (distinct + 1)))
-    table = counts.withColumns({"n_known": is_known.cast("double"), "base_score": log_probability})
-    sums = sum_weights(docs, _tokens, table, ["n_known", "base_score"])
-    sizes = ("n_items AS n_tokens", "bigint(n_known) AS n_known", f"{total}L AS train_tokens")
-    return sums.selectExpr("doc_id", "text_hash", *sizes, "base_score")
+    unigram, shown = _unigram(stage(count_items(docs, [_tokens], is_training)))
+    return sum_weights(docs, unigram).selectExpr("doc_id", "text_hash", *shown)
 
 
 def score_documents(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> DataFrame:
     """For each row of ``docs``, repeated ones too, the scores of :func:`unigram_scores` and of :func:`code_lengths`."""
-    doc = F.struct("doc_id", "text_hash")
-    words = unigram_scores(docs, is_training).withColumn("doc", doc)
-    model = _code_lengths(docs, is_training, depth).select(doc.alias("doc"), "copies", "score", "bits_per_byte")
-    each_copy = words.join(model, "doc").withColumn("copies", F.expr("explode(sequence(1, copies))"))
-    return each_copy.drop("doc", "text_hash", "copies")
+    counts = stage(count_items(docs, [_grams(depth), _tokens], is_training))
+    unigram, shown = _unigram(counts)
+    sums = sum_weights(docs, unigram, _context_tree(counts, depth))
+    each_copy = sums.withColumn("copies", F.expr("explode(sequence(1, copies))"))
+    return each_copy.selectExpr("doc_id", *shown, *_CODE_LENGTHS)

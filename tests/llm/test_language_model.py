@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sectorwise.llm import item_tables, queries, queries_sql
-from sectorwise.llm.language_model import code_lengths, score_documents
+from sectorwise.llm.language_model import code_lengths, score_documents, unigram_scores
 from tests.llm.support import frame, odd_documents, prose
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -70,6 +70,21 @@ def test_scores_equal_the_definitions_however_much_is_broadcast(spark, monkeypat
     assert_same_rows(score_documents(frame(spark, DOCUMENTS), F.col("doc_id") % 3 != 0, depth), expected)
 
 
+def test_both_models_together_read_the_texts_twice_and_score_as_each_does_alone(spark):
+    docs, is_training = frame(spark, DOCUMENTS).select("doc_id", "text").distinct(), F.col("doc_id") % 3 != 0
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    together = score_documents(docs.mapInArrow(counted, docs.schema), is_training, depth=1).collect()
+    assert rows_read.value == 2 * len(set(DOCUMENTS))
+    assert_same_rows(unigram_scores(docs, is_training).drop("text_hash"), [row[:5] for row in together])
+    assert_same_rows(code_lengths(docs, is_training, 1).drop("text_hash"), [(row[0], *row[5:]) for row in together])
+
+
 def test_unseen_prose_of_any_length_is_cheaper_than_its_shuffled_letters(spark):
     rng = random.Random(8)
     short, long = prose(rng, 300), prose(rng, 200_000)
