@@ -9,13 +9,30 @@ from pyspark.sql import functions as F
 
 from sectorwise.functions.expressions import array_literal_sql, once
 from sectorwise.llm.corpus import doc_key
-from sectorwise.runtime import estimated_bytes, stage, task_count
+from sectorwise.runtime import stage, task_count
 
-RANGE_BYTES = 1 << 17
+RANGE_BYTES = 1 << 18
 # Bounds the list of range starts that the plan carries. Beyond it the ranges grow, and their sort may spill.
 MAX_RANGES = 1 << 19
 # Ranges are hashed to tasks, so there are several for each to even them out.
-RANGES_PER_TASK = 16
+RANGES_PER_TASK = 32
+
+# What a row takes up besides its text.
+_ROW_BYTES = 64
+
+
+def _range_starts(docs: DataFrame) -> tuple[list[dict], int]:
+    """The keys at which ranges start, and the number of tasks for them. Both follow the measured bytes of the texts.
+
+    A document is drawn in proportion to its size, so that ranges are short where long texts lie together.
+    """
+    keys = stage(docs.select(doc_key(), F.expr(f"ifnull(octet_length(text), 0) + {_ROW_BYTES}L AS size")))
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    tasks = max(total // (RANGE_BYTES * RANGES_PER_TASK), task_count(docs.sparkSession))
+    arrival = F.expr(f"-ln((shiftrightunsigned(xxhash64(doc), 11) + 1) / {2**53}D) / size")
+    drawn = keys.orderBy(arrival).limit(min(tasks * RANGES_PER_TASK, MAX_RANGES)).select("doc")
+    firsts = drawn.union(keys.agg(F.min("doc"))).dropna().distinct().orderBy("doc")
+    return firsts.toArrow()["doc"].to_pylist(), min(tasks, MAX_RANGES)
 
 
 def with_successor(docs: DataFrame, *columns: str) -> DataFrame:
@@ -25,11 +42,7 @@ def with_successor(docs: DataFrame, *columns: str) -> DataFrame:
     empty table gives no rows. Some drawn documents cut the order into ranges of a bounded size. The first document of
     each range also joins the one before it, at its end.
     """
-    wanted = max(estimated_bytes(docs) // RANGE_BYTES, RANGES_PER_TASK * task_count(docs.sparkSession))
-    keys = stage(docs.select(doc_key()))
-    drawn = keys.orderBy(F.xxhash64("doc")).limit(min(wanted, MAX_RANGES)).union(keys.agg(F.min("doc")))
-    firsts = drawn.dropna().distinct().orderBy("doc").toArrow()["doc"].to_pylist()
-
+    firsts, tasks = _range_starts(docs)
     first_of = F.from_json(F.lit(json.dumps(firsts)), "array<struct<doc_id: bigint, text_hash: bigint>>")
     steps = F.expr(array_literal_sql((1 << bit for bit in reversed(range(len(firsts).bit_length()))), "int"))
     bisected = F.aggregate(
@@ -41,6 +54,7 @@ def with_successor(docs: DataFrame, *columns: str) -> DataFrame:
         .withColumn("_own", bisected)
         .withColumn("_is_guest", F.explode(F.sequence(F.lit(0), is_first.cast("int"))))
         .withColumn("_range", F.expr(f"pmod(_own - _is_guest, {max(len(firsts), 1)})"))
+        .repartition(tasks, "_range")
     )
     in_order = Window.partitionBy("_range").orderBy("_is_guest", "_doc")
     following = {f"next_{name}": F.lead(name).over(in_order) for name in columns}
