@@ -7,7 +7,7 @@ import tempfile
 from pathlib import Path
 
 from sectorwise import search
-from sectorwise.search import routed
+from sectorwise.search import clusters, routed
 from sectorwise.search.finder import Quota
 from sectorwise.search.routed import RoutedIndex
 from tests.support import settings
@@ -53,3 +53,20 @@ def test_a_query_is_not_copied_to_the_shards_that_it_visits(spark, tmp_path, mon
     monkeypatch.setattr(routed, "BATCH_BYTES", 8000)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert answers(index, queries) == found
+
+
+def test_only_a_sample_of_a_node_is_sent_to_the_task_that_fits_its_centres(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(routed, "SHARD_ROWS", 11_000)
+    grouped, sent = type(spark.range(1).groupBy()), []
+    apply_in_arrow = grouped.applyInArrow
+
+    def measured(groups, function, schema):
+        if function.__name__ == "fit":
+            sample_size, written = shuffles_of(spark, groups._df.count)
+            sent.append((sample_size, max(rows for rows, _ in written)))
+        return apply_in_arrow(groups, function, schema)
+
+    monkeypatch.setattr(grouped, "applyInArrow", measured)
+    RoutedIndex.write(vectors(spark, 3, 12_000, 4, 5000), Quota(3), str(tmp_path))
+    [(sample_size, shuffled)] = sent
+    assert sample_size == clusters.FAN_OUT * clusters._SAMPLE_PER_CENTRE and shuffled < 3 * sample_size
