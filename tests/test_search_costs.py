@@ -6,9 +6,13 @@ import json
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from sectorwise import search
+from sectorwise.runtime import stage
 from sectorwise.search import clusters, routed
 from sectorwise.search.finder import Quota
+from sectorwise.search.postings import PostingsIndex
 from sectorwise.search.routed import RoutedIndex
 from tests.support import settings
 from tests.test_stored_search import vectors
@@ -70,3 +74,14 @@ def test_only_a_sample_of_a_node_is_sent_to_the_task_that_fits_its_centres(spark
     RoutedIndex.write(vectors(spark, 3, 12_000, 4, 5000), Quota(3), str(tmp_path))
     [(sample_size, shuffled)] = sent
     assert sample_size == clusters.FAN_OUT * clusters._SAMPLE_PER_CENTRE and shuffled < 3 * sample_size
+
+
+@pytest.mark.parametrize("quota", [Quota(3), Quota(4, per_oid=2)])
+def test_a_page_of_postings_gives_each_reader_only_its_best_rows(spark, tmp_path, quota):
+    training = vectors(spark, 4, 1000, 3, 20).selectExpr("*", "row_id % 3 AS oid")
+    index = PostingsIndex.write(training, quota, str(tmp_path))
+    reads = stage(index.postings.selectExpr("concat(row_id, ' ', page) AS _query", "vector AS asked", "page"))
+    pairs = index.pairs_on(reads).toPandas()
+    assert pairs.groupby("_query").size().max() == quota.k
+    assert pairs.groupby(["_query", "oid"]).size().max() == (quota.per_oid or quota.k)
+    assert 0 < index.pairs_on(reads, "0.9D").count() == (pairs.similarity >= 0.9).sum() < len(pairs)
