@@ -6,6 +6,7 @@ import json
 import tempfile
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from sectorwise import search
@@ -15,6 +16,7 @@ from sectorwise.search.finder import Quota
 from sectorwise.search.postings import PostingsIndex
 from sectorwise.search.routed import RoutedIndex
 from tests.support import settings
+from tests.test_search import frame
 from tests.test_stored_search import vectors
 
 
@@ -85,3 +87,14 @@ def test_a_page_of_postings_gives_each_reader_only_its_best_rows(spark, tmp_path
     assert pairs.groupby("_query").size().max() == quota.k
     assert pairs.groupby(["_query", "oid"]).size().max() == (quota.per_oid or quota.k)
     assert 0 < index.pairs_on(reads, "0.9D").count() == (pairs.similarity >= 0.9).sum() < len(pairs)
+
+
+def test_knowing_the_idf_shrinks_the_approximate_search_and_changes_no_answer(spark):
+    rng = np.random.default_rng(1)
+    idf = rng.uniform(1, 8, 500)
+    weights = rng.choice(3, (1100, 500), p=[0.8, 0.19, 0.01]) * idf
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    training, queries = frame(spark, weights[100:]), frame(spark, weights[:100])
+    plain, large = shuffles_of(spark, lambda: answers(search.approximate_index(training, 3), queries))
+    found, small = shuffles_of(spark, lambda: answers(search.approximate_index(training, 3, idf.tolist()), queries))
+    assert found == plain and sum(size for _, size in small) < 0.75 * sum(size for _, size in large)
