@@ -78,6 +78,20 @@ def test_only_a_sample_of_a_node_is_sent_to_the_task_that_fits_its_centres(spark
     assert sample_size == clusters.FAN_OUT * clusters._SAMPLE_PER_CENTRE and shuffled < 3 * sample_size
 
 
+def test_releasing_frees_the_disk_of_a_passing_index_but_keeps_a_saved_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(routed, "SHARD_ROWS", 250)
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+    training, queries = vectors(spark, 1, 300, 30, 5000), vectors(spark, 2, 5, 30, 5000)
+    monkeypatch.setattr("sectorwise.runtime.shared_folder", lambda _: str(tmp_path / "shared"))
+    index = search.exact_index(training, 3, search.Size.of(training))
+    assert index.layout["depth"] and list(tmp_path.glob("shared/*")) == [Path(index.folder)]
+
+    search.load_index(spark, index.folder).release()
+    assert answers(index, queries) == answers(search.BroadcastIndex(training, Quota(3)), queries)
+    index.release()
+    assert not list(tmp_path.glob("shared/*"))
+
+
 @pytest.mark.parametrize("quota", [Quota(3), Quota(4, per_oid=2)])
 def test_a_page_of_postings_gives_each_reader_only_its_best_rows(spark, tmp_path, quota):
     training = vectors(spark, 4, 1000, 3, 20).selectExpr("*", "row_id % 3 AS oid")
