@@ -19,23 +19,32 @@ VECTORS_PER_PAGE = 16_384
 _PAGE_TOTALS = "matches bigint, total double, best double, inside bigint, edges array<bigint>, _query string"
 
 
+def _runs(query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in an ascending array, and where each of them starts."""
+    starts = np.flatnonzero(np.append(len(query) > 0, query[1:] != query[:-1]))
+    return query[starts], starts
+
+
 def _page_totals(readers: pa.Table, page: pa.Table, threshold: float) -> pa.Table:
     """One row per reader. Matched concepts are counted in ``inside``, but the page's outer two listed in ``edges``."""
     page, size = page.sort_by("oc_id"), len(readers)
     copies, concepts = page["copies"].to_numpy(), page["oc_id"].to_numpy()
     is_edge = (concepts == concepts[0]) | (concepts == concepts[-1])
-    (matches, total, best, inside, edge_counts), edges = np.zeros((5, size)), []
+    (matches, total, best, inside, edge_counts), edges = np.zeros((5, size)), [concepts[:0]]
     for query, row, scores in sharing_pairs(readers["vector"], page["vector"]):
-        np.maximum.at(best, query, scores)
-        query, row, scores = (column[scores >= threshold] for column in (query, row, scores))
+        asking, starts = _runs(query)
+        best[asking] = np.maximum.reduceat(scores, starts)
+        passes = scores >= threshold
+        query, row, scores = query[passes], row[passes], scores[passes]
+        (asking, starts), concept, times = _runs(query), concepts.take(row), copies.take(row)
         opens_concept = np.ones(len(row), bool)
-        opens_concept[1:] = (query[1:] != query[:-1]) | (concepts[row[1:]] != concepts[row[:-1]])
-        edge = opens_concept & is_edge[row]
-        matches += np.bincount(query, copies[row], size)
-        total += np.bincount(query, copies[row] * scores, size)
-        inside += np.bincount(query[opens_concept & ~edge], minlength=size)
+        opens_concept[1:] = concept[1:] != concept[:-1]
+        opens_concept[starts] = True
+        edge = np.flatnonzero(opens_concept & is_edge.take(row))
+        matches[asking], total[asking] = np.add.reduceat(times, starts), np.add.reduceat(times * scores, starts)
         edge_counts += np.bincount(query[edge], minlength=size)
-        edges.append(concepts[row[edge]])
+        inside[asking] = np.add.reduceat(opens_concept, starts, dtype=np.int32) - edge_counts[asking]
+        edges.append(concept[edge])
     totals = {
         "matches": matches.astype(np.int64),
         "total": total,

@@ -11,12 +11,12 @@ import pytest
 
 from sectorwise import search
 from sectorwise.runtime import stage
-from sectorwise.search import clusters, routed
+from sectorwise.search import clusters, matrices, routed
 from sectorwise.search.finder import Quota
 from sectorwise.search.postings import PostingsIndex
 from sectorwise.search.routed import RoutedIndex
 from tests.support import settings
-from tests.test_search import frame
+from tests.test_search import frame, name_like_vectors
 from tests.test_stored_search import vectors
 
 
@@ -112,3 +112,13 @@ def test_knowing_the_idf_shrinks_the_approximate_search_and_changes_no_answer(sp
     plain, large = shuffles_of(spark, lambda: answers(search.approximate_index(training, 3), queries))
     found, small = shuffles_of(spark, lambda: answers(search.approximate_index(training, 3, idf.tolist()), queries))
     assert found == plain and sum(size for _, size in small) < 0.75 * sum(size for _, size in large)
+
+
+def test_the_pairs_of_common_terms_are_added_up_without_sorting_them(monkeypatch):
+    known, asked = name_like_vectors(1, 500, 3, 20), name_like_vectors(2, 100, 3, 20)
+    unique, sorted_sizes = np.unique, []
+    monkeypatch.setattr(np, "unique", lambda values, **how: sorted_sizes.append(len(values)) or unique(values, **how))
+    [(query, row, scores)] = matrices.sharing_pairs(asked, known)
+    expected = matrices.dense(matrices.entries(asked), 20) @ matrices.dense(matrices.entries(known), 20).T
+    assert np.array_equal([query, row], expected.nonzero()) and np.allclose(scores, expected[query, row], 0, 1e-9)
+    assert max(sorted_sizes, default=0) < len(scores)
