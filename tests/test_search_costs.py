@@ -7,16 +7,17 @@ import tempfile
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sectorwise import search
 from sectorwise.runtime import stage
-from sectorwise.search import clusters, matrices, routed
+from sectorwise.search import clusters, matrices, pages, routed
 from sectorwise.search.finder import Quota
 from sectorwise.search.postings import PostingsIndex
 from sectorwise.search.routed import RoutedIndex
 from tests.support import settings
-from tests.test_search import frame, name_like_vectors
+from tests.test_search import frame, name_like_vectors, numbered
 from tests.test_stored_search import vectors
 
 
@@ -114,6 +115,15 @@ def test_knowing_the_idf_shrinks_the_approximate_search_and_changes_no_answer(sp
     assert found == plain and sum(size for _, size in small) < 0.75 * sum(size for _, size in large)
 
 
+def test_a_page_returns_no_row_below_what_its_reader_has_found_already():
+    page = numbered(name_like_vectors(1, 200, 3, 20))
+    readers = pa.table({"_query": [0, 1], "vector": name_like_vectors(2, 2, 3, 20)})
+    everything = pages._best_on_page(readers, page, 20).to_pylist()
+    to_beat = [match["similarity"] for match in everything if match["_query"] == 0][2]
+    found = pages._best_on_page(readers.append_column("to_beat", [[to_beat, None]]), page, 20).to_pylist()
+    assert found == [match for match in everything if match["_query"] or match["similarity"] >= to_beat] != everything
+
+
 def test_the_pairs_of_common_terms_are_added_up_without_sorting_them(monkeypatch):
     known, asked = name_like_vectors(1, 500, 3, 20), name_like_vectors(2, 100, 3, 20)
     unique, sorted_sizes = np.unique, []
