@@ -66,3 +66,13 @@ def test_every_kind_of_index_has_true_similarities_from_compact_vectors(spark, m
     index = search.exact_index(training, 3, search.Size.of(training), idf=idf.tolist())
     assert isinstance(index, kind)
     assert answers(index, queries) == answers(search.BroadcastIndex(training, Quota(3)), queries)
+
+
+def test_the_names_that_are_looked_up_are_shuffled_in_the_compact_form_too(spark, space, tmp_path):
+    search.save_index(space.vectors, 3, str(tmp_path / "plain"))
+    space.save_index(str(tmp_path / "saved"), is_wanted=True)
+    plain, saved = (search.load_index(spark, str(tmp_path / name)) for name in ("plain", "saved"))
+    queries = space.vectors.select("row_id", "vector")
+    expected, large = shuffles_of(spark, lambda: answers(plain, queries))
+    found, small = shuffles_of(spark, lambda: answers(saved, queries))
+    assert found == expected and total_bytes(small) < 0.6 * total_bytes(large)
