@@ -129,3 +129,12 @@ def test_saving_replaces_a_model_whole_or_not_at_all(spark, labeled, tmp_path, m
         earlier.save(folder)
     with pytest.raises(FileNotFoundError):
         LevelModel.load(spark, folder)
+
+
+def test_a_saved_level_models_indexes_are_made_from_its_written_vectors(labeled, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(search, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(search, "save_index", lambda vectors, *_: read.append(vectors.inputFiles()))
+    LevelModel.fit(labeled, []).save(str(tmp_path))
+    written = sorted(part.as_uri() for part in tmp_path.glob("training/part-*"))
+    assert written and list(map(sorted, read)) == [written, written]
