@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -43,3 +44,17 @@ def test_a_large_model_saves_its_vectors_in_half_the_bytes_and_loads_them_whole(
     assert large.schema == small.schema and large.drop_columns("char_vector") == small.drop_columns("char_vector")
     expected, found = (matrices.entries(rows["char_vector"]) for rows in (small, large))
     assert np.array_equal(found[1:3], expected[1:3]) and np.allclose(found.weights, expected.weights, 2e-15, 0)
+
+
+def test_the_shuffle_behind_a_staged_table_leaves_the_disk(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MIN_BYTES_TO_FREE_SHUFFLES", 0, raising=False)
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    staged, deadline = runtime.stage(spark.range(1000).repartition(3)), time.monotonic() + 20
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier and staged.count() == 1000
