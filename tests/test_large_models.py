@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from sectorwise import runtime, search
+from sectorwise.jobs import training
 from sectorwise.models.level_knn import LevelModel
+from sectorwise.operators import splits
 from sectorwise.search import matrices
 from tests.test_models import COLUMNS
 
@@ -58,3 +60,17 @@ def test_the_shuffle_behind_a_staged_table_leaves_the_disk(spark, monkeypatch):
     while shuffle_files() - earlier and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - earlier and staged.count() == 1000
+
+
+def indexes_kept_after(train, labeled, folder: Path, monkeypatch) -> list[Path]:
+    """The scratch indexes that are left when a training job has tested and saved its model."""
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(folder / "shared"))
+    run = train(splits.by_row(labeled.where("row_id < 100")), [], str(folder / "output"))
+    assert run.predictions.where("pred_grp IS NOT NULL").count() == 20
+    return list(folder.glob("shared/index-*"))
+
+
+def test_training_a_level_model_keeps_compact_vectors_and_no_index(labeled, tmp_path, monkeypatch, nothing_fits):
+    assert not indexes_kept_after(training.train_level_model, labeled, tmp_path, monkeypatch)
+    stored = LevelModel.fit(labeled, []).materialized().training.rows.inputFiles()
+    assert "smallint" in dict(labeled.sparkSession.read.parquet(*stored).dtypes)["char_vector"]
