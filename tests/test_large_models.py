@@ -10,7 +10,7 @@ import pytest
 
 from sectorwise import runtime, search
 from sectorwise.jobs import training
-from sectorwise.models.level_knn import LevelModel
+from sectorwise.models.level_knn import CHAR_STAGE, LevelModel
 from sectorwise.operators import splits
 from sectorwise.search import matrices
 from tests.test_models import COLUMNS
@@ -74,3 +74,19 @@ def test_training_a_level_model_keeps_compact_vectors_and_no_index(labeled, tmp_
     assert not indexes_kept_after(training.train_level_model, labeled, tmp_path, monkeypatch)
     stored = LevelModel.fit(labeled, []).materialized().training.rows.inputFiles()
     assert "smallint" in dict(labeled.sparkSession.read.parquet(*stored).dtypes)["char_vector"]
+
+
+def test_only_unsure_rows_go_through_a_stored_character_search(labeled, monkeypatch):
+    known = labeled.where("row_id >= 100")
+    asked = labeled.where("row_id < 100").selectExpr("row_id", "if(row_id > 1, name_org, NULL) AS name_org")
+    expected = sorted(LevelModel.fit(known, []).predict(asked).collect())
+    with_neighbours, searched = search.RoutedIndex.with_neighbours, []
+
+    def counted(index, queries, name):
+        searched.append(queries.count())
+        return with_neighbours(index, queries, name)
+
+    monkeypatch.setattr(search.RoutedIndex, "with_neighbours", counted)
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+    assert sorted(LevelModel.fit(known, []).predict(asked).collect()) == expected
+    assert 0 < sum(searched) == sum(row.model_used == CHAR_STAGE for row in expected) < 100
