@@ -90,3 +90,7 @@ def test_only_unsure_rows_go_through_a_stored_character_search(labeled, monkeypa
     monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
     assert sorted(LevelModel.fit(known, []).predict(asked).collect()) == expected
     assert 0 < sum(searched) == sum(row.model_used == CHAR_STAGE for row in expected) < 100
+
+
+def test_training_a_concept_model_keeps_no_index_beside_the_saved_one(labeled, tmp_path, monkeypatch, nothing_fits):
+    assert not indexes_kept_after(training.train_concept_model, labeled, tmp_path, monkeypatch)
