@@ -10,6 +10,7 @@ import pytest
 
 from sectorwise import runtime, search
 from sectorwise.jobs import training
+from sectorwise.models.concept_knn import ConceptModel
 from sectorwise.models.level_knn import CHAR_STAGE, LevelModel
 from sectorwise.operators import splits
 from sectorwise.search import matrices
@@ -94,3 +95,11 @@ def test_only_unsure_rows_go_through_a_stored_character_search(labeled, monkeypa
 
 def test_training_a_concept_model_keeps_no_index_beside_the_saved_one(labeled, tmp_path, monkeypatch, nothing_fits):
     assert not indexes_kept_after(training.train_concept_model, labeled, tmp_path, monkeypatch)
+
+
+def test_a_saved_concept_models_index_is_made_from_its_written_rows(labeled, tmp_path, monkeypatch, nothing_fits):
+    read = []
+    monkeypatch.setattr(search, "save_index", lambda rows, *_: read.append(sorted(rows.inputFiles())))
+    ConceptModel.fit(labeled, []).save(str(tmp_path))
+    written = sorted(part.as_uri() for part in tmp_path.glob("training/part-*"))
+    assert written and read == [written]
