@@ -14,7 +14,9 @@ from sectorwise.models.concept_knn import ConceptModel
 from sectorwise.models.level_knn import CHAR_STAGE, LevelModel
 from sectorwise.operators import splits
 from sectorwise.search import matrices
+from sectorwise.search.finder import Quota
 from tests.test_models import COLUMNS
+from tests.test_search_costs import answers, shuffles_of
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +105,13 @@ def test_a_saved_concept_models_index_is_made_from_its_written_rows(labeled, tmp
     ConceptModel.fit(labeled, []).save(str(tmp_path))
     written = sorted(part.as_uri() for part in tmp_path.glob("training/part-*"))
     assert written and read == [written]
+
+
+def test_a_settled_list_is_not_shuffled_again_by_the_later_passes(spark, tmp_path):
+    one_term = "struct(array(int(id % 50)) AS terms, array(1D) AS weights) AS vector"
+    known = runtime.materialize(spark.range(450).selectExpr("id AS row_id", one_term))
+    index, queries = search.PostingsIndex.write(known, Quota(9), str(tmp_path)), known.where("row_id < 50")
+    found, written = shuffles_of(spark, lambda: answers(index, queries))
+    assert found == answers(search.BroadcastIndex(known, Quota(9)), queries)
+    # Once to rank the matches, and once to gather them into lists.
+    assert sum(rows >= 450 for rows, _ in written) <= 2
