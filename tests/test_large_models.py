@@ -11,7 +11,8 @@ import pytest
 from sectorwise import runtime, search
 from sectorwise.jobs import training
 from sectorwise.models.concept_knn import ConceptModel
-from sectorwise.models.level_knn import CHAR_STAGE, LevelModel
+from sectorwise.models.level_knn import CHAR_STAGE, LevelModel, training_names
+from sectorwise.models.sweep import Grid, Sweep
 from sectorwise.operators import splits
 from sectorwise.search import matrices
 from sectorwise.search.finder import Quota
@@ -115,3 +116,19 @@ def test_a_settled_list_is_not_shuffled_again_by_the_later_passes(spark, tmp_pat
     assert found == answers(search.BroadcastIndex(known, Quota(9)), queries)
     # Once to rank the matches, and once to gather them into lists.
     assert sum(rows >= 450 for rows, _ in written) <= 2
+
+
+def test_a_sweep_holds_one_large_index_at_a_time(labeled, tmp_path, monkeypatch):
+    known, test = training_names(labeled.where("row_id < 200"), []), labeled.where("row_id >= 1980")
+    grid, exact_index, held = Grid([3], [1], [(2, 5), (3, 5)], [47]), search.exact_index, []
+    expected = sorted(Sweep(known, test, grid).results.collect())
+
+    def counted(*arguments, **options):
+        index = exact_index(*arguments, **options)
+        held.append(len(list(tmp_path.glob("index-*"))))
+        return index
+
+    monkeypatch.setattr(search, "exact_index", counted)
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    assert np.allclose(sorted(Sweep(known, test, grid).results.collect()), expected, 0, 1e-9) and held == [1, 1, 1]
