@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from sectorwise import runtime, search
-from sectorwise.jobs import training
+from sectorwise.jobs import training, updating
 from sectorwise.models.concept_knn import ConceptModel
 from sectorwise.models.level_knn import CHAR_STAGE, LevelModel, training_names
 from sectorwise.models.sweep import Grid, Sweep
 from sectorwise.operators import splits
 from sectorwise.search import matrices
 from sectorwise.search.finder import Quota
+from sectorwise.sources.tables import SCHEMAS
 from tests.test_models import COLUMNS
 from tests.test_search_costs import answers, shuffles_of
 
@@ -132,3 +133,19 @@ def test_a_sweep_holds_one_large_index_at_a_time(labeled, tmp_path, monkeypatch)
     monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
     assert np.allclose(sorted(Sweep(known, test, grid).results.collect()), expected, 0, 1e-9) and held == [1, 1, 1]
+
+
+def test_a_large_model_is_extended_only_after_its_search_has_ended(spark, labeled, tmp_path, monkeypatch, nothing_fits):
+    LevelModel.fit(labeled.where("row_id < 50"), []).save(str(tmp_path / "old"))
+    extended, steps = LevelModel.extended, []
+
+    def slow_answers(requests, model, prefix):
+        time.sleep(0.5)
+        steps.append(prefix)
+        return requests.selectExpr("*", *[f"'' AS {prefix}_{label}" for label in ("business", "grp", "industry")])
+
+    monkeypatch.setattr(updating, "_with_answers", slow_answers)
+    monkeypatch.setattr(LevelModel, "extended", lambda *arguments: steps.append("extend") or extended(*arguments))
+    added, requests = labeled.where("row_id >= 1990"), spark.createDataFrame([], SCHEMAS["name_requests"])
+    updating.update_level_model(str(tmp_path / "old"), added, requests, str(tmp_path / "new"))
+    assert steps == ["old", "extend", "new"]
