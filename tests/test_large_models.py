@@ -14,10 +14,11 @@ from sectorwise.models.concept_knn import ConceptModel
 from sectorwise.models.level_knn import CHAR_STAGE, LevelModel, training_names
 from sectorwise.models.sweep import Grid, Sweep
 from sectorwise.operators import splits
-from sectorwise.search import matrices
+from sectorwise.search import clusters, matrices, shard
 from sectorwise.search.finder import Quota
 from sectorwise.sources.tables import SCHEMAS
 from tests.test_models import COLUMNS
+from tests.test_search import name_like_vectors, numbered
 from tests.test_search_costs import answers, shuffles_of
 
 
@@ -149,3 +150,11 @@ def test_a_large_model_is_extended_only_after_its_search_has_ended(spark, labele
     added, requests = labeled.where("row_id >= 1990"), spark.createDataFrame([], SCHEMAS["name_requests"])
     updating.update_level_model(str(tmp_path / "old"), added, requests, str(tmp_path / "new"))
     assert steps == ["old", "extend", "new"]
+
+
+def test_stored_ceilings_have_few_different_weights_and_give_the_same_bounds():
+    known, asked = name_like_vectors(1, 100, 30, 500), name_like_vectors(2, 50, 30, 500)
+    stored = shard.cut_into_blocks(numbered(known).to_struct_array().combine_chunks())["cells"][0].values
+    exact = clusters.pooled(known, np.zeros(100, np.int64), np.maximum)
+    assert not (matrices.entries(stored).weights * 2**11 % 1).any()
+    assert np.array_equal(shard.upper_bounds(asked, stored), shard.upper_bounds(asked, exact))
