@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from sectorwise.models.concept_knn import ConceptModel
 from sectorwise.models.level_knn import CHAR_STAGE, LevelModel, training_names
 from sectorwise.models.sweep import Grid, Sweep
 from sectorwise.operators import splits
-from sectorwise.search import clusters, matrices, shard
+from sectorwise.search import clusters, compact, matrices, shard
 from sectorwise.search.finder import Quota
 from sectorwise.sources.tables import SCHEMAS
 from tests.test_models import COLUMNS
@@ -158,3 +159,13 @@ def test_stored_ceilings_have_few_different_weights_and_give_the_same_bounds():
     exact = clusters.pooled(known, np.zeros(100, np.int64), np.maximum)
     assert not (matrices.entries(stored).weights * 2**11 % 1).any()
     assert np.array_equal(shard.upper_bounds(asked, stored), shard.upper_bounds(asked, exact))
+
+
+def test_staged_vectors_take_far_fewer_bytes_than_in_a_default_table(labeled, tmp_path):
+    space = LevelModel.fit(labeled, []).char
+    rows = compact.without_idf(space.vectors, space.vocabulary.entries["idf"].to_pylist()).coalesce(1)
+    rows.write.parquet(str(tmp_path / "default"))
+    staged = runtime.stage(rows)
+    [file] = staged.inputFiles()
+    assert Path(urlparse(file).path).stat().st_size < 0.8 * stored_bytes(tmp_path)
+    assert sorted(staged.collect()) == sorted(rows.collect())
