@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sectorwise import runtime, search
@@ -169,3 +170,16 @@ def test_staged_vectors_take_far_fewer_bytes_than_in_a_default_table(labeled, tm
     [file] = staged.inputFiles()
     assert Path(urlparse(file).path).stat().st_size < 0.8 * stored_bytes(tmp_path)
     assert sorted(staged.collect()) == sorted(rows.collect())
+
+
+def columns_in(folder: Path) -> dict:
+    """By its path, the metadata of each column of the largest file in a folder."""
+    group = pq.read_metadata(max(folder.rglob("*.parquet"), key=lambda file: file.stat().st_size)).row_group(0)
+    return {column.path_in_schema: column for column in map(group.column, range(group.num_columns))}
+
+
+def test_a_saved_models_rows_and_postings_are_packed_tightly(labeled, tmp_path):
+    LevelModel.fit(labeled, []).save(str(tmp_path), for_lookups=True)
+    rows, postings = columns_in(tmp_path / "training"), columns_in(tmp_path / "word_index/entries")
+    assert {column.compression for column in (*rows.values(), *postings.values())} == {"ZSTD"}
+    assert not rows["char_vector.terms.list.element"].has_dictionary_page
