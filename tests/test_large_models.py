@@ -22,6 +22,7 @@ from sectorwise.sources.tables import SCHEMAS
 from tests.test_models import COLUMNS
 from tests.test_search import name_like_vectors, numbered
 from tests.test_search_costs import answers, shuffles_of
+from tests.test_stored_search import vectors
 
 
 @pytest.fixture(scope="module")
@@ -183,3 +184,11 @@ def test_a_saved_models_rows_and_postings_are_packed_tightly(labeled, tmp_path):
     rows, postings = columns_in(tmp_path / "training"), columns_in(tmp_path / "word_index/entries")
     assert {column.compression for column in (*rows.values(), *postings.values())} == {"ZSTD"}
     assert not rows["char_vector.terms.list.element"].has_dictionary_page
+
+
+def test_the_top_clusters_are_made_without_shuffling_their_rows(spark):
+    known, scratch = vectors(spark, 3, 12_000, 4, 5000), runtime.Scratch(spark, "levels")
+    (placed, depth), written = shuffles_of(spark, lambda: clusters.with_nodes(known, 11_000, scratch, ()))
+    sizes = [row["count"] for row in placed.groupBy("node").count().collect()]
+    assert depth == 1 and max(sizes) <= 11_000 and sum(rows for rows, _ in written) < 6000
+    assert sorted(placed.select(known.columns).collect()) == sorted(known.collect())
