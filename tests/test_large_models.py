@@ -192,3 +192,12 @@ def test_the_top_clusters_are_made_without_shuffling_their_rows(spark):
     sizes = [row["count"] for row in placed.groupBy("node").count().collect()]
     assert depth == 1 and max(sizes) <= 11_000 and sum(rows for rows, _ in written) < 6000
     assert sorted(placed.select(known.columns).collect()) == sorted(known.collect())
+
+
+def test_the_term_ids_in_a_shard_take_under_a_byte_each(spark, tmp_path):
+    terms = "concat(transform(sequence(0, 59), place -> int(id % 50 + 53 * place)), array(int(4000 + id % 997)))"
+    uneven = spark.range(3000).selectExpr("id AS row_id", f"slice({terms}, 1 + int(id % 7), 61) AS terms")
+    vector = "struct(terms, array_repeat(1 / sqrt(size(terms)), size(terms)) AS weights) AS vector"
+    search.RoutedIndex.write(runtime.materialize(uneven.selectExpr("row_id", vector)), Quota(3), str(tmp_path))
+    ids = columns_in(tmp_path / "entries")["members.list.element.vector.terms.list.element"]
+    assert not ids.has_dictionary_page and ids.total_compressed_size < ids.num_values
