@@ -12,6 +12,7 @@ import pytest
 
 from sectorwise import runtime, search
 from sectorwise.jobs import training, updating
+from sectorwise.models import name_space
 from sectorwise.models.concept_knn import ConceptModel
 from sectorwise.models.level_knn import CHAR_STAGE, LevelModel, training_names
 from sectorwise.models.sweep import Grid, Sweep
@@ -201,3 +202,12 @@ def test_the_term_ids_in_a_shard_take_under_a_byte_each(spark, tmp_path):
     search.RoutedIndex.write(runtime.materialize(uneven.selectExpr("row_id", vector)), Quota(3), str(tmp_path))
     ids = columns_in(tmp_path / "entries")["members.list.element.vector.terms.list.element"]
     assert not ids.has_dictionary_page and ids.total_compressed_size < ids.num_values
+
+
+def test_more_training_names_give_more_parts_and_not_larger_ones(spark, labeled, monkeypatch):
+    most = 2000 // (4 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(name_space, "NAMES_PER_TASK", most, raising=False)
+    model = LevelModel.fit(labeled.where("row_id < 1000"), [])
+    for names, count in ((model.training, 1000), (model.extended(labeled.where("row_id >= 1000")).training, 2000)):
+        parts = names.rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().toPandas()["count"]
+        assert parts.sum() == names.size.rows == count and parts.max() < 1.5 * most
