@@ -20,6 +20,7 @@ from sectorwise.operators import splits
 from sectorwise.search import clusters, compact, matrices, shard
 from sectorwise.search.finder import Quota
 from sectorwise.sources.tables import SCHEMAS
+from tests.support import settings
 from tests.test_models import COLUMNS
 from tests.test_search import name_like_vectors, numbered
 from tests.test_search_costs import answers, shuffles_of
@@ -211,3 +212,11 @@ def test_more_training_names_give_more_parts_and_not_larger_ones(spark, labeled,
     for names, count in ((model.training, 1000), (model.extended(labeled.where("row_id >= 1000")).training, 2000)):
         parts = names.rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().toPandas()["count"]
         assert parts.sum() == names.size.rows == count and parts.max() < 1.5 * most
+
+
+def test_the_join_to_the_concepts_labels_shuffles_no_vectors(spark, labeled):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = ConceptModel.fit(labeled, []).training.rows
+        whole, without = (shuffles_of(spark, some.collect)[1] for some in (rows, rows.drop("vector")))
+    assert sum(size for _, size in whole) == sum(size for _, size in without)
+    assert rows.columns == ["oc_id", "row_id", "name_org", "combined", "vector", "business", "grp", "industry"]
