@@ -34,3 +34,11 @@ def test_pages_stop_doubling_and_the_directory_lists_each_once(spark, tmp_path,
     assert [round(size / postings.POSTINGS_PER_PAGE) for size in sizes] == [1, 1, 2, 4, 4, 4] * 2
     runs = spark.read.parquet(str(tmp_path / "directory")).collect()
     assert tuple(sorted(page for run in runs for page in range(run.first, run.last + 1))) == pages
+
+
+def test_a_posting_keeps_no_weights_of_rarer_terms(spark, tmp_path):
+    training, queries = sharing_one_term(spark, 300, 2), sharing_one_term(spark, 20, 2)
+    queries = queries.union(spark.sql("SELECT -1L, struct(array(2) AS terms, array(1D) AS weights)"))
+    index = search.PostingsIndex.write(training, Quota(3), str(tmp_path))
+    assert index.postings.selectExpr("count(*)", "count_if(vector.weights[0] = 0)").first() == (600, 300)
+    assert answers(index, queries) == answers(search.BroadcastIndex(training, Quota(3)), queries)
