@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sectorwise import search
-from sectorwise.runtime import stage
-from sectorwise.search import postings
+from sectorwise.runtime import stage, task_count
+from sectorwise.search import pages, postings
 from sectorwise.search.finder import Quota
 from tests.test_postings_growth import sharing_one_term
 from tests.test_search_costs import answers
@@ -25,3 +26,18 @@ def test_more_readers_of_one_page_give_more_tasks_and_not_larger_ones(spark, tmp
         pairs = index.pairs_on(stage(queries.selectExpr("string(row_id) AS _query", "vector AS asked", "0L AS page")))
         assert pairs.count() == 3 * count and most_in_a_task(pairs) <= 1000
     assert answers(index, queries) == answers(search.BroadcastIndex(training, Quota(3)), queries)
+
+
+def test_more_pages_to_score_give_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(pages, "VECTORS_PER_TASK", 200, raising=False)
+
+    def members(_, page):
+        return pa.table({"row_id": page["row_id"]})
+
+    for count in (100 * task_count(spark), 600 * task_count(spark)):
+        training = sharing_one_term(spark, count, 2)
+        queries = training.where("row_id % 5 = 0").withColumnRenamed("row_id", "_query")
+        reads = queries.selectExpr("_query", "_query DIV 5 AS page")
+        placed = training.selectExpr("row_id", "row_id DIV 5 AS page")
+        scored = pages.score_pages(reads, queries, placed, training, members, "row_id bigint")
+        assert sorted(row.row_id for row in scored.collect()) == list(range(count)) and most_in_a_task(scored) < 400
