@@ -9,6 +9,7 @@ from sectorwise import search
 from sectorwise.runtime import stage, task_count
 from sectorwise.search import pages, postings
 from sectorwise.search.finder import Quota
+from tests.support import settings
 from tests.test_postings_growth import sharing_one_term
 from tests.test_search_costs import answers
 
@@ -41,3 +42,17 @@ def test_more_pages_to_score_give_more_tasks_and_not_larger_ones(spark, monkeypa
         placed = training.selectExpr("row_id", "row_id DIV 5 AS page")
         scored = pages.score_pages(reads, queries, placed, training, members, "row_id bigint")
         assert sorted(row.row_id for row in scored.collect()) == list(range(count)) and most_in_a_task(scored) < 400
+
+
+def test_a_search_of_many_pages_gathers_none_that_nobody_reads(spark, tmp_path):
+    vector = "struct(array(int(id % 600), 600) AS terms, array(0.8D, 0.6D) AS weights) AS vector"
+    training = stage(spark.range(3000).selectExpr("id AS row_id", vector))
+    index = search.PostingsIndex.write(training, Quota(3), str(tmp_path))
+    rare = index.postings.where("row_id < 600 AND shiftright(page, 32) < 600")
+    pairs = index.pairs_on(stage(rare.selectExpr("string(row_id) AS _query", "vector AS asked", "page")))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(pairs.collect()) == 3 * 600 and postings.MAX_NAMED_PAGES < 600
+    step = pairs._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "ObjectHashAggregate":
+        step = step.children().last()
+    assert step.children().last().metrics().apply("numOutputRows").value() == 600
