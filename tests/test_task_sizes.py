@@ -12,6 +12,7 @@ from sectorwise.search.finder import Quota
 from tests.support import settings
 from tests.test_postings_growth import sharing_one_term
 from tests.test_search_costs import answers
+from tests.test_stored_search import vectors
 
 
 def most_in_a_task(rows) -> int:
@@ -56,3 +57,12 @@ def test_a_search_of_many_pages_gathers_none_that_nobody_reads(spark, tmp_path):
     while step.nodeName() != "ObjectHashAggregate":
         step = step.children().last()
     assert step.children().last().metrics().apply("numOutputRows").value() == 600
+
+
+def test_longer_names_give_more_buckets_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(postings, "BYTES_PER_BUCKET", 200_000, raising=False)
+    for length in (10, 1000):
+        training = vectors(spark, 1, 400, 4, 5000).withColumn("name_org", F.lit("x" * length))
+        index = search.PostingsIndex.write(training, Quota(3), str(tmp_path / str(length)))
+        sizes = index.postings.groupBy(F.input_file_name()).agg(F.sum(F.length("name_org"))).collect()
+        assert max(size for _, size in sizes) < 1.5 * 200_000
