@@ -66,3 +66,18 @@ def test_longer_names_give_more_buckets_and_not_larger_ones(spark, tmp_path, mon
         index = search.PostingsIndex.write(training, Quota(3), str(tmp_path / str(length)))
         sizes = index.postings.groupBy(F.input_file_name()).agg(F.sum(F.length("name_org"))).collect()
         assert max(size for _, size in sizes) < 1.5 * 200_000
+
+
+def test_only_the_leading_members_of_a_page_are_sorted_with_their_texts(spark, tmp_path):
+    index = search.PostingsIndex.write(sharing_one_term(spark, 10, 2), Quota(3), str(tmp_path))
+    # The third and fourth tie once they are rounded, so both have to stay.
+    weights = "concat(array(0.9D, 0.8D, 0.7000000004D, 0.6999999996D), array_repeat(0.5D, 1000))"
+    member = "struct(1D AS _tail, struct(array(0) AS terms, array(weight) AS weights) AS vector, at AS row_id)"
+    page = spark.range(1).selectExpr(
+        f"transform({weights}, (weight, at) -> {member}) AS members",
+        "struct(array(0) AS terms, array(1D) AS weights) AS asked",
+        "1D AS _tail",
+        "CAST(array() AS array<int>) AS _rarer",
+    )
+    leading = page.selectExpr(*[f"{index._leading_sql(least)}.row_id" for least in ("0D", "0.8D")]).first()
+    assert leading == ([0, 1, 2, 3], [0, 1])
