@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from sectorwise import search
+from sectorwise.jobs.training import train_concept_model
+from sectorwise.operators import splits
 from sectorwise.runtime import stage, task_count
 from sectorwise.search import pages, postings
 from sectorwise.search.finder import Quota
-from tests.support import settings
+from tests.support import assert_same_rows, settings
+from tests.test_models import COLUMNS
 from tests.test_postings_growth import sharing_one_term
 from tests.test_search_costs import answers
 from tests.test_stored_search import vectors
@@ -81,3 +85,23 @@ def test_only_the_leading_members_of_a_page_are_sorted_with_their_texts(spark, t
     )
     leading = page.selectExpr(*[f"{index._leading_sql(least)}.row_id" for least in ("0D", "0.8D")]).first()
     assert leading == ([0, 1, 2, 3], [0, 1])
+
+
+@pytest.mark.parametrize("split_by", [splits.by_concept])
+def test_training_deals_a_busy_bucket_over_tasks_and_predicts_the_same(spark, tmp_path, monkeypatch, split_by):
+    rows = [(n, f"Place{n % 41} Trade{n % 7}", n % 100, f"b{n % 5}", f"g{n % 4}", f"i{n % 2}") for n in range(400)]
+    split = split_by(spark.createDataFrame(rows, COLUMNS))
+    expected = train_concept_model(split, [], str(tmp_path / "small")).predictions
+    pairs_on, largest = search.PostingsIndex.pairs_on, []
+
+    def measured(*arguments):
+        pairs = pairs_on(*arguments)
+        if not largest:
+            largest.append(most_in_a_task(pairs))
+        return pairs
+
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(postings, "ROWS_PER_TASK", 150, raising=False)
+    monkeypatch.setattr(search.PostingsIndex, "pairs_on", measured)
+    assert_same_rows(train_concept_model(split, [], str(tmp_path / "large")).predictions, expected)
+    assert 0 < largest[0] <= 150
