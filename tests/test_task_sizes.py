@@ -87,7 +87,7 @@ def test_only_the_leading_members_of_a_page_are_sorted_with_their_texts(spark, t
     assert leading == ([0, 1, 2, 3], [0, 1])
 
 
-@pytest.mark.parametrize("split_by", [splits.by_concept])
+@pytest.mark.parametrize("split_by", [splits.by_concept, splits.by_row])
 def test_training_deals_a_busy_bucket_over_tasks_and_predicts_the_same(spark, tmp_path, monkeypatch, split_by):
     rows = [(n, f"Place{n % 41} Trade{n % 7}", n % 100, f"b{n % 5}", f"g{n % 4}", f"i{n % 2}") for n in range(400)]
     split = split_by(spark.createDataFrame(rows, COLUMNS))
